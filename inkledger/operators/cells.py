@@ -1,0 +1,86 @@
+"""The NumPy side of the neighbour search: a division of space into cells, and distances between points."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_NO_CHILD = -1
+_SAMPLE_POINTS_PER_BOUND = 128
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point to every row of ``others``, which is one array for all points or one per point.
+
+    Differences are squared one by one, so equal pairs get exactly equal distances wherever they are met.
+    """
+    return sum((points[:, None, axis] - others[..., axis]) ** 2 for axis in range(points.shape[1]))
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """A k-d tree over a sample. Its leaves are the cells, which together cover all of space."""
+
+    sample: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    lower_child: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    middle: np.ndarray
+
+    @classmethod
+    def build(cls, sample: np.ndarray, points_per_cell: int) -> "CellTree":
+        """Halve the sample along its widest axis until each part is small. The sample is put in tree order."""
+        sample = sample.copy()
+        unbounded = np.full(sample.shape[1], np.inf)
+        regions = [(0, len(sample), -unbounded, unbounded)]
+        splits = []
+        while len(splits) < len(regions):
+            start, end, low, high = regions[len(splits)]
+            part = sample[start:end]
+            if len(part) <= points_per_cell or (part == part[0]).all():
+                splits.append((0, 0.0, _NO_CHILD))
+                continue
+            axis = int(np.where(np.ptp(part, axis=0) > 0, part.var(axis=0), -1).argmax())
+            part[:] = part[part[:, axis].argsort()]
+            steps = np.flatnonzero(np.diff(part[:, axis])) + 1
+            half = steps[np.abs(steps - len(part) / 2).argmin()]
+            cut = (part[half - 1, axis] + part[half, axis]) / 2
+            on_axis = np.arange(len(low)) == axis
+            splits.append((axis, cut, len(regions)))
+            regions.append((start, start + half, low, np.where(on_axis, cut, high)))
+            regions.append((start + half, end, np.where(on_axis, cut, low), high))
+        starts, ends, lows, highs = map(np.array, zip(*regions))
+        return cls(sample, *map(np.array, zip(*splits)), lows, highs, (starts + ends) // 2)
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), dtype=np.int64)
+        while (inner := np.flatnonzero(self.lower_child[node] != _NO_CHILD)).size:
+            at = node[inner]
+            node[inner] = self.lower_child[at] + (points[inner, self.axis[at]] > self.cut[at])
+        return node
+
+    def reach(self, points: np.ndarray, k: int) -> np.ndarray:
+        """A squared distance within which each point has ``k`` sample points, hence its ``k`` nearest."""
+        if len(self.sample) < k:
+            return np.full(len(points), np.inf)
+        width = min(len(self.sample), max(k, _SAMPLE_POINTS_PER_BOUND))
+        first = np.clip(self.middle[self.cell_of(points)] - width // 2, 0, len(self.sample) - width)
+        nearby = self.sample[first[:, None] + np.arange(width)]
+        return np.partition(squared_distances(points, nearby), k - 1, axis=1)[:, k - 1]
+
+    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and a cell that comes within its reach, as two arrays."""
+        index, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        indexes, cells = [index[:0]], [node[:0]]
+        while index.size:
+            at = points[index]
+            near = ((at - np.clip(at, self.low[node], self.high[node])) ** 2).sum(axis=1)
+            # The slack covers summing in another order than `squared_distances` does.
+            reached = near <= reach[index] * (1 + 1e-12)
+            is_cell = self.lower_child[node] == _NO_CHILD
+            indexes.append(index[reached & is_cell])
+            cells.append(node[reached & is_cell])
+            index, lower = index[reached & ~is_cell], self.lower_child[node[reached & ~is_cell]]
+            index, node = np.tile(index, 2), np.concatenate([lower, lower + 1])
+        return np.concatenate(indexes), np.concatenate(cells)
