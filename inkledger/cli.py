@@ -8,9 +8,8 @@ import inspect
 from collections.abc import Sequence
 from typing import get_args
 
-from pyspark.sql import SparkSession
-
 from inkledger.jobs import Job, all_jobs
+from inkledger.session import session_builder
 from inkledger.sources.delimited import export_delimited
 from inkledger.sources.workspace import discard_working_storage
 
@@ -48,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, export its result or show the first rows, and clear the working storage it used."""
     options = vars(build_parser().parse_args(arguments))
     job, export = options.pop("job"), options.pop("export")
-    spark = SparkSession.builder.appName("inkledger").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         result = job(spark, **options)
         if export is None:

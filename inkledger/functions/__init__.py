@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions, and dirty values give null, not errors."""
+"""Column expressions. All are built from Spark's own functions, so they run in generated JVM code."""

@@ -47,7 +47,7 @@ def count_where(value: ColumnOrName, condition: Column) -> Column:
 
 def any_row(condition: Column) -> Column:
     """Whether some row of the group meets the condition; a null condition is not met."""
-    return F.max(condition.eqNullSafe(True))
+    return F.max(default_if_null(condition, False))
 
 
 def flag_counts(flags: Mapping[str, Column]) -> dict[str, Column]:

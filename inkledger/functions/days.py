@@ -8,20 +8,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkledger.functions.columns import ColumnOrName, as_column
+from inkledger.functions.numbers import whole_divide
 
 _EIGHT_DIGITS = r"\A(?!0000)[0-9]{8}\z"
 _EPOCH_DAYS_AFTER_MONDAY = 3
 
 
 def to_date(dt: ColumnOrName) -> Column:
-    """The date of a day key; null if there is no such date."""
-    parts = (F.substring(dt, 1, 4), F.substring(dt, 5, 2), F.substring(dt, 7, 2))
-    return F.concat_ws("-", *parts).try_cast("date")
+    """The date of a day key. One that names no date fails the job; :func:`is_day_key` screens raw text.
+
+    The parts are taken by arithmetic, which is several times faster than any parser.
+    """
+    digits = as_column(dt).cast("int")
+    return F.make_date(whole_divide(digits, 10_000), whole_divide(digits, 100) % 100, digits % 100)
 
 
 def is_day_key(text: ColumnOrName) -> Column:
     """Whether a text is exactly eight ASCII digits that form a real date."""
-    return as_column(text).rlike(_EIGHT_DIGITS) & to_date(text).isNotNull()
+    with_dashes = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return as_column(text).rlike(_EIGHT_DIGITS) & with_dashes.try_cast("date").isNotNull()
 
 
 def day_number(dt: ColumnOrName = "dt") -> Column:

@@ -26,6 +26,11 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def whole_divide(numerator: ColumnOrName, denominator: Column | int) -> Column:
+    """The quotient without its fraction, as a ``bigint``; exact where a double would not be."""
+    return F.call_function("div", as_column(numerator), F.lit(denominator))
+
+
 def difference(a: ColumnOrName, b: ColumnOrName, absolute: bool = False) -> Column:
     """``a`` minus ``b``, or the distance between them; null if either is."""
     signed = as_column(a) - as_column(b)
@@ -39,7 +44,7 @@ def format_percent(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     division, as a double would put values such as 1.005% on the wrong side of the half.
     """
     top, bottom = (as_column(side).cast(_PERCENT_OPERAND) for side in (numerator, denominator))
-    hundredths = F.call_function("div", F.abs(top) * 20_000 + F.abs(bottom), F.abs(bottom) * 2)
+    hundredths = whole_divide(F.abs(top) * 20_000 + F.abs(bottom), F.abs(bottom) * 2)
     sign = F.when((top < 0) != (bottom < 0), -1).otherwise(1)
     percent = (hundredths * sign).cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")
     two_decimals = F.concat(percent.cast("string"), F.lit("%"))

@@ -4,7 +4,7 @@ Several ``count_distinct`` calls in one aggregation make Spark copy every input
 operators here group by the counted id first, carrying one flag per condition, and then count flags.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,37 +52,27 @@ def count_distinct_by_cohort(
     )
 
 
-def average_per_member(total: str, members: str, zero_if_empty: bool = False) -> Column:
-    """A cohort's total per member. Without members it is null, or 0 on request."""
-    return F.when(F.col(members) > 0, safe_divide(total, members)).otherwise(0.0 if zero_if_empty else None)
-
-
-def per_capita(
-    df: DataFrame,
-    keys: Sequence[str],
-    measure: str,
-    id_column: str,
-    cohorts: Mapping[str, Column],
-    zero_if_empty: Collection[str] = (),
+def cohort_totals(
+    df: DataFrame, keys: Sequence[str], measure: str, id_column: str, cohorts: Mapping[str, Column]
 ) -> DataFrame:
-    """Per key, ``<cohort>_total``, ``<cohort>_members`` and their quotient ``<cohort>_average``.
+    """Per key, each cohort's ``<cohort>_members`` and its sum of a measure, ``<cohort>_total``.
 
-    Rows without an id add to the total but are no member. Cohorts named in ``zero_if_empty`` average 0
-    rather than null when they have no member.
+    Rows without an id add to the total but are no member.
     """
-    counted = count_distinct_by_cohort(
+    return count_distinct_by_cohort(
         df,
         keys,
         id_column,
         {f"{name}_members": condition for name, condition in cohorts.items()},
         {f"{name}_total": sum_where(measure, condition) for name, condition in cohorts.items()},
     )
-    return counted.withColumns(
-        {
-            f"{name}_average": average_per_member(f"{name}_total", f"{name}_members", name in zero_if_empty)
-            for name in cohorts
-        }
-    )
+
+
+def per_capita(cohort: str, zero_if_empty: bool = False) -> Column:
+    """A cohort's total per member, from :func:`cohort_totals`. Without members it is null, or 0 on request."""
+    members = F.col(f"{cohort}_members")
+    average = F.when(members > 0, safe_divide(f"{cohort}_total", members))
+    return average.otherwise(0.0) if zero_if_empty else average
 
 
 def distinct_share(df: DataFrame, keys: Sequence[str], id_column: str, condition: Column) -> DataFrame:

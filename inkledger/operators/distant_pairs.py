@@ -8,10 +8,10 @@ they are a head and a tail of the other side in order of value, so the work foll
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.functions.numbers import difference
+from inkledger.functions.numbers import difference, whole_divide
 from inkledger.operators.combine import join_snapshots, stack
 from inkledger.operators.ranking import running_totals
 from inkledger.operators.skew import spread_join, with_group_totals
@@ -58,16 +58,15 @@ def join_distant_snapshots(
 
 def _match_by_position(rows: DataFrame, key: str, measures: Sequence[str], gap: int | Decimal) -> DataFrame:
     kind = F.col("_kind")
-    marks = rows.withColumn(
-        "_kind",
-        F.explode(F.when(F.col("_current"), F.lit([_TAIL_BOUND, _HEAD_BOUND])).otherwise(F.lit([_PREVIOUS_ROW]))),
-    ).withColumn("_at", F.col(measures[0]) + (_PREVIOUS_ROW - kind) * gap)
+    kinds = F.when(F.col("_current"), F.lit([_TAIL_BOUND, _HEAD_BOUND])).otherwise(F.lit([_PREVIOUS_ROW]))
+    shift = F.when(kind == _TAIL_BOUND, gap).when(kind == _HEAD_BOUND, -gap).otherwise(0)
+    marks = rows.withColumn("_kind", F.explode(kinds)).withColumn("_at", F.col(measures[0]) + shift)
     counted = running_totals(
         marks, [key], ["_at", "_kind", "_id"], {"_position": (kind == _PREVIOUS_ROW).cast("int")}
     )
 
-    def block(position: str):
-        return F.call_function("div", F.col(position), F.lit(DIRECT_JOIN_ROWS))
+    def block(position: str) -> Column:
+        return whole_divide(position, DIRECT_JOIN_ROWS)
 
     partners = counted.where(kind == _PREVIOUS_ROW).select(
         key,

@@ -7,11 +7,11 @@ working storage, so plans stay short and a lost executor costs part of one pass
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.operators.combine import stack
-from inkledger.operators.skew import spread_join, with_group_totals
+from inkledger.operators.skew import can_broadcast, spread_join, with_group_totals
 from inkledger.sources.workspace import materialize, materialize_measured
 
 # A search that is still going after this many hops is following long, thin chains.
@@ -34,6 +34,11 @@ def _store(rows: DataFrame, label: str) -> Counted:
     return Counted(stored, measured["rows"])
 
 
+def _bounded(rows: DataFrame, at_most: int, label: str) -> Counted:
+    """Rows that are surely few need no job of their own. Others are stored, which may show them to be few."""
+    return Counted(rows, at_most) if can_broadcast(at_most) else _store(rows, label)
+
+
 def shared_tokens(holdings: DataFrame) -> DataFrame:
     """The distinct ``node`` and ``token`` pairs whose token has several holders, the least being ``hub``."""
     held = with_group_totals(
@@ -56,7 +61,7 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     edges = _store(_simple(spokes), "edges")
     merges = []
     while edges.at_most:
-        merge = Counted(_merge_targets(edges.rows, seed=len(merges)), 2 * edges.at_most)
+        merge = _bounded(_merge_targets(edges.rows, seed=len(merges)), 2 * edges.at_most, "merge")
         merges.append(merge)
         edges = _store(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
     if not merges:
@@ -73,7 +78,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     winner = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -112,8 +117,8 @@ def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
 def _next_layer(links: Counted, layers: list[Counted]) -> DataFrame:
     frontier = layers[-1]
     touched = spread_join(links.rows, frontier.rows, ["node"], ["token"], few_rows=frontier.at_most)
-    tokens = touched.groupBy("token").agg(F.min("source").alias("source"))
-    reached = spread_join(links.rows, tokens, ["token"], ["node"], few_rows=links.at_most)
+    tokens = _bounded(touched.groupBy("token").agg(F.min("source").alias("source")), links.at_most, "tokens")
+    reached = spread_join(links.rows, tokens.rows, ["token"], ["node"], few_rows=tokens.at_most)
     # A neighbour of the frontier that has been seen before can only be in one of the last two layers.
     offers = stack([reached.withColumn("hops", F.lit(len(layers))), *(layer.rows for layer in layers[-2:])])
     nearest = offers.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))

@@ -18,6 +18,10 @@ _SALT = "_salt"
 _SALTS_PER_TASK = 4
 
 
+def can_broadcast(narrow_rows: int) -> bool:
+    return narrow_rows <= BROADCAST_ROWS
+
+
 def _salted(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The salt is a hash of the row's values, so a task that runs again sends each row the same way."""
     salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +41,7 @@ def spread_join(
     ``spread_by`` names columns of ``many`` that vary within a key. A caller that has counted ``few``, and
     knows its rows to be narrow, passes that bound as ``few_rows`` to have a small side broadcast instead.
     """
-    if few_rows is not None and few_rows <= BROADCAST_ROWS:
+    if few_rows is not None and can_broadcast(few_rows):
         return many.join(F.broadcast(few), list(keys), how)
     salted = _salted(many, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(few, list(keys))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from inkledger.domain import has_user
 from inkledger.functions.aggregates import money_total
 from inkledger.functions.days import month_key
+from inkledger.functions.hashing import uniform_draw
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.ranking import positive_totals, top_n_per_group
@@ -16,8 +17,6 @@ _PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
 
-_DRAW_BITS = 53
-
 
 def earning_quantiles(earnings: DataFrame) -> DataFrame:
     """Per month and channel: percentiles of what a publisher earns in a day, within 0.05% of their rank."""
@@ -54,7 +53,7 @@ def payout_sample(earnings: DataFrame, certain_from: int = 3000, seed: int = 0)
     hash of its key and the seed, so neither the input's layout nor a repeated task changes the sample.
     """
     candidates = positive_totals(earnings.where(has_user()), ["dt"], "user_id", "amount")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id", "dt"), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    lot = uniform_draw(["user_id", "dt"], seed)
     weight = F.greatest(safe_divide(F.lit(certain_from), "amount"), F.lit(1.0))
     return candidates.where(lot * weight < 1).select("user_id", "dt", "amount", weight.alias("weight"))
 

@@ -68,7 +68,8 @@ def tier_overlap(tiered_activity: DataFrame) -> DataFrame:
 
 def run_approx_user_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per day and audit status, and estimate month-to-date publishers from those."""
-    table = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/coverage_sketches", _SKETCH_SCHEMA)
+    location = f"{output_folder(spark, out_dir)}/coverage_sketches"
+    table = PartitionedTable(spark, location, _SKETCH_SCHEMA, summary=True)
     table.replace(coverage_sketches(read_input(spark, data_dir, "tiered_activity")))
     return month_to_date_publishers(table.read())
 

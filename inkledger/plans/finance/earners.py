@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from inkledger.domain import TOP_EARNERS
 from inkledger.functions.days import day_number
-from inkledger.functions.numbers import money, safe_divide
+from inkledger.functions.numbers import money, safe_divide, whole_divide
 from inkledger.operators.ranking import positive_totals, running_totals, top_n_per_group
 from inkledger.operators.timelines import by_day, on_adjacent
 from inkledger.sources.inputs import read_input
@@ -62,7 +62,7 @@ def revenue_concentration(earnings: DataFrame) -> DataFrame:
     # The Gini weights of a step's positions average to the earners below it less the earners above it.
     weighted = F.col("step_amount").cast("double") * (everyone - through - above)
     lacking = revenue * _BULK_PERCENT - (money("paid") - F.col("step_amount")) * 100
-    still_needed = F.call_function("div", lacking, amount * 100) + (lacking % (amount * 100) > 0).cast("int")
+    still_needed = whole_divide(lacking, amount * 100) + (lacking % (amount * 100) > 0).cast("int")
     return ordered.groupBy("dt").agg(
         F.max(everyone).alias("earner_num"),
         F.max(revenue).alias("total_amount"),

@@ -16,7 +16,13 @@ from inkledger.domain import (
 from inkledger.functions.aggregates import conditional_sum_crosstab, count_where, named
 from inkledger.functions.codes import code_equals, decode_labels
 from inkledger.functions.days import month_key
-from inkledger.operators.aggregation import count_distinct_by_cohort, distinct_share, grouped_sums, per_capita
+from inkledger.operators.aggregation import (
+    cohort_totals,
+    count_distinct_by_cohort,
+    distinct_share,
+    grouped_sums,
+    per_capita,
+)
 from inkledger.operators.workdays import workday_flag
 from inkledger.plans.reports.audit import audit_flag_counts
 from inkledger.sources.inputs import read_input, read_inputs
@@ -76,15 +82,16 @@ def run_daily_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_cohort_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the articles per publisher in each platform cohort."""
     cohorts = platform_cohorts()
-    averages = per_capita(read_input(spark, data_dir, "activity"), ["dt"], _PAPERS, "user_id", cohorts)
-    return averages.select("dt", *(f"{name}_average" for name in cohorts))
+    totals = cohort_totals(read_input(spark, data_dir, "activity"), ["dt"], _PAPERS, "user_id", cohorts)
+    return totals.select("dt", *(per_capita(name).alias(f"{name}_average") for name in cohorts))
 
 
 def run_removed_publisher_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and level, how much removed publishers still publish each; 0 where there are none."""
     removed = {"removed": qualified_cohorts()["ilegal_drop"]}
     qualified = read_input(spark, data_dir, "qualified_activity")
-    return per_capita(qualified, ["dt", "level"], _PAPERS, "user_id", removed, zero_if_empty=removed)
+    totals = cohort_totals(qualified, ["dt", "level"], _PAPERS, "user_id", removed)
+    return totals.withColumn("removed_average", per_capita("removed", zero_if_empty=True))
 
 
 def run_active_share_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations_with_replacement
+from math import prod
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,30 +17,52 @@ _RATES_SCHEMA = schema_of(
     fc_level=TEXT, row_count=LONG, **{f"{device}_rate": DOUBLE for device in DEVICES}, r_squared=DOUBLE
 )
 
+# Below this volume of the normalised cross products, rounding in their sums could show in the rates.
+_WELL_DETERMINED = 1e-4
+
 
 def device_rates(earnings: DataFrame) -> DataFrame:
     """Per tier, the least-squares rates per thousand views of each device, and the share of amount explained.
 
-    One pass sums the cross products as decimals, and the four tiers' normal equations are solved in
-    fractions. With no rounding on the way, rates that the data does not determine are told apart for
-    certain, and are null.
+    One pass sums the cross products, which leaves three equations for each of the four tiers. A tier whose
+    devices move almost in step is summed again in exact decimals. That tells for certain whether the data
+    determines its rates, and they are null if it does not.
     """
     paid = earnings.where(has_known_tier() & (F.col("amount") > 0)).dropna(subset=list(DEVICE_VIEWS))
-    exact = {views: F.col(views).cast("decimal(19,0)") for views in DEVICE_VIEWS} | {"amount": F.col("amount")}
-    products = (F.sum(exact[a] * exact[b]).alias(_product(a, b)) for a, b in combinations_with_replacement(exact, 2))
-    tiers = paid.groupBy("fc_level").agg(F.count("*").alias("row_count"), *products).collect()
-    return small_frame(earnings.sparkSession, map(_fit, tiers), _RATES_SCHEMA)
+    tiers = _cross_products(paid, views_type="double", amount_type="double")
+    doubtful = [name for name, tier in tiers.items() if not _is_well_determined(_gram(tier))]
+    if doubtful:
+        tiers |= _cross_products(paid.where(F.col("fc_level").isin(doubtful)), "decimal(19,0)", "decimal(18,2)")
+    return small_frame(earnings.sparkSession, map(_fit, tiers.values()), _RATES_SCHEMA)
+
+
+def _cross_products(paid: DataFrame, views_type: str, amount_type: str) -> dict[str, Row]:
+    typed = {views: F.col(views).cast(views_type) for views in DEVICE_VIEWS}
+    typed["amount"] = F.col("amount").cast(amount_type)
+    products = (F.sum(typed[a] * typed[b]).alias(_product(a, b)) for a, b in combinations_with_replacement(typed, 2))
+    tiers = paid.groupBy("fc_level").agg(F.count("*").alias("row_count"), *products)
+    return {tier.fc_level: tier for tier in tiers.collect()}
 
 
 def _product(a: str, b: str) -> str:
     return "_times_".join(sorted((a, b)))
 
 
-def _fit(tier: Row) -> tuple:
-    def moments(column: str) -> list[Fraction]:
-        return [Fraction(tier[_product(column, views)]) for views in DEVICE_VIEWS]
+def _moments(tier: Row, column: str) -> list[Fraction]:
+    return [Fraction(tier[_product(column, views)]) for views in DEVICE_VIEWS]
+
 
-    gram, target = [moments(views) for views in DEVICE_VIEWS], moments("amount")
+def _gram(tier: Row) -> list[list[Fraction]]:
+    return [_moments(tier, views) for views in DEVICE_VIEWS]
+
+
+def _is_well_determined(gram: Sequence[Sequence[Fraction]]) -> bool:
+    return _determinant(gram) > _WELL_DETERMINED * prod(row[place] for place, row in enumerate(gram))
+
+
+def _fit(tier: Row) -> tuple:
+    """Cramer's rule, in fractions."""
+    gram, target = _gram(tier), _moments(tier, "amount")
     volume = _determinant(gram)
     if volume == 0:
         return tier.fc_level, tier.row_count, None, None, None, None

@@ -80,6 +80,11 @@ def _used_by_size(profiles: DataFrame, centres: Centres) -> Centres:
     return [centres[row.centre] for row in sorted(clusters.collect(), key=lambda row: (-row.members, row.least_id))]
 
 
+def run_traffic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's device and tier mix, on which segments and lookalikes are based."""
+    return traffic_profiles(read_input(spark, data_dir, "earnings"))
+
+
 def run_publisher_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
     """Cluster publishers into six segments by their device and tier mix."""
     return publisher_segments(read_input(spark, data_dir, "earnings"), segments)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from inkledger.domain import WEEK_LOOKBACK_DAYS, has_user
 from inkledger.functions.aggregates import total
 from inkledger.functions.days import arrival_delay, day_number, month_end_number
-from inkledger.operators.aggregation import reaggregate
+from inkledger.functions.hashing import fingerprint
+from inkledger.functions.numbers import difference
 from inkledger.operators.combine import side_by_side, stack
 from inkledger.operators.timelines import spread_over_days
 from inkledger.sources.inputs import read_input, read_inputs
@@ -31,27 +32,21 @@ def arrival_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     expected = spread_over_days(span, F.col("first"), F.col("last")).select(
         F.explode(F.lit(list(tables))).alias("table_name"), "dt"
     )
-    return side_by_side([expected, found], ["table_name", "dt"]).fillna(0)
+    audit = side_by_side([expected, found], ["table_name", "dt"]).fillna(0)
+    repeats = difference("row_count", "distinct_rows").alias("repeated_rows")
+    return audit.select("table_name", "dt", "row_count", "late_rows", "null_user_rows", repeats, "last_loaded_at")
 
 
 def _day_counts(rows: DataFrame) -> DataFrame:
-    return reaggregate(
-        rows,
-        rows.drop("loaded_at").columns,
-        {
-            "copies": F.count("*"),
-            "late_copies": F.count_if(arrival_delay() > _DUE_AFTER_DAYS),
-            "loaded_at": F.max("loaded_at"),
-        },
-        ["dt"],
-        {
-            "row_count": F.sum("copies"),
-            "late_rows": F.sum("late_copies"),
-            "null_user_rows": total("copies", ~has_user()),
-            "repeated_rows": F.sum("copies") - F.count("*"),
-            "last_loaded_at": F.max("loaded_at"),
-        },
+    """The plain counts need no shuffle of rows, and repeats are found from fingerprints, not whole rows."""
+    counts = rows.groupBy("dt").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(arrival_delay() > _DUE_AFTER_DAYS).alias("late_rows"),
+        F.count_if(~has_user()).alias("null_user_rows"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
+    contents = rows.select("dt", *fingerprint(rows.drop("loaded_at").columns)).distinct()
+    return stack([counts, contents.groupBy("dt").agg(F.count("*").alias("distinct_rows"))])
 
 
 def stale_partitions(rows: DataFrame, last_report_day: Column) -> DataFrame:

@@ -11,7 +11,9 @@ partitions.
 
 import re
 from collections.abc import Mapping
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,9 @@ _STATEMENT_PART = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
+# Views and functions are shared by a session's threads, so they must hold still until a statement is resolved.
+_session_names = Lock()
+
 
 def register_tables(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] | None = None) -> list[str]:
     """Make the input tables found in ``data_dir`` temporary views, and return their names.
@@ -103,9 +108,15 @@ def query(
 ) -> DataFrame:
     """The result of a SQL statement over the input tables, for one report date."""
     statement = with_date_marker(statement, dt)
-    tables = register_tables(spark, data_dir, aliases)
-    register_day_functions(spark, spark.table("work_calendar") if "work_calendar" in tables else None)
-    return spark.sql(statement, {"dt": dt})
+    with _session_names:
+        tables = register_tables(spark, data_dir, aliases)
+        register_day_functions(spark, spark.table("work_calendar") if "work_calendar" in tables else None)
+        try:
+            return spark.sql(statement, {"dt": dt})
+        except AnalysisException as error:
+            if error.getCondition() == "UNBOUND_SQL_PARAMETER":
+                raise ValueError("the statement has an unfilled placeholder: only :dt is bound") from error
+            raise
 
 
 def run_report_sql(

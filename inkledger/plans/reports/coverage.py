@@ -15,7 +15,7 @@ from inkledger.domain import (
 )
 from inkledger.functions.aggregates import conditional_sum_pivot, named
 from inkledger.functions.codes import decode_labels
-from inkledger.functions.days import day_number, days_elapsed_in_month, month_end_number, month_key
+from inkledger.functions.days import day_key, day_number, days_elapsed_in_month, month_end_number, month_key
 from inkledger.functions.numbers import default_if_null, safe_divide
 from inkledger.operators.aggregation import grouped_sums, month_to_date_daily_average
 from inkledger.operators.combine import side_by_side, stack
@@ -42,7 +42,7 @@ COVERAGE_SCHEMA = schema_of(
 def coverage_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored coverage under ``out_dir``; ``user_coverage`` in the catalog's ``database``, if one is given."""
     name = None if database is None else f"{database}.user_coverage"
-    return create_report_table(spark, f"{out_dir}/user_coverage", COVERAGE_SCHEMA, name)
+    return create_report_table(spark, f"{out_dir}/user_coverage", COVERAGE_SCHEMA, name, summary=True)
 
 
 def covered_rows(tiered_activity: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def coverage_history(tiered_activity: DataFrame, first: str, last: str) -> DataF
     first_days = (
         rows.where(has_user())
         .groupBy("audit_status", "user_id", month_key())
-        .agg(F.lpad(F.min(F.col("dt").cast("int")), 8, "0").alias("dt"))
+        .agg(day_key(F.min(day_number())).alias("dt"))
     )
     contributions = stack(
         [

@@ -15,11 +15,12 @@ from inkledger.domain import (
 )
 from inkledger.functions.aggregates import named, sum_where
 from inkledger.functions.days import day_number
-from inkledger.operators.aggregation import average_per_member, grouped_sums, per_capita
+from inkledger.operators.aggregation import cohort_totals, grouped_sums, per_capita
 from inkledger.operators.combine import side_by_side, stack, union_labelled_periods
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
 from inkledger.operators.timelines import spread_over_days, trailing_distinct_counts
 from inkledger.plans.reports.backfill import DAYS_PER_STEP, backfill
+from inkledger.sources.frames import small_frame
 from inkledger.sources.inputs import read_inputs
 from inkledger.sources.schemas import FLOAT, LONG, TEXT, schema_of
 from inkledger.sources.tables import ReportTable, create_report_table
@@ -54,25 +55,28 @@ PUBLISHING_SCHEMA = schema_of(
 def publishing_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored summary under ``out_dir``; ``publishing`` in the catalog's ``database``, if one is given."""
     name = None if database is None else f"{database}.publishing"
-    return create_report_table(spark, f"{out_dir}/publishing", PUBLISHING_SCHEMA, name)
+    return create_report_table(spark, f"{out_dir}/publishing", PUBLISHING_SCHEMA, name, summary=True)
 
 
-def _summary_columns() -> list[Column]:
-    return [
-        *(F.col(f"{cohort}_total").alias(name) for name, cohort in TOTAL_COLUMNS.items()),
-        *(F.col(f"{cohort}_average").alias(name) for name, cohort in AVERAGE_COLUMNS.items()),
-    ]
+def _as_stored(weeks: DataFrame) -> DataFrame:
+    totals = {name: F.col(f"{cohort}_total") for name, cohort in TOTAL_COLUMNS.items()}
+    averages = {name: per_capita(cohort, cohort in _ZERO_IF_EMPTY) for name, cohort in AVERAGE_COLUMNS.items()}
+    return weeks.select(*named(totals | averages), "dt")
 
 
 def publishing_summary(
-    activity: DataFrame, qualified: DataFrame, dt: str, lookback_days: int = WEEK_LOOKBACK_DAYS
+    activity: DataFrame, qualified: DataFrame, days: Sequence[str], lookback_days: int = WEEK_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Exactly one row: the trailing week's articles and articles per publisher, by cohort."""
-    summaries = (
-        per_capita(scan_trailing_window(rows, dt, lookback_days), [], _PAPERS, "user_id", cohorts, _ZERO_IF_EMPTY)
-        for rows, cohorts in ((activity, platform_cohorts()), (qualified, qualified_cohorts()))
-    )
-    return side_by_side(summaries).select(_summary_columns())
+    """Exactly one row for each of a few report dates: its week's articles, in all and per head, by cohort."""
+
+    def weekly(table: DataFrame, cohorts: Mapping[str, Column]) -> DataFrame:
+        weeks = stack(scan_trailing_window(table, dt, lookback_days).withColumn("dt", F.lit(dt)) for dt in days)
+        return cohort_totals(weeks, ["dt"], _PAPERS, "user_id", cohorts)
+
+    days = sorted(set(days))
+    report_dates = small_frame(activity.sparkSession, zip(days), schema_of(dt=TEXT))
+    summaries = [report_dates, weekly(activity, platform_cohorts()), weekly(qualified, qualified_cohorts())]
+    return _as_stored(side_by_side(summaries, ["dt"]))
 
 
 def publishing_history(
@@ -91,19 +95,14 @@ def publishing_history(
         ]
 
     parts = stack(weekly(activity, platform_cohorts()) + weekly(qualified, qualified_cohorts()))
-    weeks = grouped_sums(scan_date_range(parts, first, last), ["dt"], parts.drop("dt").columns)
-    averages = {
-        f"{name}_average": average_per_member(f"{name}_total", f"{name}_members", name in _ZERO_IF_EMPTY)
-        for name in _COHORTS
-    }
-    return weeks.withColumns(averages).select(*_summary_columns(), "dt")
+    return _as_stored(grouped_sums(scan_date_range(parts, first, last), ["dt"], parts.drop("dt").columns))
 
 
 def store_publishing(
     table: ReportTable, activity: DataFrame, qualified: DataFrame, days: Sequence[str]
 ) -> DataFrame:
     """Replace the partitions of a few report dates in one write, and return them as read back."""
-    table.replace(stack(publishing_summary(activity, qualified, dt).withColumn("dt", F.lit(dt)) for dt in days))
+    table.replace(publishing_summary(activity, qualified, days))
     return table.read(days)
 
 

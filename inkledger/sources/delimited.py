@@ -51,7 +51,8 @@ def read_delimited(
 ) -> DataFrame:
     """Read an export back. A record that does not fit the schema fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT, sep=delimiter, header=header)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    # Left at its default, the last option makes the parser drop NUL characters from fields that hold a quote.
+    return reader.csv(folder, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')
 
 
 def _is_export_file(name: str) -> bool:

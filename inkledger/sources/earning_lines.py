@@ -1,23 +1,49 @@
-"""Validation and typing of delivered earnings lines: thirteen unquoted, tab-separated fields each."""
+"""Validation and typing of delivered earnings lines: thirteen unquoted, tab-separated fields each.
 
-from functools import reduce
-from operator import and_
+One pattern checks a whole line, including that each number fits its column. That is much cheaper than
+splitting and trying casts, and stricter: a cast accepts padding, plus signs, exponents and a third decimal.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.functions.aggregates import named
 from inkledger.functions.days import is_day_key
 from inkledger.sources.delimited import NULL_TEXT
-from inkledger.sources.schemas import AMOUNT, INT, LONG, SETTLEMENT_COLUMNS, schema_of
+from inkledger.sources.schemas import AMOUNT, INT, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
 
 LOADED = "loaded"
 
 LOADED_SCHEMA = schema_of(line_id=LONG, **SETTLEMENT_COLUMNS)
 
-# A cast alone would accept padding, plus signs and exponents, and would drop a third decimal.
-_WHOLE_NUMBER = r"\A-?[0-9]+\z"
-_NUMBER_PATTERNS = {INT: _WHOLE_NUMBER, LONG: _WHOLE_NUMBER, AMOUNT: r"\A-?[0-9]+(?:\.[0-9]{1,2})?\z"}
+
+def _up_to(limit: int) -> str:
+    """A pattern for 0 to ``limit``: fewer digits, a lesser digit after a common start, or the limit itself."""
+    digits = str(limit)
+    lesser = (
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lesser)}|{digits})"
+
+
+def _signed(bits: int) -> str:
+    return f"{_up_to(2 ** (bits - 1) - 1)}|-{_up_to(2 ** (bits - 1))}"
+
+
+_FIELD_PATTERNS = {
+    TEXT: r"[^\t]*",
+    INT: _signed(32),
+    LONG: _signed(64),
+    AMOUNT: r"-?0*[0-9]{1,16}(?:\.[0-9]{1,2})?",
+}
+
+# Each field is an atomic group, so a bad line fails at once instead of retrying the fields before it.
+_LINE_PATTERN = r"\A{}\z".format(
+    r"\t".join(
+        rf"(?>(?:{_FIELD_PATTERNS[data_type]}|{NULL_TEXT})(?=\t|\z))" for data_type in SETTLEMENT_COLUMNS.values()
+    )
+)
 
 
 def is_loaded() -> Column:
@@ -30,23 +56,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``field_count``, ``bad_date``, ``bad_number`` and ``loaded``.
     The typed columns only mean something on loaded lines. No line can fail the job.
     """
-    fields = F.col("fields")
-    raw = {name: F.get(fields, position) for position, name in enumerate(SETTLEMENT_COLUMNS)}
-    typed = {
-        name: F.when(raw[name] != NULL_TEXT, raw[name]).try_cast(data_type)
-        for name, data_type in SETTLEMENT_COLUMNS.items()
-    }
-    numbers_fit = (
-        (raw[name] == NULL_TEXT) | (raw[name].rlike(_NUMBER_PATTERNS[data_type]) & typed[name].isNotNull())
-        for name, data_type in SETTLEMENT_COLUMNS.items()
-        if data_type in _NUMBER_PATTERNS
-    )
+    line = F.col("line")
+    tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
     verdict = (
-        F.when(~F.size(fields).eqNullSafe(len(SETTLEMENT_COLUMNS)), "field_count")
-        .when(~is_day_key(raw["dt"]), "bad_date")
-        .when(~reduce(and_, numbers_fit), "bad_number")
+        F.when(~tabs.eqNullSafe(len(SETTLEMENT_COLUMNS) - 1), "field_count")
+        .when(~is_day_key(F.substring_index(line, "\t", -1)), "bad_date")
+        .when(~line.rlike(_LINE_PATTERN), "bad_number")
         .otherwise(LOADED)
     )
-    # Filters are not pushed through a generator, so one on the verdict cannot repeat the split per field.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("line", "\t"))))
-    return split.select(*lines.columns, *named(typed), verdict.alias("verdict"))
+    typed = {
+        name: F.nullif(F.get("fields", place), F.lit(NULL_TEXT)).try_cast(data_type)
+        for place, (name, data_type) in enumerate(SETTLEMENT_COLUMNS.items())
+    }
+    return lines.withColumn("fields", F.split(line, "\t")).withColumns(typed | {"verdict": verdict}).drop("fields")

@@ -21,6 +21,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location in full, with its scheme, so that two spellings of it compare equal."""
     file_system, path = resolve(spark, location)

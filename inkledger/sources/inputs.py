@@ -22,7 +22,9 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which keeps a ``dt`` taken from folder names a string."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_location(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(_location(data_dir, name))
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

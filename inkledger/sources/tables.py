@@ -12,17 +12,23 @@ from inkledger.sources import files
 from inkledger.sources.frames import conform, empty_frame, read_folders
 from inkledger.sources.schemas import LONG
 
+_SUMMARY_WRITERS = 8
 
-def write_partitions(rows: DataFrame, location: str, partition_by: list[str]) -> list[str]:
+
+def write_partitions(rows: DataFrame, location: str, partition_by: list[str], summary: bool = False) -> list[str]:
     """Replace the partitions that ``rows`` fall in, and return their values of the first partition column.
 
-    Files are staged and only swapped in once every task has succeeded. Rebalancing gives a small
-    partition one file and spreads a large one over many tasks.
+    Files are staged and only swapped in once every task has succeeded. Rebalancing gives a small partition
+    one file and spreads a large one over many tasks. A ``summary`` has only a few rows in any partition;
+    rebalancing would leave all its files to one task, so its partitions are dealt out instead.
     """
+    if summary:
+        arranged = rows.repartition(_SUMMARY_WRITERS, F.xxhash64(*partition_by))
+    else:
+        arranged = rows.hint("rebalance", *partition_by)
     written = Observation()
     (
-        rows.hint("rebalance", *partition_by)
-        .observe(written, F.collect_set(partition_by[0]).alias("partitions"))
+        arranged.observe(written, F.collect_set(partition_by[0]).alias("partitions"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -34,11 +40,19 @@ def write_partitions(rows: DataFrame, location: str, partition_by: list[str]) ->
 class PartitionedTable:
     """A folder of Parquet files split by one column of plain, non-null keys such as days or months."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: str = "dt"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition_by: str = "dt",
+        summary: bool = False,
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
+        self.summary = summary
 
     def partitions(self) -> list[str]:
         return files.partition_values(self.spark, self.location, self.partition_by)
@@ -56,7 +70,7 @@ class PartitionedTable:
         ``covering`` names the partitions that ``rows`` were computed for; those that got no row are emptied.
         """
         stored = set(self.partitions())
-        written = write_partitions(conform(rows, self.schema), self.location, [self.partition_by])
+        written = write_partitions(conform(rows, self.schema), self.location, [self.partition_by], self.summary)
         for value in sorted(stored.intersection(covering).difference(written)):
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{self.partition_by}={value}")
@@ -70,8 +84,8 @@ class PartitionedTable:
 class ReportTable(PartitionedTable):
     """A day-partitioned table that is also declared in the catalog, where SQL users find it by name."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
-        super().__init__(spark, location, schema)
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, summary: bool):
+        super().__init__(spark, location, schema, summary=summary)
         self.name = name
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -92,7 +106,7 @@ class ReportTable(PartitionedTable):
 
 
 def create_report_table(
-    spark: SparkSession, location: str, schema: StructType, name: str | None = None
+    spark: SparkSession, location: str, schema: StructType, name: str | None = None, summary: bool = False
 ) -> ReportTable:
     """Declare an external Parquet table, partitioned by ``dt``, unless the catalog has it already.
 
@@ -106,6 +120,7 @@ def create_report_table(
     if spark.catalog.tableExists(name):
         _check_location(spark, name, location)
     else:
+        files.make_folder(spark, location)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
             "USING parquet PARTITIONED BY (dt) LOCATION :location",
@@ -113,7 +128,7 @@ def create_report_table(
         )
         if files.partition_values(spark, location, "dt"):
             spark.catalog.recoverPartitions(name)
-    return ReportTable(spark, name, location, schema)
+    return ReportTable(spark, name, location, schema, summary)
 
 
 def _check_location(spark: SparkSession, name: str, location: str) -> None:
@@ -136,6 +151,9 @@ class BatchLog:
         stored_schema = StructType([*schema, StructField("batch_id", LONG)])
         self._table = PartitionedTable(spark, location, stored_schema, self._columns[0])
 
+    def partitions(self) -> list[str]:
+        return self._table.partitions()
+
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one micro-batch's rows, and return the partitions they fall in."""
         stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._table.schema)

@@ -30,7 +30,7 @@ class LiveRevenueOverview(StreamJob):
         self._sums = BatchLog(spark, f"{self.folder}/sums", schema_of(dt=TEXT, user_id=LONG, fc_level=TEXT, amount=MONEY))
         amounts = {f"{part}_amount": MONEY for part in ("total", *TIERS, "top10")}
         overview = schema_of(dt=TEXT, **amounts, top10_amount_ratio=DOUBLE)
-        self._overview = PartitionedTable(spark, f"{self.folder}/overview", overview)
+        self._overview = PartitionedTable(spark, f"{self.folder}/overview", overview, summary=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._sums.append(grouped_sums(batch, ["dt", "user_id", "fc_level"], ["amount"]), batch_id)
@@ -48,7 +48,7 @@ class LiveActiveRatio(StreamJob):
         self._sighting = schema_of(dt=TEXT, user_id=LONG, audit_status=TEXT, user_active_state=TEXT)
         self._sightings = BatchLog(spark, f"{self.folder}/sightings", self._sighting)
         trend = schema_of(dt=TEXT, active_number=LONG, pass_number=LONG, active_ratio=DOUBLE)
-        self._trend = PartitionedTable(spark, f"{self.folder}/trend", trend)
+        self._trend = PartitionedTable(spark, f"{self.folder}/trend", trend, summary=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._sightings.append(batch.where(is_approved()).select(self._sighting.names).distinct(), batch_id)
@@ -76,7 +76,7 @@ class DayCloser(StreamJob):
             diverted_amount=MONEY,
             diverted_rows=LONG,
         )
-        self._figures = PartitionedTable(spark, f"{self.folder}/figures", figures)
+        self._figures = PartitionedTable(spark, f"{self.folder}/figures", figures, summary=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.withColumn("delay", arrival_delay())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.combine import stack
+from inkledger.operators.skew import can_broadcast
 from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parse_lines
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import INPUT_SCHEMAS, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
@@ -25,13 +26,10 @@ class LineLoader(StreamJob):
         self._receipts = BatchLog(spark, f"{self.folder}/receipts", receipt, partition_by=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(batch).persist()
-        try:
-            self.settlements.append(lines.where(is_loaded()), batch_id)
-            self.quarantine.append(lines.where(~is_loaded()), batch_id)
-            self._receipts.append(self._per_file(lines.withColumn("line_count", F.lit(1))), batch_id)
-        finally:
-            lines.unpersist()
+        lines = parse_lines(batch)
+        self.settlements.append(lines.where(is_loaded()), batch_id)
+        self.quarantine.append(lines.where(~is_loaded()), batch_id)
+        self._receipts.append(self._per_file(lines.withColumn("line_count", F.lit(1))), batch_id)
 
     def result(self) -> DataFrame:
         """Per file and verdict: its lines and, for the loaded ones, their money."""
@@ -58,17 +56,26 @@ class EarningsDeduplicator(StreamJob):
         self._receipts = BatchLog(spark, f"{self.folder}/receipts", receipt, partition_by=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        received = batch.groupBy("dt").agg(F.count("*").alias("received_rows"), money_total().alias("received_amount"))
-        self._receipts.append(received, batch_id)
-        days = [row.dt for row in self._receipts.read([str(batch_id)]).select("dt").collect()]
-        known = self.kept.read(days, before_batch=batch_id).withColumn("known", F.lit(True))
+        totals = F.count("*").alias("received_rows"), money_total().alias("received_amount")
+        self._receipts.append(batch.groupBy("dt").agg(*totals), batch_id)
         originals = (
-            stack([known, batch])
+            stack([self._possible_originals(batch, batch_id).withColumn("known", F.lit(True)), batch])
             .groupBy(*SETTLEMENT_COLUMNS)
             .agg(F.min("loaded_at").alias("loaded_at"), F.max("known").alias("known"))
         )
         self.kept.append(originals.where(F.col("known").isNull()), batch_id)
 
+    def _possible_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The kept rows of the batch's days. If few rows come back to those days, just the look-alikes."""
+        received = {row.dt: row.received_rows for row in self._receipts.read([str(batch_id)]).collect()}
+        revisited = [dt for dt in self.kept.partitions() if dt in received]
+        kept = self.kept.read(revisited, before_batch=batch_id)
+        if not can_broadcast(sum(received[dt] for dt in revisited)):
+            return kept
+        digest = F.xxhash64(*SETTLEMENT_COLUMNS)
+        arrivals = batch.where(F.col("dt").isin(revisited)).select(digest.alias("digest"))
+        return kept.join(F.broadcast(arrivals), digest == F.col("digest"), "left_semi")
+
     def result(self) -> DataFrame:
         """Per day: the rows and money that were passed on, and those held back as copies."""
         kept = self.kept.read().select("dt", "amount", F.lit(1).alias("kept"))

@@ -4,20 +4,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from inkledger.session import session_builder
+from tests.messy import messy_tables
+from tests.support import settings, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        # This zone skipped a midnight within the sample days, which exposes any reliance on time zones.
+        # A zone other than the machine's exposes any reliance on time zones.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()
     )
@@ -30,3 +33,17 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    """A folder of small, deliberately dirty input tables."""
+    return write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small inputs split over several tasks and joined by shuffle, as large ones would be."""
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, large):
+        yield

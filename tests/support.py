@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, time, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -50,10 +51,12 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def land(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to an input table's folder."""
+    """Add one more file to an input table's folder, all at once, as a running stream requires."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(file)
 
 
 def write_inputs(data_dir: Path, **tables: Iterable[Mapping]) -> str:
@@ -91,18 +94,43 @@ def _same(a: object, b: object) -> bool:
 
 def duckdb_result(data_dir: Path | str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            location = Path(data_dir) / f"{name}.parquet"
+        for location in Path(data_dir).glob("*.parquet"):
             source = location / "*.parquet" if location.is_dir() else location
-            connection.read_parquet(str(source)).create_view(name)
+            connection.read_parquet(str(source)).create_view(location.stem)
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: Path | str) -> None:
+def duckdb_rows(data_dir: Path | str, statement: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in duckdb_result(data_dir, statement).columns)))
+
+
+def assert_matches_sql(result: pa.Table, job: Job, data_dir: Path | str) -> None:
     """The result has the columns, types and rows of the job's plain SQL over the same tables."""
-    actual, expected = result.toArrow(), duckdb_result(data_dir, plain_sql(job))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    assert_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
+    expected = duckdb_result(data_dir, plain_sql(job))
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert_rows(zip(*result.to_pydict().values()), zip(*expected.to_pydict().values()))
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet and text files under a folder. Every write names its files anew."""
+    return set(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands in for a crash at a chosen point of a job."""
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, call: int) -> None:
+    """Make the ``call``-th call of a function, counted from 1, raise :class:`Stop` instead of running."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, interrupted)
 
 
 @contextmanager
@@ -116,7 +144,3 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
-
-
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()

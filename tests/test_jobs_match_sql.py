@@ -1,32 +1,46 @@
-"""Every job against its plain SQL statement, on realistic, dirty and empty tables."""
+"""Every job on realistic, dirty and empty tables, against its plain SQL statement where it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from inkledger.jobs import all_jobs, plain_sql
-from tests.messy import messy_tables
 from tests.support import assert_matches_sql, write_inputs
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if plain_sql(job)]
+INPUTS = ("sample", "messy", "empty")
+
+
+@pytest.fixture(scope="module")
+def folders(sample_data, messy_data, tmp_path_factory) -> dict[str, str]:
+    empty = write_inputs(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(sample_data / "sf0.01"), "messy": messy_data, "empty": empty}
 
 
 @pytest.fixture(scope="module")
-def inputs(sample_data, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": str(sample_data / "sf0.01"),
-        "messy": write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+def results(request, spark, folders):
+    """The result that each selected test needs. On tables this small a job mostly waits, so several run at once."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], tables) for case in selected for tables in INPUTS if case.get("tables", tables) == tables]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("tables", INPUTS)
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, inputs, name, tables):
-    assert_matches_sql(JOBS[name](spark, inputs[tables]), JOBS[name], inputs[tables])
+def test_job_matches_its_sql(results, folders, name, tables):
+    assert_matches_sql(results[name, tables].result(), JOBS[name], folders[tables])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
-def test_job_without_sql_keeps_its_columns_on_dirty_and_empty_tables(spark, inputs, name):
-    messy, empty = (JOBS[name](spark, inputs[tables]) for tables in ("messy", "empty"))
-    assert messy.dtypes == empty.dtypes
-    assert len(messy.collect()) >= len(empty.collect())
+def test_job_without_sql_keeps_its_columns_on_dirty_and_empty_tables(results, name):
+    sample, messy, empty = (results[name, tables].result() for tables in INPUTS)
+    assert len(sample) > 0
+    assert sample.schema.names == messy.schema.names == empty.schema.names
+    assert sample.schema.types == messy.schema.types == empty.schema.types
