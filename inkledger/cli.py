@@ -1,19 +1,23 @@
 """The command line: ``python -m inkledger <job> --data-dir DIR [options]``.
 
-Every job is a subcommand, and its keyword parameters are the options.
+Every job is a subcommand, and its keyword parameters are the options. Dates and the output folder must be
+given, so that a scheduled run never falls back on an example date or on working storage.
 """
 
 import argparse
 import inspect
 from collections.abc import Sequence
-from typing import get_args
+from pathlib import Path
+from typing import Any, get_args
 
-from inkledger.jobs import Job, all_jobs
+from inkledger.dates import checked_day
+from inkledger.jobs import all_jobs
 from inkledger.session import session_builder
 from inkledger.sources.delimited import export_delimited
 from inkledger.sources.workspace import discard_working_storage
 
 _PREVIEW_ROWS = 40
+_DATE_PARAMETERS = ("dt", "first", "last", "as_of", "arrived_from")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,22 +29,33 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
         command.add_argument("--export", metavar="DIR", help="write the result there as tab-separated text")
-        _add_job_options(command, job)
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name == "out_dir":
-            command.add_argument("--out-dir", required=True, help="the folder for the job's tables and checkpoints")
-        elif parameter.default is not parameter.empty:
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=int if int in (parameter.annotation, *get_args(parameter.annotation)) else str,
-                nargs="*" if isinstance(parameter.default, tuple) else None,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    name, default = parameter.name, parameter.default
+    if name == "out_dir":
+        return {"required": True, "help": "the folder for the job's tables and checkpoints"}
+    if name in _DATE_PARAMETERS:
+        return {"type": checked_day, "required": default is not None, "metavar": "YYYYMMDD"}
+    if name == "cutoffs":
+        return {"type": checked_day, "nargs": "*", "default": (), "metavar": "YYYYMMDD"}
+    if name == "statement":
+        return {"type": _text_or_file, "required": True, "help": "SQL text, or @FILE to read it from a file"}
+    if name == "aliases":
+        return {"type": _pairs, "metavar": "VIEW=TABLE,..."}
+    is_number = int in (parameter.annotation, *get_args(parameter.annotation))
+    return {"type": int if is_number else str, "default": default, "help": "default: %(default)s"}
+
+
+def _text_or_file(value: str) -> str:
+    return Path(value[1:]).read_text(encoding="utf-8") if value.startswith("@") else value
+
+
+def _pairs(value: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in value.split(","))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

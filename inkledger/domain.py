@@ -11,6 +11,9 @@ REPORT_DATE = "20181015"
 # A report week is the report date and the seven days before it, so successive weeks share one day.
 WEEK_LOOKBACK_DAYS = 7
 
+# A day's rows are due, and its reports are built, by the end of the following day.
+DUE_AFTER_DAYS = 1
+
 # A day's earnings from which a publisher is a high earner, and a change in them that raises an alert.
 HIGH_EARNER_AMOUNT = 300
 ALERT_DELTA = 250
@@ -26,6 +29,7 @@ VIEWS = ("pv", *DEVICE_VIEWS)
 # Audit status codes. A publisher who does not qualify for the programme has a null status, which status
 # histories show as NOT_QUALIFIED and the coverage table, for head publishers, as UNQUALIFIED_HEAD.
 STATUS_CODES = ("1", "2", "3", "4", "5", "6", "7")
+NOT_APPLIED = "1"
 APPROVED = "3"
 REJECTED = "4"
 REMOVED = "7"
@@ -60,6 +64,10 @@ def is_approved() -> Column:
     return F.col("audit_status") == APPROVED
 
 
+def is_rejected() -> Column:
+    return F.col("audit_status") == REJECTED
+
+
 def is_head() -> Column:
     """Head publishers are those of the two top levels."""
     return F.col("level").between(1, 2)

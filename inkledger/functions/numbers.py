@@ -9,7 +9,9 @@ from inkledger.functions.columns import ColumnOrName, as_column
 # The type of every sum of money.
 MONEY = DecimalType(28, 2)
 
-_PERCENT_OPERAND = DecimalType(30, 2)
+# Below this size a percentage can be worked out in 64 bits, which is far cheaper than in wide decimals.
+_NARROW_OPERAND = 10**14
+_WIDE_OPERAND = DecimalType(30, 2)
 
 
 def money(amount: ColumnOrName) -> Column:
@@ -43,8 +45,15 @@ def format_percent(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     The percentage is rounded to two decimals, halves away from zero. Rounding is done by whole-number
     division, as a double would put values such as 1.005% on the wrong side of the half.
     """
-    top, bottom = (as_column(side).cast(_PERCENT_OPERAND) for side in (numerator, denominator))
-    hundredths = whole_divide(F.abs(top) * 20_000 + F.abs(bottom), F.abs(bottom) * 2)
+
+    def rounded(part: Column, whole: Column) -> Column:
+        twice = F.lit(2).cast("long")
+        return whole_divide(F.abs(part) * twice * 10_000 + F.abs(whole), F.abs(whole) * twice)
+
+    top, bottom = as_column(numerator), as_column(denominator)
+    narrow = top.between(-_NARROW_OPERAND, _NARROW_OPERAND) & bottom.between(-_NARROW_OPERAND, _NARROW_OPERAND)
+    wide = rounded(top.cast(_WIDE_OPERAND), bottom.cast(_WIDE_OPERAND))
+    hundredths = F.when(narrow, rounded(top, bottom)).otherwise(wide)
     sign = F.when((top < 0) != (bottom < 0), -1).otherwise(1)
     percent = (hundredths * sign).cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")
     two_decimals = F.concat(percent.cast("string"), F.lit("%"))

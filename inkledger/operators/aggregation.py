@@ -13,6 +13,7 @@ from inkledger.dates import parse_day
 from inkledger.functions.aggregates import any_row, count_where, named, sum_where, sums
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.filters import scan_month_to_date
+from inkledger.operators.skew import gather_for_expansion
 
 
 def grouped_sums(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -110,7 +111,7 @@ def cube_with_distinct(
     does. ``DataFrame.cube`` would shuffle each id once per subset; here an id's cells are brought together
     once, and are multiplied and deduplicated where they lie.
     """
-    cells = grouped_sums(df, [id_column, *dimensions], measures).repartition(id_column)
+    cells = gather_for_expansion(grouped_sums(df, [id_column, *dimensions], measures), id_column)
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
     rolled = cells.withColumn("rolled_up", subsets).withColumns(
         {

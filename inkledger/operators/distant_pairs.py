@@ -17,8 +17,9 @@ from inkledger.operators.ranking import running_totals
 from inkledger.operators.skew import spread_join, with_group_totals
 from inkledger.sources.workspace import materialize_measured
 
-# A key with more rows than this is matched by position, in blocks of the same size.
-DIRECT_JOIN_ROWS = 64
+# A key with more rows than this is matched by position, a block of positions at a time.
+DIRECT_JOIN_ROWS = 512
+_BLOCK_POSITIONS = 64
 
 # Where a row's two bounds sort among previous rows of equal value, so that both bounds are inclusive.
 _TAIL_BOUND, _PREVIOUS_ROW, _HEAD_BOUND = 0, 1, 2
@@ -66,7 +67,7 @@ def _match_by_position(rows: DataFrame, key: str, measures: Sequence[str], gap:
     )
 
     def block(position: str) -> Column:
-        return whole_divide(position, DIRECT_JOIN_ROWS)
+        return whole_divide(position, _BLOCK_POSITIONS)
 
     partners = counted.where(kind == _PREVIOUS_ROW).select(
         key,

@@ -6,20 +6,27 @@ working storage, so plans stay short and a lost executor costs part of one pass
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkledger.kernels.batches import in_chunks
+from inkledger.kernels.subgraphs import best_connected, search_outwards
 from inkledger.operators.combine import stack
 from inkledger.operators.skew import can_broadcast, spread_join, with_group_totals
 from inkledger.sources.workspace import materialize, materialize_measured
 
-# A search that is still going after this many hops is following long, thin chains.
-HOPS_BEFORE_REGROUPING = 16
+# The most edges of its partition that a task combines at a time.
+TASK_EDGES = 1_000_000
 
 # The most links of one component that a single task searches.
 TASK_LINKS = 200_000
 
+# How many hops a search makes in the large components before it checks whether they have fallen apart.
+HOPS_BEFORE_REGROUPING = 16
+
+# Small components are searched together, in bundles of about this many links.
+_BUNDLE_LINKS = 10_000
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -53,23 +60,27 @@ def shared_tokens(holdings: DataFrame) -> DataFrame:
 def connected_components(holdings: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that shares a token; the component is one of its nodes.
 
-    Each pass merges every node into its neighbour with the least hash, which removes a constant fraction
-    of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Passes are logarithmic in number and work on ever fewer edges.
+    Each pass merges every node into the one with the least hash that it is seen to be connected to. Looking
+    at direct neighbours alone removes a constant fraction of the nodes whatever the shape of the graph
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so passes are logarithmic
+    in number. Each task also follows the paths among its own edges before the shuffle, which saves most.
     """
-    spokes = shared_tokens(holdings).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    edges = _store(_simple(spokes), "edges")
+    return _contract(shared_tokens(holdings)).rows
+
+
+def _contract(links: DataFrame) -> Counted:
+    edges = _store(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
     merges = []
     while edges.at_most:
-        merge = _bounded(_merge_targets(edges.rows, seed=len(merges)), 2 * edges.at_most, "merge")
+        merge = _store(_merge_targets(edges.rows, seed=len(merges)), "merge")
         merges.append(merge)
         edges = _store(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
     if not merges:
-        return edges.rows.toDF("node", "component")
+        return Counted(edges.rows.toDF("node", "component"), 0)
     labels = merges.pop()
     for merge in reversed(merges):
         labels = Counted(_follow(merge.rows, "component", "node", labels), merge.at_most)
-    return labels.rows
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -81,8 +92,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    winner = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("component"))
+    offers = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")}).mapInArrow(
+        lambda batches: map(best_connected, in_chunks(batches, TASK_EDGES)), "node long, component long"
+    )
     return offers.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
 
 
@@ -96,21 +108,21 @@ def _follow(rows: DataFrame, column: str, spread_by: str, merge: Counted) -> Dat
 def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every node connected to one of the distinct ``sources`` nodes.
 
-    ``source`` is the nearest one, the least on ties. All sources are searched from at once, one job per
-    hop, which soon exhausts well-connected regions. What remains after that is split into components, and
-    those small enough are finished in one job however long their chains are.
+    ``source`` is the nearest one, the least on ties. Components of a checked size are dealt out to tasks and
+    searched in one job, however long their chains are. Larger ones are searched across the cluster, one job
+    per hop. That soon exhausts their well-connected core, and what remains is split into components again.
     """
     # A digest gives tokens a fixed width, so that a bound on their number bounds their size.
-    digest = F.unhex(F.sha2("token", 256)).alias("token")
-    links = _store(shared_tokens(holdings).select("node", digest), "links")
+    links = _store(shared_tokens(holdings).withColumn("token", F.unhex(F.sha2("token", 256))), "links")
     origin = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers = [_store(origin, "layer")]
     finished = []
-    while layers[-1].at_most:
-        if len(layers) == HOPS_BEFORE_REGROUPING + 1:
+    while links.at_most and layers[-1].at_most:
+        if (len(layers) - 1) % HOPS_BEFORE_REGROUPING == 0:
             distances, links = _finish_small_components(links, layers)
             finished.append(distances)
-        layers.append(_store(_next_layer(links, layers), "layer"))
+        if links.at_most:
+            layers.append(_store(_next_layer(links, layers), "layer"))
     return stack([*(layer.rows for layer in layers), *finished])
 
 
@@ -125,39 +137,29 @@ def _next_layer(links: Counted, layers: list[Counted]) -> DataFrame:
     return nearest.where(F.col("hops") == len(layers))
 
 
+def _links_ahead(links: Counted, layers: list[Counted]) -> DataFrame:
+    """The links of the frontier, with its ``hops`` and ``source``, and those of the nodes not reached yet."""
+    recent = layers[-HOPS_BEFORE_REGROUPING - 1 :]
+    seen, at_most = stack(layer.rows for layer in recent), sum(layer.at_most for layer in recent)
+    marked = spread_join(links.rows, seen, ["node"], ["token"], "left", at_most)
+    return materialize(marked.where(F.col("hops").isNull() | (F.col("hops") == len(layers) - 1)), "ahead")
+
+
 def _finish_small_components(links: Counted, layers: list[Counted]) -> tuple[DataFrame, Counted]:
     """The distances within the small components beyond the frontier, and the links of the large ones."""
-    frontier_hops = len(layers) - 1
-    marked = spread_join(links.rows, stack(layer.rows for layer in layers), ["node"], ["token"], "left")
-    ahead = materialize(marked.where(F.col("hops").isNull() | (F.col("hops") == frontier_hops)), "ahead")
+    ahead = _links_ahead(links, layers)
+    labels = _contract(ahead)
     sized = with_group_totals(
-        spread_join(ahead, connected_components(ahead), ["node"], ["token"]),
+        spread_join(ahead, labels.rows, ["node"], ["token"], few_rows=labels.at_most),
         ["component"],
         ["node", "token"],
         {"links": (F.sum, F.lit(1)), "entered_at": (F.min, "hops")},
     )
-    reachable = materialize(sized.where(F.col("entered_at").isNotNull()), "components")
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        tokens_of, holders_of, frontier = {}, {}, {}
-        for link in component.itertuples():
-            tokens_of.setdefault(link.node, []).append(link.token)
-            holders_of.setdefault(link.token, []).append(link.node)
-            if link.in_frontier:
-                frontier[link.node] = link.source
-        seen, found, hops = set(frontier), [], frontier_hops
-        while frontier:
-            hops, reached = hops + 1, {}
-            for node in sorted(frontier, key=frontier.get):
-                for token in tokens_of[node]:
-                    unseen = set(holders_of.pop(token, ())) - seen
-                    seen |= unseen
-                    reached |= dict.fromkeys(unseen, frontier[node])
-            found += [(node, hops, source) for node, source in reached.items()]
-            frontier = reached
-        return pd.DataFrame(found, columns=["node", "hops", "source"])
-
-    # Pandas would turn a column of ids that has nulls into floats, so the nulls are filled.
-    small = reachable.where(F.col("links") <= TASK_LINKS).withColumn("in_frontier", F.col("hops").isNotNull())
-    distances = small.fillna(0).groupBy("component").applyInPandas(search, "node long, hops int, source long")
-    return distances, _store(reachable.where(F.col("links") > TASK_LINKS).select("node", "token"), "links")
+    is_small = F.col("links") <= TASK_LINKS
+    reachable, counted = materialize_measured(
+        sized.dropna(subset="entered_at"), "components", small=F.count_if(is_small), large=F.count_if(~is_small)
+    )
+    bundle = F.pmod(F.xxhash64("component"), counted["small"] // _BUNDLE_LINKS + 1)
+    bundles = reachable.where(is_small).withColumn("bundle", bundle).groupBy("bundle")
+    large = Counted(reachable.where(~is_small).select(links.rows.columns), counted["large"])
+    return bundles.applyInArrow(search_outwards, "node long, hops int, source long"), large

@@ -9,19 +9,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.operators import cells
-from inkledger.operators.cells import CellTree, squared_distances
+from inkledger.kernels.batches import in_chunks
+from inkledger.kernels.cells import CellTree, squared_distances
 from inkledger.operators.combine import stack
 from inkledger.operators.ranking import top_n_per_group
 from inkledger.sources.workspace import materialize, materialize_measured
 
-# The cell code travels with each task, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(cells)
-
 # The sample's size bounds the tree, and with it the number of cells, whatever the size of the input.
 _MAX_SAMPLE = 500_000
 _SAMPLE_PER_CELL = 64
@@ -61,10 +57,9 @@ def nearest_neighbours(
 
 def _place(points: DataFrame, features: list[str], tree: CellTree, k: int) -> DataFrame:
     """A candidate once, in its own ``cell``; a seeker once for every cell within its ``reach``."""
-    step = _ROUTED_AT_ONCE
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        for rows in in_chunks(batches, _ROUTED_AT_ONCE):
             at = np.column_stack([rows[name].to_numpy() for name in features])
             seeks = rows["seeks"].to_numpy(zero_copy_only=False)
             seeking, staying = np.flatnonzero(seeks), np.flatnonzero(~seeks)
@@ -91,6 +86,7 @@ def _compare(placed: DataFrame, features: list[str], k: int, tile_rows: int) ->
         own = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(in_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+    # There is one grid per cell, so the bound on the sample also bounds what is broadcast.
     tiled = (
         placed.join(F.broadcast(grids.where((F.col("rows") > 0) & (F.col("columns") > 0))), "cell")
         .withColumn("row", tiles("rows", seeks))

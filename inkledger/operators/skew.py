@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds a large part of the rows.
+"""Shuffles and joins that stay parallel when one key holds a large part of the rows.
 
 The rows of a key are dealt over many salts, and the other side is repeated only for the salts that occur.
 A rare key therefore costs next to nothing extra, and nobody has to know in advance which keys are hot.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkledger.functions.columns import ColumnOrName
+from inkledger.functions.numbers import default_if_null
 
 # The most rows of a few fixed-width columns that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -22,10 +23,24 @@ def can_broadcast(narrow_rows: int) -> bool:
     return narrow_rows <= BROADCAST_ROWS
 
 
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def gather_for_expansion(df: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, over all shuffle tasks, before they are multiplied.
+
+    Adaptive execution sizes tasks by the bytes shuffled, and would leave far too much to each. The rows must
+    already be reduced to a bounded number per key.
+    """
+    return df.repartition(_shuffle_tasks(df), key)
+
+
 def _salted(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The salt is a hash of the row's values, so a task that runs again sends each row the same way."""
-    salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    salt = F.pmod(F.xxhash64(*spread_by), _SALTS_PER_TASK * _shuffle_tasks(df))
+    # A nullable salt would get a null check in only one of the two readers of `df`, which then share no work.
+    return df.withColumn(_SALT, default_if_null(salt))
 
 
 def spread_join(

@@ -5,13 +5,17 @@ bounded by the calendar however many raw rows the entity has.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from inkledger.functions.aggregates import any_row, named, total
+from inkledger.functions import day_sets
+from inkledger.functions.aggregates import named
 from inkledger.functions.days import day_key, day_number, days_between
 from inkledger.operators.combine import stack
+from inkledger.operators.skew import gather_for_expansion
 
 
 def by_day(*entity: str) -> WindowSpec:
@@ -29,6 +33,28 @@ def entity_days(df: DataFrame, entity: str, measures: Mapping[str, Column] | Non
     return days.withColumn("day", day_number())
 
 
+def flagged_days(df: DataFrame, entity: str, flags: Mapping[str, Column]) -> DataFrame:
+    """One row per non-null entity and ``day`` number on which a condition is met, with a boolean for each.
+
+    Days are shuffled as packed sets and only unpacked once an entity's sets lie together, so windows and
+    groupings by entity can follow without another shuffle.
+    """
+    day, start, place = F.col("day"), F.col("_start"), F.col("_place")
+    sets = (
+        df.where(F.col(entity).isNotNull() & reduce(or_, flags.values()))
+        .withColumn("day", day_number())
+        .withColumn("_start", day_sets.block_start(day))
+        .groupBy(entity, start)
+        .agg(*named({name: day_sets.places_where(day - start, met) for name, met in flags.items()}))
+    )
+    return (
+        gather_for_expansion(sets, entity)
+        .withColumn("_place", day_sets.each_place())
+        .select(entity, (start + place).alias("day"), *named({name: F.bit_get(name, place) == 1 for name in flags}))
+        .where(reduce(or_, map(F.col, flags)))
+    )
+
+
 def on_adjacent(value: str, window: WindowSpec, step: int, time: str = "day") -> Column:
     """``value`` in the previous (negative ``step``) or next row, if that row is exactly ``step`` away."""
     neighbour = F.lag if step < 0 else F.lead
@@ -41,27 +67,27 @@ def number_runs(df: DataFrame, window: WindowSpec, continues: Column) -> DataFra
     return starts.withColumn("run", F.sum("run").over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def latest_as_of(events: DataFrame, facts: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
-    """Add to each event a struct ``fact`` from its entity's latest fact on or before the event's ``day``."""
-    return _nearest_fact(events, facts, entity, columns, [F.asc("day"), F.asc("_is_event")])
+def next_known(value: Column, entity: str) -> Column:
+    """``value`` on the entity's earliest later day on which it is not null.
 
+    Spark would search a frame of following rows anew for each row, so the days are walked backwards.
+    """
+    later = Window.partitionBy(entity).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(later)
 
-def first_after(events: DataFrame, facts: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
-    """Add to each event a struct ``fact`` from its entity's earliest fact after the event's ``day``."""
-    return _nearest_fact(events, facts, entity, columns, [F.desc("day"), F.desc("_is_event")])
 
+def latest_as_of(events: DataFrame, facts: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
+    """Add to each event a struct ``fact`` from its entity's latest fact on or before the event's ``day``.
 
-def _nearest_fact(
-    events: DataFrame, facts: DataFrame, entity: str, columns: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Sort both sides into one timeline and carry facts along it, instead of pairing events with facts."""
+    Both sides are sorted into one timeline that facts are carried along, instead of being paired.
+    """
     timeline = stack(
         [
             events.withColumn("_is_event", F.lit(True)),
             facts.select(entity, "day", F.lit(False).alias("_is_event"), F.struct(*columns).alias("fact")),
         ]
     )
-    so_far = Window.partitionBy(entity).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(entity).orderBy("day", "_is_event").rowsBetween(Window.unboundedPreceding, 0)
     carried = timeline.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
     return carried.where("_is_event").drop("_is_event")
 
@@ -79,29 +105,27 @@ def trailing_distinct_counts(
 ) -> DataFrame:
     """For every ``dt``, exact numbers of distinct entities over trailing windows.
 
-    ``counts`` maps a column name to the rows it counts and to the days it looks back. An entity's day
-    counts towards the later windows that its previous day no longer reaches, so it is counted once in each
-    without being copied into any. Days that no window has an entity on are absent.
+    ``counts`` maps a column name to the rows it counts and to the days it looks back. A row marks the days
+    whose window it lies in, and the union of an entity's marks counts it once in each, so rows are never
+    copied per window. Days that no window has an entity on are absent.
     """
-    days = entity_days(df, entity, {name: any_row(condition) for name, (condition, _) in counts.items()})
-    day = F.col("day")
-    earlier = by_day(entity).rowsBetween(Window.unboundedPreceding, -1)
-
-    def reach(index: int, name: str, lookback: int) -> Column:
-        previous = F.max(F.when(F.col(name), day)).over(earlier)
-        first = F.when(F.col(name), F.greatest(day, previous + lookback + 1))
-        return F.struct(F.lit(index).alias("index"), first.alias("first"), (day + lookback).alias("last"))
-
-    reaches = (reach(index, name, lookback) for index, (name, (_, lookback)) in enumerate(counts.items()))
-    spans = (
-        days.select(F.array(*reaches).alias("reaches"))
-        .select(F.inline("reaches"))
-        .where(F.col("first").isNotNull())
-        .groupBy("index", "first", "last")
-        .count()
+    day, start, place = F.col("day"), F.col("_start"), F.col("_place")
+    farthest = max(lookback for _, lookback in counts.values())
+    marks = {
+        name: day_sets.union_where(day_sets.places_between(day - start, day - start + lookback), condition)
+        for name, (condition, lookback) in counts.items()
+    }
+    sets = (
+        df.where(F.col(entity).isNotNull())
+        .withColumn("day", day_number())
+        .withColumn("_start", F.explode(F.sequence(day_sets.block_start(day), day + farthest, F.lit(day_sets.PLACES))))
+        .groupBy(entity, start)
+        .agg(*named(marks))
     )
     return (
-        spread_over_days(spans, F.col("first"), F.col("last"))
-        .groupBy("dt")
-        .agg(*(total("count", F.col("index") == index).alias(name) for index, name in enumerate(counts)))
+        sets.withColumn("_place", day_sets.each_place())
+        .groupBy((start + place).alias("day"))
+        .agg(*(F.sum(F.bit_get(name, place)).alias(name) for name in counts))
+        .where(reduce(or_, (F.col(name) > 0 for name in counts)))
+        .select(day_key("day").alias("dt"), *counts)
     )

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.domain import WEEK_LOOKBACK_DAYS, is_active, is_approved
-from inkledger.functions.aggregates import any_row, named, total
+from inkledger.functions.aggregates import named, total
 from inkledger.functions.days import day_key, day_number
 from inkledger.functions.numbers import difference, safe_divide
 from inkledger.operators.combine import left_join_optional_summary
 from inkledger.operators.filters import last_day
-from inkledger.operators.timelines import by_day, entity_days, spread_over_days, trailing_distinct_counts
+from inkledger.operators.timelines import by_day, flagged_days, spread_over_days, trailing_distinct_counts
 from inkledger.sources.inputs import read_input
 
 _MONTH_LOOKBACK_DAYS = 29
@@ -23,10 +23,9 @@ def _on_every_day(activity: DataFrame, counts: DataFrame) -> DataFrame:
 
 def cumulative_approved_active_ratio(activity: DataFrame) -> DataFrame:
     """Per day: the publishers approved on it and up to it, whatever became of them, and how many were active."""
-    flags = {"approved": any_row(is_approved()), "active": any_row(is_active())}
     approval = F.min(F.when(F.col("approved"), F.col("day"))).over(Window.partitionBy("user_id"))
     daily = (
-        entity_days(activity.where(is_approved() | is_active()), "user_id", flags)
+        flagged_days(activity, "user_id", {"approved": is_approved(), "active": is_active()})
         .withColumn("approval", approval)
         .where(F.col("day") >= F.col("approval"))
         .groupBy("day")
@@ -56,7 +55,7 @@ def daily_active_change(activity: DataFrame) -> DataFrame:
         "returned_number": F.count_if(absence > 0),
     }
     daily = (
-        entity_days(activity.where(is_approved() & is_active()), "user_id")
+        flagged_days(activity, "user_id", {"active": is_approved() & is_active()})
         .withColumn("absence", F.col("day") - F.lag("day").over(by_day("user_id")) - 1)
         .groupBy("day")
         .agg(*named(kinds))
@@ -82,7 +81,7 @@ def publishing_streaks(activity: DataFrame) -> DataFrame:
     Along a run the day and the row number rise together, so their difference names the run.
     """
     streaks = (
-        entity_days(activity.where(F.col("published_paper_num") > 0), "user_id")
+        flagged_days(activity, "user_id", {"published": F.col("published_paper_num") > 0})
         .withColumn("streak", F.col("day") - F.row_number().over(by_day("user_id")))
         .groupBy("user_id", "streak")
         .agg(F.count("*").alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.functions.aggregates import total
+from inkledger.kernels.batches import in_chunks
 from inkledger.operators.timelines import entity_days
 from inkledger.sources.frames import small_frame
 from inkledger.sources.inputs import read_input
@@ -88,7 +89,7 @@ def _evaluate(publishers: DataFrame, day_numbers: np.ndarray, actual: np.ndarray
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coupling, spread = np.zeros((day_count, day_count)), 0.0
-        for rows in (batch.slice(start, block) for batch in batches for start in range(0, len(batch), block)):
+        for rows in in_chunks(batches, block):
             views = rows["pv"].to_numpy().astype(float)
             publisher = np.repeat(np.arange(len(rows)), rows["days"].value_lengths().to_numpy())
             day = np.searchsorted(day_numbers, rows["days"].flatten().to_numpy())

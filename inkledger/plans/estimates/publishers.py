@@ -10,7 +10,7 @@ from inkledger.functions.days import day_number, month_end_number, month_key
 from inkledger.operators.timelines import spread_over_days
 from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import BINARY, TEXT, schema_of
-from inkledger.sources.tables import PartitionedTable
+from inkledger.sources.tables import Layout, PartitionedTable
 from inkledger.sources.workspace import output_folder
 
 # 2^14 HyperLogLog registers take at most 16 kB, for a standard error of 0.8%.
@@ -69,7 +69,7 @@ def tier_overlap(tiered_activity: DataFrame) -> DataFrame:
 def run_approx_user_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per day and audit status, and estimate month-to-date publishers from those."""
     location = f"{output_folder(spark, out_dir)}/coverage_sketches"
-    table = PartitionedTable(spark, location, _SKETCH_SCHEMA, summary=True)
+    table = PartitionedTable(spark, location, _SKETCH_SCHEMA, layout=Layout.SUMMARY)
     table.replace(coverage_sketches(read_input(spark, data_dir, "tiered_activity")))
     return month_to_date_publishers(table.read())
 

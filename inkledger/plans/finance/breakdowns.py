@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import DEVICES, TIERS, TOP_EARNERS, VIEWS
-from inkledger.functions.aggregates import money_total, named
+from inkledger.domain import DEVICES, TIERS, TOP_EARNERS, VIEWS, has_known_tier
+from inkledger.functions.aggregates import money_total, named, total
 from inkledger.functions.days import day_key, month_key, week_start_number
 from inkledger.functions.numbers import default_if_null, difference, format_percent, money, safe_divide
 from inkledger.operators.aggregation import cube_with_distinct, grouped_sums
@@ -94,6 +94,36 @@ def revenue_bridge(earnings: DataFrame) -> DataFrame:
     )
 
 
+def revenue_rate_volume_mix(earnings: DataFrame) -> DataFrame:
+    """Each tier's change in revenue from the week before, as three effects that add up to it.
+
+    ``volume_effect`` is what the growth of all views would have brought, ``mix_effect`` comes from the tier
+    growing faster or slower than the rest, and ``rate_effect`` from a view paying more or less. Unknown tiers
+    count as ``other``. A tier needs rows in the week, and views in the week before to take its rate from.
+    """
+    tier = F.when(has_known_tier(), F.col("fc_level")).otherwise("other")
+    history, whole_week = Window.partitionBy("tier").orderBy("week"), Window.partitionBy("week")
+    compared = (
+        grouped_sums(earnings, ["dt", "fc_level"], ["amount", "pv"])
+        .groupBy(week_start_number().alias("week"), tier.alias("tier"))
+        .agg(money_total().alias("amount"), total("pv").alias("pv"))
+        .withColumns({f"previous_{name}": on_adjacent(name, history, -7, "week") for name in ("amount", "pv")})
+        .where(F.col("previous_pv") > 0)
+    )
+    previous, current = F.col("previous_amount"), F.col("amount")
+    at_old_mix = previous * safe_divide(F.sum("pv").over(whole_week), F.sum("previous_pv").over(whole_week))
+    at_old_rate = previous * safe_divide("pv", "previous_pv")
+    return compared.select(
+        day_key("week").alias("week_start"),
+        "tier",
+        previous,
+        current.alias("current_amount"),
+        (at_old_mix - previous).alias("volume_effect"),
+        (at_old_rate - at_old_mix).alias("mix_effect"),
+        (current - at_old_rate).alias("rate_effect"),
+    )
+
+
 def device_share_texts(earnings: DataFrame) -> DataFrame:
     """Per publisher and day, each device's share of the paid views as a percent text."""
     return grouped_sums(earnings, ["user_id", "dt"], VIEWS).select(
@@ -116,6 +146,11 @@ def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_bridge(read_input(spark, data_dir, "earnings"))
 
 
+def run_revenue_rate_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in revenue, explained by more views, a shift between tiers, and better or worse rates."""
+    return revenue_rate_volume_mix(read_input(spark, data_dir, "earnings"))
+
+
 def run_device_share_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's daily device shares as percent texts, ready for display."""
     return device_share_texts(read_input(spark, data_dir, "earnings"))

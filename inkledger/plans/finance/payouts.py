@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.functions.aggregates import money_total, total
-from inkledger.functions.days import month_key
-from inkledger.functions.numbers import default_if_null, difference, money
+from inkledger.functions.day_sets import places_where
+from inkledger.functions.days import days_elapsed_in_month, month_key
+from inkledger.functions.numbers import difference, money
 from inkledger.operators.combine import stack
 from inkledger.operators.timelines import by_day, entity_days
-from inkledger.sources.inputs import read_inputs
+from inkledger.sources.inputs import read_input, read_inputs
+from inkledger.sources.schemas import SETTLEMENT_COLUMNS
 from inkledger.sources.tables import PartitionedTable
 from inkledger.sources.workspace import output_folder
 
@@ -25,7 +27,6 @@ def monthly_statements(earnings: DataFrame, penalties: DataFrame) -> DataFrame:
     as one bit per day of the month, which counts them without a second shuffle.
     """
     earned = F.col("earned")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.substring("dt", 7, 2).cast("int"))
     return (
         _postings(earnings, penalties)
         .groupBy("user_id", month_key().alias("month_key"))
@@ -34,7 +35,7 @@ def monthly_statements(earnings: DataFrame, penalties: DataFrame) -> DataFrame:
             money_total(earned, earned < 0).alias("clawback_amount"),
             money_total("fined").alias("penalty_amount"),
             money(total(earned, earned > 0) + total(earned, earned < 0) - total("fined")).alias("net_amount"),
-            default_if_null(F.bit_count(F.bit_or(F.when(earned > 0, day_bit)))).cast("long").alias("earning_days"),
+            F.bit_count(places_where(days_elapsed_in_month(), earned > 0)).cast("long").alias("earning_days"),
         )
     )
 
@@ -62,6 +63,28 @@ def recovery_ledger(earnings: DataFrame, penalties: DataFrame) -> DataFrame:
     )
 
 
+def repeated_payouts(earnings: DataFrame) -> DataFrame:
+    """Per publisher and month, the settlement rows that repeat an earlier one, and the money they add.
+
+    Statements count every row, so this is the correction to set against them. Rows repeat each other if they
+    differ only in when they arrived; those without money are ignored.
+    """
+    settlements = (
+        earnings.where(F.col("amount") != 0)
+        .groupBy(*SETTLEMENT_COLUMNS)
+        .agg((F.count("*") - 1).alias("repeats"), F.max("loaded_at").alias("loaded_at"))
+    )
+    return (
+        settlements.where(F.col("repeats") > 0)
+        .groupBy("user_id", month_key().alias("month_key"))
+        .agg(
+            F.sum("repeats").alias("repeated_rows"),
+            money_total(F.col("amount") * F.col("repeats")).alias("repeated_amount"),
+            F.max("loaded_at").alias("last_repeated_at"),
+        )
+    )
+
+
 def run_monthly_payout_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each publisher's monthly statement of earnings, clawbacks, penalties and net amount."""
     statements = monthly_statements(*read_inputs(spark, data_dir, "earnings", "penalties"))
@@ -74,3 +97,8 @@ def run_monthly_payout_statement(spark: SparkSession, data_dir: str, out_dir: st
 def run_penalty_recovery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily ledger per publisher in which penalties that earnings cannot cover are recovered later."""
     return recovery_ledger(*read_inputs(spark, data_dir, "earnings", "penalties"))
+
+
+def run_repeated_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each monthly statement holds more than once because settlement rows were sent again."""
+    return repeated_payouts(read_input(spark, data_dir, "earnings"))

@@ -1,21 +1,35 @@
-"""Cutting a table into the loads in which its rows arrived."""
+"""Cutting the rows that a table has not seen yet into loads.
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+A load is named after the latest arrival in it. The names that a table has recorded therefore say where the
+next run goes on, whatever cutoffs earlier runs were given.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.dates import checked_day, parse_day
+from inkledger.dates import parse_day
+
+_PREFIX = "through-"
+_LOAD_NAME = _PREFIX + "%Y%m%dT%H%M%S.%f"
+
 
+def new_loads(rows: DataFrame, merged: Iterable[str], cutoffs: Sequence[str] = ()) -> Iterator[tuple[str, DataFrame]]:
+    """Named loads, oldest first, of the rows that arrived after those of the ``merged`` loads.
 
-def loads_by_arrival(rows: DataFrame, cutoffs: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
-    """Named loads, oldest first, that meet at the midnights on which the ``cutoffs`` days begin."""
-    for start, end in pairwise([None, *sorted(set(map(checked_day, cutoffs))), None]):
-        load = rows if start is None else rows.where(F.col("loaded_at") >= _midnight(start))
-        load = load if end is None else load.where(F.col("loaded_at") < _midnight(end))
-        yield f"{start or 'first'}-{end or 'last'}", load
+    Without ``cutoffs`` that is one load at most. Otherwise a new one begins with each of those days.
+    """
+    arrival = F.col("loaded_at")
+    periods = [*(arrival < _moment(parse_day(dt)) for dt in cutoffs), F.lit(True)]
+    seen = [datetime.strptime(name, _LOAD_NAME) for name in merged if name.startswith(_PREFIX)]
+    unseen = rows.where(arrival > _moment(max(seen))) if seen else rows
+    ends = unseen.agg(*(F.max(F.when(period, arrival)) for period in periods)).first()
+    for end in sorted(set(ends) - {None}):
+        yield end.strftime(_LOAD_NAME), unseen.where(arrival <= _moment(end))
+        unseen = rows.where(arrival > _moment(end))
 
 
-def _midnight(dt: str) -> Column:
-    return F.lit(parse_day(dt).isoformat()).cast("timestamp_ntz")
+def _moment(time: date) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

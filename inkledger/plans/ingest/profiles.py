@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.domain import has_user, is_active
-from inkledger.plans.ingest.loads import loads_by_arrival
+from inkledger.plans.ingest.loads import new_loads
 from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
 from inkledger.sources.versioned import VersionedTable
@@ -60,8 +60,11 @@ def current_profiles(table: VersionedTable) -> DataFrame:
 def run_publisher_profile_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[str] = ("20181016",)
 ) -> DataFrame:
-    """Build one profile per publisher, upsert the snapshots that arrived later, and return the table."""
+    """Upsert the snapshots that have arrived since the last run into one profile per publisher.
+
+    The first run builds the table. New rows are upserted as one load per period between the ``cutoffs`` days.
+    """
     table = profiles_table(spark, output_folder(spark, out_dir))
-    for load, activity in loads_by_arrival(read_input(spark, data_dir, "activity"), cutoffs):
+    for load, activity in new_loads(read_input(spark, data_dir, "activity"), table.loads(), cutoffs):
         upsert_profiles(table, load, activity)
     return current_profiles(table)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import APPROVED, REJECTED, has_user, is_approved
-from inkledger.functions.aggregates import any_row
-from inkledger.functions.days import day_key, week_start_number
+from inkledger.domain import has_user, is_approved, is_rejected
+from inkledger.functions.aggregates import total
+from inkledger.functions.days import day_key, day_number, week_start_number
 from inkledger.functions.numbers import safe_divide
-from inkledger.operators.combine import left_join_optional_summary
+from inkledger.operators.combine import left_join_optional_summary, stack
 from inkledger.operators.filters import last_day
-from inkledger.operators.timelines import entity_days, first_after
+from inkledger.operators.timelines import flagged_days, next_known, spread_over_days
 from inkledger.sources.inputs import read_inputs
 
 
@@ -18,10 +18,14 @@ def decided_applications(user_stat: DataFrame, activity: DataFrame) -> DataFrame
 
     The decision is a struct of ``day`` and ``approved``, and is null while the application is pending.
     """
-    applications = entity_days(user_stat.where(F.col("if_apply") == 1), "user_id")
-    decided = activity.where(F.col("audit_status").isin(APPROVED, REJECTED))
-    decisions = entity_days(decided, "user_id", {"approved": any_row(is_approved())})
-    return first_after(applications, decisions, "user_id", ["day", "approved"]).withColumnRenamed("fact", "decision")
+    flags = {"applies": F.col("if_apply") == 1, "approved": is_approved(), "rejected": is_rejected()}
+    verdict = F.when(F.col("approved") | F.col("rejected"), F.struct("day", "approved"))
+    return (
+        flagged_days(stack([user_stat, activity]), "user_id", flags)
+        .withColumn("decision", next_known(verdict, "user_id"))
+        .where("applies")
+        .select("user_id", "day", "decision")
+    )
 
 
 def audit_turnaround(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
@@ -29,21 +33,50 @@ def audit_turnaround(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
     approved = F.col("decision.approved")
     return decided_applications(user_stat, activity).select(
         "user_id",
-        F.col("dt").alias("apply_dt"),
+        day_key("day").alias("apply_dt"),
         day_key("decision.day").alias("decision_dt"),
         F.when(approved, "approved").when(~approved, "rejected").otherwise("pending").alias("outcome"),
         (F.col("decision.day") - F.col("day")).alias("wait_days"),
     )
 
 
+def audit_backlog(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per day on which an application was in the queue: arrivals, decisions, what stayed open, and for how long.
+
+    Applications are counted by their two dates first, so the queue is unrolled over days and not publishers.
+    """
+    applied_on, decided_on, today = F.col("applied_on"), F.col("decided_on"), day_number()
+    waits = (
+        decided_applications(user_stat, activity)
+        .groupBy(F.col("day").alias("applied_on"), F.col("decision.day").alias("decided_on"))
+        .agg(F.count("*").alias("applications"))
+        .withColumn("until", F.coalesce(decided_on, day_number(last_day(stack([user_stat, activity])))))
+    )
+    is_open, waited = ~decided_on.eqNullSafe(today), today - applied_on
+    open_num = total("applications", is_open)
+    return (
+        spread_over_days(waits, applied_on, F.col("until"))
+        .groupBy("dt")
+        .agg(
+            total("applications", waited == 0).alias("applied_num"),
+            total("applications", ~is_open).alias("decided_num"),
+            open_num.alias("open_num"),
+            safe_divide(total(F.col("applications") * waited, is_open), open_num).alias("mean_open_days"),
+            F.max(F.when(is_open, waited)).alias("longest_open_days"),
+        )
+    )
+
+
 def application_funnel(user_stat: DataFrame, earnings: DataFrame) -> DataFrame:
     """Per week of first application: how many were then approved, went on to earn, and left after approval."""
-    applies, approved = F.col("if_apply") == 1, F.col("if_access") == 1
-    leaves = (F.col("if_quit") == 1) | (F.col("if_punish") == 1)
-    flags = {"applies": any_row(applies), "approved": any_row(approved), "leaves": any_row(leaves)}
+    flags = {
+        "applies": F.col("if_apply") == 1,
+        "approved": F.col("if_access") == 1,
+        "leaves": (F.col("if_quit") == 1) | (F.col("if_punish") == 1),
+    }
     day, publisher = F.col("day"), Window.partitionBy("user_id")
     applicants = (
-        entity_days(user_stat.where(applies | approved | leaves), "user_id", flags)
+        flagged_days(user_stat, "user_id", flags)
         .withColumn("applied_on", F.min(F.when(F.col("applies"), day)).over(publisher))
         .where(day >= F.col("applied_on"))
         .groupBy("user_id", "applied_on")
@@ -52,7 +85,7 @@ def application_funnel(user_stat: DataFrame, earnings: DataFrame) -> DataFrame:
             F.max(F.when(F.col("leaves"), day)).alias("last_left_on"),
         )
     )
-    earning_days = entity_days(earnings.where(F.col("amount") > 0), "user_id")
+    earning_days = flagged_days(earnings, "user_id", {"earns": F.col("amount") > 0})
     journeys = (
         applicants.join(earning_days, "user_id", "left")
         .groupBy(*applicants.columns)
@@ -103,6 +136,11 @@ def run_audit_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_turnaround(*read_inputs(spark, data_dir, "user_stat", "activity"))
 
 
+def run_audit_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and age of the audit queue at the end of each day, for staffing the audit team."""
+    return audit_backlog(*read_inputs(spark, data_dir, "user_stat", "activity"))
+
+
 def run_application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's applicants, followed through approval to their first earnings or their exit."""
     return application_funnel(*read_inputs(spark, data_dir, "user_stat", "earnings"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from inkledger.domain import NOT_QUALIFIED, STATUS_CODES
 from inkledger.functions.days import day_key
-from inkledger.functions.numbers import default_if_null, safe_divide
-from inkledger.operators.timelines import by_day, entity_days, number_runs, on_adjacent
+from inkledger.functions.numbers import safe_divide
+from inkledger.operators.timelines import by_day, flagged_days, number_runs, on_adjacent
 from inkledger.sources.inputs import read_input
 from inkledger.sources.tables import PartitionedTable
 from inkledger.sources.workspace import output_folder
@@ -18,8 +18,9 @@ _STATES = (NOT_QUALIFIED, *STATUS_CODES)
 def daily_statuses(activity: DataFrame) -> DataFrame:
     """Each publisher's ``status`` per day, as a number. Malformed codes are ignored; of two the greater wins."""
     code = F.col("audit_status")
-    well_formed = activity.where(code.isNull() | code.isin(*STATUS_CODES))
-    return entity_days(well_formed, "user_id", {"status": F.max(default_if_null(code, NOT_QUALIFIED).try_cast("int"))})
+    held = {f"is_{state}": code.isNull() if state == NOT_QUALIFIED else code == state for state in _STATES}
+    greatest = F.greatest(*(F.when(F.col(f"is_{state}"), int(state)) for state in _STATES))
+    return flagged_days(activity, "user_id", held).select("user_id", "day", greatest.alias("status"))
 
 
 def status_history(activity: DataFrame) -> DataFrame:

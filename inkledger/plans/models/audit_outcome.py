@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.dates import checked_day
-from inkledger.domain import REJECTED, is_active, is_independent
+from inkledger.domain import is_active, is_independent, is_rejected
 from inkledger.functions.aggregates import any_row, named
 from inkledger.functions.days import day_key
 from inkledger.functions.numbers import default_if_null
@@ -29,7 +29,7 @@ def approval_scores(user_stat: DataFrame, activity: DataFrame, first: str) -> Da
         "active": any_row(is_active()).cast("int"),
         "papers": F.max("published_paper_num"),
         "independent": any_row(is_independent()),
-        "rejected": any_row(F.col("audit_status") == REJECTED),
+        "rejected": any_row(is_rejected()),
     }
     latest_level = F.max_by("level", F.when(F.col("level").isNotNull(), F.col("day")))
     features = {

@@ -8,7 +8,7 @@ from inkledger.domain import is_active
 from inkledger.functions.aggregates import any_row
 from inkledger.operators.combine import left_join_optional_summary
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
-from inkledger.operators.timelines import entity_days
+from inkledger.operators.timelines import flagged_days
 from inkledger.plans.models.learning import fit_probability, last_days, log_size, looking_back, next_days
 from inkledger.sources.inputs import read_input
 from inkledger.sources.workspace import materialize
@@ -36,7 +36,7 @@ def churn_scores(activity: DataFrame, as_of: str) -> DataFrame:
     }
     known = scan_trailing_window(activity, as_of, max(_TRAINING_LAGS) + 2 * _HORIZON)
     moments = looking_back(
-        entity_days(known, "user_id", {"active": any_row(is_active())}),
+        flagged_days(known, "user_id", {"seen": F.lit(True), "active": is_active()}),
         as_of,
         [0, *_TRAINING_LAGS],
         features | {"active_days": active_days, "left": ~any_row(active & next_days(_HORIZON))},

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import WEEK_LOOKBACK_DAYS, has_user
+from inkledger.domain import DUE_AFTER_DAYS, WEEK_LOOKBACK_DAYS, has_user
 from inkledger.functions.aggregates import total
 from inkledger.functions.days import arrival_delay, day_number, month_end_number
 from inkledger.functions.hashing import fingerprint
@@ -16,18 +16,13 @@ from inkledger.sources.inputs import read_input, read_inputs
 from inkledger.sources.schemas import DAILY_SCHEMAS
 from inkledger.sources.workspace import materialize
 
-# A day's rows are due, and its reports are built, by the end of the following day.
-_DUE_AFTER_DAYS = 1
-
 
 def arrival_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and calendar day: its rows, and how many came late, lack a publisher or are repeats.
 
     Every table gets a row for every day between the first and last day of any, so a missing day shows as 0.
     """
-    found = materialize(
-        stack(_day_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()), "days"
-    )
+    found = materialize(_day_counts(tables), "days")
     span = found.agg(F.min(day_number()).alias("first"), F.max(day_number()).alias("last"))
     expected = spread_over_days(span, F.col("first"), F.col("last")).select(
         F.explode(F.lit(list(tables))).alias("table_name"), "dt"
@@ -37,19 +32,26 @@ def arrival_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return audit.select("table_name", "dt", "row_count", "late_rows", "null_user_rows", repeats, "last_loaded_at")
 
 
-def _day_counts(rows: DataFrame) -> DataFrame:
+def _day_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The plain counts need no shuffle of rows, and repeats are found from fingerprints, not whole rows."""
-    counts = rows.groupBy("dt").agg(
+    keys = ["table_name", "dt"]
+    rows = stack(
+        table.withColumn("table_name", F.lit(name)).select(
+            *keys, "user_id", "loaded_at", *fingerprint(table.drop("dt", "loaded_at").columns)
+        )
+        for name, table in tables.items()
+    )
+    counts = rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        F.count_if(arrival_delay() > _DUE_AFTER_DAYS).alias("late_rows"),
+        F.count_if(arrival_delay() > DUE_AFTER_DAYS).alias("late_rows"),
         F.count_if(~has_user()).alias("null_user_rows"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    contents = rows.select("dt", *fingerprint(rows.drop("loaded_at").columns)).distinct()
-    return stack([counts, contents.groupBy("dt").agg(F.count("*").alias("distinct_rows"))])
+    contents = rows.drop("user_id", "loaded_at").distinct()
+    return stack([counts, contents.groupBy(*keys).agg(F.count("*").alias("distinct_rows"))])
 
 
-def stale_partitions(rows: DataFrame, last_report_day: Column) -> DataFrame:
+def _stale_days(rows: DataFrame, last_report_day: Column) -> DataFrame:
     """The report dates that were built before some of their input ``rows`` arrived.
 
     A row is read by the reports from its own day through ``last_report_day``. Rows are first counted per
@@ -59,7 +61,7 @@ def stale_partitions(rows: DataFrame, last_report_day: Column) -> DataFrame:
         F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
     )
     readers = spread_over_days(arrivals.withColumn("row_dt", F.col("dt")), day_number(), last_report_day)
-    missed = arrival_delay() > _DUE_AFTER_DAYS
+    missed = arrival_delay() > DUE_AFTER_DAYS
     report_dates = readers.groupBy("dt").agg(
         total("rows", missed).alias("missed_rows"),
         F.count_distinct(F.when(missed, F.col("row_dt"))).alias("missed_days"),
@@ -69,6 +71,15 @@ def stale_partitions(rows: DataFrame, last_report_day: Column) -> DataFrame:
     return report_dates.where(F.col("was_built") & (F.col("missed_rows") > 0)).drop("was_built")
 
 
+def stale_report_partitions(tiered_activity: DataFrame, activity: DataFrame, qualified: DataFrame) -> DataFrame:
+    """The days of each stored ``report`` that miss input rows, with how many and when the last of them came."""
+    reports = {
+        "user_coverage": _stale_days(tiered_activity, month_end_number()),
+        "publishing": _stale_days(stack([activity, qualified]), day_number() + WEEK_LOOKBACK_DAYS),
+    }
+    return stack(stale.select(F.lit(report).alias("report"), "*") for report, stale in reports.items())
+
+
 def run_partition_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every daily input for missing days, late rows, repeated rows and rows without a publisher."""
     return arrival_audit({name: read_input(spark, data_dir, name) for name in DAILY_SCHEMAS})
@@ -76,9 +87,5 @@ def run_partition_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_stale_report_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored coverage and publishing days to rerun, because input rows arrived after they were built."""
-    tiered, *published = read_inputs(spark, data_dir, "tiered_activity", "activity", "qualified_activity")
-    reports = {
-        "user_coverage": stale_partitions(tiered, month_end_number()),
-        "publishing": stale_partitions(stack(published), day_number() + WEEK_LOOKBACK_DAYS),
-    }
-    return stack(stale.select(F.lit(report).alias("report"), "*") for report, stale in reports.items())
+    inputs = read_inputs(spark, data_dir, "tiered_activity", "activity", "qualified_activity")
+    return stale_report_partitions(*inputs)

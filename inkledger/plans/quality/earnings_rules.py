@@ -16,15 +16,16 @@ from inkledger.sources.workspace import output_folder
 
 
 def _faults() -> dict[str, Column]:
-    # Added as decimals, since absurd counts are what the rule is there to find and must not overflow.
-    device_views = reduce(add, (F.col(views).cast("decimal(19,0)") for views in DEVICE_VIEWS))
+    # Absurd counts are what the rules are there to find, so a sum that overflows is taken again in decimals.
+    device_views = reduce(F.try_add, DEVICE_VIEWS)
+    huge_device_views = reduce(add, (F.col(views).cast("decimal(19,0)") for views in DEVICE_VIEWS))
     return {
         "no_user": ~has_user(),
         "no_passport": F.col("passport").isNull() | (F.col("passport") == ""),
         "unknown_tier": F.col("fc_level").isNull() | ~has_known_tier(),
         "no_amount": F.col("amount").isNull(),
         "bad_views": reduce(or_, (F.col(views).isNull() | (F.col(views) < 0) for views in VIEWS)),
-        "devices_exceed_total": device_views > F.col("pv"),
+        "devices_exceed_total": F.coalesce(device_views > F.col("pv"), huge_device_views > F.col("pv")),
     }
 
 

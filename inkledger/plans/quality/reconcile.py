@@ -6,8 +6,8 @@ The tables are stacked and grouped, which takes one shuffle where a chain of out
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import has_known_tier, has_user
-from inkledger.functions.aggregates import money_total
+from inkledger.domain import has_known_tier, has_user, is_approved
+from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import default_if_null, difference
 from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.combine import stack
@@ -50,6 +50,19 @@ def overpaid_views(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame
     )
 
 
+def unpaid_traffic(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
+    """The days on which a publisher was approved and drew views in a paying tier, but no amount was settled."""
+    keys = ["user_id", "dt"]
+    due = tiered_activity.where(is_approved() & has_known_tier()).select(*keys, "pv", "published_paper_num")
+    days = filter_aggregate_threshold(
+        stack([due, earnings.select(*keys, "amount")]).where(has_user()),
+        keys,
+        {"measured_pv": total("pv"), "paper_num": total("published_paper_num"), "settled": F.count("amount")},
+        (F.col("measured_pv") > 0) & (F.col("settled") == 0),
+    )
+    return days.drop("settled")
+
+
 def run_reconcile_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher days on which the three activity tables disagree about the number of articles."""
     tables = read_inputs(spark, data_dir, "activity", "tiered_activity", "qualified_activity")
@@ -59,3 +72,8 @@ def run_reconcile_article_counts(spark: SparkSession, data_dir: str) -> DataFram
 def run_reconcile_paid_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a publisher was paid for more views than the traffic table measured."""
     return overpaid_views(*read_inputs(spark, data_dir, "earnings", "tiered_activity"))
+
+
+def run_unpaid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved publishers' days with measured views for which no money was settled."""
+    return unpaid_traffic(*read_inputs(spark, data_dir, "earnings", "tiered_activity"))

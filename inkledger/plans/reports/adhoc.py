@@ -1,6 +1,7 @@
 """Running a caller's own SQL for a report date, and handing results over as text.
 
-A statement sees every input table under its name, the report date as ``:dt`` or ``${dt}``, and two functions:
+A statement sees every input table under its name, the stored ``user_coverage`` and ``publishing`` once they
+exist, the report date as ``:dt`` or ``${dt}``, and two functions:
 
 * ``shift_day(dt, days)``, also spelled ``dateOpts``, moves a day key by calendar days;
 * ``is_workday(dt)``, also spelled ``WorkDayFun``, is 1 on a working day of the company and 0 otherwise.
@@ -14,11 +15,15 @@ from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, NullType, StructField, StructType
 
 from inkledger.dates import checked_day
 from inkledger.domain import REPORT_DATE
+from inkledger.plans.reports.coverage import coverage_table
+from inkledger.plans.reports.publishing import publishing_table
+from inkledger.sources import files
 from inkledger.sources.delimited import export_delimited, read_delimited
 from inkledger.sources.inputs import has_input, read_input
 from inkledger.sources.schemas import INPUT_SCHEMAS
@@ -34,6 +39,8 @@ WEEKLY_EARNINGS_STATEMENT = """
     )
 """
 
+_STORED_REPORTS = {"user_coverage": coverage_table, "publishing": publishing_table}
+
 # The calendar's days are written into a function body. This allows for every day of a century.
 _MAX_CALENDAR_DAYS = 36_600
 
@@ -51,15 +58,21 @@ _STATEMENT_PART = re.compile(
 _session_names = Lock()
 
 
-def register_tables(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] | None = None) -> list[str]:
-    """Make the input tables found in ``data_dir`` temporary views, and return their names.
+def register_tables(
+    spark: SparkSession, data_dir: str, aliases: Mapping[str, str] | None = None, out_dir: str | None = None
+) -> list[str]:
+    """Make the inputs in ``data_dir`` and the reports stored in ``out_dir`` temporary views, and name them.
 
-    ``aliases`` maps further view names to input tables, for statements written against other names.
+    ``aliases`` maps further view names to these tables, for statements written against other names.
     """
-    found = [name for name in INPUT_SCHEMAS if has_input(spark, data_dir, name)]
-    for view, table in ({name: name for name in found} | dict(aliases or {})).items():
-        read_input(spark, data_dir, table).createOrReplaceTempView(view)
-    return found
+    tables = {name: read_input(spark, data_dir, name) for name in INPUT_SCHEMAS if has_input(spark, data_dir, name)}
+    stored = [] if out_dir is None else files.list_names(spark, out_dir)
+    tables |= {name: table(spark, out_dir).read() for name, table in _STORED_REPORTS.items() if name in stored}
+    for view, name in ({name: name for name in tables} | dict(aliases or {})).items():
+        if name not in tables:
+            raise ValueError(f"{view} is an alias of {name}, which is none of {', '.join(tables)}")
+        tables[name].createOrReplaceTempView(view)
+    return list(tables)
 
 
 def register_day_functions(spark: SparkSession, calendar: DataFrame | None = None) -> None:
@@ -104,12 +117,17 @@ def with_date_marker(statement: str, dt: str) -> str:
 
 
 def query(
-    spark: SparkSession, data_dir: str, statement: str, dt: str, aliases: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    dt: str,
+    aliases: Mapping[str, str] | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The result of a SQL statement over the input tables, for one report date."""
     statement = with_date_marker(statement, dt)
     with _session_names:
-        tables = register_tables(spark, data_dir, aliases)
+        tables = register_tables(spark, data_dir, aliases, out_dir)
         register_day_functions(spark, spark.table("work_calendar") if "work_calendar" in tables else None)
         try:
             return spark.sql(statement, {"dt": dt})
@@ -119,16 +137,33 @@ def query(
             raise
 
 
+def _as_flat_fields(result: DataFrame) -> DataFrame:
+    """Any result in a form that text files take: no repeated names, nested values as JSON, and a field at least."""
+
+    def flat(field: StructField) -> Column:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            return F.to_json(field.name)
+        return F.col(field.name).cast("string" if isinstance(field.dataType, NullType) else field.dataType)
+
+    numbered = result.toDF(*(f"field_{place}" for place in range(len(result.columns))))
+    return numbered.select([flat(field) for field in numbered.schema] or F.lit(""))
+
+
 def run_report_sql(
     spark: SparkSession,
     data_dir: str,
     statement: str = WEEKLY_EARNINGS_STATEMENT,
     dt: str = REPORT_DATE,
     out_dir: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run a SQL statement for a report date, export it as tab-separated text and return the lines."""
+    """Run a SQL statement for a report date, export it as tab-separated text and return the lines.
+
+    A statement without a result, such as one that declares a table or overwrites a partition, gives no lines.
+    """
+    result = query(spark, data_dir, statement, dt, aliases, out_dir)
     folder = f"{output_folder(spark, out_dir)}/statement_result"
-    export_delimited(query(spark, data_dir, statement, dt), folder)
+    export_delimited(_as_flat_fields(result), folder)
     return spark.read.text(folder, lineSep="\n").select(F.col("value").alias("line"))
 
 

@@ -1,6 +1,6 @@
-"""Rebuilding a stored report for every day of history, in steps that a stopped run does not repeat."""
+"""Rebuilding a stored report for many days, in steps that a stopped run does not repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,19 @@ from inkledger.sources.tables import ReportTable
 DAYS_PER_STEP = 92
 
 
+def days_of(*inputs: DataFrame) -> list[str]:
+    """Every ``dt`` found in any of the inputs. The calendar bounds their number."""
+    return [row.dt for row in stack(rows.select("dt") for rows in inputs).distinct().collect()]
+
+
 def backfill(
     table: ReportTable,
-    inputs: Sequence[DataFrame],
+    days: Iterable[str],
     build: Callable[[str, str], DataFrame],
     run_id: str | None = None,
     days_per_step: int = DAYS_PER_STEP,
 ) -> None:
-    """Replace the partition of every ``dt`` found in the inputs.
+    """Replace the partitions of the given report dates.
 
     ``build(first, last)`` gives the rows of the report dates in a range. Finished dates are recorded under
     ``run_id``, and a run with the same id goes on after them. Without an id every date is rebuilt, which is
@@ -30,9 +35,8 @@ def backfill(
         raise ValueError(f"days_per_step must be at least 1, got {days_per_step}")
     journal = Journal(table.spark, f"{table.location}/_backfills/{checked_name(run_id or uuid4().hex)}")
     done = {dt for step in journal.steps() for dt in journal.facts(step)["days"]}
-    report_dates = stack(rows.select("dt") for rows in inputs).distinct().collect()
-    pending = sorted({row.dt for row in report_dates} - done)
+    pending = sorted(set(days) - done)
     for start in range(0, len(pending), days_per_step):
-        days = pending[start : start + days_per_step]
-        table.replace(build(days[0], days[-1]).where(F.col("dt").isin(days)), covering=days)
-        journal.record(days[0], days=days)
+        step = pending[start : start + days_per_step]
+        table.replace(build(step[0], step[-1]).where(F.col("dt").isin(step)), covering=step)
+        journal.record(step[0], days=step)

@@ -1,32 +1,28 @@
 """User coverage: month-to-date publishers and daily averages per audit status, stored day by day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.dates import checked_day, first_of_month
-from inkledger.domain import (
-    REPORT_DATE,
-    STATUS_LABELS,
-    TIERS,
-    UNQUALIFIED_HEAD,
-    has_user,
-    is_active,
-    is_head,
-)
-from inkledger.functions.aggregates import conditional_sum_pivot, named
+from inkledger.dates import add_days, checked_day, first_of_month
+from inkledger.domain import REPORT_DATE, STATUS_LABELS, TIERS, UNQUALIFIED_HEAD, has_user, is_active, is_head
+from inkledger.functions.aggregates import conditional_sum_pivot, named, sums, total
 from inkledger.functions.codes import decode_labels
-from inkledger.functions.days import day_key, day_number, days_elapsed_in_month, month_end_number, month_key
+from inkledger.functions.day_sets import places_where
+from inkledger.functions.days import day_key, day_number, days_between, days_elapsed_in_month, month_end_number
 from inkledger.functions.numbers import default_if_null, safe_divide
-from inkledger.operators.aggregation import grouped_sums, month_to_date_daily_average
-from inkledger.operators.combine import side_by_side, stack
-from inkledger.operators.filters import filter_null_aware, scan_date_range, scan_day, scan_month_to_date
-from inkledger.operators.timelines import spread_over_days
-from inkledger.plans.reports.backfill import DAYS_PER_STEP, backfill
+from inkledger.operators.combine import stack
+from inkledger.operators.filters import filter_null_aware, scan_date_range, scan_day
+from inkledger.plans.reports.backfill import DAYS_PER_STEP, backfill, days_of
 from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from inkledger.sources.tables import ReportTable, create_report_table
+from inkledger.sources.tables import Layout, ReportTable, create_report_table
 from inkledger.sources.workspace import output_folder
 
+# The labelled report that goes out for a report date shows the coverage of the day before.
+SHOWN_DAY_OFFSET = -1
+
 COVERAGE_SCHEMA = schema_of(
     audit_status=(TEXT, "Audit status code, or the mark of head publishers who do not qualify"),
     total_user_num=(LONG, "Publishers who have held the status this month"),
@@ -42,7 +38,7 @@ COVERAGE_SCHEMA = schema_of(
 def coverage_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored coverage under ``out_dir``; ``user_coverage`` in the catalog's ``database``, if one is given."""
     name = None if database is None else f"{database}.user_coverage"
-    return create_report_table(spark, f"{out_dir}/user_coverage", COVERAGE_SCHEMA, name, summary=True)
+    return create_report_table(spark, f"{out_dir}/user_coverage", COVERAGE_SCHEMA, name, layout=Layout.SUMMARY)
 
 
 def covered_rows(tiered_activity: DataFrame) -> DataFrame:
@@ -59,64 +55,56 @@ def _traffic_totals() -> dict[str, Column]:
     )
 
 
-def _active_days(rows: DataFrame) -> DataFrame:
-    """A publisher's day counts once per status and level, in however many tiers they were active."""
-    return rows.where(has_user() & is_active()).select("audit_status", "user_id", "level", "dt").distinct()
-
-
-def _as_stored(coverage: DataFrame) -> DataFrame:
-    """The null status gets its mark only after grouping, so it never merges with a code spelled the same."""
-    marked = coverage.withColumn("audit_status", default_if_null("audit_status", UNQUALIFIED_HEAD))
-    return marked.fillna(0, ["total_user_num", "ad_active_num"])
-
-
-def user_coverage(tiered_activity: DataFrame, dt: str) -> DataFrame:
-    """Per status: the publishers who held it this month, and their activity, views and articles per day.
+def _publisher_months(rows: DataFrame) -> DataFrame:
+    """Per status, publisher, level and month: the first ``day`` seen, and the set of ``active_days``.
 
-    The ten traffic sums are taken apart from the distinct counts, so only narrow keys are ever shuffled.
+    A day's place in the set is its distance from ``month_end``. Of a publisher's levels, the one that they
+    had first ``is_new``, so that they count once.
     """
-    rows = covered_rows(tiered_activity)
-    keys = ["audit_status"]
-    publishers = F.count_distinct("user_id").alias("total_user_num")
-    summaries = [
-        scan_month_to_date(rows, dt).groupBy(*keys).agg(publishers),
-        month_to_date_daily_average(_active_days(rows), dt, keys, {"ad_active_num": F.count("*")}),
-        month_to_date_daily_average(rows, dt, keys, _traffic_totals()),
-    ]
-    return _as_stored(side_by_side(summaries, keys))
+    day, month_end = F.col("day"), F.col("month_end")
+    months = (
+        rows.where(has_user())
+        .groupBy("audit_status", "user_id", "level", month_end)
+        .agg(F.min(day).alias("day"), places_where(month_end - day, is_active()).alias("active_days"))
+    )
+    levels = Window.partitionBy("audit_status", "user_id", month_end).orderBy(day, "level")
+    return months.withColumn("is_new", F.row_number().over(levels) == 1)
 
 
 def coverage_history(tiered_activity: DataFrame, first: str, last: str) -> DataFrame:
-    """:func:`user_coverage` for every ``dt`` of a range, without reading a day once per report date.
+    """For each ``dt`` of a range and status: the month's publishers so far, and their daily averages.
 
-    A publisher adds to a status on the first day of the month that they hold it. That makes every measure a
-    sum of small daily contributions, each carried forward to the end of its month.
+    A publisher's active day counts once per status and level, in however many tiers they were active. Rows
+    are reduced to one per publisher and month and, for traffic, to one per day. Only those are carried
+    forward to the report dates, so a range costs little more than a single date.
     """
-    rows = covered_rows(scan_date_range(tiered_activity, first_of_month(first), last))
-    keys = ["audit_status", "dt"]
+    month_to_date = covered_rows(scan_date_range(tiered_activity, first_of_month(first), last))
+    rows = month_to_date.withColumns({"day": day_number(), "month_end": month_end_number()})
     traffic = _traffic_totals()
-    first_days = (
-        rows.where(has_user())
-        .groupBy("audit_status", "user_id", month_key())
-        .agg(day_key(F.min(day_number())).alias("dt"))
+    daily_traffic = rows.groupBy("audit_status", "day", "month_end").agg(*named(traffic))
+
+    earliest, latest = day_number(F.lit(first)), day_number(F.lit(last))
+    report_days = days_between(F.greatest("day", earliest), F.least("month_end", latest))
+    active_so_far = F.call_function("shiftright", F.col("active_days"), F.col("month_end") - F.col("report_day"))
+    averaged = {"ad_active_num": total(F.bit_count(active_so_far))} | sums(traffic)
+    totals = (
+        stack([_publisher_months(rows), daily_traffic])
+        .withColumn("report_day", F.explode(report_days))
+        .groupBy("audit_status", "report_day")
+        .agg(F.count_if("is_new").alias("total_user_num"), *named(averaged))
     )
-    contributions = stack(
-        [
-            first_days.groupBy(*keys).agg(F.count("*").alias("total_user_num")),
-            _active_days(rows).groupBy(*keys).agg(F.count("*").alias("ad_active_num")),
-            rows.groupBy(*keys).agg(*named(traffic)),
-        ]
+    # The null status gets its mark only after grouping, so it never merges with a code spelled the same.
+    return totals.withColumn("dt", day_key("report_day")).select(
+        default_if_null("audit_status", UNQUALIFIED_HEAD).alias("audit_status"),
+        "total_user_num",
+        *(safe_divide(name, days_elapsed_in_month()).alias(name) for name in averaged),
+        "dt",
     )
-    carried = scan_date_range(spread_over_days(contributions, day_number(), month_end_number()), first, last)
-    totals = grouped_sums(carried, keys, ["total_user_num", "ad_active_num", *traffic])
-    averages = {name: safe_divide(name, days_elapsed_in_month()) for name in ["ad_active_num", *traffic]}
-    return _as_stored(totals.withColumns(averages))
 
 
-def store_coverage(table: ReportTable, tiered_activity: DataFrame, dt: str) -> DataFrame:
-    """Replace the report date's partition, and return it as read back."""
-    table.overwrite_partition(user_coverage(tiered_activity, dt), dt)
-    return table.read([dt])
+def user_coverage(tiered_activity: DataFrame, dt: str) -> DataFrame:
+    """:func:`coverage_history` for one report date."""
+    return coverage_history(tiered_activity, dt, dt).drop("dt")
 
 
 def labelled_coverage(stored_coverage: DataFrame, dt: str) -> DataFrame:
@@ -135,13 +123,14 @@ def run_report_user_coverage_build(
     """Store month-to-date users and daily averages per audit status as the report date's partition."""
     checked_day(dt)
     table = coverage_table(spark, output_folder(spark, out_dir), database)
-    return store_coverage(table, read_input(spark, data_dir, "tiered_activity"), dt)
+    table.overwrite_partition(user_coverage(read_input(spark, data_dir, "tiered_activity"), dt), dt)
+    return table.read([dt])
 
 
 def run_report_user_coverage(
     spark: SparkSession,
     data_dir: str,
-    dt: str = "20181014",
+    dt: str = add_days(REPORT_DATE, SHOWN_DAY_OFFSET),
     out_dir: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
@@ -160,5 +149,5 @@ def run_backfill_user_coverage(
     """Rebuild the stored user coverage for every day of history."""
     table = coverage_table(spark, output_folder(spark, out_dir), database)
     tiered = read_input(spark, data_dir, "tiered_activity")
-    backfill(table, [tiered], lambda first, last: coverage_history(tiered, first, last), run_id, days_per_step)
+    backfill(table, days_of(tiered), partial(coverage_history, tiered), run_id, days_per_step)
     return table.read()

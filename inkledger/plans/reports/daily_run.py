@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from inkledger.dates import checked_day
+from inkledger.dates import add_days, checked_day
 from inkledger.domain import REPORT_DATE
 from inkledger.operators.filters import scan_day
 from inkledger.plans.reports import active_users, audit, coverage, publishing, revenue, traffic
@@ -29,9 +29,12 @@ def report_chains(spark: SparkSession, data_dir: str, dt: str, out_dir: str, dat
     """The twelve reports. One that stores partitions comes before those of its chain that read them."""
     covered = coverage.coverage_table(spark, out_dir, database)
     published = publishing.publishing_table(spark, out_dir, database)
+    shown_day = add_days(dt, coverage.SHOWN_DAY_OFFSET)
 
     def build_coverage() -> DataFrame:
-        return coverage.store_coverage(covered, read_input(spark, data_dir, "tiered_activity"), dt)
+        days = coverage.coverage_history(read_input(spark, data_dir, "tiered_activity"), shown_day, dt)
+        covered.replace(days, covering=[shown_day, dt])
+        return covered.read([dt])
 
     def build_publishing() -> DataFrame:
         inputs = read_inputs(spark, data_dir, "activity", "qualified_activity")
@@ -48,7 +51,7 @@ def report_chains(spark: SparkSession, data_dir: str, dt: str, out_dir: str, dat
         },
         {
             "report_user_coverage_build": build_coverage,
-            "report_user_coverage": lambda: coverage.labelled_coverage(covered.read(), dt),
+            "report_user_coverage": lambda: coverage.labelled_coverage(covered.read(), shown_day),
         },
         {"report_revenue_delta_alert": lambda: revenue.run_report_revenue_delta_alert(spark, data_dir, dt)},
         {"report_traffic_share": lambda: revenue.run_report_traffic_share(spark, data_dir, dt)},

@@ -1,29 +1,24 @@
 """The publishing summary: a week's articles, in total and per publisher, stored day by day and compared."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day
-from inkledger.domain import (
-    REPORT_DATE,
-    WEEK_LABELS,
-    WEEK_LOOKBACK_DAYS,
-    platform_cohorts,
-    qualified_cohorts,
-)
+from inkledger.domain import REPORT_DATE, WEEK_LABELS, WEEK_LOOKBACK_DAYS, platform_cohorts, qualified_cohorts
 from inkledger.functions.aggregates import named, sum_where
 from inkledger.functions.days import day_number
 from inkledger.operators.aggregation import cohort_totals, grouped_sums, per_capita
 from inkledger.operators.combine import side_by_side, stack, union_labelled_periods
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
 from inkledger.operators.timelines import spread_over_days, trailing_distinct_counts
-from inkledger.plans.reports.backfill import DAYS_PER_STEP, backfill
+from inkledger.plans.reports.backfill import DAYS_PER_STEP, backfill, days_of
 from inkledger.sources.frames import small_frame
 from inkledger.sources.inputs import read_inputs
 from inkledger.sources.schemas import FLOAT, LONG, TEXT, schema_of
-from inkledger.sources.tables import ReportTable, create_report_table
+from inkledger.sources.tables import Layout, ReportTable, create_report_table
 from inkledger.sources.workspace import output_folder
 
 _INPUTS = ("activity", "qualified_activity")
@@ -55,7 +50,7 @@ PUBLISHING_SCHEMA = schema_of(
 def publishing_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored summary under ``out_dir``; ``publishing`` in the catalog's ``database``, if one is given."""
     name = None if database is None else f"{database}.publishing"
-    return create_report_table(spark, f"{out_dir}/publishing", PUBLISHING_SCHEMA, name, summary=True)
+    return create_report_table(spark, f"{out_dir}/publishing", PUBLISHING_SCHEMA, name, layout=Layout.SUMMARY)
 
 
 def _as_stored(weeks: DataFrame) -> DataFrame:
@@ -169,5 +164,5 @@ def run_backfill_publishing(
     """Rebuild the stored publishing summary for every day of history."""
     table = publishing_table(spark, output_folder(spark, out_dir), database)
     inputs = read_inputs(spark, data_dir, *_INPUTS)
-    backfill(table, inputs, lambda first, last: publishing_history(*inputs, first, last), run_id, days_per_step)
+    backfill(table, days_of(*inputs), partial(publishing_history, *inputs), run_id, days_per_step)
     return table.read()

@@ -15,6 +15,10 @@ from inkledger.sources.workspace import materialize
 # The first and ninth deciles of a normal distribution lie this many standard deviations apart.
 _DECILE_RANGE = 2.563
 
+# Deciles are read from a histogram with this many bins per unit, whose outer bins take all that lies beyond.
+_BINS_PER_UNIT = 200
+_HISTOGRAM_REACH = 50
+
 # The least spread that a share, or the logarithm of a ratio, is taken to have. Without it, any deviation in
 # a signal that hardly varies would dominate the score.
 _SHARE_SPREAD = 0.05
@@ -41,6 +45,19 @@ def _signals() -> dict[str, tuple[Column, float]]:
     }
 
 
+def _deciles(days: DataFrame, signals: list[str]) -> dict[str, list[float]]:
+    """Each signal's first, fifth and ninth decile. Unlike a sketch, a histogram does not depend on row order."""
+    value = F.least(F.greatest("value", F.lit(-_HISTOGRAM_REACH)), F.lit(_HISTOGRAM_REACH))
+    histogram = (
+        days.select(F.posexplode(F.array(*signals)).alias("signal", "value"))
+        .dropna()
+        .groupBy("signal", (F.rint(value * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("bin"))
+        .count()
+    )
+    deciles = histogram.groupBy("signal").agg(F.percentile("bin", [0.1, 0.5, 0.9], F.col("count")))
+    return {signals[signal]: values for signal, values in deciles.collect()}
+
+
 def fraud_scores(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
     """Every publisher day with paid views, with a ``fraud_score`` and the ``main_signal`` behind it.
 
@@ -58,10 +75,10 @@ def fraud_scores(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
         viewed.select("user_id", "dt", "pv", "amount", *(value.alias(name) for name, (value, _) in signals.items())),
         "signals",
     )
-    deciles = days.agg(*(F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in signals)).first()
+    deciles = _deciles(days, list(signals))
 
     def deviation(name: str) -> Column:
-        low, median, high = deciles[name] or (0.0, 0.0, 0.0)
+        low, median, high = deciles.get(name, (0.0, 0.0, 0.0))
         spread = max((high - low) / _DECILE_RANGE, signals[name][1])
         return F.greatest((F.col(name) - median) / spread, F.lit(0.0))
 

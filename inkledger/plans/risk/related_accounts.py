@@ -16,11 +16,16 @@ from inkledger.sources.workspace import materialize
 
 
 def _identifiers(earnings: DataFrame, activity: DataFrame) -> DataFrame:
-    """Every row's publisher, money and identifier, if it has one. Prefixes keep logins and numbers apart."""
+    """Each publisher's logins and phone numbers as tokens, with the money earned under each; stored.
+
+    Prefixes keep the two kinds apart. A value that identifies nobody gives a null token.
+    """
     login = F.when(F.col("passport") != "", F.concat(F.lit("login:"), "passport"))
     phone = F.when(is_independent(), F.concat(F.lit("phone:"), "mobile"))
-    rows = stack([earnings.withColumn("token", login), activity.withColumn("token", phone)])
-    return rows.where(has_user()).select(F.col("user_id").alias("node"), "token", "amount")
+    logins = grouped_sums(earnings, ["user_id", "passport"], ["amount"]).withColumn("token", login)
+    phones = activity.select("user_id", "mobile").distinct().withColumn("token", phone)
+    held = stack([logins, phones]).where(has_user())
+    return materialize(held.select(F.col("user_id").alias("node"), "token", "amount"), "holdings")
 
 
 def _removed_publishers(activity: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def _removed_publishers(activity: DataFrame) -> DataFrame:
 
 def linked_accounts(earnings: DataFrame, activity: DataFrame) -> DataFrame:
     """Every publisher with the least id, size and earnings of the group that shared identifiers tie them to."""
-    holdings = materialize(grouped_sums(_identifiers(earnings, activity), ["node", "token"], ["amount"]), "holdings")
+    holdings = _identifiers(earnings, activity)
     components = connected_components(holdings.dropna(subset="token"))
     members = (
         stack([holdings, components])

@@ -4,12 +4,15 @@ One pattern checks a whole line, including that each number fits its column. Tha
 splitting and trying casts, and stricter: a cast accepts padding, plus signs, exponents and a third decimal.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkledger.functions.days import is_day_key
 from inkledger.sources.delimited import NULL_TEXT
 from inkledger.sources.schemas import AMOUNT, INT, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
+from inkledger.sources.workspace import cached
 
 LOADED = "loaded"
 
@@ -54,18 +57,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed settlement columns and a ``verdict`` to every ``line``, in a batch or a stream.
 
     The verdict is the first that applies of ``field_count``, ``bad_date``, ``bad_number`` and ``loaded``.
-    The typed columns only mean something on loaded lines. No line can fail the job.
+    Only loaded lines are typed, since a cast that fails costs as much as several whole lines. No line can fail
+    the job.
     """
     line = F.col("line")
     tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    dated = is_day_key(F.substring_index(line, "\t", -1))
     verdict = (
-        F.when(~tabs.eqNullSafe(len(SETTLEMENT_COLUMNS) - 1), "field_count")
-        .when(~is_day_key(F.substring_index(line, "\t", -1)), "bad_date")
-        .when(~line.rlike(_LINE_PATTERN), "bad_number")
-        .otherwise(LOADED)
+        F.when(line.rlike(_LINE_PATTERN) & dated, LOADED)
+        .when(~tabs.eqNullSafe(len(SETTLEMENT_COLUMNS) - 1), "field_count")
+        .when(~dated, "bad_date")
+        .otherwise("bad_number")
     )
     typed = {
         name: F.nullif(F.get("fields", place), F.lit(NULL_TEXT)).try_cast(data_type)
         for place, (name, data_type) in enumerate(SETTLEMENT_COLUMNS.items())
     }
-    return lines.withColumn("fields", F.split(line, "\t")).withColumns(typed | {"verdict": verdict}).drop("fields")
+    return (
+        lines.withColumn("verdict", verdict)
+        .withColumn("fields", F.when(is_loaded(), F.split(line, "\t")))
+        .withColumns(typed)
+        .drop("fields")
+    )
+
+
+def parsed_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """:func:`parse_lines` for a block that writes to several tables. Only rejected lines keep their raw text."""
+    return cached(parse_lines(lines).withColumn("line", F.when(~is_loaded(), F.col("line"))))

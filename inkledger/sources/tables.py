@@ -1,6 +1,7 @@
 """Partitioned Parquet tables whose writes can be repeated without doubling anything."""
 
 from collections.abc import Iterable
+from enum import Enum, auto
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,17 +16,32 @@ from inkledger.sources.schemas import LONG
 _SUMMARY_WRITERS = 8
 
 
-def write_partitions(rows: DataFrame, location: str, partition_by: list[str], summary: bool = False) -> list[str]:
+class Layout(Enum):
+    """How rows are brought to the tasks that write them."""
+
+    # A small partition becomes one file, and a large one is spread over many tasks.
+    BALANCED = auto()
+    # For a few rows per partition. Balancing would leave all files to one task, so partitions are dealt out.
+    SUMMARY = auto()
+    # For copies of a table that is already in order of day or of arrival, which need no shuffle at all.
+    AS_READ = auto()
+
+    def arrange(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+        if self is Layout.BALANCED:
+            return rows.hint("rebalance", *partition_by)
+        if self is Layout.SUMMARY:
+            return rows.repartition(_SUMMARY_WRITERS, F.xxhash64(*partition_by))
+        return rows
+
+
+def write_partitions(
+    rows: DataFrame, location: str, partition_by: list[str], layout: Layout = Layout.BALANCED
+) -> list[str]:
     """Replace the partitions that ``rows`` fall in, and return their values of the first partition column.
 
-    Files are staged and only swapped in once every task has succeeded. Rebalancing gives a small partition
-    one file and spreads a large one over many tasks. A ``summary`` has only a few rows in any partition;
-    rebalancing would leave all its files to one task, so its partitions are dealt out instead.
+    Files are staged and only swapped in once every task has succeeded.
     """
-    if summary:
-        arranged = rows.repartition(_SUMMARY_WRITERS, F.xxhash64(*partition_by))
-    else:
-        arranged = rows.hint("rebalance", *partition_by)
+    arranged = layout.arrange(rows, partition_by)
     written = Observation()
     (
         arranged.observe(written, F.collect_set(partition_by[0]).alias("partitions"))
@@ -46,13 +62,13 @@ class PartitionedTable:
         location: str,
         schema: StructType,
         partition_by: str = "dt",
-        summary: bool = False,
+        layout: Layout = Layout.BALANCED,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
-        self.summary = summary
+        self.layout = layout
 
     def partitions(self) -> list[str]:
         return files.partition_values(self.spark, self.location, self.partition_by)
@@ -64,13 +80,15 @@ class PartitionedTable:
         folders = [f"{self.partition_by}={value}" for value in sorted(wanted)]
         return read_folders(self.spark, self.location, folders, self.schema)
 
-    def replace(self, rows: DataFrame, covering: Iterable[str] = ()) -> list[str]:
+    def replace(self, rows: DataFrame, covering: Iterable[str] = (), layout: Layout | None = None) -> list[str]:
         """Replace the partitions that ``rows`` fall in, and return them. Other files stay untouched.
 
         ``covering`` names the partitions that ``rows`` were computed for; those that got no row are emptied.
+        ``layout`` overrides the table's own for this write.
         """
         stored = set(self.partitions())
-        written = write_partitions(conform(rows, self.schema), self.location, [self.partition_by], self.summary)
+        rows = conform(rows, self.schema)
+        written = write_partitions(rows, self.location, [self.partition_by], layout or self.layout)
         for value in sorted(stored.intersection(covering).difference(written)):
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{self.partition_by}={value}")
@@ -84,16 +102,16 @@ class PartitionedTable:
 class ReportTable(PartitionedTable):
     """A day-partitioned table that is also declared in the catalog, where SQL users find it by name."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, summary: bool):
-        super().__init__(spark, location, schema, summary=summary)
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, layout: Layout):
+        super().__init__(spark, location, schema, layout=layout)
         self.name = name
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name).select(*self.schema.names)
         return rows if partitions is None else rows.where(F.col("dt").isin(list(partitions)))
 
-    def replace(self, rows: DataFrame, covering: Iterable[str] = ()) -> list[str]:
-        written = super().replace(rows, covering)
+    def replace(self, rows: DataFrame, covering: Iterable[str] = (), layout: Layout | None = None) -> list[str]:
+        written = super().replace(rows, covering, layout)
         if written:
             specs = " ".join(f"PARTITION (dt = '{checked_day(dt)}')" for dt in written)
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {specs}", {"name": self.name})
@@ -106,7 +124,7 @@ class ReportTable(PartitionedTable):
 
 
 def create_report_table(
-    spark: SparkSession, location: str, schema: StructType, name: str | None = None, summary: bool = False
+    spark: SparkSession, location: str, schema: StructType, name: str | None = None, layout: Layout = Layout.BALANCED
 ) -> ReportTable:
     """Declare an external Parquet table, partitioned by ``dt``, unless the catalog has it already.
 
@@ -128,7 +146,7 @@ def create_report_table(
         )
         if files.partition_values(spark, location, "dt"):
             spark.catalog.recoverPartitions(name)
-    return ReportTable(spark, name, location, schema, summary)
+    return ReportTable(spark, name, location, schema, layout)
 
 
 def _check_location(spark: SparkSession, name: str, location: str) -> None:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from inkledger.dates import widen
 from inkledger.domain import ALERT_DELTA, HIGH_EARNER_AMOUNT, has_user
 from inkledger.functions.aggregates import money_total
-from inkledger.functions.days import shift_day
 from inkledger.functions.numbers import MONEY, difference, money
-from inkledger.operators.combine import join_snapshots
+from inkledger.operators.timelines import by_day, entity_days, on_adjacent
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.journal import Journal
 from inkledger.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
@@ -100,13 +99,11 @@ class RevenueDeltaAlerts(StreamJob):
         self._alerts = PartitionedTable(spark, f"{self.folder}/alerts", alert)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._sums.append(self._per_account_day(batch.dropna(subset="passport")), batch_id)
+        touched = self._sums.append(self._per_account_day(batch), batch_id)
         affected = widen(touched, after=1)
-        totals = self._per_account_day(self._sums.read(widen(affected, before=1)))
-        day_before = totals.withColumn("dt", shift_day("dt", 1))
         alerts = (
-            join_snapshots(totals, day_before, ["passport", "dt"], ["amount"])
-            .withColumnsRenamed({"amount": "t_amount", "previous_amount": "y_amount"})
+            self._per_account_day(self._sums.read(widen(affected, before=1)))
+            .withColumns({"t_amount": F.col("amount"), "y_amount": on_adjacent("amount", by_day("passport"), -1)})
             .withColumn("amount_sub", difference("t_amount", "y_amount", absolute=True))
             .where(F.col("dt").isin(affected) & (F.col("amount_sub") >= self._min_delta))
         )
@@ -117,7 +114,7 @@ class RevenueDeltaAlerts(StreamJob):
 
     @staticmethod
     def _per_account_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("passport", "dt").agg(money_total().alias("amount"))
+        return entity_days(rows, "passport", {"amount": money_total()})
 
 
 def run_stream_high_earners(

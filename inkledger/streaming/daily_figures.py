@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from inkledger.domain import TIERS, is_approved
+from inkledger.domain import DUE_AFTER_DAYS, TIERS, is_approved
 from inkledger.functions.aggregates import money_total
 from inkledger.functions.days import arrival_delay
 from inkledger.functions.numbers import MONEY
@@ -13,7 +13,7 @@ from inkledger.plans.finance.breakdowns import tier_overview
 from inkledger.plans.reports.active_users import active_ratio
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import DOUBLE, INPUT_SCHEMAS, LONG, TEXT, schema_of
-from inkledger.sources.tables import BatchLog, PartitionedTable
+from inkledger.sources.tables import BatchLog, Layout, PartitionedTable
 from inkledger.streaming.job import StreamJob
 
 GRACE_DAYS = 3
@@ -27,10 +27,11 @@ class LiveRevenueOverview(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir, "revenue_overview")
-        self._sums = BatchLog(spark, f"{self.folder}/sums", schema_of(dt=TEXT, user_id=LONG, fc_level=TEXT, amount=MONEY))
+        tier_sum = schema_of(dt=TEXT, user_id=LONG, fc_level=TEXT, amount=MONEY)
+        self._sums = BatchLog(spark, f"{self.folder}/sums", tier_sum)
         amounts = {f"{part}_amount": MONEY for part in ("total", *TIERS, "top10")}
         overview = schema_of(dt=TEXT, **amounts, top10_amount_ratio=DOUBLE)
-        self._overview = PartitionedTable(spark, f"{self.folder}/overview", overview, summary=True)
+        self._overview = PartitionedTable(spark, f"{self.folder}/overview", overview, layout=Layout.SUMMARY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._sums.append(grouped_sums(batch, ["dt", "user_id", "fc_level"], ["amount"]), batch_id)
@@ -48,7 +49,7 @@ class LiveActiveRatio(StreamJob):
         self._sighting = schema_of(dt=TEXT, user_id=LONG, audit_status=TEXT, user_active_state=TEXT)
         self._sightings = BatchLog(spark, f"{self.folder}/sightings", self._sighting)
         trend = schema_of(dt=TEXT, active_number=LONG, pass_number=LONG, active_ratio=DOUBLE)
-        self._trend = PartitionedTable(spark, f"{self.folder}/trend", trend, summary=True)
+        self._trend = PartitionedTable(spark, f"{self.folder}/trend", trend, layout=Layout.SUMMARY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._sightings.append(batch.where(is_approved()).select(self._sighting.names).distinct(), batch_id)
@@ -76,13 +77,13 @@ class DayCloser(StreamJob):
             diverted_amount=MONEY,
             diverted_rows=LONG,
         )
-        self._figures = PartitionedTable(spark, f"{self.folder}/figures", figures, summary=True)
+        self._figures = PartitionedTable(spark, f"{self.folder}/figures", figures, layout=Layout.SUMMARY)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.withColumn("delay", arrival_delay())
         accepted = F.col("delay") <= self._grace_days
         figures = rows.groupBy("dt").agg(
-            money_total(where=F.col("delay") <= 1).alias("first_amount"),
+            money_total(where=F.col("delay") <= DUE_AFTER_DAYS).alias("first_amount"),
             money_total(where=accepted).alias("closed_amount"),
             F.count_if(accepted).alias("closed_rows"),
             money_total(where=~accepted).alias("diverted_amount"),

@@ -7,7 +7,7 @@ from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.combine import stack
 from inkledger.operators.skew import can_broadcast
-from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parse_lines
+from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parsed_once
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import INPUT_SCHEMAS, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
 from inkledger.sources.tables import BatchLog
@@ -26,10 +26,10 @@ class LineLoader(StreamJob):
         self._receipts = BatchLog(spark, f"{self.folder}/receipts", receipt, partition_by=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(batch)
-        self.settlements.append(lines.where(is_loaded()), batch_id)
-        self.quarantine.append(lines.where(~is_loaded()), batch_id)
-        self._receipts.append(self._per_file(lines.withColumn("line_count", F.lit(1))), batch_id)
+        with parsed_once(batch) as lines:
+            self.settlements.append(lines.where(is_loaded()), batch_id)
+            self.quarantine.append(lines.where(~is_loaded()), batch_id)
+            self._receipts.append(self._per_file(lines.withColumn("line_count", F.lit(1))), batch_id)
 
     def result(self) -> DataFrame:
         """Per file and verdict: its lines and, for the loaded ones, their money."""

@@ -82,7 +82,8 @@ class PenaltyCover(StreamJob):
         super().__init__(spark, out_dir, "penalty_cover")
         measures = {"penalty_amount": MONEY, "earning_rows": LONG, "earned_amount": MONEY}
         self._measures = ["penalty_rows", *measures]
-        self._sums = BatchLog(spark, f"{self.folder}/sums", schema_of(user_id=LONG, dt=TEXT, penalty_rows=LONG, **measures))
+        day_sum = schema_of(user_id=LONG, dt=TEXT, penalty_rows=LONG, **measures)
+        self._sums = BatchLog(spark, f"{self.folder}/sums", day_sum)
         cover = schema_of(user_id=LONG, dt=TEXT, **measures, uncovered_amount=MONEY)
         self._cover = PartitionedTable(spark, f"{self.folder}/cover", cover)
 

@@ -10,7 +10,8 @@ from tests.support import night_after
 # Two months of days, with a whole week and some single days missing.
 DAYS = [add_days("20180825", n) for n in range(58) if n not in (*range(9, 16), 30, 47)]
 
-_NAMES = ["Ann", " Ann ", "", None, "NULL", 'say "hi"', "tab\there", "two\nlines", "cr\r\nlf", "c:\\", "作者😀", "e\u0301"]
+_AWKWARD_NAMES = ['say "hi"', "tab\there", "two\nlines", "cr\r\nlf", "c:\\", "作者😀", "e\u0301"]
+_NAMES = ["Ann", " Ann ", "", None, "NULL", *_AWKWARD_NAMES]
 _STATUSES = [None, None, *"1233333445677", "0", "03", "3.0", " 3", "07", "7.0", "x", "", "头部", "3\n", "8"]
 _TIERS = [*"aabbccdd", None, "", "A", "a "]
 _STATES = ["yes", "yes", "yes", "no", "no", None, "", "YES", "yes "]

@@ -5,6 +5,7 @@ import pytest
 from inkledger.cli import build_parser, main
 from inkledger.jobs import all_jobs
 from inkledger.plans.reports.adhoc import query, run_report_sql
+from inkledger.plans.reports.publishing import run_report_publishing_build
 from tests.support import DAY, data_files, land, records, rows_of, write_inputs
 
 
@@ -12,7 +13,9 @@ from tests.support import DAY, data_files, land, records, rows_of, write_inputs
 def data_dir(tmp_path_factory) -> str:
     return write_inputs(
         tmp_path_factory.mktemp("inputs"),
-        earnings=records("dt user_id amount", ("20181007", 1, 1), ("20181008", 1, 0.5), ("20181013", None, -1200), (DAY, 2, 350)),
+        earnings=records(
+            "dt user_id amount", ("20181007", 1, 1), ("20181008", 1, 0.5), ("20181013", None, -1200), (DAY, 2, 350)
+        ),
         work_calendar=records("dt is_workday", ("20181008", 0), ("20181013", 1)),
     )
 
@@ -53,6 +56,27 @@ def test_lines_have_plain_amounts_and_spell_out_null(spark, data_dir):
     assert lines == ["1\t20181008\t0\t0.50", "2\t20181015\t1\t350.00", "NULL\t20181013\t1\t-1200.00"]
 
 
+def test_repeated_names_nested_values_and_bare_nulls_can_be_exported(spark, data_dir):
+    statement = "SELECT dt, dt, NULL, array(user_id, 3) FROM earnings WHERE dt = :dt"
+    assert rows_of(run_report_sql(spark, data_dir, statement)) == [(f"{DAY}\t{DAY}\tNULL\t[2,3]",)]
+
+
+def test_statements_can_declare_a_table_and_overwrite_the_dates_partition(spark, data_dir, tmp_path):
+    declare = f"CREATE TABLE takings (rows BIGINT) USING parquet PARTITIONED BY (dt STRING) LOCATION '{tmp_path}'"
+    fill = "INSERT OVERWRITE TABLE takings PARTITION (dt = ${dt}) SELECT count(*) FROM earnings WHERE dt <= ${dt}"
+    for statement, dt in [(declare, DAY), (fill, "20181007"), (fill, DAY), (fill, DAY)]:
+        assert run_report_sql(spark, data_dir, statement, dt).isEmpty()
+    assert sorted(rows_of(spark.table("takings"))) == [(1, "20181007"), (4, DAY)]
+
+
+def test_statements_see_the_reports_that_are_stored(spark, data_dir, tmp_path):
+    run_report_publishing_build(spark, data_dir, out_dir=str(tmp_path))
+    lines = run_report_sql(spark, data_dir, "SELECT dt FROM weekly", DAY, str(tmp_path), {"weekly": "publishing"})
+    assert rows_of(lines) == [(DAY,)]
+    with pytest.raises(ValueError, match="alias of user_coverage"):
+        run_report_sql(spark, data_dir, "SELECT 1", DAY, str(tmp_path), {"monthly": "user_coverage"})
+
+
 def test_every_job_is_a_documented_command():
     usage = build_parser().format_help()
     assert all(job.__doc__ and name in usage for name, job in all_jobs().items())
@@ -63,3 +87,16 @@ def test_command_line_passes_typed_options_and_exports(spark, data_dir, tmp_path
     assert capsys.readouterr().out.startswith("2 records")
     lines = [line for file in data_files(tmp_path) for line in file.read_text().splitlines()]
     assert sorted(lines) == ["1\t20181007\t1.00", "2\t20181015\t350.00"]
+
+
+def test_command_line_runs_a_statement_from_a_file_under_other_table_names(spark, data_dir, tmp_path):
+    (tmp_path / "report.sql").write_text("SELECT user_id, amount\nFROM paid WHERE dt = ${dt};\n")
+    options = ["--dt", DAY, "--statement", f"@{tmp_path}/report.sql", "--aliases", "paid=earnings,fined=penalties"]
+    main(["report_sql", "--data-dir", data_dir, "--out-dir", str(tmp_path), *options])
+    assert [file.read_text() for file in data_files(tmp_path)] == ["2\t350.00\n"]
+
+
+@pytest.mark.parametrize("options", [[], ["--dt", "20180931"]])
+def test_command_line_insists_on_a_real_report_date(data_dir, options):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["report_traffic_share", "--data-dir", data_dir, *options])

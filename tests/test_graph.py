@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from inkledger.kernels.batches import in_chunks
 from inkledger.operators import graph, skew
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, stop_at_call
 
 # Beyond the whole numbers that a float holds exactly.
 BIG = 2**60
@@ -52,7 +54,8 @@ def assert_components(spark, holdings: list[tuple]) -> None:
 
 
 def assert_distances(spark, holdings: list[tuple], sources: list[int]) -> None:
-    found = graph.distance_to_sources(frame(spark, "node long, token string", holdings), frame(spark, "node long", zip(sources)))
+    held = frame(spark, "node long, token string", holdings)
+    found = graph.distance_to_sources(held, frame(spark, "node long", zip(sources)))
     assert_rows(found, [(node, *nearest) for node, nearest in nearest_sources(holdings, sources).items()])
 
 
@@ -60,6 +63,19 @@ def test_components_of_a_tangle_and_of_a_long_ordered_chain(spark):
     assert_components(spark, tangle(1) + chain(range(1000, 1200)))
 
 
+def test_components_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 5)
+    assert_components(spark, tangle(1) + chain(range(1000, 1200)))
+
+
+def test_a_long_tail_is_split_off_once_its_large_component_is_exhausted(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_BEFORE_REGROUPING", 2)
+    monkeypatch.setattr(graph, "TASK_LINKS", 1000)
+    # Going on hop by hop would take 400 more steps.
+    stop_at_call(monkeypatch, graph, "_next_layer", 3)
+    assert_distances(spark, [(BIG + n, "hub") for n in range(2000)] + chain([BIG + 7, *range(400)]), [BIG + 9])
+
+
 def test_distances_along_a_chain_of_a_thousand_hops(spark, monkeypatch):
     monkeypatch.setattr(graph, "HOPS_BEFORE_REGROUPING", 2)
     holdings = tangle(2) + chain(range(2 * BIG + 1, 2 * BIG + 1002))
@@ -77,3 +93,11 @@ def test_graphs_too_large_to_broadcast_give_the_same_answers(spark, monkeypatch,
     holdings = [(BIG + n, "hub") for n in range(100)] + chain([BIG + 7, 1, 2, 3]) + chain([8, 9])
     assert_components(spark, holdings)
     assert_distances(spark, holdings, [2])
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [3], [4], [9, 0, 1, 1, 6], [2, 2, 2, 2]])
+def test_chunks_are_full_and_keep_every_row_in_order(sizes):
+    batches = [pa.record_batch({"n": pa.array(range(size), pa.int64())}) for size in sizes]
+    rows = [n for size in sizes for n in range(size)]
+    expected = [rows[start : start + 4] for start in range(0, len(rows), 4)]
+    assert [chunk["n"].to_pylist() for chunk in in_chunks(batches, 4)] == expected

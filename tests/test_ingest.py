@@ -17,6 +17,7 @@ from tests.support import (
     assert_rows,
     data_files,
     frame,
+    land,
     night_after,
     records,
     rows_of,
@@ -83,6 +84,18 @@ def test_merging_resumes_after_a_stop_and_ignores_loads_offered_again(spark, mes
         assert_matches_sql(totals.toArrow(), run_merge_late_earnings, messy_data)
 
 
+def test_a_later_run_merges_just_the_new_arrivals_whatever_its_cutoffs(spark, tmp_path):
+    def merge(*cutoffs: str) -> list[tuple]:
+        totals = run_merge_late_earnings(spark, str(tmp_path / "in"), str(tmp_path / "out"), cutoffs)
+        return rows_of(totals, "amount", "row_count", "load_count")
+
+    land(tmp_path / "in", "earnings", [{"amount": 1}])
+    assert merge() == [(1, 1, 1)]
+    land(tmp_path / "in", "earnings", [{"amount": 10, "loaded_at": night_after(DAY, 3)}])
+    assert merge() == [(11, 2, 2)]
+    assert merge("20181017", "20181030") == [(11, 2, 2)]
+
+
 def test_a_late_snapshot_of_an_older_day_never_overrides_a_newer_one(spark, tmp_path):
     columns = "user_id dt loaded_at audit_status mobile user_active_state"
     newer = records(columns, (1, DAY, night_after(DAY), None, None, "no"))

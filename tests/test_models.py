@@ -157,7 +157,8 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample_data, scale):
     points = segments[PROFILE_SHARES].to_numpy()
     best = min(clustering_cost(points, converged_k_means(points, seed)) for seed in range(10))
     assert clustering_cost(points, segments.segment.to_numpy()) <= 1.1 * best
-    order = segments.groupby("segment").user_id.agg(["count", "min"]).sort_values(["count", "min"], ascending=[False, True])
+    sizes = segments.groupby("segment").user_id.agg(["count", "min"])
+    order = sizes.sort_values(["count", "min"], ascending=[False, True])
     assert list(order.index) == [1, 2, 3, 4, 5, 6]
 
 
@@ -186,9 +187,10 @@ def test_traffic_index_reproduces_every_days_views(spark, data_dir, messy_data,
 
 
 def test_traffic_index_follows_thin_links_and_keeps_unconnected_days_apart(spark):
-    cells = [(1, 0, 10**7), (1, 1, 2 * 10**7), (2, 1, 1), (2, 2, 3), (3, 2, 10**6), (3, 3, 5 * 10**5), (4, 8, 1), (4, 9, 4), (5, 20, 7)]
+    thinly_linked = [(1, 0, 10**7), (1, 1, 2 * 10**7), (2, 1, 1), (2, 2, 3), (3, 2, 10**6), (3, 3, 5 * 10**5)]
+    cells = [*thinly_linked, (4, 8, 1), (4, 9, 4), (5, 20, 7)]
     rows = [{"user_id": user, "dt": add_days("20181001", day), "pv": views} for user, day, views in cells]
-    indexes = [index for (index,) in rows_of(traffic_index(table(spark, "tiered_activity", rows)).orderBy("dt"), "traffic_index")]
+    indexes = [day.traffic_index for day in sorted(traffic_index(table(spark, "tiered_activity", rows)).collect())]
     assert indexes == pytest.approx([1 / 3, 2 / 3, 2, 1, 0.4, 1.6, 1], rel=1e-7)
 
 
@@ -222,7 +224,8 @@ def test_planted_fraud_tops_the_scores_with_the_right_reason(spark):
     def day(user: int, n: int) -> dict:
         views = int(draw.lognormal(8, 0.3))
         split = dict(zip(["pc_pv", "wap_pv", "app_pv"], draw.multinomial(views, draw.dirichlet([9, 9, 12]))))
-        return {"user_id": user, "dt": add_days("20181001", n), "pv": views, "amount": views // 200, "published_paper_num": 2, **split}
+        measures = {"pv": views, "amount": views // 200, "published_paper_num": 2}
+        return {"user_id": user, "dt": add_days("20181001", n), **measures, **split}
 
     measured = [day(user, n) for user in range(40) for n in range(10)]
     paid = [dict(row) for row in measured]
@@ -231,7 +234,8 @@ def test_planted_fraud_tops_the_scores_with_the_right_reason(spark):
     paid[20] |= {"pv": 2, "pc_pv": 2, "wap_pv": 0, "app_pv": 0, "amount": None}
     scores = fraud_scores(table(spark, "earnings", paid), table(spark, "tiered_activity", measured[:-1]))
     assert scores.where("fraud_score >= 0").count() == len(paid)
-    assert_rows(scores.orderBy(F.desc("fraud_score")).limit(2).select("user_id", "main_signal"), [(0, "wap_share"), (1, "unmeasured_views")])
+    worst = scores.orderBy(F.desc("fraud_score")).limit(2)
+    assert_rows(worst.select("user_id", "main_signal"), [(0, "wap_share"), (1, "unmeasured_views")])
 
 
 def test_high_fraud_scores_foreshadow_fines_that_the_model_never_saw(spark, data_dir):

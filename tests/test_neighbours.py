@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from inkledger.jobs import plain_sql
-from inkledger.operators.cells import CellTree
+from inkledger.kernels.cells import CellTree
 from inkledger.operators.neighbours import nearest_neighbours
 from inkledger.plans.models.traffic_profiles import run_traffic_profiles
 from inkledger.plans.risk.related_accounts import run_removed_account_lookalikes
@@ -60,6 +60,7 @@ def test_lookalikes_are_the_true_nearest(spark, sample_data):
     data_dir = sample_data / "sf0.1"
     profiles = duckdb_rows(data_dir, plain_sql(run_traffic_profiles))
     removed = {user for (user,) in duckdb_rows(data_dir, "SELECT user_id FROM activity WHERE audit_status = '7'")}
-    expected = brute_force([row for row in profiles if row[0] in removed], [row for row in profiles if row[0] not in removed], 10)
+    seekers = [row for row in profiles if row[0] in removed]
+    expected = brute_force(seekers, [row for row in profiles if row[0] not in removed], 10)
     assert expected
     assert_rows(run_removed_account_lookalikes(spark, str(data_dir)), expected)

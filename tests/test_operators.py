@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days
-from inkledger.operators import filters
+from inkledger.functions.days import day_key
+from inkledger.operators import distant_pairs, filters
 from inkledger.operators.aggregation import cube_with_distinct
 from inkledger.operators.combine import left_join_optional_summary, side_by_side
-from inkledger.operators.distant_pairs import DIRECT_JOIN_ROWS, join_distant_snapshots
+from inkledger.operators.distant_pairs import join_distant_snapshots
 from inkledger.operators.ranking import running_totals, top_n_per_group
 from inkledger.operators.skew import spread_join, with_group_totals
-from inkledger.operators.timelines import first_after, latest_as_of, trailing_distinct_counts
+from inkledger.operators.timelines import flagged_days, latest_as_of, next_known, trailing_distinct_counts
 from inkledger.operators.workdays import workday_flag
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -22,7 +23,7 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
 def largest_task_share(df) -> float:
-    sizes = [count for (count,) in rows_of(df.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")]
+    sizes = [count for _, count in rows_of(df.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
     return max(sizes) / sum(sizes)
 
 
@@ -57,7 +58,9 @@ def test_cube_equals_the_built_in_one(spark):
     draw = random.Random(1)
     cells = [[draw.choice([None, 1, 2, 3]) for _ in range(4)] for _ in range(200)]
     rows = frame(spark, "id int, a int, b int, n long", cells)
-    built_in = rows.cube("a", "b").agg(F.grouping_id().alias("subset"), F.count_distinct("id").alias("ids"), F.sum("n").alias("n"))
+    built_in = rows.cube("a", "b").agg(
+        F.grouping_id().alias("subset"), F.count_distinct("id").alias("ids"), F.sum("n").alias("n")
+    )
     assert_rows(cube_with_distinct(rows, ["a", "b"], "id", ["n"]), rows_of(built_in, "subset", "a", "b", "ids", "n"))
 
 
@@ -85,7 +88,8 @@ def test_running_totals_carry_over_between_slices(spark, scores):
 @pytest.mark.parametrize("n", [10, 1500])
 def test_top_lists_are_the_same_whether_short_or_long(spark, scores, n):
     rows = frame(spark, "group string, id int, value int", scores)
-    expected = [(*row, place) for group in ("hot", "cold", None) for place, row in enumerate(ranked(scores, group)[:n], 1)]
+    groups = ("hot", "cold", None)
+    expected = [(*row, place) for group in groups for place, row in enumerate(ranked(scores, group)[:n], 1)]
     assert_rows(top_n_per_group(rows, ["group"], [F.desc("value"), "id"], n), expected)
 
 
@@ -108,12 +112,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
 
 
 @pytest.mark.parametrize("gap", [250, Decimal("0.01")])
-def test_distant_pairs_equal_trying_every_pair(spark, gap):
+def test_distant_pairs_equal_trying_every_pair(spark, monkeypatch, gap):
+    monkeypatch.setattr(distant_pairs, "DIRECT_JOIN_ROWS", 64)
     draw = random.Random(3)
     amounts = [None, *map(Decimal, ["-250", "0", "0", "0", "0", "0.01", "249.99", "250", "250.01", "500"])]
 
     def snapshot() -> list[tuple]:
-        keys = ["crowded"] * 3 * DIRECT_JOIN_ROWS + [draw.choice([None, *"abcdefgh"]) for _ in range(30)]
+        keys = ["crowded"] * 3 * distant_pairs.DIRECT_JOIN_ROWS + [draw.choice([None, *"abcdefgh"]) for _ in range(30)]
         return [(key, draw.choice(amounts), draw.randrange(3)) for key in keys]
 
     today, yesterday = snapshot(), snapshot()
@@ -137,22 +142,45 @@ def test_distant_pairs_of_a_crowded_key_cost_no_more_than_their_number(spark):
 def test_nearest_facts_include_the_same_day_only_looking_back(spark):
     events = frame(spark, "id int, day int", [(1, 1), (1, 5), (1, 7), (1, 9), (2, 5)])
     facts = frame(spark, "id int, day int, note string", [(1, 5, "first"), (1, 9, "second")])
+    looking_back = latest_as_of(events, facts, "id", ["note"]).withColumn("note", F.col("fact.note"))
+    looking_ahead = events.join(facts, ["id", "day"], "left").withColumn("note", next_known(F.col("note"), "id"))
 
-    def notes(nearest) -> list:
-        return [note for (note,) in rows_of(nearest(events, facts, "id", ["note"]).orderBy("id", "day"), "fact.note")]
+    def notes(rows) -> list:
+        return [note for (note,) in rows_of(rows.orderBy("id", "day"), "note")]
 
-    assert notes(latest_as_of) == [None, "first", "first", "second", None]
-    assert notes(first_after) == ["first", "second", "second", None, None]
+    assert notes(looking_back) == [None, "first", "first", "second", None]
+    assert notes(looking_ahead) == ["first", "second", "second", None, None]
 
 
-def test_trailing_distinct_counts_equal_counting_each_window(spark):
+@pytest.fixture(scope="module")
+def visits() -> list[tuple]:
+    """Ids, day offsets and a flag, over enough days to fill several packed sets."""
     draw = random.Random(4)
-    visits = [(draw.choice([None, *range(12)]), draw.randrange(50), draw.choice([True, False, None])) for _ in range(150)]
-    rows = frame(spark, "id int, dt string, paid boolean", [(n, add_days("20240201", day), paid) for n, day, paid in visits])
-    counts = trailing_distinct_counts(rows, "id", {"all": (F.lit(True), 9), "payers": (F.col("paid"), 2)})
+    return [
+        (draw.choice([None, *range(12)]), draw.randrange(200), draw.choice([True, False, None])) for _ in range(600)
+    ]
+
+
+def dated(spark, visits: list[tuple], origin: str):
+    rows = [(visitor, add_days(origin, day), paid) for visitor, day, paid in visits]
+    return frame(spark, "id int, dt string, paid boolean", rows)
+
+
+@pytest.mark.parametrize("origin", ["20240201", "19691001"])
+def test_flagged_days_equal_grouping_by_day(spark, visits, origin):
+    rows, paid = dated(spark, visits, origin), F.col("paid")
+    flagged = flagged_days(rows, "id", {"paid": paid, "free": ~paid})
+    grouped = rows.dropna().groupBy("id", "dt").agg(F.bool_or(paid), F.bool_or(~paid))
+    assert_rows(flagged.select("id", day_key("day"), "paid", "free"), rows_of(grouped))
+
+
+@pytest.mark.parametrize(("origin", "longest"), [("20240201", 9), ("19691001", 150)])
+def test_trailing_distinct_counts_equal_counting_each_window(spark, visits, origin, longest):
+    windows = {"all": (F.lit(True), longest), "payers": (F.col("paid"), 2)}
+    counts = trailing_distinct_counts(dated(spark, visits, origin), "id", windows)
 
     def count(end: int, lookback: int, only_paid: bool) -> int:
         return len({n for n, day, paid in visits if 0 <= end - day <= lookback and (paid or not only_paid)} - {None})
 
-    expected = [(add_days("20240201", end), count(end, 9, False), count(end, 2, True)) for end in range(70)]
+    expected = [(add_days(origin, end), count(end, longest, False), count(end, 2, True)) for end in range(400)]
     assert_rows(counts, [row for row in expected if row[1]])

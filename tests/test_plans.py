@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 
 from inkledger.jobs import all_jobs
+from inkledger.operators.graph import shared_tokens
 from inkledger.plans.reports.adhoc import WEEKLY_EARNINGS_STATEMENT, query
 from inkledger.sources.inputs import read_input
 from tests.support import DAY, assert_matches_sql
@@ -75,3 +76,16 @@ def test_distinct_counts_do_not_copy_the_input(spark, by_day, name):
 def test_cube_multiplies_rows_only_after_the_last_shuffle_of_publishers(spark, by_day):
     steps = operators(JOBS["revenue_cube"](spark, by_day))
     assert steps[steps.index("Generate") :].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["audit_status_transitions", "daily_active_change"])
+def test_days_are_unpacked_only_after_the_last_shuffle_of_publishers(spark, by_day, name):
+    steps = operators(JOBS[name](spark, by_day))
+    assert "Exchange" not in steps[steps.index("Generate") : steps.index("Window")]
+
+
+def test_both_readers_of_a_salted_input_share_its_work(spark, by_day, many_tasks):
+    logins = read_input(spark, by_day, "earnings").selectExpr("user_id AS node", "passport AS token")
+    shared = shared_tokens(logins)
+    shared.collect()
+    assert plan_of(shared).partition("== Initial Plan ==")[0].count("Scan parquet") == 1

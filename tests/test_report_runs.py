@@ -1,24 +1,38 @@
 """The nightly run, backfills and other jobs that store results: checked first, resumable, safe to repeat."""
 
 import inspect
+from collections import ChainMap
 from pathlib import Path
 
 import pytest
 
 from inkledger.jobs import all_jobs
 from inkledger.plans.reports import coverage, publishing
-from inkledger.plans.reports.daily_run import run_daily_reports
+from inkledger.plans.reports.daily_run import report_chains, run_daily_reports
+from inkledger.plans.reports.refresh import run_refresh_stale_reports
 from inkledger.sources.delimited import NULL_TEXT, read_delimited
 from inkledger.sources.inputs import InputSchemaError, read_inputs
 from inkledger.sources.journal import Journal
-from tests.support import DAY, Stop, assert_matches_sql, assert_rows, data_files, land, rows_of, stop_at_call, write_inputs
+from tests.support import (
+    DAY,
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    land,
+    night_after,
+    records,
+    rows_of,
+    stop_at_call,
+    write_inputs,
+)
 
 JOBS = all_jobs()
 DATE_PARAMETERS = [
     (name, parameter)
     for name, job in JOBS.items()
     for parameter in inspect.signature(job).parameters
-    if parameter in ("dt", "first", "last", "as_of")
+    if parameter in ("dt", "first", "last", "as_of", "arrived_from")
 ]
 
 
@@ -49,12 +63,36 @@ def test_nightly_run_redoes_only_unfinished_reports(spark, messy_data, tmp_path,
     assert finished < data_files(tmp_path)
     assert len(manifest) == 12
     for report, dt, row_count in manifest:
-        on_its_own = JOBS[report](spark, messy_data, **({"dt": DAY} if report == "report_user_coverage" else {}))
+        on_its_own = JOBS[report](spark, messy_data)
         exported = rows_of(read_delimited(spark, str(exports / report), on_its_own.schema))
         assert (dt, row_count) == (DAY, len(exported))
         assert_rows(on_its_own.replace(NULL_TEXT, None), exported)
 
 
+def test_nightly_run_stores_the_coverage_of_the_date_and_shows_that_of_the_day_before(spark, tmp_path):
+    snapshots = records("user_id dt audit_status", (1, "20180930", "3"), (2, "20181001", "4"))
+    data_dir = write_inputs(tmp_path / "in", tiered_activity=snapshots)
+    reports = ChainMap(*report_chains(spark, data_dir, "20181001", str(tmp_path), None))
+    assert rows_of(reports["report_user_coverage_build"](), "audit_status", "dt") == [("4", "20181001")]
+    assert rows_of(reports["report_user_coverage"](), "audit_status") == [("本月通过用户",)]
+
+
+def test_a_refresh_rebuilds_only_the_days_that_new_late_rows_reach(spark, tmp_path):
+    days = ["20180930", "20181001", "20181002", "20181003"]
+    on_time = [{"user_id": 1, "dt": dt, "audit_status": "3"} for dt in days]
+    taken_in = on_time[0] | {"loaded_at": night_after(days[0], 3)}
+    data_dir = write_inputs(tmp_path / "in", tiered_activity=[*on_time, taken_in])
+    coverage.run_backfill_user_coverage(spark, data_dir, str(tmp_path))
+    unaffected = set(sorted(data_files(tmp_path / "user_coverage"))[:2])
+
+    land(tmp_path / "in", "tiered_activity", [on_time[2] | {"user_id": 2, "loaded_at": night_after(DAY)}])
+    refreshed = run_refresh_stale_reports(spark, data_dir, str(tmp_path), arrived_from=DAY)
+    assert_rows(refreshed, [("user_coverage", dt, 1, 1) for dt in days[2:]])
+    stored = coverage.coverage_table(spark, str(tmp_path)).read()
+    assert_matches_sql(stored.toArrow(), coverage.run_backfill_user_coverage, data_dir)
+    assert unaffected < data_files(tmp_path)
+
+
 def test_stored_reports_can_be_found_by_name_in_a_database(spark, messy_data, tmp_path):
     spark.sql("CREATE DATABASE reporting")
     for dt in ("20181014", DAY, DAY):
@@ -86,7 +124,9 @@ def test_a_backfilled_day_equals_the_nightly_one_for_any_window(spark, messy_dat
     assert_rows(publishing.publishing_history(*inputs, DAY, DAY, lookback_days=6), rows_of(nightly))
 
 
-@pytest.mark.parametrize("name", ["audit_status_history", "monthly_payout_statement", "earnings_quality_checks", "export_earnings"])
+@pytest.mark.parametrize(
+    "name", ["audit_status_history", "monthly_payout_statement", "earnings_quality_checks", "export_earnings"]
+)
 def test_a_rerun_leaves_nothing_of_the_earlier_result(spark, sample_data, tmp_path: Path, name):
     stray = {"user_id": 1, "dt": "20170101", "audit_status": "6"}
     JOBS[name](spark, write_inputs(tmp_path / "in", earnings=[stray], activity=[stray]), str(tmp_path))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from inkledger.operators.aggregation import grouped_sums
 from inkledger.sources import workspace
 from inkledger.sources.delimited import export_delimited, read_delimited
 from inkledger.sources.inputs import InputSchemaError, check_inputs, read_input
@@ -70,7 +71,7 @@ def test_a_load_takes_effect_whole_or_not_at_all_and_only_once(spark, tmp_path,
     before = stored.read()
 
     def merge() -> None:
-        stored.merge("second", scores(spark, (1, 2.0, DAY)), lambda rows: rows.groupBy("id", "dt").sum("score").toDF("id", "dt", "score"))
+        stored.merge("second", scores(spark, (1, 2.0, DAY)), lambda rows: grouped_sums(rows, ["id", "dt"], ["score"]))
 
     stop_at_call(monkeypatch, Journal, "record", 1)
     with pytest.raises(Stop):

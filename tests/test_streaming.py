@@ -100,7 +100,8 @@ def test_a_clawback_lets_the_eleventh_earner_in_and_can_empty_a_day(spark, feed)
 
 def test_a_late_fine_joins_two_episodes_across_a_months_end(spark, feed):
     job, columns = penalties.PenaltyEpisodes(spark), "user_id dt amount"
-    assert feed(job, columns, (1, "20180801", 1), (1, "20180926", 10), (1, "20181010", 20), name="penalties").count() == 3
+    apart = feed(job, columns, (1, "20180801", 1), (1, "20180926", 10), (1, "20181010", 20), name="penalties")
+    assert apart.count() == 3
     assert_rows(
         feed(job, columns, (1, "20181003", None), name="penalties"),
         [(1, "20180801", "20180801", 1, 1), (1, "20180926", "20181010", 3, 30)],
