@@ -46,6 +46,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {"type": _text_or_file, "required": True, "help": "SQL text, or @FILE to read it from a file"}
     if name == "aliases":
         return {"type": _pairs, "metavar": "VIEW=TABLE,..."}
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
     is_number = int in (parameter.annotation, *get_args(parameter.annotation))
     return {"type": int if is_number else str, "default": default, "help": "default: %(default)s"}
 

@@ -26,6 +26,10 @@ DEVICES = ("pc", "wap", "app")
 DEVICE_VIEWS = ("pc_pv", "wap_pv", "app_pv")
 VIEWS = ("pv", *DEVICE_VIEWS)
 
+# The columns that hold the number of articles and the content channel.
+PAPERS = "published_paper_num"
+CHANNEL = "mp_channel_id_desc"
+
 # Audit status codes. A publisher who does not qualify for the programme has a null status, which status
 # histories show as NOT_QUALIFIED and the coverage table, for head publishers, as UNQUALIFIED_HEAD.
 STATUS_CODES = ("1", "2", "3", "4", "5", "6", "7")
@@ -36,6 +40,15 @@ REMOVED = "7"
 NOT_QUALIFIED = "0"
 UNQUALIFIED_HEAD = "头部"
 
+# What can happen to a publisher on a day, and the ``user_stat`` flag that records it.
+AUDIT_FLAGS = {
+    "applied": "if_apply",
+    "waiting": "if_noaudit",
+    "admitted": "if_access",
+    "withdrew": "if_quit",
+    "removed": "if_punish",
+}
+
 # Display labels: this month's users who have not applied, await audit, were approved, were rejected,
 # withdrew, were removed for a violation, or are head publishers that do not qualify.
 STATUS_LABELS = {
@@ -82,6 +95,11 @@ def has_known_tier() -> Column:
     return F.col("fc_level").isin(*TIERS)
 
 
+def audit_events(*names: str) -> dict[str, Column]:
+    """Whether a ``user_stat`` row records each of the named events. Only a flag of exactly 1 does."""
+    return {name: F.col(AUDIT_FLAGS[name]) == 1 for name in names}
+
+
 def platform_cohorts() -> dict[str, Column]:
     """Overlapping cohorts of ``activity`` rows; ``dapan`` is the whole platform."""
     return {

@@ -4,9 +4,12 @@ Windows and distances work on day numbers (days since 1970-01-01); :func:`day_nu
 :func:`day_key` convert. Nothing here depends on the session's time zone or date parser settings.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inkledger.dates import parse_day
 from inkledger.functions.columns import ColumnOrName, as_column
 from inkledger.functions.numbers import whole_divide
 
@@ -34,6 +37,11 @@ def day_number(dt: ColumnOrName = "dt") -> Column:
     return F.unix_date(to_date(dt))
 
 
+def given_day(dt: str) -> Column:
+    """The day number of a job's date parameter. One that is no real date raises ``ValueError``."""
+    return F.lit((parse_day(dt) - date(1970, 1, 1)).days)
+
+
 def day_key(number: ColumnOrName) -> Column:
     """The day key of a day number."""
     return F.replace(F.date_from_unix_date(number).cast("string"), F.lit("-"))

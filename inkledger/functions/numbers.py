@@ -1,5 +1,7 @@
 """Exact money arithmetic, and ratios that are null rather than an error when there is no divisor."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -46,15 +48,15 @@ def format_percent(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     division, as a double would put values such as 1.005% on the wrong side of the half.
     """
 
-    def rounded(part: Column, whole: Column) -> Column:
+    def halves_up(part: Column, whole: Column) -> tuple[Column, Column]:
         twice = F.lit(2).cast("long")
-        return whole_divide(F.abs(part) * twice * 10_000 + F.abs(whole), F.abs(whole) * twice)
+        return F.abs(part) * twice * 10_000 + F.abs(whole), F.abs(whole) * twice
 
     top, bottom = as_column(numerator), as_column(denominator)
     narrow = top.between(-_NARROW_OPERAND, _NARROW_OPERAND) & bottom.between(-_NARROW_OPERAND, _NARROW_OPERAND)
-    wide = rounded(top.cast(_WIDE_OPERAND), bottom.cast(_WIDE_OPERAND))
-    hundredths = F.when(narrow, rounded(top, bottom)).otherwise(wide)
-    sign = F.when((top < 0) != (bottom < 0), -1).otherwise(1)
-    percent = (hundredths * sign).cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")
+    dividend, divisor = halves_up(top.cast(_WIDE_OPERAND), bottom.cast(_WIDE_OPERAND))
+    wide = (dividend - dividend % divisor) / divisor
+    hundredths = F.when(narrow, whole_divide(*halves_up(top, bottom))).otherwise(wide.cast("decimal(32,0)"))
+    percent = F.when((top < 0) != (bottom < 0), Decimal("-0.01")).otherwise(Decimal("0.01")) * hundredths
     two_decimals = F.concat(percent.cast("string"), F.lit("%"))
     return F.when(bottom != 0, F.replace(two_decimals, F.lit("0%"), F.lit("%")))

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +57,3 @@ def join_snapshots(
     """Each current row with ``previous_<measure>`` from each previous row of its keys; null keys match none."""
     earlier = previous.select(*keys, *(F.col(name).alias(f"previous_{name}") for name in measures))
     return current.join(earlier, list(keys))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on ``keys`` in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())

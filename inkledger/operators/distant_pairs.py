@@ -15,7 +15,7 @@ from inkledger.functions.numbers import difference, whole_divide
 from inkledger.operators.combine import join_snapshots, stack
 from inkledger.operators.ranking import running_totals
 from inkledger.operators.skew import spread_join, with_group_totals
-from inkledger.sources.workspace import materialize_measured
+from inkledger.sources.workspace import materialize, materialize_measured
 
 # A key with more rows than this is matched by position, a block of positions at a time.
 DIRECT_JOIN_ROWS = 512
@@ -62,9 +62,8 @@ def _match_by_position(rows: DataFrame, key: str, measures: Sequence[str], gap:
     kinds = F.when(F.col("_current"), F.lit([_TAIL_BOUND, _HEAD_BOUND])).otherwise(F.lit([_PREVIOUS_ROW]))
     shift = F.when(kind == _TAIL_BOUND, gap).when(kind == _HEAD_BOUND, -gap).otherwise(0)
     marks = rows.withColumn("_kind", F.explode(kinds)).withColumn("_at", F.col(measures[0]) + shift)
-    counted = running_totals(
-        marks, [key], ["_at", "_kind", "_id"], {"_position": (kind == _PREVIOUS_ROW).cast("int")}
-    )
+    previous_rows = {"_position": (kind == _PREVIOUS_ROW).cast("int")}
+    counted = materialize(running_totals(marks, [key], ["_at", "_kind", "_id"], previous_rows), "positions")
 
     def block(position: str) -> Column:
         return whole_divide(position, _BLOCK_POSITIONS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day, first_of_month
 from inkledger.functions.aggregates import named
+from inkledger.functions.days import day_number
 
 
 def scan_day(df: DataFrame, dt: str) -> DataFrame:
@@ -42,13 +43,13 @@ def scan_through(df: DataFrame, dt: str) -> DataFrame:
 
 
 def first_day(df: DataFrame) -> Column:
-    """The table's least ``dt``, as a scalar subquery."""
-    return df.agg(F.min("dt")).scalar()
+    """The day number of the table's least ``dt``, as a scalar subquery."""
+    return df.agg(day_number(F.min(F.col("dt").cast("int")))).scalar()
 
 
 def last_day(df: DataFrame) -> Column:
-    """The table's greatest ``dt``, as a scalar subquery."""
-    return df.agg(F.max("dt")).scalar()
+    """The day number of the table's greatest ``dt``, as a scalar subquery."""
+    return df.agg(day_number(F.max(F.col("dt").cast("int")))).scalar()
 
 
 def filter_null_aware(df: DataFrame, column: str, keep_null_if: Column) -> DataFrame:

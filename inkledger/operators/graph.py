@@ -65,10 +65,10 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so passes are logarithmic
     in number. Each task also follows the paths among its own edges before the shuffle, which saves most.
     """
-    return _contract(shared_tokens(holdings)).rows
+    return _label_components(shared_tokens(holdings)).rows
 
 
-def _contract(links: DataFrame) -> Counted:
+def _label_components(links: DataFrame) -> Counted:
     edges = _store(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
     merges = []
     while edges.at_most:
@@ -148,7 +148,7 @@ def _links_ahead(links: Counted, layers: list[Counted]) -> DataFrame:
 def _finish_small_components(links: Counted, layers: list[Counted]) -> tuple[DataFrame, Counted]:
     """The distances within the small components beyond the frontier, and the links of the large ones."""
     ahead = _links_ahead(links, layers)
-    labels = _contract(ahead)
+    labels = _label_components(ahead)
     sized = with_group_totals(
         spread_join(ahead, labels.rows, ["node"], ["token"], few_rows=labels.at_most),
         ["component"],

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.aggregates import named, sums
 from inkledger.functions.columns import ColumnOrName
-from inkledger.functions.numbers import default_if_null, safe_divide
+from inkledger.functions.numbers import safe_divide
 from inkledger.operators.aggregation import grouped_sums
-from inkledger.operators.combine import join_null_safe, side_by_side
-from inkledger.sources.workspace import materialize
+from inkledger.operators.combine import side_by_side, stack
+from inkledger.sources.workspace import materialize_measured
 
 _SLICE = "_slice"
+_OPENS = "_opens"
 
 
 def running_totals(
@@ -23,27 +24,33 @@ def running_totals(
 ) -> DataFrame:
     """Add, per measure, its sum through each row of the group (``<name>``) and over all (``<name>_total``).
 
-    Rows are cut into slices of similar size along the order. Each slice is summed on its own and starts
-    from the total of the slices before it. The slices come from a sample, so they are stored once for both
-    readers. ``order`` should be unique within a group, and measures must not be null.
+    Rows are cut into slices of similar size along the order. Each slice is summed by a task of its own, after
+    an opening row that carries the total of the slices before it. The slices come from a sample, so they are
+    stored once for both readers. ``order`` should be unique within a group, and measures must not be null.
     """
-    ranged = df.withColumns(dict(measures)).repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    ranged = df.withColumns(dict(measures)).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, found = materialize_measured(ranged, "slices", last=F.max(_SLICE))
 
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped_sums(sliced, [*keys, _SLICE], list(measures)).select(
+    openings = grouped_sums(sliced, [*keys, _SLICE], list(measures)).select(
         *keys,
         _SLICE,
-        *(default_if_null(F.sum(name).over(earlier_slices)).alias(f"_{name}_start") for name in measures),
+        F.lit(True).alias(_OPENS),
+        *(F.sum(name).over(earlier_slices).alias(name) for name in measures),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
     )
 
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_OPENS), *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(name).over(so_far) for name in measures}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in measures}
     return (
-        join_null_safe(sliced, starts, [*keys, _SLICE])
-        .withColumns({name: F.col(f"_{name}_start") + F.sum(name).over(so_far) for name in measures})
-        .drop(_SLICE, *(f"_{name}_start" for name in measures))
+        stack([sliced, openings])
+        .repartitionById((found["last"] or 0) + 1, _SLICE)
+        .withColumns(running | totals)
+        .where(F.col(_OPENS).isNull())
+        .drop(_SLICE, _OPENS)
     )
 
 

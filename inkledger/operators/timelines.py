@@ -61,6 +61,20 @@ def on_adjacent(value: str, window: WindowSpec, step: int, time: str = "day") ->
     return F.when(neighbour(time).over(window) == F.col(time) + step, neighbour(value).over(window))
 
 
+def period_over_period(df: DataFrame, entity: str, value: str, time: str = "day", step: int = 1) -> DataFrame:
+    """Per entity and period, its ``current`` value beside the ``previous`` one, ``step`` earlier.
+
+    ``df`` has one non-null value per entity and period. This is a full outer join of each period with the one
+    before, without the join: the period after an entity's last one has a row, too, with no current value.
+    """
+    timeline, now, current = Window.partitionBy(entity).orderBy(time), F.col(time), F.col(value)
+    present = F.struct(now, on_adjacent(value, timeline, -step, time).alias("previous"), current.alias("current"))
+    gone = F.struct((now + step).alias(time), current.alias("previous"), F.lit(None).alias("current"))
+    leaves = on_adjacent(value, timeline, step, time).isNull()
+    periods = df.withColumn("_periods", F.when(leaves, F.array(present, gone)).otherwise(F.array(present)))
+    return periods.select(entity, F.inline("_periods"))
+
+
 def number_runs(df: DataFrame, window: WindowSpec, continues: Column) -> DataFrame:
     """Add ``run``, which rises along the window at every row that ``continues`` does not hold for."""
     starts = df.withColumn("run", F.when(continues, 0).otherwise(1))
@@ -100,6 +114,15 @@ def spread_over_days(df: DataFrame, first: Column, last: Column) -> DataFrame:
     return df.withColumn("dt", F.explode(days_between(first, last))).withColumn("dt", day_key("dt"))
 
 
+def join_days_around(events: DataFrame, days: DataFrame, entity: str, first: Column, last: Column) -> DataFrame:
+    """Left join each event with its entity's ``days`` from day number ``first`` through ``last``.
+
+    Both sides have one row per entity and day at most. Joining on the day as well keeps an event from being
+    compared with its entity's whole history.
+    """
+    return spread_over_days(events, first, last).join(days, [entity, "dt"], "left")
+
+
 def trailing_distinct_counts(
     df: DataFrame, entity: str, counts: Mapping[str, tuple[Column, int]]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import WEEK_LOOKBACK_DAYS, is_active, is_approved
+from inkledger.domain import PAPERS, WEEK_LOOKBACK_DAYS, is_active, is_approved
 from inkledger.functions.aggregates import named, total
 from inkledger.functions.days import day_key, day_number
 from inkledger.functions.numbers import difference, safe_divide
@@ -33,7 +33,7 @@ def cumulative_approved_active_ratio(activity: DataFrame) -> DataFrame:
     )
     same_day = F.col("day") == day_number()
     counts = (
-        spread_over_days(daily.withColumn("last", day_number(last_day(activity))), F.col("day"), F.col("last"))
+        spread_over_days(daily.withColumn("last", last_day(activity)), F.col("day"), F.col("last"))
         .groupBy("dt")
         .agg(
             total("joined", same_day).alias("newly_approved"),
@@ -81,11 +81,11 @@ def publishing_streaks(activity: DataFrame) -> DataFrame:
     Along a run the day and the row number rise together, so their difference names the run.
     """
     streaks = (
-        flagged_days(activity, "user_id", {"published": F.col("published_paper_num") > 0})
+        flagged_days(activity, "user_id", {"published": F.col(PAPERS) > 0})
         .withColumn("streak", F.col("day") - F.row_number().over(by_day("user_id")))
         .groupBy("user_id", "streak")
         .agg(F.count("*").alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
-        .withColumn("ongoing", F.col("last") == day_number(last_day(activity)))
+        .withColumn("ongoing", F.col("last") == last_day(activity))
     )
     return streaks.groupBy("user_id").agg(
         F.sum("days").alias("publishing_days"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import TIERS, has_known_tier, has_user, platform_cohorts
+from inkledger.domain import PAPERS, TIERS, has_known_tier, has_user, platform_cohorts
 from inkledger.functions.aggregates import named, total
 from inkledger.functions.days import day_key, week_start_number
 from inkledger.functions.numbers import difference, safe_divide
@@ -13,8 +13,6 @@ from inkledger.operators.timelines import on_adjacent
 from inkledger.operators.workdays import workday_flag
 from inkledger.sources.inputs import read_input, read_inputs
 
-_PAPERS = "published_paper_num"
-
 
 def _with_week(rows: DataFrame) -> DataFrame:
     return rows.withColumn("week", week_start_number())
@@ -27,16 +25,16 @@ def _named_by_monday(weeks: DataFrame) -> DataFrame:
 def weekly_publisher_traffic(qualified: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Per week, level and status: distinct publishers, their articles by day type, and their views."""
     keys = ["week", "level", "audit_status"]
-    cohorts = {"publisher_num": F.lit(True), "active_publisher_num": F.col(_PAPERS) > 0}
+    cohorts = {"publisher_num": F.lit(True), "active_publisher_num": F.col(PAPERS) > 0}
     publishers = count_distinct_by_cohort(_with_week(qualified), keys, "user_id", cohorts)
-    days = workday_flag(grouped_sums(qualified, ["dt", "level", "audit_status"], [_PAPERS, "pv"]), calendar)
+    days = workday_flag(grouped_sums(qualified, ["dt", "level", "audit_status"], [PAPERS, "pv"]), calendar)
     traffic = (
         _with_week(days)
         .groupBy(*keys)
         .agg(
-            total(_PAPERS).alias("content_num"),
-            total(_PAPERS, F.col("is_workday") == 1).alias("workday_paper_num"),
-            total(_PAPERS, F.col("is_workday") == 0).alias("rest_day_paper_num"),
+            total(PAPERS).alias("content_num"),
+            total(PAPERS, F.col("is_workday") == 1).alias("workday_paper_num"),
+            total(PAPERS, F.col("is_workday") == 0).alias("rest_day_paper_num"),
             total("pv").alias("pv"),
         )
     )
@@ -52,7 +50,7 @@ def publishing_week_over_week(activity: DataFrame) -> DataFrame:
         ["week"],
         "user_id",
         {f"{name}_users": condition for name, condition in cohorts.items()},
-        {f"{name}_papers": total(_PAPERS, condition) for name, condition in cohorts.items()},
+        {f"{name}_papers": total(PAPERS, condition) for name, condition in cohorts.items()},
     )
     per_cohort = (
         F.struct(
@@ -76,10 +74,10 @@ def tier_migration(tiered_activity: DataFrame) -> DataFrame:
 
     A publisher's main tier is the one they published most in, the better paid on ties.
     """
-    papers = {tier: total(_PAPERS, F.col("fc_level") == tier) for tier in TIERS}
+    papers = {tier: total(PAPERS, F.col("fc_level") == tier) for tier in TIERS}
     most = F.greatest(*TIERS)
     main_tiers = (
-        _with_week(tiered_activity.where(has_user() & has_known_tier() & (F.col(_PAPERS) != 0)))
+        _with_week(tiered_activity.where(has_user() & has_known_tier() & (F.col(PAPERS) != 0)))
         .groupBy("user_id", "week")
         .agg(*named(papers))
         .where(most > 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import has_user
+from inkledger.domain import CHANNEL, has_user
 from inkledger.functions.aggregates import money_total
 from inkledger.functions.days import month_key
 from inkledger.functions.hashing import uniform_draw
@@ -20,10 +20,9 @@ _RANK_ACCURACY = 2000
 
 def earning_quantiles(earnings: DataFrame) -> DataFrame:
     """Per month and channel: percentiles of what a publisher earns in a day, within 0.05% of their rank."""
-    channel = "mp_channel_id_desc"
-    days = earnings.where(has_user()).groupBy("user_id", "dt", channel).agg(money_total().alias("amount"))
+    days = earnings.where(has_user()).groupBy("user_id", "dt", CHANNEL).agg(money_total().alias("amount"))
     quantiles = F.percentile_approx("amount", [percent / 100 for percent in _PERCENTILES], _RANK_ACCURACY)
-    return days.groupBy(month_key().alias("month_key"), channel).agg(
+    return days.groupBy(month_key().alias("month_key"), CHANNEL).agg(
         F.count("*").alias("user_days"),
         *(quantiles[place].alias(f"p{percent}_amount") for place, percent in enumerate(_PERCENTILES)),
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import TIERS, is_head
+from inkledger.domain import PAPERS, TIERS, is_head
 from inkledger.functions.days import day_number, month_end_number, month_key
 from inkledger.operators.timelines import spread_over_days
 from inkledger.sources.inputs import read_input
@@ -45,7 +45,7 @@ def month_to_date_publishers(sketches: DataFrame) -> DataFrame:
 
 def tier_overlap(tiered_activity: DataFrame) -> DataFrame:
     """Per month and pair of tiers, the estimated publishers who published in either and in both."""
-    author = F.when(F.col("published_paper_num") > 0, F.col("user_id"))
+    author = F.when(F.col(PAPERS) > 0, F.col("user_id"))
     months = tiered_activity.groupBy(month_key().alias("month_key")).agg(
         *(
             F.theta_sketch_agg(F.when(F.col("fc_level") == tier, author), _THETA_LOG_SIZE).alias(tier)

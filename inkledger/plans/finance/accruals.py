@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from inkledger.domain import DUE_AFTER_DAYS, REPORT_DATE
 from inkledger.functions.aggregates import money_total
-from inkledger.functions.days import arrival_delay, day_number
+from inkledger.functions.days import arrival_delay, day_number, given_day
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.combine import left_join_optional_summary
@@ -24,12 +24,12 @@ def late_revenue_accrual(earnings: DataFrame, dt: str) -> DataFrame:
     """
     by_delay = scan_through(earnings, dt).groupBy("dt", arrival_delay().alias("delay"))
     arrivals = materialize(by_delay.agg(money_total().alias("amount")), "arrivals")
-    last = day_number(F.lit(dt))
+    last = given_day(dt)
     last_to_have_seen = last + DUE_AFTER_DAYS - F.col("delay")
     booked = day_number() <= last_to_have_seen
 
     known = arrivals.where(booked)
-    days_old_enough = last_to_have_seen - day_number(first_day(known)) + 1
+    days_old_enough = last_to_have_seen - first_day(known) + 1
     usual = grouped_sums(known, ["delay"], ["amount"]).withColumn("usual", safe_divide("amount", days_old_enough))
     awaited = spread_over_days(usual, last_to_have_seen + 1, last)
     accruals = awaited.groupBy("dt").agg(F.sum("usual").alias("accrued_amount"))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import DEVICES, TIERS, TOP_EARNERS, VIEWS, has_known_tier
+from inkledger.domain import CHANNEL, DEVICES, TIERS, TOP_EARNERS, VIEWS, has_known_tier
 from inkledger.functions.aggregates import money_total, named, total
 from inkledger.functions.days import day_key, month_key, week_start_number
 from inkledger.functions.numbers import default_if_null, difference, format_percent, money, safe_divide
 from inkledger.operators.aggregation import cube_with_distinct, grouped_sums
 from inkledger.operators.combine import side_by_side
 from inkledger.operators.ranking import positive_totals, top_n_share
-from inkledger.operators.timelines import on_adjacent
+from inkledger.operators.timelines import on_adjacent, period_over_period
 from inkledger.sources.inputs import read_input
 
 
@@ -28,7 +28,7 @@ def tier_overview(earnings: DataFrame, keys: list[str]) -> DataFrame:
 
 def channel_overview(earnings: DataFrame) -> DataFrame:
     """:func:`tier_overview` for every day and content channel, with the number of earners."""
-    keys = ["dt", "mp_channel_id_desc"]
+    keys = ["dt", CHANNEL]
     earners = positive_totals(earnings, keys, "user_id", "amount").groupBy(*keys)
     overview = side_by_side([tier_overview(earnings, keys), earners.agg(F.count("*").alias("earner_num"))], keys)
     top_columns = ["top10_amount", "top10_amount_ratio"]
@@ -37,7 +37,7 @@ def channel_overview(earnings: DataFrame) -> DataFrame:
 
 def revenue_cube(earnings: DataFrame) -> DataFrame:
     """Revenue, views, publishers and revenue per thousand views by any of month, channel, level and tier."""
-    dimensions = ["month_key", "mp_channel_id_desc", "level", "fc_level"]
+    dimensions = ["month_key", CHANNEL, "level", "fc_level"]
     cube = cube_with_distinct(earnings.withColumn("month_key", month_key()), dimensions, "user_id", ["amount", "pv"])
     amount = money(default_if_null("amount"))
     measures = {
@@ -55,15 +55,6 @@ def revenue_bridge(earnings: DataFrame) -> DataFrame:
     Only weeks that have rows and directly follow one that has are shown; a gap in the data is no movement.
     """
     weekly = earnings.groupBy("user_id", week_start_number().alias("week")).agg(money_total().alias("amount"))
-    career = Window.partitionBy("user_id").orderBy("week")
-    amount, week = F.col("amount"), F.col("week")
-    present = F.struct(
-        week, on_adjacent("amount", career, -7, "week").alias("previous"), amount.alias("current")
-    )
-    absent_next = F.struct((week + 7).alias("week"), amount.alias("previous"), F.lit(None).alias("current"))
-    leaves = on_adjacent("amount", career, 7, "week").isNull()
-    moves = weekly.select(F.when(leaves, F.array(present, absent_next)).otherwise(F.array(present)).alias("moves"))
-
     previous, current = F.col("previous"), F.col("current")
     movement = (
         F.when(previous.isNull(), "new")
@@ -73,7 +64,7 @@ def revenue_bridge(earnings: DataFrame) -> DataFrame:
         .otherwise("flat")
     )
     bridge = (
-        moves.select(F.inline("moves"))
+        period_over_period(weekly, "user_id", "amount", "week", 7)
         .groupBy("week", movement.alias("movement"))
         .agg(
             F.count("*").alias("user_num"),

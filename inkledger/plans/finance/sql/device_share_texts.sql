@@ -4,13 +4,13 @@ WITH totals AS (
     GROUP BY user_id, dt
 ), hundredths AS (
     SELECT user_id, dt,
-           [(sign(part) * sign(views) * ((abs(part) * 100000 // abs(views) + 5) // 10))::BIGINT
+           [sign(part) * sign(views) * ((abs(part) * 100000 // abs(views) + 5) // 10)
             FOR part IN [pc, wap, app]] AS shares
     FROM totals
 ), texts AS (
     SELECT user_id, dt,
            [CASE WHEN h < 0 THEN '-' ELSE '' END || abs(h) // 100 || '.'
-                || regexp_replace(printf('%02d', abs(h) % 100), '0$', '') || '%'
+                || regexp_replace(printf('%02d', (abs(h) % 100)::INT), '0$', '') || '%'
             FOR h IN shares] AS shares
     FROM hundredths
 )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkledger.functions.aggregates import total
 from inkledger.functions.numbers import money
 from inkledger.operators.aggregation import count_distinct_by_cohort
-from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parsed_once
+from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parse_lines
 from inkledger.sources.inputs import read_input, read_inputs
 from inkledger.sources.journal import Journal, checked_name
 from inkledger.sources.schemas import LONG, TEXT, schema_of
@@ -27,17 +27,17 @@ class SettlementStore:
 
     def load_history(self, earnings: DataFrame) -> None:
         """Fill the table from existing earnings. This happens once, so it never undoes a later delivery."""
-        if _HISTORY_STEP not in self._journal.steps():
+        if not self._journal.has(_HISTORY_STEP):
             self.settlements.replace(earnings.withColumn("line_id", F.lit(None)), layout=Layout.AS_READ)
             self._journal.record(_HISTORY_STEP)
 
     def load_delivery(self, lines: DataFrame, delivery: str) -> None:
         """Replace the days that have a good line, and quarantine the other lines under the delivery's name."""
         checked_name(delivery)
-        with parsed_once(lines) as parsed:
-            self.settlements.replace(parsed.where(is_loaded()))
-            rejected = parsed.where(~is_loaded()).withColumnRenamed("verdict", "reason")
-            self.quarantine.replace(rejected.withColumn("delivery", F.lit(delivery)), covering=[delivery])
+        parsed = parse_lines(lines)
+        self.settlements.replace(parsed.where(is_loaded()))
+        rejected = parsed.where(~is_loaded()).withColumnRenamed("verdict", "reason")
+        self.quarantine.replace(rejected.withColumn("delivery", F.lit(delivery)), covering=[delivery])
 
 
 def day_inventory(settlements: DataFrame) -> DataFrame:

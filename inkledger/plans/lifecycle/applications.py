@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import has_user, is_approved, is_rejected
+from inkledger.domain import PAPERS, audit_events, has_user, is_approved, is_rejected
 from inkledger.functions.aggregates import total
 from inkledger.functions.days import day_key, day_number, week_start_number
 from inkledger.functions.numbers import safe_divide
@@ -18,12 +18,12 @@ def decided_applications(user_stat: DataFrame, activity: DataFrame) -> DataFrame
 
     The decision is a struct of ``day`` and ``approved``, and is null while the application is pending.
     """
-    flags = {"applies": F.col("if_apply") == 1, "approved": is_approved(), "rejected": is_rejected()}
+    flags = audit_events("applied") | {"approved": is_approved(), "rejected": is_rejected()}
     verdict = F.when(F.col("approved") | F.col("rejected"), F.struct("day", "approved"))
     return (
         flagged_days(stack([user_stat, activity]), "user_id", flags)
         .withColumn("decision", next_known(verdict, "user_id"))
-        .where("applies")
+        .where("applied")
         .select("user_id", "day", "decision")
     )
 
@@ -50,7 +50,7 @@ def audit_backlog(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
         decided_applications(user_stat, activity)
         .groupBy(F.col("day").alias("applied_on"), F.col("decision.day").alias("decided_on"))
         .agg(F.count("*").alias("applications"))
-        .withColumn("until", F.coalesce(decided_on, day_number(last_day(stack([user_stat, activity])))))
+        .withColumn("until", F.coalesce(decided_on, last_day(stack([user_stat, activity]))))
     )
     is_open, waited = ~decided_on.eqNullSafe(today), today - applied_on
     open_num = total("applications", is_open)
@@ -69,20 +69,15 @@ def audit_backlog(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
 
 def application_funnel(user_stat: DataFrame, earnings: DataFrame) -> DataFrame:
     """Per week of first application: how many were then approved, went on to earn, and left after approval."""
-    flags = {
-        "applies": F.col("if_apply") == 1,
-        "approved": F.col("if_access") == 1,
-        "leaves": (F.col("if_quit") == 1) | (F.col("if_punish") == 1),
-    }
     day, publisher = F.col("day"), Window.partitionBy("user_id")
     applicants = (
-        flagged_days(user_stat, "user_id", flags)
-        .withColumn("applied_on", F.min(F.when(F.col("applies"), day)).over(publisher))
+        flagged_days(user_stat, "user_id", audit_events("applied", "admitted", "withdrew", "removed"))
+        .withColumn("applied_on", F.min(F.when(F.col("applied"), day)).over(publisher))
         .where(day >= F.col("applied_on"))
         .groupBy("user_id", "applied_on")
         .agg(
-            F.min(F.when(F.col("approved"), day)).alias("approved_on"),
-            F.max(F.when(F.col("leaves"), day)).alias("last_left_on"),
+            F.min(F.when(F.col("admitted"), day)).alias("approved_on"),
+            F.max(F.when(F.col("withdrew") | F.col("removed"), day)).alias("last_left_on"),
         )
     )
     earning_days = flagged_days(earnings, "user_id", {"earns": F.col("amount") > 0})
@@ -107,15 +102,15 @@ def approval_retention(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min(week_start_number()).alias("cohort"))
     )
-    cohort, last_week = F.col("cohort"), F.col("last_week")
+    cohort, until = F.col("cohort"), F.col("until")
     cohort_weeks = (
         members.groupBy("cohort")
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("last_week", week_start_number(last_day(activity)))
-        .withColumn("week", F.explode(F.when(cohort <= last_week, F.sequence(cohort, last_week, F.lit(7)))))
+        .withColumn("until", last_day(activity))
+        .withColumn("week", F.explode(F.when(cohort <= until, F.sequence(cohort, until, F.lit(7)))))
     )
     publishing = (
-        activity.where(has_user() & (F.col("published_paper_num") > 0))
+        activity.where(has_user() & (F.col(PAPERS) > 0))
         .select("user_id", week_start_number().alias("week"))
         .distinct()
         .join(members, "user_id")

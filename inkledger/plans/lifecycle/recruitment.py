@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import NOT_APPLIED, REPORT_DATE, TIERS, has_user
+from inkledger.domain import NOT_APPLIED, PAPERS, REPORT_DATE, TIERS, has_user
 from inkledger.functions.aggregates import total
 from inkledger.functions.days import day_number
 from inkledger.functions.numbers import default_if_null, safe_divide
@@ -28,15 +28,15 @@ def recruitment_candidates(
 
     not_applied = F.col("audit_status").eqNullSafe(NOT_APPLIED)
     measures = {
-        "paper_num": total("published_paper_num"),
+        "paper_num": total(PAPERS),
         "pv": total("pv"),
         "forgone_amount": sum(total("pv", rows) * rates[tier] for tier, rows in in_tier.items()),
     }
     last_seen = {
-        "idle_on": F.max(F.when(not_applied, day_number())),
+        "outside_on": F.max(F.when(not_applied, day_number())),
         "other_on": F.max(F.when(~not_applied, day_number())),
     }
-    still_out = F.coalesce(F.col("idle_on") > F.col("other_on"), F.col("other_on").isNull())
+    still_out = F.coalesce(F.col("outside_on") > F.col("other_on"), F.col("other_on").isNull())
     period = scan_trailing_window(tiered_activity, dt, lookback_days).where(has_user())
     candidates = filter_aggregate_threshold(period, ["user_id"], measures | last_seen, still_out & (F.col("pv") > 0))
     return candidates.drop(*last_seen).orderBy(F.desc("forgone_amount"), "user_id")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.functions.days import day_key, day_number, month_key
+from inkledger.domain import audit_events
+from inkledger.functions.days import day_key, month_key
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.filters import last_day
 from inkledger.operators.timelines import flagged_days
@@ -12,12 +13,11 @@ from inkledger.sources.inputs import read_input
 
 def _first_memberships(user_stat: DataFrame) -> DataFrame:
     """Each publisher's first approval, the day that they next left, if any, and whether they were ``removed``."""
-    flags = {"approved": F.col("if_access") == 1, "withdrew": F.col("if_quit") == 1, "removed": F.col("if_punish") == 1}
     day, removed = F.col("day"), F.col("removed")
     left_on = F.min(F.when(F.col("withdrew") | removed, day))
     return (
-        flagged_days(user_stat, "user_id", flags)
-        .withColumn("approved_on", F.min(F.when(F.col("approved"), day)).over(Window.partitionBy("user_id")))
+        flagged_days(user_stat, "user_id", audit_events("admitted", "withdrew", "removed"))
+        .withColumn("approved_on", F.min(F.when(F.col("admitted"), day)).over(Window.partitionBy("user_id")))
         .where(day >= F.col("approved_on"))
         .groupBy("user_id", "approved_on")
         .agg(left_on.alias("left_on"), F.min(F.when(removed, day)).eqNullSafe(left_on).alias("removed"))
@@ -32,7 +32,7 @@ def approval_tenure(user_stat: DataFrame) -> DataFrame:
     row for each tenure at which somebody left or was last followed.
     """
     left, removed = F.col("left_on").isNotNull(), F.col("removed")
-    followed_until = F.coalesce("left_on", day_number(last_day(user_stat)))
+    followed_until = F.coalesce("left_on", last_day(user_stat))
     endings = (
         _first_memberships(user_stat)
         .withColumn("tenure_days", followed_until - F.col("approved_on"))

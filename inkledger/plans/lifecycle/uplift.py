@@ -8,9 +8,9 @@ against that of publishers who, on the same day, looked alike and were not appro
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import is_approved, is_head
+from inkledger.domain import PAPERS, audit_events, is_approved, is_head
 from inkledger.functions.aggregates import any_row, total
-from inkledger.functions.days import day_key, day_number, week_start_number
+from inkledger.functions.days import day_key, week_start_number
 from inkledger.functions.numbers import default_if_null, safe_divide
 from inkledger.operators.combine import stack
 from inkledger.operators.filters import last_day
@@ -20,16 +20,16 @@ from inkledger.sources.inputs import read_inputs
 
 def _observations(user_stat: DataFrame, activity: DataFrame, days: int) -> DataFrame:
     """Publisher days with a full period on both sides: of first approval (``treated``), or of none in sight."""
-    approvals = user_stat.where(F.col("if_access") == 1).select("user_id", "dt", F.lit(True).alias("granted"))
+    granted = audit_events("admitted")["admitted"]
     measures = {
         # A snapshot that was delivered twice must not look like a busy day.
-        "papers": F.greatest(F.max("published_paper_num"), F.lit(0)),
+        "papers": F.greatest(F.max(PAPERS), F.lit(0)),
         "head": any_row(is_head()),
-        "granted": any_row(F.col("granted")),
-        "member": any_row(F.col("granted") | is_approved()),
+        "granted": any_row(granted),
+        "member": any_row(granted | is_approved()),
     }
     day, timeline, publisher = F.col("day"), by_day("user_id"), Window.partitionBy("user_id")
-    observed = entity_days(stack([activity, approvals]), "user_id", measures).withColumns(
+    observed = entity_days(stack([activity, user_stat.where(granted)]), "user_id", measures).withColumns(
         {
             "before": default_if_null(F.sum("papers").over(timeline.rangeBetween(-days, -1))),
             "after": default_if_null(F.sum("papers").over(timeline.rangeBetween(1, days))),
@@ -39,7 +39,7 @@ def _observations(user_stat: DataFrame, activity: DataFrame, days: int) -> DataF
     )
     treated = F.col("granted") & (day == F.col("member_from"))
     control = F.col("member_from").isNull() | (F.col("member_from") > day + days)
-    complete = day.between(F.col("first_seen") + days, day_number(last_day(activity)) - days)
+    complete = day.between(F.col("first_seen") + days, last_day(activity) - days)
     return observed.where(complete & (treated | control)).withColumn("treated", treated)
 
 

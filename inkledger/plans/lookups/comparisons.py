@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import REPORT_DATE, WEEK_LABELS, has_user
+from inkledger.domain import CHANNEL, REPORT_DATE, WEEK_LABELS, has_user
 from inkledger.functions.aggregates import named
 from inkledger.functions.days import shift_day
 from inkledger.functions.numbers import difference
@@ -51,8 +51,8 @@ def run_accounts_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_channels_week_on_week(spark: SparkSession, data_dir: str, dt: str = REPORT_DATE) -> DataFrame:
     """Each channel's money and views on the report date, above those of the same weekday a week earlier."""
-    columns = ["mp_channel_id_desc", "amount", "pv"]
-    days = grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", "mp_channel_id_desc"], ["amount", "pv"])
+    columns = [CHANNEL, "amount", "pv"]
+    days = grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", CHANNEL], ["amount", "pv"])
     return union_labelled_periods(days, dt, WEEK_LABELS, columns, "week_flag")
 
 

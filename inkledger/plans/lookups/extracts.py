@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import REPORT_DATE, WEEK_LOOKBACK_DAYS, is_active, is_approved, is_head
+from inkledger.domain import CHANNEL, PAPERS, REPORT_DATE, WEEK_LOOKBACK_DAYS, is_active, is_approved, is_head
 from inkledger.operators.filters import (
     scan_date_range,
     scan_day,
@@ -54,7 +54,7 @@ def run_covered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_productive_head_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots in which an approved head publisher was active and published."""
     activity = read_input(spark, data_dir, "activity")
-    return activity.where(is_approved() & is_head() & is_active() & (F.col("published_paper_num") > 0))
+    return activity.where(is_approved() & is_head() & is_active() & (F.col(PAPERS) > 0))
 
 
 def run_accounting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def run_accounting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_account_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name, login and channel under which a publisher has been paid."""
     earnings = read_input(spark, data_dir, "earnings")
-    return earnings.select("user_id", "user_name", "passport", "mp_channel_id_desc").distinct()
+    return earnings.select("user_id", "user_name", "passport", CHANNEL).distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inkledger.domain import (
     APPROVED,
+    PAPERS,
     STATUS_LABELS,
     TIERS,
     is_active,
@@ -27,8 +28,6 @@ from inkledger.operators.workdays import workday_flag
 from inkledger.plans.reports.audit import audit_flag_counts
 from inkledger.sources.inputs import read_input, read_inputs
 
-_PAPERS = "published_paper_num"
-
 
 def run_daily_audit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's applications, pending audits, approvals, withdrawals and removals."""
@@ -64,7 +63,7 @@ def run_publishers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_independent_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publishers who have given a real phone number, with the articles they published under it."""
     independent = read_input(spark, data_dir, "activity").where(is_independent())
-    return independent.groupBy("user_id").agg(F.sum(_PAPERS).alias("paper_num"))
+    return independent.groupBy("user_id").agg(F.sum(PAPERS).alias("paper_num"))
 
 
 def run_approved_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def run_daily_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_cohort_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the articles per publisher in each platform cohort."""
     cohorts = platform_cohorts()
-    totals = cohort_totals(read_input(spark, data_dir, "activity"), ["dt"], _PAPERS, "user_id", cohorts)
+    totals = cohort_totals(read_input(spark, data_dir, "activity"), ["dt"], PAPERS, "user_id", cohorts)
     return totals.select("dt", *(per_capita(name).alias(f"{name}_average") for name in cohorts))
 
 
@@ -90,7 +89,7 @@ def run_removed_publisher_output(spark: SparkSession, data_dir: str) -> DataFram
     """Per day and level, how much removed publishers still publish each; 0 where there are none."""
     removed = {"removed": qualified_cohorts()["ilegal_drop"]}
     qualified = read_input(spark, data_dir, "qualified_activity")
-    totals = cohort_totals(qualified, ["dt", "level"], _PAPERS, "user_id", removed)
+    totals = cohort_totals(qualified, ["dt", "level"], PAPERS, "user_id", removed)
     return totals.withColumn("removed_average", per_capita("removed", zero_if_empty=True))
 
 
@@ -103,7 +102,7 @@ def run_active_share_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_articles_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and level, the articles of workdays and of rest days, in total and by tier."""
     tiered, calendar = read_inputs(spark, data_dir, "tiered_activity", "work_calendar")
-    days = workday_flag(grouped_sums(tiered, ["dt", "level", "fc_level"], [_PAPERS]), calendar)
+    days = workday_flag(grouped_sums(tiered, ["dt", "level", "fc_level"], [PAPERS]), calendar)
     day_types = {"workday": F.col("is_workday") == 1, "rest_day": F.col("is_workday") == 0}
-    articles = conditional_sum_crosstab(_PAPERS, day_types, "fc_level", TIERS, "{}_{}_num")
+    articles = conditional_sum_crosstab(PAPERS, day_types, "fc_level", TIERS, "{}_{}_num")
     return days.groupBy(month_key().alias("month_key"), "level").agg(*named(articles))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import DEVICE_VIEWS, HIGH_EARNER_AMOUNT, REPORT_DATE, TIERS, TOP_EARNERS, VIEWS
+from inkledger.domain import CHANNEL, DEVICE_VIEWS, HIGH_EARNER_AMOUNT, REPORT_DATE, TIERS, TOP_EARNERS, VIEWS
 from inkledger.functions.aggregates import conditional_sum_pivot, named, share_of_total, sums
 from inkledger.functions.days import days_elapsed_in_month, month_key, month_start
 from inkledger.functions.numbers import default_if_null, money, safe_divide
@@ -13,8 +13,6 @@ from inkledger.operators.ranking import positive_totals, row_number_per_group, t
 from inkledger.operators.workdays import workday_flag
 from inkledger.sources.inputs import read_input, read_inputs
 
-_CHANNEL = "mp_channel_id_desc"
-
 
 def run_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line with all settlements, the publishers paid, and their money and views."""
@@ -25,32 +23,32 @@ def run_revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_channel_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money and views by device, per day and channel."""
-    return grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", _CHANNEL], ["amount", *VIEWS])
+    return grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", CHANNEL], ["amount", *VIEWS])
 
 
 def run_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel for display, with ``unassigned`` for no channel and 0 for no amount."""
     earnings = read_input(spark, data_dir, "earnings")
-    channels = earnings.groupBy("dt", default_if_null(_CHANNEL, "unassigned").alias("channel"))
+    channels = earnings.groupBy("dt", default_if_null(CHANNEL, "unassigned").alias("channel"))
     return channels.agg(default_if_null(F.sum("amount")).alias("amount"))
 
 
 def run_channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one view pays, per day, channel and tier; unknown where there were no views."""
-    totals = grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", _CHANNEL, "fc_level"], ["amount", "pv"])
+    totals = grouped_sums(read_input(spark, data_dir, "earnings"), ["dt", CHANNEL, "fc_level"], ["amount", "pv"])
     return totals.withColumn("amount_per_view", safe_divide("amount", "pv"))
 
 
 def run_channel_device_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's share of the views, per day and channel."""
-    channels = read_input(spark, data_dir, "earnings").groupBy("dt", _CHANNEL)
+    channels = read_input(spark, data_dir, "earnings").groupBy("dt", CHANNEL)
     return channels.agg(*named(share_of_total(DEVICE_VIEWS, "pv")))
 
 
 def run_channel_month_pace(spark: SparkSession, data_dir: str, dt: str = REPORT_DATE) -> DataFrame:
     """Each channel's revenue and views per calendar day of the month so far."""
     totals = {"daily_amount": F.sum("amount"), "daily_pv": F.sum("pv")}
-    return month_to_date_daily_average(read_input(spark, data_dir, "earnings"), dt, [_CHANNEL], totals)
+    return month_to_date_daily_average(read_input(spark, data_dir, "earnings"), dt, [CHANNEL], totals)
 
 
 def run_level_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,7 @@ def run_revenue_by_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame
 def run_revenue_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel, with whether the company worked that day."""
     earnings, calendar = read_inputs(spark, data_dir, "earnings", "work_calendar")
-    return workday_flag(grouped_sums(earnings, ["dt", _CHANNEL], ["amount"]), calendar)
+    return workday_flag(grouped_sums(earnings, ["dt", CHANNEL], ["amount"]), calendar)
 
 
 def run_earners_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +111,8 @@ def run_monthly_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_channel_leaders(spark: SparkSession, data_dir: str, top: int = TOP_EARNERS) -> DataFrame:
     """Each channel's top earners of all time."""
-    earners = positive_totals(read_input(spark, data_dir, "earnings"), [_CHANNEL], "user_id", "amount")
-    return top_n_per_group(earners, [_CHANNEL], [F.desc("amount"), "user_id"], top)
+    earners = positive_totals(read_input(spark, data_dir, "earnings"), [CHANNEL], "user_id", "amount")
+    return top_n_per_group(earners, [CHANNEL], [F.desc("amount"), "user_id"], top)
 
 
 def run_daily_top_share(spark: SparkSession, data_dir: str, top: int = TOP_EARNERS) -> DataFrame:

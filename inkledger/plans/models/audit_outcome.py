@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.dates import checked_day
-from inkledger.domain import is_active, is_independent, is_rejected
+from inkledger.domain import PAPERS, is_active, is_independent, is_rejected
 from inkledger.functions.aggregates import any_row, named
 from inkledger.functions.days import day_key
 from inkledger.functions.numbers import default_if_null
-from inkledger.operators.timelines import entity_days, spread_over_days
+from inkledger.operators.timelines import entity_days, join_days_around
 from inkledger.plans.lifecycle.applications import decided_applications
 from inkledger.plans.models.learning import fit_probability, log_size
 from inkledger.sources.inputs import read_inputs
@@ -27,7 +27,7 @@ def approval_scores(user_stat: DataFrame, activity: DataFrame, first: str) -> Da
     state = {
         "level": F.min(F.when(F.col("level").between(1, 5), F.col("level"))),
         "active": any_row(is_active()).cast("int"),
-        "papers": F.max("published_paper_num"),
+        "papers": F.max(PAPERS),
         "independent": any_row(is_independent()),
         "rejected": any_row(is_rejected()),
     }
@@ -45,9 +45,9 @@ def approval_scores(user_stat: DataFrame, activity: DataFrame, first: str) -> Da
         F.col("decision.day").alias("decided_on"),
         "decision.approved",
     )
+    snapshots, applied_on = entity_days(activity, "user_id", state), F.col("applied_on")
     described = (
-        spread_over_days(applications, F.col("applied_on") - _LOOKBACK_DAYS, F.col("applied_on"))
-        .join(entity_days(activity, "user_id", state), ["user_id", "dt"], "left")
+        join_days_around(applications, snapshots, "user_id", applied_on - _LOOKBACK_DAYS, applied_on)
         .groupBy(*applications.columns)
         .agg(*named(features))
     )

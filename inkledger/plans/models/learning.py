@@ -11,9 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.dates import checked_day
 from inkledger.functions.aggregates import named
-from inkledger.functions.days import day_number
+from inkledger.functions.days import given_day
 
 # The pull of standardised coefficients towards zero, in examples. It matters only while there are few.
 _PRIOR_STRENGTH = 3.0
@@ -33,7 +32,7 @@ def looking_back(days: DataFrame, as_of: str, lags: Sequence[int], measures: Map
     read ages from 0 up, and labels the negative ones, which then still lay ahead.
     """
     aged = days.withColumn("lag", F.explode(F.lit(list(lags)))).withColumn(
-        "age", day_number(F.lit(checked_day(as_of))) - F.col("lag") - F.col("day")
+        "age", given_day(as_of) - F.col("lag") - F.col("day")
     )
     return aged.groupBy("user_id", "lag").agg(*named(measures))
 

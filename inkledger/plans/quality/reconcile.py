@@ -6,7 +6,7 @@ The tables are stacked and grouped, which takes one shuffle where a chain of out
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import has_known_tier, has_user, is_approved
+from inkledger.domain import PAPERS, has_known_tier, has_user, is_approved
 from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import default_if_null, difference
 from inkledger.operators.aggregation import grouped_sums
@@ -23,7 +23,7 @@ def article_count_conflicts(activity: DataFrame, tiered_activity: DataFrame, qua
     """
     tables = {"activity_papers": activity, "tiered_papers": tiered_activity, "qualified_papers": qualified}
     rows = stack(
-        table.select("user_id", "dt", default_if_null("published_paper_num").alias(name))
+        table.select("user_id", "dt", default_if_null(PAPERS).alias(name))
         for name, table in tables.items()
     )
     missing = F.col("activity_papers").isNull() | F.col("tiered_papers").isNull()
@@ -53,11 +53,11 @@ def overpaid_views(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame
 def unpaid_traffic(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
     """The days on which a publisher was approved and drew views in a paying tier, but no amount was settled."""
     keys = ["user_id", "dt"]
-    due = tiered_activity.where(is_approved() & has_known_tier()).select(*keys, "pv", "published_paper_num")
+    due = tiered_activity.where(is_approved() & has_known_tier()).select(*keys, "pv", PAPERS)
     days = filter_aggregate_threshold(
         stack([due, earnings.select(*keys, "amount")]).where(has_user()),
         keys,
-        {"measured_pv": total("pv"), "paper_num": total("published_paper_num"), "settled": F.count("amount")},
+        {"measured_pv": total("pv"), "paper_num": total(PAPERS), "settled": F.count("amount")},
         (F.col("measured_pv") > 0) & (F.col("settled") == 0),
     )
     return days.drop("settled")

@@ -7,12 +7,12 @@ exist, the report date as ``:dt`` or ``${dt}``, and two functions:
 * ``is_workday(dt)``, also spelled ``WorkDayFun``, is 1 on a working day of the company and 0 otherwise.
 
 Both are SQL functions, which Spark inlines and folds, so a bound such as ``shift_day(:dt, -7)`` still prunes
-partitions.
+partitions. As in the reports, dividing by zero or reading a code such as ``x`` as a number gives null, unless
+the caller asks for ``strict`` evaluation.
 """
 
 import re
 from collections.abc import Mapping
-from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,9 +54,6 @@ _STATEMENT_PART = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-# Views and functions are shared by a session's threads, so they must hold still until a statement is resolved.
-_session_names = Lock()
-
 
 def register_tables(
     spark: SparkSession, data_dir: str, aliases: Mapping[str, str] | None = None, out_dir: str | None = None
@@ -116,6 +113,16 @@ def with_date_marker(statement: str, dt: str) -> str:
     return _STATEMENT_PART.sub(fill, statement)
 
 
+def _own_session(spark: SparkSession, strict: bool) -> SparkSession:
+    """A session with the caller's settings and catalog, in which views, functions and settings stay private."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.ansi.enabled": strict}).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
+
+
 def query(
     spark: SparkSession,
     data_dir: str,
@@ -123,18 +130,19 @@ def query(
     dt: str,
     aliases: Mapping[str, str] | None = None,
     out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The result of a SQL statement over the input tables, for one report date."""
     statement = with_date_marker(statement, dt)
-    with _session_names:
-        tables = register_tables(spark, data_dir, aliases, out_dir)
-        register_day_functions(spark, spark.table("work_calendar") if "work_calendar" in tables else None)
-        try:
-            return spark.sql(statement, {"dt": dt})
-        except AnalysisException as error:
-            if error.getCondition() == "UNBOUND_SQL_PARAMETER":
-                raise ValueError("the statement has an unfilled placeholder: only :dt is bound") from error
-            raise
+    session = _own_session(spark, strict)
+    tables = register_tables(session, data_dir, aliases, out_dir)
+    register_day_functions(session, session.table("work_calendar") if "work_calendar" in tables else None)
+    try:
+        return session.sql(statement, {"dt": dt})
+    except AnalysisException as error:
+        if error.getCondition() == "UNBOUND_SQL_PARAMETER":
+            raise ValueError("the statement has an unfilled placeholder: only :dt is bound") from error
+        raise
 
 
 def _as_flat_fields(result: DataFrame) -> DataFrame:
@@ -156,12 +164,13 @@ def run_report_sql(
     dt: str = REPORT_DATE,
     out_dir: str | None = None,
     aliases: Mapping[str, str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run a SQL statement for a report date, export it as tab-separated text and return the lines.
 
     A statement without a result, such as one that declares a table or overwrites a partition, gives no lines.
     """
-    result = query(spark, data_dir, statement, dt, aliases, out_dir)
+    result = query(spark, data_dir, statement, dt, aliases, out_dir, strict)
     folder = f"{output_folder(spark, out_dir)}/statement_result"
     export_delimited(_as_flat_fields(result), folder)
     return spark.read.text(folder, lineSep="\n").select(F.col("value").alias("line"))

@@ -10,7 +10,7 @@ from inkledger.domain import REPORT_DATE, STATUS_LABELS, TIERS, UNQUALIFIED_HEAD
 from inkledger.functions.aggregates import conditional_sum_pivot, named, sums, total
 from inkledger.functions.codes import decode_labels
 from inkledger.functions.day_sets import places_where
-from inkledger.functions.days import day_key, day_number, days_between, days_elapsed_in_month, month_end_number
+from inkledger.functions.days import day_key, day_number, days_between, given_day, month_end_number
 from inkledger.functions.numbers import default_if_null, safe_divide
 from inkledger.operators.combine import stack
 from inkledger.operators.filters import filter_null_aware, scan_date_range, scan_day
@@ -83,8 +83,7 @@ def coverage_history(tiered_activity: DataFrame, first: str, last: str) -> DataF
     traffic = _traffic_totals()
     daily_traffic = rows.groupBy("audit_status", "day", "month_end").agg(*named(traffic))
 
-    earliest, latest = day_number(F.lit(first)), day_number(F.lit(last))
-    report_days = days_between(F.greatest("day", earliest), F.least("month_end", latest))
+    report_days = days_between(F.greatest("day", given_day(first)), F.least("month_end", given_day(last)))
     active_so_far = F.call_function("shiftright", F.col("active_days"), F.col("month_end") - F.col("report_day"))
     averaged = {"ad_active_num": total(F.bit_count(active_so_far))} | sums(traffic)
     totals = (
@@ -94,11 +93,11 @@ def coverage_history(tiered_activity: DataFrame, first: str, last: str) -> DataF
         .agg(F.count_if("is_new").alias("total_user_num"), *named(averaged))
     )
     # The null status gets its mark only after grouping, so it never merges with a code spelled the same.
-    return totals.withColumn("dt", day_key("report_day")).select(
+    return totals.withColumn("elapsed", F.dayofmonth(F.date_from_unix_date("report_day"))).select(
         default_if_null("audit_status", UNQUALIFIED_HEAD).alias("audit_status"),
         "total_user_num",
-        *(safe_divide(name, days_elapsed_in_month()).alias(name) for name in averaged),
-        "dt",
+        *(safe_divide(name, "elapsed").alias(name) for name in averaged),
+        day_key("report_day").alias("dt"),
     )
 
 

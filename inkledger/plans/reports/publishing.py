@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day
-from inkledger.domain import REPORT_DATE, WEEK_LABELS, WEEK_LOOKBACK_DAYS, platform_cohorts, qualified_cohorts
+from inkledger.domain import PAPERS, REPORT_DATE, WEEK_LABELS, WEEK_LOOKBACK_DAYS, platform_cohorts, qualified_cohorts
 from inkledger.functions.aggregates import named, sum_where
 from inkledger.functions.days import day_number
 from inkledger.operators.aggregation import cohort_totals, grouped_sums, per_capita
@@ -22,7 +22,6 @@ from inkledger.sources.tables import Layout, ReportTable, create_report_table
 from inkledger.sources.workspace import output_folder
 
 _INPUTS = ("activity", "qualified_activity")
-_PAPERS = "published_paper_num"
 
 # The stored cohorts in column order, and who belongs to each. The first three also have a stored total.
 _COHORTS = {
@@ -66,7 +65,7 @@ def publishing_summary(
 
     def weekly(table: DataFrame, cohorts: Mapping[str, Column]) -> DataFrame:
         weeks = stack(scan_trailing_window(table, dt, lookback_days).withColumn("dt", F.lit(dt)) for dt in days)
-        return cohort_totals(weeks, ["dt"], _PAPERS, "user_id", cohorts)
+        return cohort_totals(weeks, ["dt"], PAPERS, "user_id", cohorts)
 
     days = sorted(set(days))
     report_dates = small_frame(activity.sparkSession, zip(days), schema_of(dt=TEXT))
@@ -81,7 +80,7 @@ def publishing_history(
 
     def weekly(table: DataFrame, cohorts: Mapping[str, Column]) -> list[DataFrame]:
         rows = scan_date_range(table, add_days(first, -lookback_days), last)
-        totals = {f"{name}_total": sum_where(_PAPERS, condition) for name, condition in cohorts.items()}
+        totals = {f"{name}_total": sum_where(PAPERS, condition) for name, condition in cohorts.items()}
         daily = rows.groupBy("dt").agg(*named(totals))
         members = {f"{name}_members": (condition, lookback_days) for name, condition in cohorts.items()}
         return [

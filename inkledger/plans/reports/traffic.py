@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import REPORT_DATE, TIERS, WEEK_LOOKBACK_DAYS
+from inkledger.domain import PAPERS, REPORT_DATE, TIERS, WEEK_LOOKBACK_DAYS
 from inkledger.functions.aggregates import conditional_sum_crosstab, conditional_sum_pivot, named, sums
 from inkledger.operators.filters import scan_trailing_window
 from inkledger.operators.workdays import workday_flag
@@ -19,19 +19,18 @@ def weekly_traffic(
     Rows are first summed per day and tier, so the calendar and the many conditions apply to few rows.
     """
     keys = ["level", "audit_status"]
-    papers = "published_paper_num"
-    row_counts = {"media_num": F.count("user_id"), "active_media_num": F.count_if(F.col(papers) > 0)}
+    row_counts = {"media_num": F.count("user_id"), "active_media_num": F.count_if(F.col(PAPERS) > 0)}
     cells = (
         scan_trailing_window(qualified, dt, lookback_days)
         .groupBy(*keys, "dt", "fc_level")
-        .agg(*named(row_counts | sums([papers, "pv"])))
+        .agg(*named(row_counts | sums([PAPERS, "pv"])))
     )
     day_types = {"workday": F.col("is_workday") == 1, "week_flagend": F.col("is_workday") == 0}
     measures = (
         sums(row_counts)
-        | {"content_num": F.sum(papers)}
-        | conditional_sum_pivot(papers, "fc_level", TIERS, "{}_published_num")
-        | conditional_sum_crosstab(papers, day_types, "fc_level", TIERS, "{}_paper_{}_num")
+        | {"content_num": F.sum(PAPERS)}
+        | conditional_sum_pivot(PAPERS, "fc_level", TIERS, "{}_published_num")
+        | conditional_sum_crosstab(PAPERS, day_types, "fc_level", TIERS, "{}_paper_{}_num")
         | conditional_sum_pivot("pv", "fc_level", TIERS, "{}_pv")
     )
     return workday_flag(cells, calendar).groupBy(*keys).agg(*named(measures))

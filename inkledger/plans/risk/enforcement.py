@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import is_approved
+from inkledger.domain import PAPERS, is_approved
 from inkledger.functions.aggregates import any_row, money_total, total
-from inkledger.functions.days import day_key, day_number
+from inkledger.functions.days import day_key
 from inkledger.operators.filters import first_day, last_day
-from inkledger.operators.timelines import entity_days, latest_as_of, spread_over_days
+from inkledger.operators.timelines import entity_days, join_days_around, latest_as_of
 from inkledger.sources.inputs import read_inputs
 
 
@@ -26,16 +26,15 @@ def unapproved_earnings(earnings: DataFrame, activity: DataFrame) -> DataFrame:
 def penalty_effect(penalties: DataFrame, tiered_activity: DataFrame, days: int = 7) -> DataFrame:
     """For each publisher's fined day, their articles and views in the ``days`` days before and after it.
 
-    ``is_complete`` says that the activity table reaches over both periods. A fined day is joined with just
-    the days around it, rather than with the publisher's whole history.
+    ``is_complete`` says that the activity table reaches over both periods.
     """
     fined_on = F.col("fined_on")
     fines = entity_days(penalties, "user_id", {"penalty_amount": money_total()}).withColumnRenamed("day", "fined_on")
-    measures = {"papers": F.sum("published_paper_num"), "pv": F.sum("pv")}
+    measures = {"papers": F.sum(PAPERS), "pv": F.sum("pv")}
+    traffic = entity_days(tiered_activity, "user_id", measures)
     periods = {"before": F.col("day") < fined_on, "after": F.col("day") > fined_on}
     effects = (
-        spread_over_days(fines, fined_on - days, fined_on + days)
-        .join(entity_days(tiered_activity, "user_id", measures), ["user_id", "dt"], "left")
+        join_days_around(fines, traffic, "user_id", fined_on - days, fined_on + days)
         .groupBy("user_id", "fined_on", "penalty_amount")
         .agg(
             *(
@@ -45,9 +44,7 @@ def penalty_effect(penalties: DataFrame, tiered_activity: DataFrame, days: int =
             )
         )
     )
-    covered = fined_on.between(
-        day_number(first_day(tiered_activity)) + days, day_number(last_day(tiered_activity)) - days
-    )
+    covered = fined_on.between(first_day(tiered_activity) + days, last_day(tiered_activity) - days)
     flagged = effects.withColumn("is_complete", covered.eqNullSafe(True))
     return flagged.withColumn("fined_on", day_key(fined_on)).withColumnRenamed("fined_on", "dt")
 

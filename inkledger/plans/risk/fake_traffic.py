@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkledger.domain import DEVICES, VIEWS
+from inkledger.domain import DEVICES, PAPERS, VIEWS
 from inkledger.functions.aggregates import money_total, sums
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.combine import stack
@@ -24,6 +24,10 @@ _HISTOGRAM_REACH = 50
 _SHARE_SPREAD = 0.05
 _LOG_SPREAD = 0.25
 
+# Chance hardly ever reaches this many spreads, and beyond it a deviation adds little more. One wild signal is
+# usually a gap in the data, whereas bought traffic shows in several at once.
+_TELLING_DEVIATION = 4.0
+
 # Ratios of few views are mostly noise, and few views earn little. A day with this many scores half.
 _HALF_WEIGHT_VIEWS = 500
 
@@ -36,12 +40,17 @@ def _signals() -> dict[str, tuple[Column, float]]:
     def against(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), views - log_size(F.col(name)))
 
+    def above_own_norm(value: Column) -> Column:
+        return value - F.avg(value).over(Window.partitionBy("user_id"))
+
+    shares = {device: safe_divide(f"{device}_pv", "pv") for device in DEVICES}
     return {
-        "view_surge": (views - F.avg(views).over(Window.partitionBy("user_id")), _LOG_SPREAD),
+        "view_surge": (above_own_norm(views), _LOG_SPREAD),
         "views_per_article": (against("papers"), _LOG_SPREAD),
         "unmeasured_views": (against("measured_pv"), _LOG_SPREAD),
         "cheap_views": (views - F.log(paid), _LOG_SPREAD),
-        **{f"{device}_share": (safe_divide(f"{device}_pv", "pv"), _SHARE_SPREAD) for device in DEVICES},
+        **{f"{device}_share": (share, _SHARE_SPREAD) for device, share in shares.items()},
+        **{f"{device}_shift": (above_own_norm(share), _SHARE_SPREAD) for device, share in shares.items()},
     }
 
 
@@ -58,15 +67,20 @@ def _deciles(days: DataFrame, signals: list[str]) -> dict[str, list[float]]:
     return {signals[signal]: values for signal, values in deciles.collect()}
 
 
+def _damped(deviation: Column) -> Column:
+    beyond = _TELLING_DEVIATION + F.log(deviation / _TELLING_DEVIATION) / 2
+    return F.when(deviation > _TELLING_DEVIATION, beyond).otherwise(deviation)
+
+
 def fraud_scores(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
     """Every publisher day with paid views, with a ``fraud_score`` and the ``main_signal`` behind it.
 
     Each signal is measured from its median in units of its usual spread, both taken from deciles so that
-    the fraud itself does not shift them. The score is the length of the deviations that point the suspicious
-    way: ordinary days score around 1, and those above 3 deserve a look.
+    the fraud itself does not shift them. The score is the length of the damped deviations that point the
+    suspicious way: ordinary days score 1 or 2, and it takes several signals to reach the 5 that deserves a look.
     """
     measured = tiered_activity.select(
-        "user_id", "dt", F.col("pv").alias("measured_pv"), F.col("published_paper_num").alias("papers")
+        "user_id", "dt", F.col("pv").alias("measured_pv"), F.col(PAPERS).alias("papers")
     )
     totals = {"amount": money_total()} | sums([*VIEWS, "measured_pv", "papers"])
     signals = _signals()
@@ -89,7 +103,7 @@ def fraud_scores(earnings: DataFrame, tiered_activity: DataFrame) -> DataFrame:
         "dt",
         "pv",
         "amount",
-        (weight * F.sqrt(sum(F.col(name) * F.col(name) for name in signals))).alias("fraud_score"),
+        (weight * F.sqrt(sum(_damped(F.col(name)) ** 2 for name in signals))).alias("fraud_score"),
         F.when(strongest > 0, F.coalesce(*(F.when(F.col(name) == strongest, name) for name in signals))).alias(
             "main_signal"
         ),

@@ -8,7 +8,7 @@ from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.days import day_key
 from inkledger.functions.numbers import default_if_null, difference, money, safe_divide
 from inkledger.operators.filters import first_day, last_day
-from inkledger.operators.timelines import by_day, entity_days, on_adjacent
+from inkledger.operators.timelines import by_day, entity_days, period_over_period
 from inkledger.sources.inputs import read_input
 
 _HISTORY_DAYS = 7
@@ -20,32 +20,24 @@ def revenue_swings(earnings: DataFrame, min_delta: int = ALERT_DELTA) -> DataFra
     A day without rows counts as 0, so this also catches the accounts that ``appeared`` or ``vanished``.
     The table's first day and the day after its last have nothing to be compared with.
     """
-    timeline = by_day("passport")
-    day, amount = F.col("day"), F.col("amount")
-    present = F.struct(day, amount.alias("today"), on_adjacent("amount", timeline, -1).alias("yesterday"))
-    absent_next = F.struct((day + 1).alias("day"), F.lit(None).alias("today"), amount.alias("yesterday"))
-    vanishes = on_adjacent("amount", timeline, 1).isNull()
-    comparisons = (
-        entity_days(earnings, "passport", {"amount": money_total()})
-        .withColumn("days", F.when(vanishes, F.array(present, absent_next)).otherwise(F.array(present)))
-        .select("passport", F.inline("days"))
-    )
-    change = money(difference(default_if_null("today"), default_if_null("yesterday")))
+    days = period_over_period(entity_days(earnings, "passport", {"amount": money_total()}), "passport", "amount")
+    today, yesterday = default_if_null("current"), default_if_null("previous")
+    change = money(difference(today, yesterday))
     kind = (
-        F.when(F.col("yesterday").isNull(), "appeared")
-        .when(F.col("today").isNull(), "vanished")
+        F.when(F.col("previous").isNull(), "appeared")
+        .when(F.col("current").isNull(), "vanished")
         .when(change > 0, "rose")
         .otherwise("fell")
     )
-    swings = comparisons.where(F.abs(change) >= min_delta).select(
+    comparable = F.col("day").between(first_day(earnings) + 1, last_day(earnings))
+    return days.where(comparable & (F.abs(change) >= min_delta)).select(
         "passport",
-        day_key(day).alias("dt"),
-        default_if_null("today").alias("t_amount"),
-        default_if_null("yesterday").alias("y_amount"),
+        day_key("day").alias("dt"),
+        today.alias("t_amount"),
+        yesterday.alias("y_amount"),
         change.alias("amount_change"),
         kind.alias("kind"),
     )
-    return swings.where((F.col("dt") > first_day(earnings)) & (F.col("dt") <= last_day(earnings)))
 
 
 def revenue_spikes(earnings: DataFrame, min_amount: int = HIGH_EARNER_AMOUNT, factor: int = 3) -> DataFrame:

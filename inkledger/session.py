@@ -10,4 +10,6 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         # Noting the Python line behind every column expression doubles the time it takes to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The nightly run, and a stream's every micro-batch, use more generated classes than the default 100.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )

@@ -35,7 +35,8 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first, including those that land later."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark would skip a file that is moved in with a modification time more than a week old.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, _location(data_dir, name)):

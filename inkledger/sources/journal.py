@@ -30,8 +30,16 @@ class Journal:
         names = files.list_names(self.spark, self.folder)
         return [name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)]
 
+    def has(self, step: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{step}{_SUFFIX}")
+
     def record(self, step: str, **facts: object) -> None:
         files.publish_text(self.spark, self.folder, checked_name(step) + _SUFFIX, json.dumps(facts))
 
     def facts(self, step: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.folder}/{step}{_SUFFIX}"))
+
+    def latest_facts(self) -> dict:
+        """The facts of the step that sorts last; none while the journal is empty."""
+        steps = self.steps()
+        return self.facts(steps[-1]) if steps else {}

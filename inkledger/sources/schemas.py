@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -17,7 +16,6 @@ from pyspark.sql.types import (
 
 AMOUNT = DecimalType(18, 2)
 BINARY = BinaryType()
-BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 FLOAT = FloatType()
 INT = IntegerType()

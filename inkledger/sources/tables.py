@@ -177,9 +177,13 @@ class BatchLog:
         stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._table.schema)
         return write_partitions(stamped, self._table.location, self._columns)
 
-    def read(self, partitions: Iterable[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The rows of all or some partitions, optionally as they were before a micro-batch."""
+    def read(
+        self, partitions: Iterable[str] | None = None, before_batch: int | None = None, only_batch: int | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions; optionally as they were before a micro-batch, or just one batch's."""
         rows = self._table.read(partitions)
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
+        if only_batch is not None:
+            rows = rows.where(F.col("batch_id") == only_batch)
         return rows.drop("batch_id")

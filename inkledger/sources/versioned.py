@@ -85,5 +85,4 @@ class VersionedTable:
         return [f"{self.location}/{folder}" for folder in stored if folder not in current]
 
     def _current_folders(self) -> dict[str, str]:
-        steps = self._journal.steps()
-        return self._journal.facts(steps[-1])["folders"] if steps else {}
+        return self._journal.latest_facts().get("folders", {})

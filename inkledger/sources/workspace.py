@@ -5,8 +5,6 @@ iterative jobs, and give the optimizer true sizes.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -58,15 +56,6 @@ def materialize_measured(df: DataFrame, label: str, **measures: Column) -> tuple
     return materialize(df.observe(observation, *named(measures)), label), observation.get
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the several writes of a block. What one of them loses is computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def discard_working_storage(spark: SparkSession) -> None:
     """Remove the folders that this process made for itself. Results that read from them become invalid."""
     with _own_folders_lock:

@@ -1,12 +1,16 @@
 """Alerts that are raised, and where need be withdrawn, while settlement rows arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.dates import widen
 from inkledger.domain import ALERT_DELTA, HIGH_EARNER_AMOUNT, has_user
 from inkledger.functions.aggregates import money_total
 from inkledger.functions.numbers import MONEY, difference, money
+from inkledger.operators.ranking import running_totals
 from inkledger.operators.timelines import by_day, entity_days, on_adjacent
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.journal import Journal
@@ -16,73 +20,107 @@ from inkledger.streaming.job import StreamJob
 
 _PUBLISHER_DAY = ["user_id", "dt"]
 
+# A publisher's day has one row per load. With more loads than this it is no longer put in order by one task.
+TASK_LOADS = 500_000
+
+
+@dataclass(frozen=True)
+class _Arrivals:
+    """What a stream knows of the loads so far."""
+
+    newest: str = ""
+    open_days: Sequence[str] = ()
+    disordered_days: Sequence[str] = ()
+    most_loads_per_day: int = 0
+
+    def after(self, days: list[Row]) -> "_Arrivals":
+        """With a micro-batch added, given as each ``dt`` with its ``loads`` and their ``first`` and ``last`` time."""
+        newest = max(self.newest, *(day.last for day in days))
+        still_open = self.open_days if newest == self.newest else ()
+        return _Arrivals(
+            newest,
+            sorted({*still_open, *(day.dt for day in days if day.last == newest)}),
+            sorted({*self.disordered_days, *(day.dt for day in days if day.first < self.newest)}),
+            self.most_loads_per_day + max(day.loads for day in days),
+        )
+
 
 class HighEarnerAlerts(StreamJob):
     """Raises one alert when a publisher's running earnings for a day first reach a threshold.
 
-    Rows must arrive in order of ``loaded_at``. Those of one load take effect together, and the rest of the
-    newest load may still be on its way with a clawback. Its alerts therefore show in :meth:`result` at once,
-    but enter the append-only ``alerts`` log, which never changes its mind, when the next load begins.
+    Rows count in order of ``loaded_at``, and those of one load take effect together. If micro-batches hold
+    ``whole_loads``, an alert enters the append-only ``alerts`` log at once. Otherwise the rest of the newest
+    load may still be on its way with a clawback, and its alerts are logged when the next load begins.
+
+    The log never changes its mind. :meth:`result` is always up to date, even if files came out of order.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None, min_amount: int = HIGH_EARNER_AMOUNT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str | None = None,
+        min_amount: int = HIGH_EARNER_AMOUNT,
+        whole_loads: bool = False,
+    ):
         super().__init__(spark, out_dir, "high_earner_alerts")
         self._min_amount = min_amount
+        self._whole_loads = whole_loads
         step = schema_of(user_id=LONG, dt=TEXT, loaded_at=TIMESTAMP, amount=MONEY)
         alert = schema_of(user_id=LONG, dt=TEXT, alerted_at=TIMESTAMP, amount_at_alert=MONEY)
         self.alerts = BatchLog(spark, f"{self.folder}/alerts", alert)
         self._steps = BatchLog(spark, f"{self.folder}/steps", step)
-        self._open_loads = Journal(spark, f"{self.folder}/open_loads")
+        self._journal = Journal(spark, f"{self.folder}/arrivals")
+
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.where(has_user()).select(*_PUBLISHER_DAY, "loaded_at", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._step_name(batch_id) in self._open_loads.steps():
+        entry = f"{batch_id:012d}"
+        if self._journal.has(entry):
             return
-        rows = batch.where(has_user())
-        self._steps.append(self._per_load(rows), batch_id)
-
-        newest = self._open_load()
-        for day in rows.groupBy("dt").agg(F.max("loaded_at").alias("loaded_at")).collect():
-            newest[day.dt] = max(newest.get(day.dt, ""), day.loaded_at.isoformat(timespec="microseconds"))
-        settled = self._crossings(newest).where(~self._in_newest_load(newest))
-        logged = self.alerts.read(newest, before_batch=batch_id)
+        steps = batch.groupBy(*_PUBLISHER_DAY, "loaded_at").agg(money_total().alias("amount"))
+        touched = self._steps.append(steps, batch_id)
+        if not touched:
+            return
+        before = _Arrivals(**self._journal.latest_facts())
+        arrivals = before.after(self._load_times(self._steps.read(touched, only_batch=batch_id)))
+
+        days = {*touched, *before.open_days}
+        settled = self._crossings(days, arrivals)
+        if not self._whole_loads:
+            settled = settled.where(F.col("alerted_at") < F.lit(arrivals.newest).cast(TIMESTAMP))
+        logged = self.alerts.read(days, before_batch=batch_id)
         self.alerts.append(settled.join(logged, _PUBLISHER_DAY, "left_anti"), batch_id)
-
-        latest = max(newest.values(), default=None)
-        self._open_loads.record(self._step_name(batch_id), **{dt: at for dt, at in newest.items() if at == latest})
+        self._journal.record(entry, **asdict(arrivals))
 
     def result(self) -> DataFrame:
         """Every alert, with the day's total so far, which clawbacks may since have taken under the threshold."""
-        newest = self._open_load()
-        pending = self._crossings(newest).where(self._in_newest_load(newest))
+        arrivals = _Arrivals(**self._journal.latest_facts())
+        unsettled = {*arrivals.open_days, *arrivals.disordered_days}
+        logged = self.alerts.read(set(self.alerts.partitions()) - unsettled)
         totals = self._steps.read().groupBy(*_PUBLISHER_DAY).agg(money_total().alias("final_amount"))
-        return self.alerts.read().unionByName(pending).join(totals, _PUBLISHER_DAY)
-
-    def _open_load(self) -> dict[str, str]:
-        """The days that the newest load has rows for, each with that load's time."""
-        steps = self._open_loads.steps()
-        return self._open_loads.facts(steps[-1]) if steps else {}
-
-    def _crossings(self, days: dict[str, str]) -> DataFrame:
-        running = money(F.sum("amount").over(Window.partitionBy(*_PUBLISHER_DAY).orderBy("loaded_at")))
-        return (
-            self._steps.read(days)
-            .withColumn("running", running)
-            .where(F.col("running") >= self._min_amount)
-            .groupBy(*_PUBLISHER_DAY)
-            .agg(F.min("loaded_at").alias("alerted_at"), F.min_by("running", "loaded_at").alias("amount_at_alert"))
+        return logged.unionByName(self._crossings(unsettled, arrivals)).join(totals, _PUBLISHER_DAY)
+
+    def _crossings(self, days: Iterable[str], arrivals: _Arrivals) -> DataFrame:
+        steps = self._steps.read(days)
+        if arrivals.most_loads_per_day <= TASK_LOADS:
+            in_order = Window.partitionBy(*_PUBLISHER_DAY).orderBy("loaded_at")
+            running = steps.withColumn("running", F.sum("amount").over(in_order))
+        else:
+            running = running_totals(steps, _PUBLISHER_DAY, ["loaded_at"], {"running": F.col("amount")})
+        reached = running.where(F.col("running") >= self._min_amount).groupBy(*_PUBLISHER_DAY)
+        return reached.agg(
+            F.min("loaded_at").alias("alerted_at"), money(F.min_by("running", "loaded_at")).alias("amount_at_alert")
         )
 
     @staticmethod
-    def _per_load(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_PUBLISHER_DAY, "loaded_at").agg(money_total().alias("amount"))
-
-    @staticmethod
-    def _in_newest_load(newest: dict[str, str]) -> Column:
-        return F.col("alerted_at") == F.lit(max(newest.values(), default=None)).cast(TIMESTAMP)
-
-    @staticmethod
-    def _step_name(batch_id: int) -> str:
-        return f"{batch_id:012d}"
+    def _load_times(steps: DataFrame) -> list[Row]:
+        days = steps.groupBy("dt").agg(
+            F.min("loaded_at").cast("string").alias("first"),
+            F.max("loaded_at").cast("string").alias("last"),
+            F.count_distinct("loaded_at").alias("loads"),
+        )
+        return days.collect()
 
 
 class RevenueDeltaAlerts(StreamJob):
@@ -98,6 +136,9 @@ class RevenueDeltaAlerts(StreamJob):
         alert = schema_of(passport=TEXT, dt=TEXT, t_amount=MONEY, y_amount=MONEY, amount_sub=MONEY)
         self._alerts = PartitionedTable(spark, f"{self.folder}/alerts", alert)
 
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select("passport", "dt", "amount")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._sums.append(self._per_account_day(batch), batch_id)
         affected = widen(touched, after=1)
@@ -126,7 +167,7 @@ def run_stream_high_earners(
 ) -> DataFrame:
     """Raise one alert as soon as a publisher's earnings for a day reach 300."""
     earnings = stream_input(spark, data_dir, "earnings", files_per_batch)
-    return HighEarnerAlerts(spark, out_dir, min_amount).catch_up(earnings)
+    return HighEarnerAlerts(spark, out_dir, min_amount, whole_loads=files_per_batch is None).catch_up(earnings)
 
 
 def run_stream_revenue_delta_alert(

@@ -33,6 +33,9 @@ class LiveRevenueOverview(StreamJob):
         overview = schema_of(dt=TEXT, **amounts, top10_amount_ratio=DOUBLE)
         self._overview = PartitionedTable(spark, f"{self.folder}/overview", overview, layout=Layout.SUMMARY)
 
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select("dt", "user_id", "fc_level", "amount")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._sums.append(grouped_sums(batch, ["dt", "user_id", "fc_level"], ["amount"]), batch_id)
         self._overview.replace(tier_overview(self._sums.read(days), ["dt"]), covering=days)
@@ -51,8 +54,11 @@ class LiveActiveRatio(StreamJob):
         trend = schema_of(dt=TEXT, active_number=LONG, pass_number=LONG, active_ratio=DOUBLE)
         self._trend = PartitionedTable(spark, f"{self.folder}/trend", trend, layout=Layout.SUMMARY)
 
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_approved()).select(self._sighting.names)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._sightings.append(batch.where(is_approved()).select(self._sighting.names).distinct(), batch_id)
+        days = self._sightings.append(batch.distinct(), batch_id)
         self._trend.replace(active_ratio(self._sightings.read(days)))
 
     def result(self) -> DataFrame:

@@ -27,9 +27,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last micro-batch."""
 
+    def needed(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that :meth:`process` needs.
+
+        A micro-batch is handed over with its scan already planned, so only what is dropped here goes unread.
+        """
+        return stream
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the name of their checkpoint."""
-        return {"batches": stream.writeStream.foreachBatch(self.process)}
+        return {"batches": self.needed(stream).writeStream.foreachBatch(self.process)}
 
     def follow(self, stream: DataFrame, interval: str) -> list[StreamingQuery]:
         """Start processing new input every ``interval``, such as ``"5 minutes"``, until stopped."""

@@ -10,7 +10,7 @@ from inkledger.functions.days import day_key, day_number, month_key
 from inkledger.functions.numbers import MONEY, difference
 from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.combine import stack
-from inkledger.operators.timelines import by_day, entity_days, number_runs, spread_over_days
+from inkledger.operators.timelines import by_day, entity_days, join_days_around, number_runs
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import LONG, TEXT, schema_of
 from inkledger.sources.tables import BatchLog, PartitionedTable
@@ -35,6 +35,9 @@ class PenaltyEpisodes(StreamJob):
         )
         self.episodes = VersionedTable(spark, f"{self.folder}/episodes", episode, "last_month")
 
+    def needed(self, stream: DataFrame) -> DataFrame:
+        return stream.where(has_user()).select("user_id", "dt", "amount")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earliest = batch.agg(F.min("dt")).first()[0]
         if earliest is None:
@@ -96,8 +99,7 @@ class PenaltyCover(StreamJob):
         fines = entity_days(fined, "user_id", {"penalty_amount": money_total("penalty_amount")})
         earned = grouped_sums(sums, ["user_id", "dt"], ["earning_rows", "earned_amount"])
         cover = (
-            spread_over_days(fines, F.col("day") - WEEK_LOOKBACK_DAYS, F.col("day"))
-            .join(earned, ["user_id", "dt"], "left")
+            join_days_around(fines, earned, "user_id", F.col("day") - WEEK_LOOKBACK_DAYS, F.col("day"))
             .groupBy("user_id", day_key("day").alias("dt"), "penalty_amount")
             .agg(total("earning_rows").alias("earning_rows"), money_total("earned_amount").alias("earned_amount"))
             .withColumn("uncovered_amount", F.greatest(difference("penalty_amount", "earned_amount"), F.lit(0)))

@@ -1,10 +1,12 @@
 """Building small input tables, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, time, timedelta
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -112,6 +114,17 @@ def assert_matches_sql(result: pa.Table, job: Job, data_dir: Path | str) -> None
     assert_rows(zip(*result.to_pydict().values()), zip(*expected.to_pydict().values()))
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def operators(df: DataFrame) -> list[str]:
+    """The names of the physical plan's steps, from the scans upwards."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet and text files under a folder. Every write names its files anew."""
     return set(Path(folder).rglob("part-*"))

@@ -1,6 +1,7 @@
 """Callers' own SQL, from Python and from the command line."""
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from inkledger.cli import build_parser, main
 from inkledger.jobs import all_jobs
@@ -51,6 +52,16 @@ def test_braces_in_texts_and_comments_are_no_placeholders(spark, data_dir):
     assert rows_of(query(spark, data_dir, statement, DAY)) == [(True, f"as of {DAY}")]
 
 
+def test_bad_arithmetic_gives_null_unless_strict_and_the_callers_session_is_left_alone(spark, data_dir):
+    before = spark.conf.getAll
+    statement = "SELECT amount / 0, 'x' = user_id, '02' = user_id FROM earnings WHERE dt = :dt"
+    assert rows_of(run_report_sql(spark, data_dir, statement)) == [("NULL\tNULL\ttrue",)]
+    with pytest.raises(ArithmeticException):
+        query(spark, data_dir, "SELECT 1 / 0", DAY, strict=True).collect()
+    assert spark.conf.getAll == before
+    assert not spark.catalog.tableExists("earnings")
+
+
 def test_lines_have_plain_amounts_and_spell_out_null(spark, data_dir):
     lines = sorted(line for (line,) in rows_of(run_report_sql(spark, data_dir)))
     assert lines == ["1\t20181008\t0\t0.50", "2\t20181015\t1\t350.00", "NULL\t20181013\t1\t-1200.00"]

@@ -29,12 +29,14 @@ def test_coverage_estimates_are_close_for_every_day_and_status(spark, data_dir):
 
 
 def test_overlap_estimates_are_close_for_every_month_and_pair(spark, data_dir):
-    rows = duckdb_rows(data_dir, "SELECT DISTINCT dt[:6], fc_level, if(published_paper_num > 0, user_id, NULL) FROM tiered_activity")
+    published = "SELECT DISTINCT dt[:6], fc_level, if(published_paper_num > 0, user_id, NULL) FROM tiered_activity"
+    rows = duckdb_rows(data_dir, published)
     authors = {(month, tier): set() for month, _, _ in rows for tier in "abcd"}
     for month, tier, user in rows:
         authors.get((month, tier), set()).update({user} - {None})
     estimates = rows_of(publishers.run_approx_tier_overlap(spark, data_dir))
-    assert_rows([row[:3] for row in estimates], {(month, *pair) for month, _ in authors for pair in combinations("abcd", 2)})
+    pairs = {(month, *pair) for month, _ in authors for pair in combinations("abcd", 2)}
+    assert_rows([row[:3] for row in estimates], pairs)
     for month, first, second, either, both in estimates:
         one, other = authors[month, first], authors[month, second]
         assert (either, both) == pytest.approx((len(one | other), len(one & other)), abs=0.02 * len(one | other))
@@ -77,7 +79,9 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_sample_follows_the_drawing_odds(spark, data_dir):
-    paid = "SELECT user_id, dt, sum(amount) AS total FROM earnings WHERE user_id IS NOT NULL GROUP BY ALL HAVING total > 0"
+    paid = """
+        SELECT user_id, dt, sum(amount) AS total FROM earnings WHERE user_id IS NOT NULL
+        GROUP BY ALL HAVING total > 0"""
     odds = {row: min(1.0, float(row[2]) / 3000) for row in duckdb_rows(data_dir, paid)}
     sample = rows_of(earnings.run_payout_audit_sample(spark, data_dir))
     drawn = {row[:3] for row in sample}

@@ -82,6 +82,7 @@ def test_percent_texts(spark):
         (1, -2): "-50.0%",
         (-1, 1_000_000): "0.0%",
         (10**9, 1): "100000000000.0%",
+        (-(2**63), 3): "-307445734561825860266.67%",
         (1, 0): None,
         (None, 1): None,
     }

@@ -1,17 +1,25 @@
 """Every job on realistic, dirty and empty tables, against its plain SQL statement where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from inkledger.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import assert_matches_sql, operators, write_inputs
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if plain_sql(job)]
 INPUTS = ("sample", "messy", "empty")
 
 
+class Run(NamedTuple):
+    query: DataFrame
+    rows: pa.Table
+
+
 @pytest.fixture(scope="module")
 def folders(sample_data, messy_data, tmp_path_factory) -> dict[str, str]:
     empty = write_inputs(tmp_path_factory.mktemp("empty"))
@@ -22,8 +30,9 @@ def folders(sample_data, messy_data, tmp_path_factory) -> dict[str, str]:
 def results(request, spark, folders):
     """The result that each selected test needs. On tables this small a job mostly waits, so several run at once."""
 
-    def run(name: str, tables: str):
-        return JOBS[name](spark, folders[tables]).toArrow()
+    def run(name: str, tables: str) -> Run:
+        query = JOBS[name](spark, folders[tables])
+        return Run(query, query.toArrow())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], tables) for case in selected for tables in INPUTS if case.get("tables", tables) == tables]
@@ -35,12 +44,19 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", INPUTS)
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_matches_its_sql(results, folders, name, tables):
-    assert_matches_sql(results[name, tables].result(), JOBS[name], folders[tables])
+    assert_matches_sql(results[name, tables].result().rows, JOBS[name], folders[tables])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
 def test_job_without_sql_keeps_its_columns_on_dirty_and_empty_tables(results, name):
-    sample, messy, empty = (results[name, tables].result() for tables in INPUTS)
+    sample, messy, empty = (results[name, tables].result().rows for tables in INPUTS)
     assert len(sample) > 0
     assert sample.schema.names == messy.schema.names == empty.schema.names
     assert sample.schema.types == messy.schema.types == empty.schema.types
+
+
+@pytest.mark.parametrize(("name", "tables"), [(name, "sample") for name in JOBS])
+def test_job_neither_pairs_all_rows_nor_calls_python_row_by_row(results, name, tables):
+    steps = set(operators(results[name, tables].result().query))
+    assert steps
+    assert not steps & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}

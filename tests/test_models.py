@@ -244,3 +244,4 @@ def test_high_fraud_scores_foreshadow_fines_that_the_model_never_saw(spark, data
     before_a_fine = Counter((user, add_days(dt, -n)) for user, dt in fines for n in range(6))
     fined = pd.Series([day in before_a_fine for day in zip(scores.user_id, scores["dt"])])
     assert fined[scores.fraud_score > scores.fraud_score.quantile(0.9)].mean() > 2 * fined.mean()
+    assert fined[scores.fraud_score > scores.fraud_score.quantile(0.995)].mean() > 4 * fined.mean()

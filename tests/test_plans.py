@@ -1,30 +1,19 @@
 """Properties of the query plans that decide whether a job survives at scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from inkledger.jobs import all_jobs
 from inkledger.operators.graph import shared_tokens
 from inkledger.plans.reports.adhoc import WEEKLY_EARNINGS_STATEMENT, query
-from inkledger.sources.inputs import read_input
-from tests.support import DAY, assert_matches_sql
+from inkledger.sources.inputs import read_input, stream_input
+from inkledger.streaming.daily_figures import LiveRevenueOverview
+from tests.support import DAY, assert_matches_sql, land, operators, plan_of
 
 JOBS = all_jobs()
 
 
-def plan_of(df) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
-def operators(df) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
-
-
 @pytest.fixture(scope="module")
 def by_day(spark, messy_data, tmp_path_factory) -> str:
     """Input tables laid out as in a warehouse, with one folder per day."""
@@ -89,3 +78,15 @@ def test_both_readers_of_a_salted_input_share_its_work(spark, by_day, many_tasks
     shared = shared_tokens(logins)
     shared.collect()
     assert plan_of(shared).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_a_stream_reads_only_the_columns_it_needs(spark, tmp_path, capsys):
+    land(tmp_path, "earnings", [{"amount": 1}])
+    (running,) = LiveRevenueOverview(spark).follow(stream_input(spark, str(tmp_path), "earnings"), "1 second")
+    try:
+        running.processAllAvailable()
+        running.explain()
+    finally:
+        running.stop()
+    (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", scan) == ["user_id", "fc_level", "amount", "dt"]

@@ -1,5 +1,6 @@
 """Streams end in the same result however their rows are batched, ordered or interrupted."""
 
+import os
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from inkledger.sources.tables import BatchLog, PartitionedTable
 from inkledger.sources.versioned import VersionedTable
 from inkledger.streaming import alerts, daily_figures, ingest, penalties
 from tests.messy import messy_tables
-from tests.support import DAY, Stop, assert_matches_sql, assert_rows, land, night_after, records, rows_of
+from tests.support import DAY, Stop, assert_matches_sql, assert_rows, data_files, land, night_after, records, rows_of
 
 # Each stream with its inputs, and the write after which it is made to crash.
 STREAMS = [
@@ -85,6 +86,23 @@ def test_a_load_split_over_batches_alerts_as_a_whole_and_a_later_clawback_does_n
     assert rows_of(job.alerts.read()) == [(1, DAY, first, 305)]
 
 
+def test_whole_loads_are_logged_at_once_and_only_once(spark, feed):
+    job, columns = alerts.HighEarnerAlerts(spark, whole_loads=True), "user_id loaded_at amount"
+    for days in (1, 2):
+        feed(job, columns, (1, night_after(DAY, days), 300))
+        assert rows_of(job.alerts.read()) == [(1, DAY, night_after(DAY), 300)]
+
+
+@pytest.mark.parametrize("task_loads", [alerts.TASK_LOADS, 0])
+def test_files_out_of_order_correct_the_result_and_alert_nobody_twice(spark, feed, monkeypatch, task_loads):
+    monkeypatch.setattr(alerts, "TASK_LOADS", task_loads)
+    job, columns, eve = alerts.HighEarnerAlerts(spark), "user_id dt loaded_at amount", "20181014"
+    first, second, third = (night_after(eve, days) for days in (1, 2, 3))
+    assert feed(job, columns, (1, eve, second, 300), (2, eve, second, 300), (3, DAY, third, 1)).count() == 2
+    assert rows_of(feed(job, columns, (1, eve, first, 400), (2, eve, first, -1))) == [(1, eve, first, 400, 700)]
+    assert_rows(job.alerts.read(), [(1, eve, second, 300), (2, eve, second, 300)])
+
+
 def test_a_late_row_withdraws_the_next_days_alert(spark, feed):
     job, columns = alerts.RevenueDeltaAlerts(spark), "passport dt amount"
     assert rows_of(feed(job, columns, ("", "20181014", None), ("", DAY, 250))) == [("", DAY, 250, 0, 250)]
@@ -117,6 +135,15 @@ def test_copies_are_recognised_when_too_many_rows_come_back_to_broadcast(spark,
     assert_rows(job.kept.read().select("user_id", "loaded_at"), [(None, night_after(DAY)), (1, night_after(DAY, 400))])
 
 
+def test_a_file_that_was_written_long_before_it_lands_still_counts(spark, tmp_path):
+    job = daily_figures.LiveRevenueOverview(spark)
+    land(tmp_path, "earnings", [{"amount": 1}])
+    job.catch_up(stream_input(spark, str(tmp_path), "earnings"))
+    land(tmp_path, "earnings", [{"amount": 2}])
+    os.utime(max(data_files(tmp_path)), (night_after(DAY).timestamp(),) * 2)
+    assert rows_of(job.catch_up(stream_input(spark, str(tmp_path), "earnings")), "total_amount") == [(3,)]
+
+
 def test_a_followed_stream_picks_up_files_as_they_land(spark, tmp_path):
     job = daily_figures.DayCloser(spark)
     land(tmp_path, "earnings", records("loaded_at amount", (night_after(DAY), 1), (night_after(DAY, 3, 23), 2)))
