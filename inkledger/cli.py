@@ -39,9 +39,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if name == "out_dir":
         return {"required": True, "help": "the folder for the job's tables and checkpoints"}
     if name in _DATE_PARAMETERS:
-        return {"type": checked_day, "required": default is not None, "metavar": "YYYYMMDD"}
+        return {"type": _day, "required": default is not None, "metavar": "YYYYMMDD"}
     if name == "cutoffs":
-        return {"type": checked_day, "nargs": "*", "default": (), "metavar": "YYYYMMDD"}
+        return {"type": _day, "nargs": "*", "default": (), "metavar": "YYYYMMDD"}
     if name == "statement":
         return {"type": _text_or_file, "required": True, "help": "SQL text, or @FILE to read it from a file"}
     if name == "aliases":
@@ -52,6 +52,13 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"type": int if is_number else str, "default": default, "help": "default: %(default)s"}
 
 
+def _day(value: str) -> str:
+    try:
+        return checked_day(value)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
 def _text_or_file(value: str) -> str:
     return Path(value[1:]).read_text(encoding="utf-8") if value.startswith("@") else value
 

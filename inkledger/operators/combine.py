@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inkledger.functions.numbers import default_if_null
 from inkledger.operators.filters import scan_offset_day
+from inkledger.operators.skew import shuffle_join
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,7 +48,7 @@ def left_join_optional_summary(
 
     Without keys, ``left`` is one row and ``right`` at most one.
     """
-    joined = left.join(right, list(keys), "left") if keys else side_by_side([left, right])
+    joined = shuffle_join(left, right, keys, "left") if keys else side_by_side([left, right])
     return joined.withColumns({name: default_if_null(name, default) for name, default in defaults.items()})
 
 
@@ -56,4 +57,4 @@ def join_snapshots(
 ) -> DataFrame:
     """Each current row with ``previous_<measure>`` from each previous row of its keys; null keys match none."""
     earlier = previous.select(*keys, *(F.col(name).alias(f"previous_{name}") for name in measures))
-    return current.join(earlier, list(keys))
+    return shuffle_join(current, earlier, keys)

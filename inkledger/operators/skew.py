@@ -23,6 +23,14 @@ def can_broadcast(narrow_rows: int) -> bool:
     return narrow_rows <= BROADCAST_ROWS
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join of two sides that grow with the data, and have a bounded number of rows per key.
+
+    Left alone, Spark would broadcast a side that looks small from its compressed files, whatever its true size.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def _shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -59,8 +67,8 @@ def spread_join(
     if few_rows is not None and can_broadcast(few_rows):
         return many.join(F.broadcast(few), list(keys), how)
     salted = _salted(many, spread_by)
-    copies = salted.select(*keys, _SALT).distinct().join(few, list(keys))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = shuffle_join(salted.select(*keys, _SALT).distinct(), few, keys)
+    return shuffle_join(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(
@@ -80,4 +88,4 @@ def with_group_totals(
     )
     group = Window.partitionBy(*keys)
     wholes = parts.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
-    return salted.join(wholes, [*keys, _SALT]).drop(_SALT)
+    return shuffle_join(salted, wholes, [*keys, _SALT]).drop(_SALT)

@@ -15,7 +15,7 @@ from inkledger.functions import day_sets
 from inkledger.functions.aggregates import named
 from inkledger.functions.days import day_key, day_number, days_between
 from inkledger.operators.combine import stack
-from inkledger.operators.skew import gather_for_expansion
+from inkledger.operators.skew import gather_for_expansion, shuffle_join
 
 
 def by_day(*entity: str) -> WindowSpec:
@@ -120,7 +120,7 @@ def join_days_around(events: DataFrame, days: DataFrame, entity: str, first: Col
     Both sides have one row per entity and day at most. Joining on the day as well keeps an event from being
     compared with its entity's whole history.
     """
-    return spread_over_days(events, first, last).join(days, [entity, "dt"], "left")
+    return shuffle_join(spread_over_days(events, first, last), days, [entity, "dt"], "left")
 
 
 def trailing_distinct_counts(

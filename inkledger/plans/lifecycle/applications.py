@@ -9,6 +9,7 @@ from inkledger.functions.days import day_key, day_number, week_start_number
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.combine import left_join_optional_summary, stack
 from inkledger.operators.filters import last_day
+from inkledger.operators.skew import shuffle_join
 from inkledger.operators.timelines import flagged_days, next_known, spread_over_days
 from inkledger.sources.inputs import read_inputs
 
@@ -82,7 +83,7 @@ def application_funnel(user_stat: DataFrame, earnings: DataFrame) -> DataFrame:
     )
     earning_days = flagged_days(earnings, "user_id", {"earns": F.col("amount") > 0})
     journeys = (
-        applicants.join(earning_days, "user_id", "left")
+        shuffle_join(applicants, earning_days, ["user_id"], "left")
         .groupBy(*applicants.columns)
         .agg(F.min(F.when(day >= F.col("approved_on"), day)).alias("earned_on"))
     )
@@ -109,11 +110,9 @@ def approval_retention(user_stat: DataFrame, activity: DataFrame) -> DataFrame:
         .withColumn("until", last_day(activity))
         .withColumn("week", F.explode(F.when(cohort <= until, F.sequence(cohort, until, F.lit(7)))))
     )
+    weeks = activity.where(has_user() & (F.col(PAPERS) > 0)).select("user_id", week_start_number().alias("week"))
     publishing = (
-        activity.where(has_user() & (F.col(PAPERS) > 0))
-        .select("user_id", week_start_number().alias("week"))
-        .distinct()
-        .join(members, "user_id")
+        shuffle_join(weeks.distinct(), members, ["user_id"])
         .groupBy("cohort", "week")
         .agg(F.count("*").alias("publishing_num"))
     )

@@ -9,7 +9,7 @@ from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.combine import stack
 from inkledger.operators.graph import connected_components, distance_to_sources
 from inkledger.operators.neighbours import nearest_neighbours
-from inkledger.operators.skew import with_group_totals
+from inkledger.operators.skew import shuffle_join, with_group_totals
 from inkledger.plans.models.traffic_profiles import PROFILE_SHARES, traffic_profiles
 from inkledger.sources.inputs import read_inputs
 from inkledger.sources.workspace import materialize
@@ -60,7 +60,7 @@ def removed_account_distance(earnings: DataFrame, activity: DataFrame) -> DataFr
 def removed_account_lookalikes(earnings: DataFrame, activity: DataFrame, count: int = 10) -> DataFrame:
     """For each removed publisher, exactly the ``count`` never-removed ones with the nearest traffic profile."""
     removed = _removed_publishers(activity).withColumn("removed", F.lit(True))
-    profiles = materialize(traffic_profiles(earnings).join(removed, "user_id", "left"), "profiles")
+    profiles = materialize(shuffle_join(traffic_profiles(earnings), removed, ["user_id"], "left"), "profiles")
     seekers, candidates = profiles.where("removed"), profiles.where(F.col("removed").isNull())
     nearest = nearest_neighbours(seekers, candidates, "user_id", PROFILE_SHARES, count)
     return nearest.withColumnRenamed("neighbour", "similar_user_id")

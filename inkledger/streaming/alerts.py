@@ -11,6 +11,7 @@ from inkledger.domain import ALERT_DELTA, HIGH_EARNER_AMOUNT, has_user
 from inkledger.functions.aggregates import money_total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.ranking import running_totals
+from inkledger.operators.skew import shuffle_join
 from inkledger.operators.timelines import by_day, entity_days, on_adjacent
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.journal import Journal
@@ -90,7 +91,7 @@ class HighEarnerAlerts(StreamJob):
         if not self._whole_loads:
             settled = settled.where(F.col("alerted_at") < F.lit(arrivals.newest).cast(TIMESTAMP))
         logged = self.alerts.read(days, before_batch=batch_id)
-        self.alerts.append(settled.join(logged, _PUBLISHER_DAY, "left_anti"), batch_id)
+        self.alerts.append(shuffle_join(settled, logged, _PUBLISHER_DAY, "left_anti"), batch_id)
         self._journal.record(entry, **asdict(arrivals))
 
     def result(self) -> DataFrame:
@@ -99,7 +100,7 @@ class HighEarnerAlerts(StreamJob):
         unsettled = {*arrivals.open_days, *arrivals.disordered_days}
         logged = self.alerts.read(set(self.alerts.partitions()) - unsettled)
         totals = self._steps.read().groupBy(*_PUBLISHER_DAY).agg(money_total().alias("final_amount"))
-        return logged.unionByName(self._crossings(unsettled, arrivals)).join(totals, _PUBLISHER_DAY)
+        return shuffle_join(logged.unionByName(self._crossings(unsettled, arrivals)), totals, _PUBLISHER_DAY)
 
     def _crossings(self, days: Iterable[str], arrivals: _Arrivals) -> DataFrame:
         steps = self._steps.read(days)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Listing a few dozen local folders is quicker than starting a job to do it.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         # A zone other than the machine's exposes any reliance on time zones.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()

@@ -14,6 +14,19 @@ JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if plain_sql(job)]
 INPUTS = ("sample", "messy", "empty")
 
+# These broadcast one row per day or month at most, or rows whose number they have checked.
+BOUNDED_BROADCASTS = {
+    "heavy_accounts",
+    "like_for_like_traffic_index",
+    "linked_accounts",
+    "monthly_articles_by_day_type",
+    "removed_account_lookalikes",
+    "report_weekly_traffic",
+    "revenue_by_day_type",
+    "revenue_on_fined_days",
+    "weekly_publisher_traffic",
+}
+
 
 class Run(NamedTuple):
     query: DataFrame
@@ -37,7 +50,7 @@ def results(request, spark, folders):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], tables) for case in selected for tables in INPUTS if case.get("tables", tables) == tables]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -60,3 +73,8 @@ def test_job_neither_pairs_all_rows_nor_calls_python_row_by_row(results, name, t
     steps = set(operators(results[name, tables].result().query))
     assert steps
     assert not steps & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
+
+@pytest.mark.parametrize(("name", "tables"), [(name, "sample") for name in JOBS if name not in BOUNDED_BROADCASTS])
+def test_job_broadcasts_nothing_just_because_the_sample_is_small(results, name, tables):
+    assert "BroadcastExchange" not in operators(results[name, tables].result().query)

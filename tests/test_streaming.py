@@ -2,6 +2,10 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,21 +31,25 @@ STREAMS = [
     (penalties.run_stream_penalty_cover, ["penalties", "earnings"], (BatchLog, "append", 1)),
 ]
 
+_patching = Lock()
 
-def crash_after(monkeypatch, owner: type, method: str, call: int) -> None:
-    original, calls = getattr(owner, method), []
 
-    def interrupted(*args, **kwargs):
-        calls.append(original(*args, **kwargs))
-        if len(calls) == call:
+def crash_after(monkeypatch, folder: Path, owner: type, method: str, call: int) -> None:
+    """Raise :class:`Stop` after the ``call``-th write to the tables under ``folder``."""
+    calls = count(1)
+
+    def interrupted(table, *args, **kwargs):
+        written = original(table, *args, **kwargs)
+        if table.location.startswith(f"{folder}/") and next(calls) == call:
             raise Stop
-        return calls[-1]
+        return written
 
-    monkeypatch.setattr(owner, method, interrupted)
+    with _patching:
+        original = getattr(owner, method)
+        monkeypatch.setattr(owner, method, interrupted)
 
 
-@pytest.mark.parametrize(("job", "inputs", "crash"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_three_batches_and_a_crash_end_like_one_clean_run(spark, tmp_path, monkeypatch, job, inputs, crash):
+def check_three_batches_and_a_crash(spark, tmp_path: Path, monkeypatch, job, inputs, crash) -> None:
     tables = messy_tables(seed=1)
     arriving = {name: [row for row in tables[name] if row.get("dt", DAY) >= "20180926"] for name in inputs}
     for rows in arriving.values():
@@ -59,13 +67,29 @@ def test_three_batches_and_a_crash_end_like_one_clean_run(spark, tmp_path, monke
     deliver(0)
     assert_matches_sql(catch_up().toArrow(), job, tmp_path / "in")
     deliver(1)
-    crash_after(monkeypatch, *crash)
-    with pytest.raises(StreamingQueryException):
+    crash_after(monkeypatch, tmp_path, *crash)
+    with pytest.raises(StreamingQueryException, match="Stop"):
         catch_up()
     deliver(2)
     assert_matches_sql(catch_up().toArrow(), job, tmp_path / "in")
 
 
+@pytest.fixture(scope="module")
+def crash_checks(spark, tmp_path_factory):
+    """Each stream's finished check. On tables this small a stream mostly waits, so all run at once."""
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        folders = {job: tmp_path_factory.mktemp("stream") for job, _, _ in STREAMS}
+        return {
+            job: pool.submit(check_three_batches_and_a_crash, spark, folders[job], monkeypatch, job, inputs, crash)
+            for job, inputs, crash in STREAMS
+        }
+
+
+@pytest.mark.parametrize("job", [job for job, _, _ in STREAMS])
+def test_three_batches_and_a_crash_end_like_one_clean_run(crash_checks, job):
+    crash_checks[job].result()
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Land one file and let a job catch up with it."""
