@@ -162,9 +162,8 @@ class BatchLog:
     A micro-batch that runs again after a failure replaces its own folders, so its rows land exactly once.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, partition_by: str | None = "dt"
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: str | None = "dt"):
+        self.location = location
         self._columns = ["batch_id"] if partition_by is None else [partition_by, "batch_id"]
         stored_schema = StructType([*schema, StructField("batch_id", LONG)])
         self._table = PartitionedTable(spark, location, stored_schema, self._columns[0])
@@ -175,7 +174,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one micro-batch's rows, and return the partitions they fall in."""
         stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._table.schema)
-        return write_partitions(stamped, self._table.location, self._columns)
+        return write_partitions(stamped, self.location, self._columns)
 
     def read(
         self, partitions: Iterable[str] | None = None, before_batch: int | None = None, only_batch: int | None = None
