@@ -1,8 +1,9 @@
 """Spark jobs that report on a content platform's revenue sharing with its publishers.
 
-``functions`` holds column expressions, ``operators`` DataFrame transformations that know nothing of
-publishers, and ``sources`` the readers and writers. ``plans`` composes them into batch jobs and
-``streaming`` into continuous ones. Every job has an entry point ``run_<name>(spark, data_dir, ...)``.
+``functions`` holds column expressions, ``operators`` DataFrame transformations that know nothing of publishers,
+``kernels`` the NumPy that a few of those run inside tasks, and ``sources`` the readers and writers. ``plans``
+composes them into batch jobs and ``streaming`` into continuous ones. Every job has an entry point
+``run_<name>(spark, data_dir, ...)``.
 """
 
 __version__ = "0.1.0"

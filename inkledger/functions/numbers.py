@@ -48,15 +48,16 @@ def format_percent(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     division, as a double would put values such as 1.005% on the wrong side of the half.
     """
 
-    def halves_up(part: Column, whole: Column) -> tuple[Column, Column]:
+    def as_division(part: Column, whole: Column) -> tuple[Column, Column]:
+        """A dividend and a divisor whose quotient is the hundredths of a percent, plus one half."""
         twice = F.lit(2).cast("long")
         return F.abs(part) * twice * 10_000 + F.abs(whole), F.abs(whole) * twice
 
     top, bottom = as_column(numerator), as_column(denominator)
     narrow = top.between(-_NARROW_OPERAND, _NARROW_OPERAND) & bottom.between(-_NARROW_OPERAND, _NARROW_OPERAND)
-    dividend, divisor = halves_up(top.cast(_WIDE_OPERAND), bottom.cast(_WIDE_OPERAND))
+    dividend, divisor = as_division(top.cast(_WIDE_OPERAND), bottom.cast(_WIDE_OPERAND))
     wide = (dividend - dividend % divisor) / divisor
-    hundredths = F.when(narrow, whole_divide(*halves_up(top, bottom))).otherwise(wide.cast("decimal(32,0)"))
+    hundredths = F.when(narrow, whole_divide(*as_division(top, bottom))).otherwise(wide.cast("decimal(32,0)"))
     percent = F.when((top < 0) != (bottom < 0), Decimal("-0.01")).otherwise(Decimal("0.01")) * hundredths
     two_decimals = F.concat(percent.cast("string"), F.lit("%"))
     return F.when(bottom != 0, F.replace(two_decimals, F.lit("0%"), F.lit("%")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkledger.functions.numbers import difference, whole_divide
 from inkledger.operators.combine import join_snapshots, stack
 from inkledger.operators.ranking import running_totals
-from inkledger.operators.skew import spread_join, with_group_totals
+from inkledger.operators.skew import spread_join
 from inkledger.sources.workspace import materialize, materialize_measured
 
 # A key with more rows than this is matched by position, a block of positions at a time.
@@ -31,30 +31,25 @@ def join_distant_snapshots(
     """:func:`join_snapshots` on ``key``, for the pairs whose first measure differs by at least ``gap``."""
     if gap <= 0:
         raise ValueError(f"gap must be positive, got {gap}")
-    value = measures[0]
-    rows = stack([current.withColumn("_current", F.lit(True)), previous.withColumn("_current", F.lit(False))])
-    sized = with_group_totals(
-        rows.where(F.col(value).isNotNull()),
-        [key],
-        rows.columns,
-        {"_rows": (F.sum, F.lit(1)), "_least": (F.min, value), "_greatest": (F.max, value)},
-    )
-    outlying = sized.where((difference(value, "_least") >= gap) | (difference("_greatest", value) >= gap))
-    crowded = F.col("_rows") > DIRECT_JOIN_ROWS
-    candidates, found = materialize_measured(
-        outlying.withColumn("_id", F.monotonically_increasing_id()), "candidates", crowded=F.count_if(crowded)
-    )
+    both = stack([current.withColumn("_current", F.lit(True)), previous.withColumn("_current", F.lit(False))])
+    # Keys are counted by a hash, whose width is fixed. Two that share one are at worst matched by position.
+    marks = {"_id": F.monotonically_increasing_id(), "_hash": F.xxhash64(key)}
+    rows = materialize(both.dropna(subset=[key, measures[0]]).withColumns(marks), "snapshots")
+    sizes = rows.groupBy("_hash").agg((F.count("*") > DIRECT_JOIN_ROWS).alias("_crowded"))
+    crowds, found = materialize_measured(sizes.where("_crowded"), "crowds", keys=F.count("*"))
 
     columns = [*current.columns, *(f"previous_{name}" for name in measures)]
-    few = candidates.where(~crowded)
-    direct = (
-        join_snapshots(few.where("_current"), few.where(~F.col("_current")), [key], measures)
-        .where(difference(value, f"previous_{value}", absolute=True) >= gap)
-        .select(columns)
-    )
-    if not found["crowded"]:
-        return direct
-    return direct.union(_match_by_position(candidates.where(crowded), key, measures, gap).select(columns))
+    if not found["keys"]:
+        return _match_directly(rows, key, measures, gap).select(columns)
+    sized = spread_join(rows, crowds, ["_hash"], ["_id"], "left", found["keys"])
+    direct = _match_directly(sized.where(F.col("_crowded").isNull()), key, measures, gap)
+    by_position = _match_by_position(sized.where("_crowded"), key, measures, gap)
+    return direct.select(columns).union(by_position.select(columns))
+
+
+def _match_directly(rows: DataFrame, key: str, measures: Sequence[str], gap: int | Decimal) -> DataFrame:
+    pairs = join_snapshots(rows.where("_current"), rows.where(~F.col("_current")), [key], measures)
+    return pairs.where(difference(measures[0], f"previous_{measures[0]}", absolute=True) >= gap)
 
 
 def _match_by_position(rows: DataFrame, key: str, measures: Sequence[str], gap: int | Decimal) -> DataFrame:

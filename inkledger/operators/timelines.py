@@ -23,13 +23,9 @@ def by_day(*entity: str) -> WindowSpec:
     return Window.partitionBy(*entity).orderBy("day")
 
 
-def entity_days(df: DataFrame, entity: str, measures: Mapping[str, Column] | None = None) -> DataFrame:
+def entity_days(df: DataFrame, entity: str, measures: Mapping[str, Column]) -> DataFrame:
     """One row per non-null entity and ``dt``, with the measures and the ``day`` number."""
-    known = df.where(F.col(entity).isNotNull())
-    if measures:
-        days = known.groupBy(entity, "dt").agg(*named(measures))
-    else:
-        days = known.select(entity, "dt").distinct()
+    days = df.where(F.col(entity).isNotNull()).groupBy(entity, "dt").agg(*named(measures))
     return days.withColumn("day", day_number())
 
 
@@ -93,7 +89,8 @@ def next_known(value: Column, entity: str) -> Column:
 def latest_as_of(events: DataFrame, facts: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
     """Add to each event a struct ``fact`` from its entity's latest fact on or before the event's ``day``.
 
-    Both sides are sorted into one timeline that facts are carried along, instead of being paired.
+    Of several facts on one day, the greatest by ``columns`` wins. Both sides are sorted into one timeline that
+    facts are carried along, instead of being paired.
     """
     timeline = stack(
         [
@@ -101,7 +98,8 @@ def latest_as_of(events: DataFrame, facts: DataFrame, entity: str, columns: Sequ
             facts.select(entity, "day", F.lit(False).alias("_is_event"), F.struct(*columns).alias("fact")),
         ]
     )
-    so_far = Window.partitionBy(entity).orderBy("day", "_is_event").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(entity).orderBy("day", "_is_event", "fact")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     carried = timeline.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
     return carried.where("_is_event").drop("_is_event")
 
@@ -123,9 +121,7 @@ def join_days_around(events: DataFrame, days: DataFrame, entity: str, first: Col
     return shuffle_join(spread_over_days(events, first, last), days, [entity, "dt"], "left")
 
 
-def trailing_distinct_counts(
-    df: DataFrame, entity: str, counts: Mapping[str, tuple[Column, int]]
-) -> DataFrame:
+def trailing_distinct_counts(df: DataFrame, entity: str, counts: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """For every ``dt``, exact numbers of distinct entities over trailing windows.
 
     ``counts`` maps a column name to the rows it counts and to the days it looks back. A row marks the days

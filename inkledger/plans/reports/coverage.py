@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day, first_of_month
-from inkledger.domain import REPORT_DATE, STATUS_LABELS, TIERS, UNQUALIFIED_HEAD, has_user, is_active, is_head
+from inkledger.domain import PAPERS, REPORT_DATE, STATUS_LABELS, TIERS, UNQUALIFIED_HEAD, has_user, is_active, is_head
 from inkledger.functions.aggregates import conditional_sum_pivot, named, sums, total
 from inkledger.functions.codes import decode_labels
 from inkledger.functions.day_sets import places_where
@@ -50,8 +50,8 @@ def _traffic_totals() -> dict[str, Column]:
     return (
         {"average_pv": F.sum("pv")}
         | conditional_sum_pivot("pv", "fc_level", TIERS, "average_{}_pv")
-        | {"average_paper_num": F.sum("published_paper_num")}
-        | conditional_sum_pivot("published_paper_num", "fc_level", TIERS, "average_{}_paper_num")
+        | {"average_paper_num": F.sum(PAPERS)}
+        | conditional_sum_pivot(PAPERS, "fc_level", TIERS, "average_{}_paper_num")
     )
 
 

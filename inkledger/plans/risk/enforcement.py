@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.domain import PAPERS, is_approved
-from inkledger.functions.aggregates import any_row, money_total, total
-from inkledger.functions.days import day_key
+from inkledger.domain import PAPERS, has_user, is_approved
+from inkledger.functions.aggregates import money_total, total
+from inkledger.functions.days import day_key, day_number
 from inkledger.operators.filters import first_day, last_day
 from inkledger.operators.timelines import entity_days, join_days_around, latest_as_of
 from inkledger.sources.inputs import read_inputs
@@ -14,10 +14,10 @@ from inkledger.sources.inputs import read_inputs
 def unapproved_earnings(earnings: DataFrame, activity: DataFrame) -> DataFrame:
     """Paid days of publishers whose latest snapshot up to then, however old, does not show them approved."""
     paid_days = entity_days(earnings, "user_id", {"amount": money_total()}).where(F.col("amount") > 0)
-    state = {"approved": any_row(is_approved()), "audit_status": F.max("audit_status")}
-    snapshots = entity_days(activity, "user_id", state)
+    statuses = activity.where(has_user()).select("user_id", "dt", "audit_status").distinct()
+    snapshots = statuses.withColumns({"day": day_number(), "approved": is_approved()})
     return (
-        latest_as_of(paid_days, snapshots, "user_id", ["day", *state])
+        latest_as_of(paid_days, snapshots, "user_id", ["day", "approved", "audit_status"])
         .where(~F.col("fact.approved").eqNullSafe(True))
         .select("user_id", "dt", "amount", day_key("fact.day").alias("status_dt"), "fact.audit_status")
     )

@@ -7,7 +7,7 @@ from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.combine import stack
 from inkledger.operators.skew import can_broadcast
-from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parse_lines
+from inkledger.sources.earning_lines import LOADED, is_loaded, parse_lines
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import INPUT_SCHEMAS, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
 from inkledger.sources.tables import BatchLog
@@ -19,17 +19,21 @@ class LineLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir, "line_loader")
+        loaded = schema_of(line_id=LONG, file_name=TEXT, **SETTLEMENT_COLUMNS)
         rejected = schema_of(line_id=LONG, file_name=TEXT, line=TEXT, verdict=TEXT)
         receipt = schema_of(file_name=TEXT, verdict=TEXT, line_count=LONG, amount=MONEY)
-        self.settlements = BatchLog(spark, f"{self.folder}/settlements", LOADED_SCHEMA)
+        self.settlements = BatchLog(spark, f"{self.folder}/settlements", loaded)
         self.quarantine = BatchLog(spark, f"{self.folder}/quarantine", rejected, partition_by=None)
         self._receipts = BatchLog(spark, f"{self.folder}/receipts", receipt, partition_by=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = parse_lines(batch)
-        self.settlements.append(lines.where(is_loaded()), batch_id)
-        self.quarantine.append(lines.where(~is_loaded()), batch_id)
-        self._receipts.append(self._per_file(lines.withColumn("line_count", F.lit(1))), batch_id)
+        days = self.settlements.append(lines.where(is_loaded()), batch_id)
+        set_aside = self.quarantine.append(lines.where(~is_loaded()), batch_id)
+        # Receipts count what was stored, which is also cheaper than parsing the lines again.
+        loaded = self.settlements.read(days, only_batch=batch_id).withColumn("verdict", F.lit(LOADED))
+        stored = stack([loaded, self.quarantine.read(set_aside)])
+        self._receipts.append(self._per_file(stored.withColumn("line_count", F.lit(1))), batch_id)
 
     def result(self) -> DataFrame:
         """Per file and verdict: its lines and, for the loaded ones, their money."""

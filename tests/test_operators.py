@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkledger.dates import add_days
 from inkledger.functions.days import day_key
-from inkledger.operators import distant_pairs, filters
+from inkledger.operators import distant_pairs, filters, skew
 from inkledger.operators.aggregation import cube_with_distinct
 from inkledger.operators.combine import left_join_optional_summary, side_by_side
 from inkledger.operators.distant_pairs import join_distant_snapshots
@@ -111,8 +111,9 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
         assert largest_task_share(running_totals(rows, ["key"], ["id"], {"position": F.lit(1)})) < 0.3
 
 
-@pytest.mark.parametrize("gap", [250, Decimal("0.01")])
-def test_distant_pairs_equal_trying_every_pair(spark, monkeypatch, gap):
+@pytest.mark.parametrize(("gap", "broadcast_rows"), [(250, skew.BROADCAST_ROWS), (Decimal("0.01"), 0)])
+def test_distant_pairs_equal_trying_every_pair(spark, monkeypatch, gap, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(distant_pairs, "DIRECT_JOIN_ROWS", 64)
     draw = random.Random(3)
     amounts = [None, *map(Decimal, ["-250", "0", "0", "0", "0", "0.01", "249.99", "250", "250.01", "500"])]
