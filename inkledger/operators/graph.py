@@ -4,8 +4,6 @@ A token held by n nodes stays n rows and never becomes n * n pairs. Each pass of
 working storage, so plans stay short and a lost executor costs part of one pass at most.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from inkledger.kernels.batches import in_chunks
 from inkledger.kernels.subgraphs import best_connected, search_outwards
 from inkledger.operators.combine import stack
 from inkledger.operators.skew import can_broadcast, spread_join, with_group_totals
-from inkledger.sources.workspace import materialize, materialize_measured
+from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured
 
 # The most edges of its partition that a task combines at a time.
 TASK_EDGES = 1_000_000
@@ -28,22 +26,9 @@ HOPS_BEFORE_REGROUPING = 16
 _BUNDLE_LINKS = 10_000
 
 
-@dataclass(frozen=True)
-class Counted:
-    """Narrow rows with a known upper bound on their number, which decides whether they are broadcast."""
-
-    rows: DataFrame
-    at_most: int
-
-
-def _store(rows: DataFrame, label: str) -> Counted:
-    stored, measured = materialize_measured(rows, label, rows=F.count("*"))
-    return Counted(stored, measured["rows"])
-
-
 def _bounded(rows: DataFrame, at_most: int, label: str) -> Counted:
     """Rows that are surely few need no job of their own. Others are stored, which may show them to be few."""
-    return Counted(rows, at_most) if can_broadcast(at_most) else _store(rows, label)
+    return Counted(rows, at_most) if can_broadcast(at_most) else materialize_counted(rows, label)
 
 
 def shared_tokens(holdings: DataFrame) -> DataFrame:
@@ -65,16 +50,17 @@ def connected_components(holdings: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so passes are logarithmic
     in number. Each task also follows the paths among its own edges before the shuffle, which saves most.
     """
-    return _label_components(shared_tokens(holdings)).rows
+    return label_components(shared_tokens(holdings)).rows
 
 
-def _label_components(links: DataFrame) -> Counted:
-    edges = _store(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
+def label_components(links: DataFrame) -> Counted:
+    """:func:`connected_components` for a graph that is given as links from a ``node`` to a ``hub``."""
+    edges = materialize_counted(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
     merges = []
     while edges.at_most:
-        merge = _store(_merge_targets(edges.rows, seed=len(merges)), "merge")
+        merge = materialize_counted(_merge_targets(edges.rows, seed=len(merges)), "merge")
         merges.append(merge)
-        edges = _store(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
+        edges = materialize_counted(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
     if not merges:
         return Counted(edges.rows.toDF("node", "component"), 0)
     labels = merges.pop()
@@ -113,16 +99,16 @@ def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     per hop. That soon exhausts their well-connected core, and what remains is split into components again.
     """
     # A digest gives tokens a fixed width, so that a bound on their number bounds their size.
-    links = _store(shared_tokens(holdings).withColumn("token", F.unhex(F.sha2("token", 256))), "links")
+    links = materialize_counted(shared_tokens(holdings).withColumn("token", F.unhex(F.sha2("token", 256))), "links")
     origin = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    layers = [_store(origin, "layer")]
+    layers = [materialize_counted(origin, "layer")]
     finished = []
     while links.at_most and layers[-1].at_most:
         if (len(layers) - 1) % HOPS_BEFORE_REGROUPING == 0:
             distances, links = _finish_small_components(links, layers)
             finished.append(distances)
         if links.at_most:
-            layers.append(_store(_next_layer(links, layers), "layer"))
+            layers.append(materialize_counted(_next_layer(links, layers), "layer"))
     return stack([*(layer.rows for layer in layers), *finished])
 
 
@@ -148,7 +134,7 @@ def _links_ahead(links: Counted, layers: list[Counted]) -> DataFrame:
 def _finish_small_components(links: Counted, layers: list[Counted]) -> tuple[DataFrame, Counted]:
     """The distances within the small components beyond the frontier, and the links of the large ones."""
     ahead = _links_ahead(links, layers)
-    labels = _label_components(ahead)
+    labels = label_components(ahead)
     sized = with_group_totals(
         spread_join(ahead, labels.rows, ["node"], ["token"], few_rows=labels.at_most),
         ["component"],

@@ -31,7 +31,7 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def _shuffle_tasks(df: DataFrame) -> int:
+def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -41,12 +41,12 @@ def gather_for_expansion(df: DataFrame, key: str) -> DataFrame:
     Adaptive execution sizes tasks by the bytes shuffled, and would leave far too much to each. The rows must
     already be reduced to a bounded number per key.
     """
-    return df.repartition(_shuffle_tasks(df), key)
+    return df.repartition(shuffle_tasks(df), key)
 
 
 def _salted(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The salt is a hash of the row's values, so a task that runs again sends each row the same way."""
-    salt = F.pmod(F.xxhash64(*spread_by), _SALTS_PER_TASK * _shuffle_tasks(df))
+    salt = F.pmod(F.xxhash64(*spread_by), _SALTS_PER_TASK * shuffle_tasks(df))
     # A nullable salt would get a null check in only one of the two readers of `df`, which then share no work.
     return df.withColumn(_SALT, default_if_null(salt))
 

@@ -5,11 +5,13 @@ iterative jobs, and give the optimizer true sizes.
 """
 
 import tempfile
+from dataclasses import dataclass
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from inkledger.functions.aggregates import named
 from inkledger.sources import files
@@ -56,6 +58,19 @@ def materialize_measured(df: DataFrame, label: str, **measures: Column) -> tuple
     return materialize(df.observe(observation, *named(measures)), label), observation.get
 
 
+@dataclass(frozen=True)
+class Counted:
+    """Narrow rows with a known upper bound on their number, which decides whether they are broadcast."""
+
+    rows: DataFrame
+    at_most: int
+
+
+def materialize_counted(df: DataFrame, label: str) -> Counted:
+    stored, measured = materialize_measured(df, label, rows=F.count("*"))
+    return Counted(stored, measured["rows"])
+
+
 def discard_working_storage(spark: SparkSession) -> None:
     """Remove the folders that this process made for itself. Results that read from them become invalid."""
     with _own_folders_lock:
