@@ -1,8 +1,10 @@
 """What the text operators share: reading texts, telling rows apart, and running a kernel over them."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,8 +27,8 @@ def text_or_empty() -> Column:
 
 
 def text_bytes() -> Column:
-    """The text as UTF-8, under the name that kernels expect."""
-    return text_or_empty().cast("binary").alias("text")
+    """The text as UTF-8, under the name that kernels expect. Malformed bytes become replacement characters."""
+    return F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
 
 
 def row_key() -> Column:
@@ -54,6 +56,21 @@ def attach(keyed: DataFrame, results: DataFrame, narrow_rows: int, how: str = "i
     return shuffle_join(keyed, results, ["key"], how)
 
 
+class _WithCode:
+    """Unpickles as the given object. A broadcast alone would only name its class, which executors may not have."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, kernel_object: object) -> Broadcast:
+    """Send an object of bounded size to each Python worker once."""
+    return spark.sparkContext.broadcast(_WithCode(kernel_object))
+
+
 def map_texts(
     docs: DataFrame, carried: Column, kernel: Callable[[Texts], Sequence], results: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

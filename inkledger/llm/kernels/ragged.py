@@ -1,6 +1,6 @@
 """Many short sequences kept end to end in one array, with ``bounds`` that say where each begins and ends."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,27 @@ def batched(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[inverse] > 1
+
+
+def bisect(low: np.ndarray, high: np.ndarray, reached: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Many binary searches at once: for each, the first place in its range that is ``reached``, or the range's end.
+
+    ``reached`` is given the numbers of the searches still running and a place for each.
+    """
+    low, high = low.copy(), high.copy()
+    running = np.flatnonzero(low < high)
+    while len(running):
+        middle = (low[running] + high[running]) // 2
+        found = reached(running, middle)
+        high[running[found]], low[running[~found]] = middle[found], middle[~found] + 1
+        running = running[low[running] < high[running]]
+    return low
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans as maximal runs, in order. Runs of neighbouring sequences stay apart."""
     order = np.argsort(starts, kind="stable")

@@ -8,7 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.llm import mixing, personal_data, quality, secret_scans
+from inkledger.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    secret_scans,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from inkledger.llm.arrays import count_matching
 from inkledger.llm.corpus import read_table
 from inkledger.llm.spans import listed
@@ -25,6 +36,30 @@ def _span_report(base_kinds: Sequence[str]) -> list[Column]:
     return [*counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")]
 
 
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the labels of the ``held_out`` fifth."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~toxicity.held_out()))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(_documents(spark, data_dir))
+
+
+def run_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a context of ``limit`` tokens."""
+    tokenizer = token_counts.tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    counted = token_counts.count_tokens(_documents(spark, data_dir), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -32,6 +67,31 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words quote the benchmark, and which items."""
+    found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_max(F.transform("matches", lambda match: match["end"] - match["start"])).alias("longest_match"),
+    )
+
+
+def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return suffix_dedup.remove_repeated_strings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses, numbers and discovered identifiers in each document."""
     found = personal_data.find_personal_data(_documents(spark, data_dir))
@@ -44,6 +104,12 @@ def run_secret_scans(spark: SparkSession, data_dir: str, ledger_dir: str | None
     return found.select("doc_id", *_span_report([rule.kind for rule in secret_scans.BASE_RULES]))
 
 
+def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 20 words that occurred earlier."""
+    left = substring_dedup.remove_repeated_passages(_documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, in the order in which it first uses them."""
     taken = F.col("size") * F.size("positions")
