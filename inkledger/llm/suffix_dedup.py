@@ -38,13 +38,13 @@ def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
     bands = F.sequence((least_offset / width).cast("int"), (lead / width).cast("int"))
     near, far = F.greatest(least_offset, band * width), F.least(lead, band * width + width - 1)
     shared = F.substring("content", lead - band * width + 1, F.lit(length - width + 1))
-    return pieces.withColumn("band", F.explode(bands)).select(
-        F.xxhash64("key", band, shared).alias("key"),
-        far.alias("lead"),
-        F.substring("content", lead - far + 1, far - near + length).alias("content"),
-        "shard",
-        F.transform("places", lambda place: place + lead - far).alias("places"),
-    )
+    parts = {
+        "key": F.xxhash64("key", band, shared),
+        "content": F.substring("content", lead - far + 1, far - near + length),
+        "places": F.transform("places", lambda place: place + lead - far),
+    }
+    # The new lead comes last, as Spark would otherwise use it for the old one within the lambda.
+    return pieces.withColumn("band", F.explode(bands)).withColumns(parts).withColumn("lead", far)
 
 
 def _sorted_spans(pieces: DataFrame, at_most: int, windows: Windows, sort_rows: int) -> DataFrame:
