@@ -44,7 +44,7 @@ def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
         "places": F.transform("places", lambda place: place + lead - far),
     }
     # The new lead comes last, as Spark would otherwise use it for the old one within the lambda.
-    return pieces.withColumn("band", F.explode(bands)).withColumns(parts).withColumn("lead", far)
+    return pieces.withColumn("band", F.explode(bands)).withColumns(parts).withColumn("lead", far).drop("band")
 
 
 def _sorted_spans(pieces: DataFrame, at_most: int, windows: Windows, sort_rows: int) -> DataFrame:
@@ -68,8 +68,8 @@ def _repeated_spans(pieces: Counted, windows: Windows, sort_rows: int) -> Iterat
         yield _sorted_spans(marked.where(F.col("alike").isNull()), pieces.at_most, windows, sort_rows)
         copies = marked.where("alike").withColumn("start", F.explode("places"))
         yield copies.select("shard", "start", (F.col("start") + F.length("content")).alias("end"))
-        width = max(width // _NARROWING, 1)
-        pieces = materialize_counted(_narrowed(marked.where(~F.col("alike")), windows.length, width), "pieces")
+        width, varied = max(width // _NARROWING, 1), marked.where(~F.col("alike")).drop("alike")
+        pieces = materialize_counted(_narrowed(varied, windows.length, width), "pieces")
         if not pieces.at_most:
             return
 
