@@ -1,8 +1,8 @@
-"""A text classifier that reads overlapping windows of words and gives a text the score of its worst window.
+"""A text classifier that reads all overlapping windows of words, and judges a text by its few worst ones.
 
 Each word enters the network twice: as a vector for the word itself, and as the sum of vectors for its character
 n-grams, which also speaks for spellings never seen in training. Labels belong to whole texts, so training follows
-each text's highest-scoring window (multiple-instance learning).
+each text's highest-scoring windows (multiple-instance learning).
 """
 
 from typing import NamedTuple
@@ -20,14 +20,20 @@ WINDOW, STRIDE = 32, 24
 EMBEDDING, HIDDEN = 4, 8
 GRAM_LENGTHS = (4, 5)
 
+# A text's log odds are the mean over this many windows, so that a doubtful word weighs less than several.
+WORST_WINDOWS = 3
+
 # Each kind of input knows this many of its most frequent features, and as many that tell the classes apart.
 VOCABULARY = 2048
 
 _WINDOWS_AT_A_TIME = 1024
 _TEXTS_PER_STEP = 32
-_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.1
+_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.02
 _LEAST_LOG_RATIO = 1.5
 
+# The share of texts taken to be labelled positive for no reason that they show. Training does not chase those.
+_LABEL_NOISE = 0.05
+
 
 class Tokens(NamedTuple):
     """The words of some texts as ``numbers`` into their different ``spellings``, which are in lower case."""
@@ -57,13 +63,13 @@ class Tokens(NamedTuple):
         grams = [window_hashes(characters, size)[window_starts(bounds_of(lengths), size)] for size in GRAM_LENGTHS]
         return [whole, (np.concatenate(holders), np.concatenate(grams))]
 
-    def window_spans(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all windows of some texts: their starts, the ends of their texts, and each text's bounds among them."""
-        starts, ends = self.bounds[texts], self.bounds[texts + 1]
+    def window_spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """A column per window, with its start and its text's end, and each text's bounds among the windows."""
+        starts, ends = self.bounds[:-1], self.bounds[1:]
         slack = np.maximum(ends - starts - WINDOW, 0)
         counts = -(-slack // STRIDE) + 1
         offsets = np.minimum(STRIDE * ranges(0, counts), np.repeat(slack, counts))
-        return np.repeat(starts, counts) + offsets, np.repeat(ends, counts), bounds_of(counts)
+        return np.stack([np.repeat(starts, counts) + offsets, np.repeat(ends, counts)]), bounds_of(counts)
 
     def windows(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One column of word numbers per window. A short text is filled up with -1, the blank."""
@@ -119,28 +125,31 @@ class WindowClassifier(NamedTuple):
     def _forward(self, vectors: np.ndarray, windows: np.ndarray, keep_steps: bool = False) -> gru.Trace:
         return gru.forward(self.weights, vectors.take(windows, axis=1).swapaxes(0, 1), keep_steps)
 
-    def _logits(self, vectors: np.ndarray, tokens: Tokens, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        parts = np.array_split(np.stack([starts, ends]), len(starts) // _WINDOWS_AT_A_TIME + 1, axis=1)
-        return np.concatenate([self._forward(vectors, tokens.windows(*part)).logits for part in parts])
+    def _worst_windows(self, vectors: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Score all windows, and give the logits and spans of each text's worst. A short text repeats its last."""
+        spans, bounds = tokens.window_spans()
+        parts = np.array_split(spans, bounds[-1] // _WINDOWS_AT_A_TIME + 1, axis=1)
+        logits = np.concatenate([self._forward(vectors, tokens.windows(*part)).logits for part in parts])
+        ranked = np.lexsort([-logits, owners(np.diff(bounds))])
+        worst = ranked[np.minimum(bounds[:-1, None] + np.arange(WORST_WINDOWS), bounds[1:, None] - 1)]
+        return logits[worst], spans[:, worst.ravel()]
 
     def score(self, texts: Texts) -> np.ndarray:
         """Each text's probability of the positive class; 0 for a text without words."""
         tokens = Tokens.of(texts)
         found = [embedding.find(*kind) for embedding, kind in zip(self.embeddings, tokens.features())]
-        starts, ends, bounds = tokens.window_spans(np.arange(texts.n_texts))
-        logits = self._logits(self._word_vectors(found, len(tokens.spellings)), tokens, starts, ends)
-        return gru.sigmoid(np.maximum.reduceat(logits, bounds[:-1]).astype(float)) * (np.diff(tokens.bounds) > 0)
+        logits, _ = self._worst_windows(self._word_vectors(found, len(tokens.spellings)), tokens)
+        return gru.sigmoid(logits.mean(axis=1, dtype=float)) * (np.diff(tokens.bounds) > 0)
 
     def _learn(self, tokens: Tokens, found: list, labels: np.ndarray, optimizer: gru.Adam, pace: float) -> None:
-        """One step of gradient descent on the highest-scoring window of each text."""
+        """One step of gradient descent through the worst windows of each text."""
         count = len(tokens.spellings)
         vectors = self._word_vectors(found, count)
-        starts, ends, bounds = tokens.window_spans(np.arange(len(labels)))
-        worst = np.lexsort([self._logits(vectors, tokens, starts, ends), owners(np.diff(bounds))])[bounds[1:] - 1]
-        windows = tokens.windows(starts[worst], ends[worst])
-        trace = self._forward(vectors, windows, keep_steps=True)
-        errors = (gru.sigmoid(trace.logits) - labels.astype(np.float32)) / len(labels)
-        gradients, by_inputs = gru.backward(self.weights, trace, errors)
+        logits, spans = self._worst_windows(vectors, tokens)
+        windows, chances = tokens.windows(*spans), gru.sigmoid(logits.mean(axis=1))
+        explained = chances / (chances + _LABEL_NOISE * (1 - chances))
+        errors = np.repeat(chances - np.where(labels, explained, 0), WORST_WINDOWS) / logits.size
+        gradients, by_inputs = gru.backward(self.weights, self._forward(vectors, windows, keep_steps=True), errors)
         optimizer.step(gradients, pace * _NETWORK_RATE)
         by_word = _sum_columns(by_inputs.swapaxes(0, 1).reshape(len(vectors), -1), windows.ravel() % (count + 1), count)
         for embedding, (words, columns), gradient in zip(self.embeddings, found, np.split(by_word, len(found))):
