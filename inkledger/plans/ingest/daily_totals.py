@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from inkledger.functions.aggregates import named, sums, total
 from inkledger.functions.numbers import MONEY
 from inkledger.plans.ingest.loads import new_loads
-from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
 from inkledger.sources.versioned import VersionedTable
 from inkledger.sources.workspace import output_folder
@@ -49,9 +48,9 @@ def run_merge_late_earnings(
 ) -> DataFrame:
     """Merge the earnings that have arrived since the last run into daily totals per publisher.
 
-    The first run builds the table. New rows are merged as one load per period between the ``cutoffs`` days.
+    The first run builds the table. New files are merged as one load per period between the ``cutoffs`` days.
     """
     table = daily_totals_table(spark, output_folder(spark, out_dir))
-    for load, earnings in new_loads(read_input(spark, data_dir, "earnings"), table.loads(), cutoffs):
+    for load, earnings in new_loads(table, data_dir, "earnings", cutoffs):
         merge_earnings(table, load, earnings)
     return table.read()

@@ -8,7 +8,7 @@ from inkledger.functions.numbers import money
 from inkledger.operators.aggregation import count_distinct_by_cohort
 from inkledger.sources.earning_lines import LOADED_SCHEMA, is_loaded, parse_lines
 from inkledger.sources.inputs import read_input, read_inputs
-from inkledger.sources.journal import Journal, checked_name
+from inkledger.sources.journal import Journal
 from inkledger.sources.schemas import LONG, TEXT, schema_of
 from inkledger.sources.tables import Layout, PartitionedTable
 from inkledger.sources.workspace import output_folder
@@ -31,13 +31,17 @@ class SettlementStore:
             self.settlements.replace(earnings.withColumn("line_id", F.lit(None)), layout=Layout.AS_READ)
             self._journal.record(_HISTORY_STEP)
 
-    def load_delivery(self, lines: DataFrame, delivery: str) -> None:
-        """Replace the days that have a good line, and quarantine the other lines under the delivery's name."""
-        checked_name(delivery)
+    def load_delivery(self, lines: DataFrame) -> None:
+        """Replace the days that have a good line, and add the other lines to the quarantine.
+
+        The quarantine only grows. A line that it already holds, with the same id and file, is not added again.
+        """
         parsed = parse_lines(lines)
         self.settlements.replace(parsed.where(is_loaded()))
-        rejected = parsed.where(~is_loaded()).withColumnRenamed("verdict", "reason")
-        self.quarantine.replace(rejected.withColumn("delivery", F.lit(delivery)), covering=[delivery])
+        held = self.quarantine.read().drop("delivery")
+        rejected = parsed.where(~is_loaded()).withColumnRenamed("verdict", "reason").select(held.columns)
+        delivery = F.lit(f"{len(self.quarantine.partitions()):06d}")
+        self.quarantine.replace(rejected.exceptAll(held).withColumn("delivery", delivery))
 
 
 def day_inventory(settlements: DataFrame) -> DataFrame:
@@ -59,21 +63,17 @@ def day_inventory(settlements: DataFrame) -> DataFrame:
     )
 
 
-def run_load_earning_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "latest"
-) -> DataFrame:
+def run_load_earning_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered lines into a typed, day-partitioned table, setting bad lines aside with a reason."""
     store = SettlementStore(spark, output_folder(spark, out_dir))
-    store.load_delivery(read_input(spark, data_dir, "earning_lines"), delivery)
+    store.load_delivery(read_input(spark, data_dir, "earning_lines"))
     return store.settlements.read()
 
 
-def run_restate_earning_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "latest"
-) -> DataFrame:
+def run_restate_earning_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the stored earnings of the days that were delivered anew, and summarise every day."""
     earnings, lines = read_inputs(spark, data_dir, "earnings", "earning_lines")
     store = SettlementStore(spark, output_folder(spark, out_dir))
     store.load_history(earnings)
-    store.load_delivery(lines, delivery)
+    store.load_delivery(lines)
     return day_inventory(store.settlements.read())

@@ -1,35 +1,58 @@
-"""Cutting the rows that a table has not seen yet into loads.
+"""Finding the input that a merged table has not seen yet.
 
-A load is named after the latest arrival in it. The names that a table has recorded therefore say where the
-next run goes on, whatever cutoffs earlier runs were given.
+What is new is decided by files, not by ``loaded_at``: one batch is many files with the same stamp, and they may
+land in any order. The files that a run takes on are journalled before any is merged, so a run that stops is
+finished by the next one with the same files and cutoffs, whatever has landed in between.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import date, datetime
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.dates import parse_day
+from inkledger.dates import checked_day, parse_day
+from inkledger.sources.frames import empty_frame
+from inkledger.sources.inputs import input_files, read_input_files
+from inkledger.sources.journal import Journal
+from inkledger.sources.versioned import VersionedTable
 
-_PREFIX = "through-"
-_LOAD_NAME = _PREFIX + "%Y%m%dT%H%M%S.%f"
 
+def new_loads(
+    table: VersionedTable, data_dir: str, name: str, cutoffs: Sequence[str] = ()
+) -> Iterator[tuple[str, DataFrame]]:
+    """Named loads of the input files that ``table`` lacks. Each must be merged before the next is asked for.
 
-def new_loads(rows: DataFrame, merged: Iterable[str], cutoffs: Sequence[str] = ()) -> Iterator[tuple[str, DataFrame]]:
-    """Named loads, oldest first, of the rows that arrived after those of the ``merged`` loads.
-
-    Without ``cutoffs`` that is one load at most. Otherwise a new one begins with each of those days.
+    The new files' rows form one load per period between the ``cutoffs`` days. If a merged file has since been
+    rewritten or removed, its rows cannot be taken out again, so the table is emptied and built anew.
     """
+    begun, finished = (Journal(table.spark, f"{table.location}/_landings/{state}") for state in ("begun", "finished"))
+    present, latest = input_files(table.spark, data_dir, name), begun.latest_facts()
+    is_intact = latest["known"].items() <= present.items() if latest else not table.loads()
+
+    def loads_of(landing: str) -> Iterator[tuple[str, DataFrame]]:
+        facts = begun.facts(landing)
+        if facts["rebuild"]:
+            table.replace(f"{landing}-reset", empty_frame(table.spark, table.schema), covering=table.partitions())
+        rows = read_input_files(table.spark, data_dir, name, facts["new"])
+        for period, load in _periods(rows, facts["cutoffs"]):
+            yield f"{landing}-{period}", load
+        finished.record(landing)
+
+    if latest and is_intact and not finished.has(begun.steps()[-1]):
+        yield from loads_of(begun.steps()[-1])
+    new = sorted(present.keys() - latest.get("known", {}).keys() if is_intact else present)
+    if new or not is_intact:
+        landing, cutoffs = f"{len(begun.steps()):010d}", sorted(map(checked_day, cutoffs))
+        begun.record(landing, known=present, new=new, cutoffs=cutoffs, rebuild=not is_intact)
+        yield from loads_of(landing)
+
+
+def _periods(rows: DataFrame, cutoffs: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+    """The rows by period of arrival, for the periods that have any. Rows without a time fall in the last."""
     arrival = F.col("loaded_at")
-    periods = [*(arrival < _moment(parse_day(dt)) for dt in cutoffs), F.lit(True)]
-    seen = [datetime.strptime(name, _LOAD_NAME) for name in merged if name.startswith(_PREFIX)]
-    unseen = rows.where(arrival > _moment(max(seen))) if seen else rows
-    ends = unseen.agg(*(F.max(F.when(period, arrival)) for period in periods)).first()
-    for end in sorted(set(ends) - {None}):
-        yield end.strftime(_LOAD_NAME), unseen.where(arrival <= _moment(end))
-        unseen = rows.where(arrival > _moment(end))
-
-
-def _moment(time: date) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    before = [arrival < F.lit(parse_day(dt).isoformat()).cast("timestamp_ntz") for dt in cutoffs]
+    periods = [~earlier & own for earlier, own in zip([F.lit(False), *before], [*before, F.lit(True)])]
+    periods[-1] |= arrival.isNull()
+    for number, count in enumerate(rows.agg(*map(F.count_if, periods)).first()):
+        if count:
+            yield number, rows.where(periods[number])

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.domain import has_user, is_active
+from inkledger.functions.numbers import whole_divide
 from inkledger.plans.ingest.loads import new_loads
-from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
 from inkledger.sources.versioned import VersionedTable
 from inkledger.sources.workspace import output_folder
@@ -19,6 +19,9 @@ from inkledger.sources.workspace import output_folder
 # A small correction rewrites only its publishers' buckets. The number is part of the stored layout.
 _BUCKETS = 16
 
+# More than the microseconds from the earliest timestamp to the latest.
+_MOMENTS = 10**18
+
 _SCHEMA = schema_of(
     user_id=LONG,
     audit_status=TEXT,
@@ -38,10 +41,22 @@ def profiles_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 def upsert_profiles(table: VersionedTable, load: str, activity: DataFrame) -> None:
     """Update the known publishers and insert the new ones from one load of activity rows."""
-    one_per_row = activity.where(has_user()).withColumns(
-        {"first_dt": F.col("dt"), "last_dt": F.col("dt"), "last_active_dt": F.when(is_active(), F.col("dt"))}
+    table.merge(load, _newest(_versions(activity)), _newest)
+
+
+def _versions(activity: DataFrame) -> DataFrame:
+    """A profile per publisher and set of attributes. Only numbers are aggregated, so the rows need no sort."""
+    day, earliest = F.col("dt").cast("int"), F.lit("0001-01-01").cast(TIMESTAMP)
+    moment = F.coalesce(F.timestamp_diff("MICROSECOND", earliest, "loaded_at") + 1, F.lit(0))
+    versions = activity.where(has_user()).groupBy("user_id", "audit_status", "level", "mobile").agg(
+        F.min(day).alias("first_dt"),
+        F.max(F.when(is_active(), day)).alias("last_active_dt"),
+        F.max(day.cast("decimal(8,0)") * _MOMENTS + moment).alias("latest"),
     )
-    table.merge(load, _newest(one_per_row), _newest)
+    arrival = F.nullif((F.col("latest") % _MOMENTS).cast("long"), F.lit(0)) - 1
+    days = {"first_dt": "first_dt", "last_active_dt": "last_active_dt", "last_dt": whole_divide("latest", _MOMENTS)}
+    keys = {name: F.lpad(digits, 8, "0") for name, digits in days.items()}
+    return versions.withColumns(keys | {"loaded_at": F.timestamp_add("MICROSECOND", arrival, earliest)})
 
 
 def _newest(profiles: DataFrame) -> DataFrame:
@@ -62,9 +77,9 @@ def run_publisher_profile_upsert(
 ) -> DataFrame:
     """Upsert the snapshots that have arrived since the last run into one profile per publisher.
 
-    The first run builds the table. New rows are upserted as one load per period between the ``cutoffs`` days.
+    The first run builds the table. New files are upserted as one load per period between the ``cutoffs`` days.
     """
     table = profiles_table(spark, output_folder(spark, out_dir))
-    for load, activity in new_loads(read_input(spark, data_dir, "activity"), table.loads(), cutoffs):
+    for load, activity in new_loads(table, data_dir, "activity", cutoffs):
         upsert_profiles(table, load, activity)
     return current_profiles(table)

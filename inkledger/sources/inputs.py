@@ -1,10 +1,12 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``: a file, or a folder that may be split by ``dt``."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkledger.sources import files
+from inkledger.sources.frames import empty_frame
 from inkledger.sources.schemas import INPUT_SCHEMAS, TEXT
 
 
@@ -31,6 +33,25 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def input_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Each data file of an input table, by its path within the table, with a stamp that changes if it is rewritten."""
+    root = files.qualified(spark, _location(data_dir, name))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    stamped = listing.selectExpr("path", "concat_ws('@', length, unix_millis(modificationTime))")
+    return {path.removeprefix(root): stamp for path, stamp in stamped.collect()}
+
+
+def read_input_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`read_input`, for some of the :func:`input_files` alone."""
+    root, schema = _location(data_dir, name), INPUT_SCHEMAS[name]
+    if not paths:
+        return empty_frame(spark, schema)
+    if files.is_file(spark, root):
+        return read_input(spark, data_dir, name)
+    literal = [root + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.schema(schema).option("basePath", root).parquet(*literal).select(schema.names)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

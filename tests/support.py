@@ -9,11 +9,13 @@ from decimal import Decimal
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import current_thread
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -125,6 +127,19 @@ def operators(df: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
 
 
+@contextmanager
+def written_plans():
+    """Gather, for every frame that is written as Parquet, the name of the writing thread and the plan's steps."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append((current_thread().name, operators(writer._df)))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet and text files under a folder. Every write names its files anew."""
     return set(Path(folder).rglob("part-*"))

@@ -1,10 +1,16 @@
 """Loading deliveries and merging loads. The lines and phone numbers here are made up, many broken on purpose."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from inkledger.plans.ingest.daily_totals import run_merge_late_earnings
 from inkledger.plans.ingest.deliveries import SettlementStore, run_load_earning_lines, run_restate_earning_days
-from inkledger.plans.ingest.profiles import current_profiles, profiles_table, upsert_profiles
+from inkledger.plans.ingest.profiles import (
+    current_profiles,
+    profiles_table,
+    run_publisher_profile_upsert,
+    upsert_profiles,
+)
 from inkledger.plans.quality.earnings_rules import failing_rows
 from inkledger.sources.earning_lines import parse_lines
 from inkledger.sources.inputs import read_input
@@ -13,6 +19,7 @@ from inkledger.sources.schemas import SETTLEMENT_COLUMNS
 from tests.support import (
     DAY,
     Stop,
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     data_files,
@@ -24,6 +31,7 @@ from tests.support import (
     stop_at_call,
     table,
     write_inputs,
+    written_plans,
 )
 
 
@@ -61,6 +69,16 @@ def test_every_line_is_loaded_or_quarantined_once_however_often_it_is_offered(sp
     assert set(rows_of(quarantined, "reason")) == {("field_count",), ("bad_date",), ("bad_number",)}
 
 
+def test_a_delivery_never_erases_the_quarantine_of_an_earlier_one(spark, tmp_path):
+    for number, dt in enumerate(("20181014", DAY)):
+        lines = records("line_id file_name line", (2 * number, "f", line(dt=dt)), (2 * number + 1, "f", None))
+        land(tmp_path / dt, "earning_lines", lines)
+    for dt in ("20181014", DAY, "20181014"):
+        loaded = run_load_earning_lines(spark, str(tmp_path / dt), str(tmp_path))
+    assert_rows(loaded.select("line_id"), [(0,), (2,)])
+    assert_rows(SettlementStore(spark, str(tmp_path)).quarantine.read().select("line_id"), [(1,), (3,)])
+
+
 def test_restating_leaves_the_files_of_other_days_untouched(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path / "in",
@@ -96,6 +114,38 @@ def test_a_later_run_merges_just_the_new_arrivals_whatever_its_cutoffs(spark, tm
     assert merge("20181017", "20181030") == [(11, 2, 2)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(run_merge_late_earnings, "earnings"), (run_publisher_profile_upsert, "activity")]
+)
+def test_files_with_equal_and_older_stamps_end_like_a_rebuild_despite_a_crash(spark, tmp_path, monkeypatch, job, name):
+    data_dir, out_dir = tmp_path / "in put", str(tmp_path / "out")
+
+    def assert_like_a_rebuild(count: int) -> None:
+        merged, rebuilt = (rows_of(job(spark, str(data_dir), folder).drop("load_count")) for folder in (out_dir, None))
+        assert_rows(merged, rebuilt)
+        assert len(merged) == count
+
+    land(data_dir, name, records("user_id amount level", (1, 1, 1)))
+    job(spark, str(data_dir), out_dir)
+    land(data_dir, name, records("user_id amount level", (1, 10, 2), (2, 100, 1)))
+    # The run stops after its load has taken effect, but before it can note that.
+    stop_at_call(monkeypatch, Journal, "record", 3)
+    with pytest.raises(Stop):
+        job(spark, str(data_dir), out_dir)
+    older = records("user_id amount loaded_at", (1, 1000, night_after(DAY, 0)), (3, 5, None))
+    pq.write_table(arrow_table(name, older), data_dir / f"{name}.parquet" / "late [1] 100%.parquet")
+    assert_like_a_rebuild(3)
+    pq.write_table(arrow_table(name, [{"user_id": 4}] * 9), min(data_files(data_dir)))
+    assert_like_a_rebuild(4)
+
+
+def test_snapshots_are_reduced_by_hashing_before_anything_is_sorted(spark, messy_data):
+    with written_plans() as plans:
+        run_publisher_profile_upsert(spark, messy_data, cutoffs=())
+    (steps,) = (steps for _, steps in plans)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
 def test_a_late_snapshot_of_an_older_day_never_overrides_a_newer_one(spark, tmp_path):
     columns = "user_id dt loaded_at audit_status mobile user_active_state"
     newer = records(columns, (1, DAY, night_after(DAY), None, None, "no"))
