@@ -11,10 +11,14 @@ from pyspark.sql.types import StructField, StructType
 from inkledger.dates import checked_day
 from inkledger.sources import files
 from inkledger.sources.frames import conform, empty_frame, read_folders
+from inkledger.sources.journal import Journal
 from inkledger.sources.schemas import LONG
 
 _SUMMARY_WRITERS = 8
 
+# Every so many micro-batches, a log merges the partitions that at least a quarter of them have added to.
+COMPACTION_INTERVAL = 32
+
 
 class Layout(Enum):
     """How rows are brought to the tasks that write them."""
@@ -160,13 +164,18 @@ class BatchLog:
     """An append-only table for streams, laid out as ``<partition>=<value>/batch_id=<n>``.
 
     A micro-batch that runs again after a failure replaces its own folders, so its rows land exactly once.
+    A partition's many small folders are merged into one from time to time, beside the log, and reads then use that.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: str | None = "dt"):
         self.location = location
+        self._spark, self._partition_by = spark, partition_by
         self._columns = ["batch_id"] if partition_by is None else [partition_by, "batch_id"]
         stored_schema = StructType([*schema, StructField("batch_id", LONG)])
         self._table = PartitionedTable(spark, location, stored_schema, self._columns[0])
+        self._merged = f"{location}_merged"
+        # The latest entry says, per merged partition, before which micro-batch it was merged.
+        self._compactions = Journal(spark, f"{self._merged}/_compactions")
 
     def partitions(self) -> list[str]:
         return self._table.partitions()
@@ -174,13 +183,55 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one micro-batch's rows, and return the partitions they fall in."""
         stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._table.schema)
-        return write_partitions(stamped, self.location, self._columns)
+        written = write_partitions(stamped, self.location, self._columns)
+        if self._partition_by and batch_id and batch_id % COMPACTION_INTERVAL == 0:
+            self._compact(batch_id)
+        return written
+
+    def _batches(self, value: str) -> list[int]:
+        folder = f"{self.location}/{self._partition_by}={value}"
+        return list(map(int, files.partition_values(self._spark, folder, "batch_id")))
+
+    def _compact(self, batch_id: int) -> None:
+        """Merge the micro-batches before this one, which can no longer run again, in partitions that have many."""
+        merged, entry = self._compactions.latest_facts(), f"{batch_id:012d}"
+        scattered = [
+            value
+            for value in self.partitions()
+            if 4 * sum(merged.get(value, 0) <= n < batch_id for n in self._batches(value)) >= COMPACTION_INTERVAL
+        ]
+        if scattered and not self._compactions.has(entry):
+            rows = self._stored(scattered).where(F.col("batch_id") < batch_id)
+            write_partitions(rows, f"{self._merged}/before={batch_id}", [self._partition_by])
+            self._compactions.record(entry, **merged | dict.fromkeys(scattered, batch_id))
+
+    def superseded_folders(self) -> list[str]:
+        """The micro-batch folders that the log no longer reads, for a retention job to expire."""
+        return [
+            f"{self.location}/{self._partition_by}={value}/batch_id={n}"
+            for value, before in self._compactions.latest_facts().items()
+            for n in self._batches(value)
+            if n < before
+        ]
+
+    def _stored(self, partitions: Iterable[str] | None) -> DataFrame:
+        wanted = set(self.partitions() if partitions is None else partitions)
+        merged = {value: before for value, before in self._compactions.latest_facts().items() if value in wanted}
+        rows = self._table.read(wanted - merged.keys())
+        if not merged:
+            return rows
+        key = self._partition_by
+        older = [f"before={before}/{key}={value}" for value, before in merged.items()]
+        newer = [f"{key}={value}/batch_id={n}" for value in merged for n in self._batches(value) if n >= merged[value]]
+        for root, folders in ((self._merged, older), (self.location, newer)):
+            rows = rows.unionByName(read_folders(self._spark, root, folders, self._table.schema))
+        return rows
 
     def read(
         self, partitions: Iterable[str] | None = None, before_batch: int | None = None, only_batch: int | None = None
     ) -> DataFrame:
         """The rows of all or some partitions; optionally as they were before a micro-batch, or just one batch's."""
-        rows = self._table.read(partitions)
+        rows = self._stored(partitions)
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
         if only_batch is not None:

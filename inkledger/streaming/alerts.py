@@ -34,14 +34,18 @@ class _Arrivals:
     disordered_days: Sequence[str] = ()
     most_loads_per_day: int = 0
 
-    def after(self, days: list[Row]) -> "_Arrivals":
-        """With a micro-batch added, given as each ``dt`` with its ``loads`` and their ``first`` and ``last`` time."""
+    def after(self, days: list[Row], newest_is_logged: bool) -> "_Arrivals":
+        """With a micro-batch added, given as each ``dt`` with its ``loads`` and their ``first`` and ``last`` time.
+
+        A day is disordered once it gets rows for a time whose alerts may be in the log already.
+        """
+        behind = [day.dt for day in days if day.first < self.newest or (newest_is_logged and day.first == self.newest)]
         newest = max(self.newest, *(day.last for day in days))
         still_open = self.open_days if newest == self.newest else ()
         return _Arrivals(
             newest,
             sorted({*still_open, *(day.dt for day in days if day.last == newest)}),
-            sorted({*self.disordered_days, *(day.dt for day in days if day.first < self.newest)}),
+            sorted({*self.disordered_days, *behind}),
             self.most_loads_per_day + max(day.loads for day in days),
         )
 
@@ -49,11 +53,11 @@ class _Arrivals:
 class HighEarnerAlerts(StreamJob):
     """Raises one alert when a publisher's running earnings for a day first reach a threshold.
 
-    Rows count in order of ``loaded_at``, and those of one load take effect together. If micro-batches hold
-    ``whole_loads``, an alert enters the append-only ``alerts`` log at once. Otherwise the rest of the newest
-    load may still be on its way with a clawback, and its alerts are logged when the next load begins.
+    Rows count in order of ``loaded_at``, and those of one load take effect together. The rest of the newest load
+    may still be on its way with a clawback, so its alerts enter the append-only ``alerts`` log when the next load
+    begins. A caller who knows that files land as ``whole_loads`` can have them logged at once.
 
-    The log never changes its mind. :meth:`result` is always up to date, even if files came out of order.
+    The log never changes its mind. :meth:`result` is always up to date, however the files were split or ordered.
     """
 
     def __init__(
@@ -84,7 +88,7 @@ class HighEarnerAlerts(StreamJob):
         if not touched:
             return
         before = _Arrivals(**self._journal.latest_facts())
-        arrivals = before.after(self._load_times(self._steps.read(touched, only_batch=batch_id)))
+        arrivals = before.after(self._load_times(self._steps.read(touched, only_batch=batch_id)), self._whole_loads)
 
         days = {*touched, *before.open_days}
         settled = self._crossings(days, arrivals)
@@ -165,10 +169,11 @@ def run_stream_high_earners(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     min_amount: int = HIGH_EARNER_AMOUNT,
+    whole_loads: bool = False,
 ) -> DataFrame:
     """Raise one alert as soon as a publisher's earnings for a day reach 300."""
     earnings = stream_input(spark, data_dir, "earnings", files_per_batch)
-    return HighEarnerAlerts(spark, out_dir, min_amount, whole_loads=files_per_batch is None).catch_up(earnings)
+    return HighEarnerAlerts(spark, out_dir, min_amount, whole_loads).catch_up(earnings)
 
 
 def run_stream_revenue_delta_alert(

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.combine import stack
-from inkledger.operators.skew import can_broadcast
+from inkledger.operators.skew import can_broadcast, shuffle_join
 from inkledger.sources.earning_lines import LOADED, is_loaded, parse_lines
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import INPUT_SCHEMAS, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
 from inkledger.sources.tables import BatchLog
+from inkledger.sources.workspace import Counted, materialize_counted
 from inkledger.streaming.job import StreamJob
 
 
@@ -58,6 +59,8 @@ class EarningsDeduplicator(StreamJob):
         self.kept = BatchLog(spark, f"{self.folder}/kept", INPUT_SCHEMAS["earnings"])
         receipt = schema_of(dt=TEXT, received_rows=LONG, received_amount=MONEY)
         self._receipts = BatchLog(spark, f"{self.folder}/receipts", receipt, partition_by=None)
+        tally = schema_of(dt=TEXT, kept_rows=LONG, amount=MONEY)
+        self._tallies = BatchLog(spark, f"{self.folder}/tallies", tally, partition_by=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         totals = F.count("*").alias("received_rows"), money_total().alias("received_amount")
@@ -67,28 +70,31 @@ class EarningsDeduplicator(StreamJob):
             .groupBy(*SETTLEMENT_COLUMNS)
             .agg(F.min("loaded_at").alias("loaded_at"), F.max("known").alias("known"))
         )
-        self.kept.append(originals.where(F.col("known").isNull()), batch_id)
+        days = self.kept.append(originals.where(F.col("known").isNull()), batch_id)
+        stored = self.kept.read(days, only_batch=batch_id).groupBy("dt")
+        self._tallies.append(stored.agg(F.count("*").alias("kept_rows"), money_total().alias("amount")), batch_id)
 
     def _possible_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The kept rows of the batch's days. If few rows come back to those days, just the look-alikes."""
+        """The kept rows of the batch's days that have the digest of one of its rows."""
         received = {row.dt: row.received_rows for row in self._receipts.read([str(batch_id)]).collect()}
         revisited = [dt for dt in self.kept.partitions() if dt in received]
-        kept = self.kept.read(revisited, before_batch=batch_id)
-        if not can_broadcast(sum(received[dt] for dt in revisited)):
-            return kept
-        digest = F.xxhash64(*SETTLEMENT_COLUMNS)
-        arrivals = batch.where(F.col("dt").isin(revisited)).select(digest.alias("digest"))
-        return kept.join(F.broadcast(arrivals), digest == F.col("digest"), "left_semi")
+        digest = F.xxhash64(*SETTLEMENT_COLUMNS).alias("digest")
+        kept = self.kept.read(revisited, before_batch=batch_id).select("*", digest)
+        wanted = Counted(batch.where(F.col("dt").isin(revisited)).select(digest), sum(map(received.get, revisited)))
+        if not can_broadcast(wanted.at_most):
+            # Few of many returning rows are copies as a rule, and digests alone are cheap to match.
+            wanted = materialize_counted(shuffle_join(kept.select("digest"), wanted.rows, ["digest"], "semi"), "copies")
+        strategy = "broadcast" if can_broadcast(wanted.at_most) else "merge"
+        return kept.join(wanted.rows.hint(strategy), "digest", "semi").drop("digest")
 
     def result(self) -> DataFrame:
-        """Per day: the rows and money that were passed on, and those held back as copies."""
-        kept = self.kept.read().select("dt", "amount", F.lit(1).alias("kept"))
+        """Per day: the rows and money that were passed on, and those held back as copies. It reads no kept row."""
         return (
-            stack([kept, self._receipts.read()])
+            stack([self._tallies.read(), self._receipts.read()])
             .groupBy("dt")
             .agg(
-                total("kept").alias("kept_rows"),
-                difference(total("received_rows"), total("kept")).alias("dropped_rows"),
+                total("kept_rows").alias("kept_rows"),
+                difference(total("received_rows"), total("kept_rows")).alias("dropped_rows"),
                 money_total().alias("kept_amount"),
                 money(difference(money_total("received_amount"), money_total())).alias("dropped_amount"),
             )

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from inkledger.operators.aggregation import grouped_sums
-from inkledger.sources import workspace
+from inkledger.sources import tables, workspace
 from inkledger.sources.delimited import export_delimited, read_delimited
 from inkledger.sources.inputs import InputSchemaError, check_inputs, read_input
 from inkledger.sources.journal import Journal
@@ -134,3 +134,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.fresh_folder(cluster, "numbers")
+
+
+def test_a_log_merges_its_small_folders_and_reads_the_same_through_a_crash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 5)
+    log = BatchLog(spark, str(tmp_path / "log"), SCORES)
+    stop_at_call(monkeypatch, Journal, "record", 1)
+    for batch in range(12):
+        rows = scores(spark, (batch, 1.0, DAY if batch else EVE))
+        if batch == 5:
+            with pytest.raises(Stop):
+                log.append(rows, batch)
+        log.append(rows, batch)
+    assert_rows(log.read(), [(batch, 1.0, DAY if batch else EVE) for batch in range(12)])
+    assert_rows(log.read([DAY], before_batch=3).select("id"), [(1,), (2,)])
+    assert len(log.read().inputFiles()) == 4 and len(log.superseded_folders()) == 9

@@ -117,6 +117,18 @@ def test_whole_loads_are_logged_at_once_and_only_once(spark, feed):
         assert rows_of(job.alerts.read()) == [(1, DAY, night_after(DAY), 300)]
 
 
+@pytest.mark.parametrize("options", [{}, {"whole_loads": True}])
+def test_a_load_split_over_runs_leaves_no_false_alert(spark, tmp_path, options):
+    columns, first, later = "user_id dt loaded_at amount", night_after(DAY), night_after(DAY, 2)
+    runs = [[(1, DAY, first, 400), (2, DAY, first, 300)], [(1, DAY, first, -200), (2, DAY, first, 50)]]
+    for rows in (*runs, [(3, "20181016", later, 1)]):
+        land(tmp_path, "earnings", records(columns, *rows))
+        result = alerts.run_stream_high_earners(spark, str(tmp_path), str(tmp_path / "out"), **options)
+    assert rows_of(result) == [(2, DAY, first, 350, 350)]
+    if not options:
+        assert rows_of(alerts.HighEarnerAlerts(spark, str(tmp_path / "out")).alerts.read()) == [(2, DAY, first, 350)]
+
+
 @pytest.mark.parametrize("task_loads", [alerts.TASK_LOADS, 0])
 def test_files_out_of_order_correct_the_result_and_alert_nobody_twice(spark, feed, monkeypatch, task_loads):
     monkeypatch.setattr(alerts, "TASK_LOADS", task_loads)
@@ -159,6 +171,15 @@ def test_copies_are_recognised_when_too_many_rows_come_back_to_broadcast(spark,
     assert_rows(job.kept.read().select("user_id", "loaded_at"), [(None, night_after(DAY)), (1, night_after(DAY, 400))])
 
 
+def test_a_small_late_file_needs_only_the_kept_rows_of_its_own_day(spark, feed, tmp_path):
+    job, columns = ingest.EarningsDeduplicator(spark, str(tmp_path / "out")), "dt amount"
+    feed(job, columns, ("20181014", 1), (DAY, 5))
+    for file in data_files(f"{job.kept.location}/dt=20181014"):
+        # Corrupted on purpose, so that any read of that day fails.
+        file.write_text("unreadable")
+    assert_rows(feed(job, columns, (DAY, 5), (DAY, 2)), [("20181014", 1, 0, 1, 0), (DAY, 2, 1, 7, 5)])
+
+
 def test_a_file_that_was_written_long_before_it_lands_still_counts(spark, tmp_path):
     job = daily_figures.LiveRevenueOverview(spark)
     land(tmp_path, "earnings", [{"amount": 1}])
