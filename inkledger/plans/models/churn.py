@@ -9,21 +9,19 @@ from inkledger.functions.aggregates import any_row
 from inkledger.operators.combine import left_join_optional_summary
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
 from inkledger.operators.timelines import flagged_days
-from inkledger.plans.models.learning import fit_probability, last_days, log_size, looking_back, next_days
+from inkledger.plans.models.learning import fit_probability, last_days, log_size, looking_back, next_days, training_lags
 from inkledger.sources.inputs import read_input
 from inkledger.sources.workspace import materialize
 
 _HORIZON = 14
+TRAINING_WEEKS = 3
 
-# The model learns from these earlier moments, whose following two weeks are known by the day of scoring.
-_TRAINING_LAGS = (14, 21, 28)
 
-
-def churn_scores(activity: DataFrame, as_of: str) -> DataFrame:
+def churn_scores(activity: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """For each publisher active in the two weeks through ``as_of``, the chance of no activity in the next two.
 
     It rests on how often and how lately they were active, and on whether their snapshots have stopped
-    altogether. No row after ``as_of`` is read.
+    altogether. It learns from ``training_weeks`` earlier moments, a week apart. No row after ``as_of`` is read.
     """
     active, age = F.col("active"), F.col("age")
     active_days = F.count_if(active & last_days(_HORIZON))
@@ -34,11 +32,12 @@ def churn_scores(activity: DataFrame, as_of: str) -> DataFrame:
         "idle_time": log_size(F.min(F.when(active & (age >= 0), age))),
         "unseen_time": F.least(F.min(F.when(age >= 0, age)), F.lit(3)),
     }
-    known = scan_trailing_window(activity, as_of, max(_TRAINING_LAGS) + 2 * _HORIZON)
+    lags = training_lags(_HORIZON, training_weeks)
+    known = scan_trailing_window(activity, as_of, max(lags) + 2 * _HORIZON)
     moments = looking_back(
         flagged_days(known, "user_id", {"seen": F.lit(True), "active": is_active()}),
         as_of,
-        [0, *_TRAINING_LAGS],
+        [0, *lags],
         features | {"active_days": active_days, "left": ~any_row(active & next_days(_HORIZON))},
     )
     examples = materialize(moments.where(F.col("active_days") > 0), "churn_examples")
@@ -46,14 +45,17 @@ def churn_scores(activity: DataFrame, as_of: str) -> DataFrame:
     return examples.where(F.col("lag") == 0).select("user_id", "active_days", probability.alias("churn_probability"))
 
 
-def churn_backtest(activity: DataFrame, as_of: str) -> DataFrame:
+def churn_backtest(activity: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """:func:`churn_scores` beside what then happened."""
     ahead = scan_date_range(activity, add_days(as_of, 1), add_days(as_of, _HORIZON))
     stayed = ahead.where(is_active()).select("user_id", F.lit(False).alias("churned")).distinct()
-    outcomes = left_join_optional_summary(churn_scores(activity, as_of), stayed, ["user_id"], {"churned": True})
+    scores = churn_scores(activity, as_of, training_weeks)
+    outcomes = left_join_optional_summary(scores, stayed, ["user_id"], {"churned": True})
     return outcomes.select("user_id", "active_days", "churned", "churn_probability")
 
 
-def run_publisher_churn_model(spark: SparkSession, data_dir: str, as_of: str = "20181007") -> DataFrame:
+def run_publisher_churn_model(
+    spark: SparkSession, data_dir: str, as_of: str = "20181007", training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Predict which recently active publishers will stay inactive for the next two weeks."""
-    return churn_backtest(read_input(spark, data_dir, "activity"), as_of)
+    return churn_backtest(read_input(spark, data_dir, "activity"), as_of, training_weeks)

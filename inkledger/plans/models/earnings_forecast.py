@@ -8,15 +8,13 @@ from inkledger.functions.aggregates import money_total, total
 from inkledger.operators.combine import left_join_optional_summary
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
 from inkledger.operators.timelines import entity_days
-from inkledger.plans.models.learning import fit_median, last_days, log_size, looking_back, next_days
+from inkledger.plans.models.learning import fit_median, last_days, log_size, looking_back, next_days, training_lags
 from inkledger.sources.inputs import read_input
 from inkledger.sources.workspace import materialize
 
 _WEEK = 7
 _HISTORY_DAYS = 28
-
-# The model learns from these earlier moments, whose following week is known by the day of the forecast.
-_TRAINING_LAGS = (7, 14, 21, 28)
+TRAINING_WEEKS = 4
 
 # How much of its weight an earning day keeps from one day to the next, in judging how often one occurs.
 _MEMORY = 0.8
@@ -25,12 +23,12 @@ _MEMORY = 0.8
 _MISSED_DAYS = 3
 
 
-def earnings_forecast(earnings: DataFrame, as_of: str) -> DataFrame:
+def earnings_forecast(earnings: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """For each publisher with earnings in the four weeks through ``as_of``, the median amount of the next week.
 
     Earnings are heavy-tailed and publishers stop abruptly, so the model fits the median of the logarithm,
-    which neither a viral day nor a departure pulls far. No row after ``as_of`` is read. With no history to
-    learn from, the forecast is last week's amount.
+    which neither a viral day nor a departure pulls far. It learns from the last ``training_weeks`` weeks, and no
+    row after ``as_of`` is read. With no history to learn from, the forecast is last week's amount.
     """
     age, amount, seen = F.col("age"), F.col("amount"), last_days(_HISTORY_DAYS)
     summary = {
@@ -53,9 +51,10 @@ def earnings_forecast(earnings: DataFrame, as_of: str) -> DataFrame:
         "typical_week": going * log_size(F.col("typical_day") * frequency * _WEEK),
         "frequency": going * frequency,
     }
-    known = scan_trailing_window(earnings, as_of, max(_TRAINING_LAGS) + _HISTORY_DAYS)
+    lags = training_lags(_WEEK, training_weeks)
+    known = scan_trailing_window(earnings, as_of, max(lags) + _HISTORY_DAYS)
     days = entity_days(known, "user_id", {"amount": money_total()})
-    moments = looking_back(days, as_of, [0, *_TRAINING_LAGS], summary).where(F.col("days") > 0)
+    moments = looking_back(days, as_of, [0, *lags], summary).where(F.col("days") > 0)
     examples = materialize(moments.withColumns(features), "forecast_examples")
 
     estimate = fit_median(examples.where(F.col("lag") > 0), list(features), "next_week")
@@ -65,14 +64,17 @@ def earnings_forecast(earnings: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def forecast_backtest(earnings: DataFrame, as_of: str) -> DataFrame:
+def forecast_backtest(earnings: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """:func:`earnings_forecast` beside what was then earned."""
     ahead = scan_date_range(earnings, add_days(as_of, 1), add_days(as_of, _WEEK))
     actual = ahead.groupBy("user_id").agg(money_total().alias("actual_amount"))
-    outcomes = left_join_optional_summary(earnings_forecast(earnings, as_of), actual, ["user_id"], {"actual_amount": 0})
+    forecast = earnings_forecast(earnings, as_of, training_weeks)
+    outcomes = left_join_optional_summary(forecast, actual, ["user_id"], {"actual_amount": 0})
     return outcomes.select("user_id", "last_week_amount", "actual_amount", "forecast_amount")
 
 
-def run_weekly_earnings_forecast(spark: SparkSession, data_dir: str, as_of: str = "20181014") -> DataFrame:
+def run_weekly_earnings_forecast(
+    spark: SparkSession, data_dir: str, as_of: str = "20181014", training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Forecast each publisher's earnings for the coming week."""
-    return forecast_backtest(read_input(spark, data_dir, "earnings"), as_of)
+    return forecast_backtest(read_input(spark, data_dir, "earnings"), as_of, training_weeks)

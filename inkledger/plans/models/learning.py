@@ -20,10 +20,15 @@ _PRIOR_STRENGTH = 3.0
 # Scores are rounded so that they do not show the order in which tasks happened to add up.
 _SCORE_DECIMALS = 6
 
-_REWEIGHTING_PASSES = 4
+# The median fit has settled when a pass moves its estimates by less than this, as a root mean square.
+MEDIAN_TOLERANCE = 5e-4
+_MAX_PASSES = 1000
 _SMALLEST_RESIDUAL = 0.1
 _RIDGE = 1e-3
 
+# Any multiple of a reweighting step below 2 still lowers the error, and a large one saves about half the passes.
+_OVERSHOOT = 1.8
+
 
 def looking_back(days: DataFrame, as_of: str, lags: Sequence[int], measures: Mapping[str, Column]) -> DataFrame:
     """Each publisher's ``measures`` as they stood ``lag`` days before ``as_of``, for every lag.
@@ -37,6 +42,13 @@ def looking_back(days: DataFrame, as_of: str, lags: Sequence[int], measures: Map
     return aged.groupBy("user_id", "lag").agg(*named(measures))
 
 
+def training_lags(horizon: int, weeks: int) -> list[int]:
+    """The moments that a model learns from, a week apart. The last is just early enough to know its outcome."""
+    if weeks < 1:
+        raise ValueError(f"training_weeks must be at least 1, got {weeks}")
+    return [horizon + 7 * week for week in range(weeks)]
+
+
 def last_days(days: int) -> Column:
     """In :func:`looking_back`, the days that end at the moment looked from."""
     return F.col("age").between(0, days - 1)
@@ -68,26 +80,40 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     return F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS)
 
 
-def fit_median(examples: DataFrame, features: Sequence[str], target: str) -> Column | None:
+def fit_median(
+    examples: DataFrame, features: Sequence[str], target: str, tolerance: float = MEDIAN_TOLERANCE
+) -> Column | None:
     """A linear estimate of the median of ``target``; ``None`` without examples.
 
     Least squares is repeated with each example weighted down by its last error, which tends to the least
-    absolute error. A pass is one aggregation that returns the weighted cross products.
+    absolute error. A pass is one aggregation that returns the weighted cross products. Passes go on until the
+    estimates have settled; ``ArithmeticError`` is raised if they never do.
     """
-    columns = [F.lit(1.0), *_as_doubles([*features, target])]
-    upper = np.triu_indices(len(columns))
-    weight = F.lit(1.0)
-    for _ in range(_REWEIGHTING_PASSES):
-        products = (F.sum(F.col("weight") * columns[i] * columns[j]) for i, j in zip(*upper))
-        sums = examples.withColumn("weight", weight).agg(*products).first()
-        if sums[0] is None:
-            return None
-        moments = np.zeros((len(columns), len(columns)))
-        moments[upper] = moments.T[upper] = sums
-        coefficients = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(columns) - 1), moments[:-1, -1])
-        estimate = _linear(coefficients, features)
-        weight = 1 / F.greatest(F.abs(estimate - F.col(target)), F.lit(_SMALLEST_RESIDUAL))
-    return F.round(estimate, _SCORE_DECIMALS)
+    size = len(features) + 2
+    values = examples.select(F.array(F.lit(1.0), *_as_doubles([*features, target])).alias("x"))
+    upper = np.triu_indices(size)
+    products = [f"sum(weight * x[{i}] * x[{j}])" for i, j in zip(*upper)]
+
+    def moments_under(weight: str) -> np.ndarray:
+        moments = np.zeros((size, size))
+        sums = values.selectExpr("x", f"{weight} AS weight").selectExpr(*products).first()
+        moments[upper] = moments.T[upper] = [total or 0.0 for total in sums]
+        return moments
+
+    def solve(moments: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(size - 1), moments[:-1, -1])
+
+    plain = moments_under("1D")
+    if not plain[0, 0]:
+        return None
+    coefficients = solve(plain)
+    for _ in range(_MAX_PASSES):
+        error = " + ".join(f"{factor:.17e} * x[{place}]" for place, factor in enumerate([*coefficients, -1]))
+        step = solve(moments_under(f"1 / greatest(abs({error}), {_SMALLEST_RESIDUAL}D)")) - coefficients
+        coefficients += _OVERSHOOT * step
+        if step @ plain[:-1, :-1] @ step <= tolerance**2 * plain[0, 0]:
+            return F.round(_linear(coefficients, features), _SCORE_DECIMALS)
+    raise ArithmeticError(f"the median of {target} did not settle in {_MAX_PASSES} passes")
 
 
 def _as_doubles(names: Sequence[str]) -> list[Column]:

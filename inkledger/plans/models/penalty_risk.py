@@ -9,24 +9,24 @@ from inkledger.functions.numbers import default_if_null, safe_divide
 from inkledger.operators.combine import left_join_optional_summary, stack
 from inkledger.operators.filters import scan_date_range, scan_through, scan_trailing_window
 from inkledger.operators.timelines import entity_days
-from inkledger.plans.models.learning import fit_probability, last_days, log_size, looking_back, next_days
+from inkledger.plans.models.learning import fit_probability, last_days, log_size, looking_back, next_days, training_lags
 from inkledger.sources.inputs import read_inputs
 from inkledger.sources.workspace import materialize
 
 _HORIZON = 14
-
-# The model learns from these earlier moments, whose following two weeks are known by the day of scoring.
-_TRAINING_LAGS = (14, 21, 28)
+TRAINING_WEEKS = 3
 
 # How much of its weight a past fine keeps from one day to the next.
 _FINE_MEMORY = 0.98
 
 
-def penalty_scores(earnings: DataFrame, penalties: DataFrame, as_of: str) -> DataFrame:
+def penalty_scores(
+    earnings: DataFrame, penalties: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """For each publisher with earnings in the two weeks through ``as_of``, the chance of a fine in the next two.
 
-    It rests on their past fines and on the size, steadiness and device mix of their traffic. No row after
-    ``as_of`` is read.
+    It rests on their past fines and on the size, steadiness and device mix of their traffic. It learns from
+    ``training_weeks`` earlier moments, a week apart. No row after ``as_of`` is read.
     """
     age, fined = F.col("age"), F.col("fined")
     recent = F.col("earned") & last_days(_HORIZON)
@@ -48,14 +48,15 @@ def penalty_scores(earnings: DataFrame, penalties: DataFrame, as_of: str) -> Dat
         "past_penalty_days": F.count_if(fined & (age >= 0)),
         "fined_next": any_row(fined & next_days(_HORIZON)),
     }
+    lags = training_lags(_HORIZON, training_weeks)
     rows = stack(
         [
-            scan_trailing_window(earnings, as_of, max(_TRAINING_LAGS) + _HORIZON).withColumn("fine", F.lit(False)),
+            scan_trailing_window(earnings, as_of, max(lags) + _HORIZON).withColumn("fine", F.lit(False)),
             scan_through(penalties, as_of).withColumn("fine", F.lit(True)),
         ]
     )
     daily = {"earned": any_row(~F.col("fine")), "fined": any_row(F.col("fine"))} | sums(["pv", "pc_pv", "wap_pv"])
-    moments = looking_back(entity_days(rows, "user_id", daily), as_of, [0, *_TRAINING_LAGS], features | outcome)
+    moments = looking_back(entity_days(rows, "user_id", daily), as_of, [0, *lags], features | outcome)
     examples = materialize(moments.where("earning"), "penalty_examples")
     probability = fit_probability(examples.where(F.col("lag") > 0), list(features), "fined_next")
     return examples.where(F.col("lag") == 0).select(
@@ -63,15 +64,19 @@ def penalty_scores(earnings: DataFrame, penalties: DataFrame, as_of: str) -> Dat
     )
 
 
-def penalty_backtest(earnings: DataFrame, penalties: DataFrame, as_of: str) -> DataFrame:
+def penalty_backtest(
+    earnings: DataFrame, penalties: DataFrame, as_of: str, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """:func:`penalty_scores` beside what then happened."""
     ahead = scan_date_range(penalties, add_days(as_of, 1), add_days(as_of, _HORIZON))
     fined = ahead.select("user_id", F.lit(True).alias("penalised")).distinct()
-    scores = penalty_scores(earnings, penalties, as_of)
+    scores = penalty_scores(earnings, penalties, as_of, training_weeks)
     outcomes = left_join_optional_summary(scores, fined, ["user_id"], {"penalised": False})
     return outcomes.select("user_id", "past_penalty_days", "penalised", "penalty_probability")
 
 
-def run_penalty_risk_model(spark: SparkSession, data_dir: str, as_of: str = "20181007") -> DataFrame:
+def run_penalty_risk_model(
+    spark: SparkSession, data_dir: str, as_of: str = "20181007", training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Score earning publishers by their risk of a penalty in the next two weeks."""
-    return penalty_backtest(*read_inputs(spark, data_dir, "earnings", "penalties"), as_of)
+    return penalty_backtest(*read_inputs(spark, data_dir, "earnings", "penalties"), as_of, training_weeks)

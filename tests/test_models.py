@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from inkledger.dates import add_days
 from inkledger.plans.engagement.traffic_index import run_like_for_like_traffic_index, traffic_index
 from inkledger.plans.lifecycle.uplift import approval_uplift
-from inkledger.plans.models import audit_outcome, churn, earnings_forecast, penalty_risk
+from inkledger.plans.models import audit_outcome, churn, earnings_forecast, learning, penalty_risk
 from inkledger.plans.models.device_rates import device_rates, run_device_rate_regression
-from inkledger.plans.models.learning import fit_probability
+from inkledger.plans.models.learning import MEDIAN_TOLERANCE, fit_median, fit_probability
 from inkledger.plans.models.traffic_profiles import PROFILE_SHARES, publisher_segments, run_publisher_segments
 from inkledger.plans.risk.fake_traffic import fraud_scores, run_traffic_fraud_scores
 from inkledger.sources.inputs import read_inputs
@@ -238,10 +238,32 @@ def test_planted_fraud_tops_the_scores_with_the_right_reason(spark):
     assert_rows(worst.select("user_id", "main_signal"), [(0, "wap_share"), (1, "unmeasured_views")])
 
 
-def test_high_fraud_scores_foreshadow_fines_that_the_model_never_saw(spark, data_dir):
-    scores = run_traffic_fraud_scores(spark, data_dir).toPandas()
+def test_the_median_fit_stops_where_further_passes_change_nothing_material(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    sizes = draw.random(2000) * 5
+    examples = frame(spark, "x double, y double", zip(sizes, 1 + 2 * sizes + draw.lognormal(size=2000)))
+    usual, strict = (fit_median(examples, ["x"], "y", MEDIAN_TOLERANCE * factor) for factor in (1, 0.01))
+    moved, above = examples.select(F.max(F.abs(usual - strict)), F.avg((F.col("y") > usual).cast("int"))).first()
+    assert moved < 0.005 and above == pytest.approx(0.5, abs=0.01)
+    monkeypatch.setattr(learning, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        fit_median(examples, ["x"], "y")
+
+
+def test_high_fraud_scores_foreshadow_fines_among_publishers_that_played_no_part_in_their_design(spark, sample_data):
+    scores = run_traffic_fraud_scores(spark, str(sample_data / "sf0.01")).toPandas()
+    fined = is_soon_fined(scores, sample_data / "sf0.01")
+    assert fined[scores.fraud_score > scores.fraud_score.quantile(0.9)].mean() > 1.5 * fined.mean()
+
+
+def is_soon_fined(scores: pd.DataFrame, data_dir) -> pd.Series:
     fines = duckdb_rows(data_dir, "SELECT user_id, dt FROM penalties")
     before_a_fine = Counter((user, add_days(dt, -n)) for user, dt in fines for n in range(6))
-    fined = pd.Series([day in before_a_fine for day in zip(scores.user_id, scores["dt"])])
+    return pd.Series([day in before_a_fine for day in zip(scores.user_id, scores["dt"])])
+
+
+def test_high_fraud_scores_foreshadow_the_fines_that_their_damping_was_chosen_on(spark, data_dir):
+    scores = run_traffic_fraud_scores(spark, data_dir).toPandas()
+    fined = is_soon_fined(scores, data_dir)
     assert fined[scores.fraud_score > scores.fraud_score.quantile(0.9)].mean() > 2 * fined.mean()
     assert fined[scores.fraud_score > scores.fraud_score.quantile(0.995)].mean() > 4 * fined.mean()
