@@ -1,11 +1,18 @@
 """The NumPy side of the neighbour search: a division of space into cells, and distances between points."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _NO_CHILD = -1
 _SAMPLE_POINTS_PER_BOUND = 128
+_ROUTED_AT_ONCE = 2048
+
+
+def coordinates(points: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([points[name].to_numpy() for name in features])
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -45,7 +52,7 @@ class CellTree:
             part[:] = part[part[:, axis].argsort()]
             steps = np.flatnonzero(np.diff(part[:, axis])) + 1
             half = steps[np.abs(steps - len(part) / 2).argmin()]
-            cut = (part[half - 1, axis] + part[half, axis]) / 2
+            cut = min((part[half - 1, axis] + part[half, axis]) / 2, np.nextafter(part[half, axis], -np.inf))
             on_axis = np.arange(len(low)) == axis
             splits.append((axis, cut, len(regions)))
             regions.append((start, start + half, low, np.where(on_axis, cut, high)))
@@ -84,3 +91,24 @@ class CellTree:
             index, lower = index[reached & ~is_cell], self.lower_child[node[reached & ~is_cell]]
             index, node = np.tile(index, 2), np.concatenate([lower, lower + 1])
         return np.concatenate(indexes), np.concatenate(cells)
+
+
+def route(
+    points: pa.Table, guides: pa.Table, features: Sequence[str], k: int, guides_per_part: int, within_reach: bool
+) -> pa.Table:
+    """Add the ``part`` of their cell that points lie in, or a row for every part ``within_reach``.
+
+    The guides are candidates, so on the way they also shorten the ``reach`` of the points that seek.
+    """
+    tree = CellTree.build(coordinates(guides.sort_by("id"), features), guides_per_part)
+    at, reach = coordinates(points, features), points["reach"].to_numpy().copy()
+    seekers = np.flatnonzero(points["seeks"].to_numpy())
+    chunks = np.array_split(seekers, len(seekers) // _ROUTED_AT_ONCE + 1)
+    if within_reach:
+        visits = [tree.cells_within(at[chunk], reach[chunk]) for chunk in chunks]
+        rows = np.concatenate([chunk[visitors] for chunk, (visitors, _) in zip(chunks, visits)])
+        return points.take(rows).append_column("part", pa.array(np.concatenate([parts for _, parts in visits])))
+    for chunk in chunks:
+        reach[chunk] = np.minimum(reach[chunk], tree.reach(at[chunk], k))
+    nearer = points.set_column(points.column_names.index("reach"), "reach", pa.array(reach))
+    return nearer.append_column("part", pa.array(tree.cell_of(at)))

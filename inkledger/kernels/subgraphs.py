@@ -1,9 +1,8 @@
 """What a task can work out from its own piece of a graph."""
 
-from collections import defaultdict, deque
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _DISTANCES = pa.schema({"node": pa.int64(), "hops": pa.int32(), "source": pa.int64()})
 
@@ -28,25 +27,40 @@ def best_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[by_rank], "component": nodes[by_rank][root]})
 
 
+class _Links:
+    """The links from one side of a bipartite graph to the other, and the least source that each target has got."""
+
+    def __init__(self, origins: np.ndarray, targets: np.ndarray):
+        self._targets = targets[np.argsort(origins)]
+        self._degrees = np.bincount(origins)
+        self._ends = np.cumsum(self._degrees)
+        self.reached = np.zeros(targets.max() + 1, bool)
+        self.sources = np.full(len(self.reached), np.iinfo(np.int64).max)
+
+    def advance(self, frontier: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Pass the frontier's sources on to the targets that it reaches first, and return those."""
+        degrees = self._degrees[frontier]
+        links = np.arange(degrees.sum()) + np.repeat(self._ends[frontier] - np.cumsum(degrees), degrees)
+        targets, offers = self._targets[links], np.repeat(sources[frontier], degrees)
+        is_new = ~self.reached[targets]
+        np.minimum.at(self.sources, targets[is_new], offers[is_new])
+        self.reached[targets] = True
+        return np.unique(targets[is_new])
+
+
 def search_outwards(links: pa.Table) -> pa.Table:
     """``hops`` and the least nearest ``source`` for the nodes that have none yet, by breadth-first search.
 
     ``links`` holds whole components as ``node`` and ``token``. The nodes to start from all have equal ``hops``.
     """
-    tokens_of, holders_of, nearest = defaultdict(list), defaultdict(list), {}
-    for node, token, hops, source in zip(*links.select(["node", "token", "hops", "source"]).to_pydict().values()):
-        tokens_of[node].append(token)
-        holders_of[token].append(node)
-        if hops is not None:
-            nearest[node] = (hops, source)
-
-    queue, found = deque(sorted(nearest, key=nearest.get)), []
-    while queue:
-        node = queue.popleft()
-        hops, source = nearest[node]
-        for holder in (holder for token in tokens_of[node] for holder in holders_of.pop(token, ())):
-            if holder not in nearest:
-                nearest[holder] = (hops + 1, source)
-                queue.append(holder)
-                found.append({"node": holder, "hops": hops + 1, "source": source})
-    return pa.Table.from_pylist(found, _DISTANCES)
+    names, nodes = np.unique(links["node"].to_numpy(), return_inverse=True)
+    tokens = pc.dictionary_encode(links["token"].combine_chunks()).indices.to_numpy()
+    to_tokens, to_nodes = _Links(nodes, tokens), _Links(tokens, nodes)
+    origins = nodes[links["hops"].is_valid().to_numpy()]
+    to_nodes.reached[origins], to_nodes.sources[origins] = True, links["source"].drop_null().to_numpy()
+
+    hops, frontier, distance = np.zeros(len(names), np.int32), np.unique(origins), pc.min(links["hops"]).as_py()
+    while frontier.size:
+        frontier = to_nodes.advance(to_tokens.advance(frontier, to_nodes.sources), to_tokens.sources)
+        hops[frontier] = distance = distance + 1
+    return pa.table([names, hops, to_nodes.sources], schema=_DISTANCES).filter(hops > 0)

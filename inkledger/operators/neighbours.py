@@ -1,27 +1,30 @@
 """An exact nearest-neighbour join for points of a few dimensions.
 
-Space is cut into cells along a sample of the candidates. The sample also tells each seeker how far away its
-neighbours can be at most, so it is sent only to the cells within that reach. The sample steers the work and
-never the answer: every candidate that could be a neighbour is compared.
+Space is cut into cells along a sample of the candidates, and every crowded cell is cut again along a sample of its
+own, so the number of cells follows the input. A seeker first searches its own cell, which tells how far away its
+neighbours can be at most, and is then sent to the cells within that reach. Samples steer the work and never the
+answer: every candidate that could be a neighbour is compared.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.kernels.batches import in_chunks
-from inkledger.kernels.cells import CellTree, squared_distances
+from inkledger.functions.hashing import uniform_draw
+from inkledger.kernels.cells import coordinates, route, squared_distances
 from inkledger.operators.combine import stack
 from inkledger.operators.ranking import top_n_per_group
-from inkledger.sources.workspace import materialize, materialize_measured
+from inkledger.operators.skew import shuffle_join, spread_join
+from inkledger.sources.workspace import Counted, materialize, materialize_counted
 
-# The sample's size bounds the tree, and with it the number of cells, whatever the size of the input.
-_MAX_SAMPLE = 500_000
 _SAMPLE_PER_CELL = 64
-_ROUTED_AT_ONCE = 2048
+
+# About how many points of one cell a task places at a time.
+_TASK_POINTS = 200_000
 
 
 def nearest_neighbours(
@@ -31,84 +34,112 @@ def nearest_neighbours(
     features: Sequence[str],
     k: int,
     cell_rows: int = 1024,
+    sample_rows: int = 32_768,
 ) -> DataFrame:
     """Each seeker's ``k`` nearest candidates, as ``id_column``, ``position``, ``neighbour`` and ``distance``.
 
     Distance is Euclidean over the finite, non-null ``features``, and ties go to the lesser id. Ids are
-    unique whole numbers. ``cell_rows`` is about how many candidates are compared at a time.
+    unique whole numbers. ``cell_rows`` is about how many candidates a cell ends up with, and ``sample_rows``
+    about how many at most guide the cutting of one cell.
     """
-    features = list(features)
     # Of the candidates at one and the same point, only the k least ids can be anybody's neighbours.
     eligible = top_n_per_group(candidates, features, [id_column], k)
-    both = stack(
+    points = stack(
         side.select(F.col(id_column).cast("long").alias("id"), *features, F.lit(seeks).alias("seeks"))
         for side, seeks in ((seekers, True), (eligible, False))
     )
-    points, counted = materialize_measured(both, "points", candidates=F.count_if(~F.col("seeks")))
-
-    fraction = min(1.0, _SAMPLE_PER_CELL / cell_rows, _MAX_SAMPLE / max(counted["candidates"], 1))
-    sample = points.where(~F.col("seeks")).select(features).sample(fraction, seed=0).toArrow()
-    tree = CellTree.build(np.column_stack([column.to_numpy() for column in sample.columns]), _SAMPLE_PER_CELL)
-
-    placed = materialize(_place(points, features, tree, k), "cells")
-    nearest = top_n_per_group(_compare(placed, features, k, 2 * cell_rows), ["id"], ["distance", "neighbour"], k)
+    search = CellSearch(list(features), k, cell_rows, sample_rows)
+    nearest = search.compare(search.place(points))
     return nearest.select(F.col("id").alias(id_column), "position", "neighbour", "distance")
 
 
-def _place(points: DataFrame, features: list[str], tree: CellTree, k: int) -> DataFrame:
-    """A candidate once, in its own ``cell``; a seeker once for every cell within its ``reach``."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_chunks(batches, _ROUTED_AT_ONCE):
-            at = np.column_stack([rows[name].to_numpy() for name in features])
-            seeks = rows["seeks"].to_numpy(zero_copy_only=False)
-            seeking, staying = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-            reach = np.zeros(len(rows))
-            reach[seeking] = tree.reach(at[seeking], k)
-            visitor, visited = tree.cells_within(at[seeking], reach[seeking])
-            index = np.concatenate([staying, seeking[visitor]])
-            cell = np.concatenate([tree.cell_of(at[staying]), visited])
-            placed = rows.take(index).append_column("cell", pa.array(cell))
-            yield placed.append_column("reach", pa.array(reach[index]))
-
-    return points.mapInArrow(place, f"{points.schema.toDDL()}, cell long, reach double")
-
-
-def _compare(placed: DataFrame, features: list[str], k: int, tile_rows: int) -> DataFrame:
-    """Each seeker's ``k`` nearest per tile. A crowded cell is a grid of tiles, so no group is ever large."""
-    seeks = F.col("seeks")
-    grids = placed.groupBy("cell").agg(
-        F.ceil(F.count_if(seeks) / tile_rows).alias("rows"),
-        F.ceil(F.count_if(~seeks) / tile_rows).alias("columns"),
-    )
-
-    def tiles(count: str, in_one: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("id"), count))
-        return F.explode(F.when(in_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+@dataclass(frozen=True)
+class CellSearch:
+    """The steps of the join, over points with an ``id``, the ``features``, and whether each ``seeks``."""
+
+    features: list[str]
+    k: int
+    cell_rows: int
+    sample_rows: int
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """A candidate once, in its own ``cell``; a seeker once for every cell within its squared ``reach``."""
+        whole_space = F.lit(0).cast("long")
+        points, levels = materialize(points.withColumns({"cell": whole_space, "reach": F.lit(np.inf)}), "points"), []
+        while (guides := self._guides(points)).at_most:
+            levels.append(guides.rows)
+            points = self._descend(points, guides.rows, within_reach=False)
+        if not levels:
+            return points
+        at_home = self.compare(points).where(F.col("position") == self.k).select("id", "squared")
+        seekers = shuffle_join(points.where("seeks"), at_home, ["id"], "left")
+        seekers = seekers.withColumns({"cell": whole_space, "reach": F.least("reach", "squared")}).drop("squared")
+        for level in levels:
+            seekers = self._descend(seekers, level, within_reach=True)
+        return stack([seekers, points.where(~F.col("seeks"))])
+
+    def _guides(self, points: DataFrame) -> Counted:
+        """A sample of the candidates of every crowded cell."""
+        candidates = points.where(~F.col("seeks"))
+        most = 4 * max(self.cell_rows, self.k, _SAMPLE_PER_CELL)
+        crowded = materialize_counted(candidates.groupBy("cell").count().where(F.col("count") > most), "crowded")
+        if not crowded.at_most:
+            return crowded
+        wanted = max(self.sample_rows, 2 * _SAMPLE_PER_CELL)
+        fraction = F.least(F.lit(_SAMPLE_PER_CELL / self.cell_rows), wanted / F.col("count"))
+        sized = spread_join(candidates, crowded.rows, ["cell"], ["id"], few_rows=crowded.at_most)
+        drawn = sized.where(uniform_draw(["cell", "id"], 0) < fraction)
+        return materialize_counted(drawn.select("cell", "id", *self.features), "guides")
+
+    def _descend(self, points: DataFrame, guides: DataFrame, within_reach: bool) -> DataFrame:
+        """Move points into the parts of their cells. All tasks of a cell get its guides, and so cut it alike."""
+        features, k = self.features, self.k
+        tasks = points.groupBy("cell").agg(F.ceil(F.count("*") / _TASK_POINTS).alias("tasks"))
+        sizes = materialize_counted(tasks, "cell-sizes")
+
+        def dealt(rows: DataFrame, task: Column):
+            sized = spread_join(rows, sizes.rows, ["cell"], ["id"], few_rows=sizes.at_most)
+            return sized.withColumn("task", task).drop("tasks").groupBy("cell", "task")
+
+        def place(rows: pa.Table, sample: pa.Table) -> pa.Table:
+            return route(rows.drop_columns("task"), sample, features, k, _SAMPLE_PER_CELL, within_reach)
+
+        own_task, every_task = F.pmod(F.xxhash64("id"), "tasks"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+        together = dealt(points, own_task).cogroup(dealt(guides, every_task))
+        routed = together.applyInArrow(place, f"{points.schema.toNullable().toDDL()}, part long")
+        return materialize(routed.withColumn("cell", F.xxhash64("cell", "part")).drop("part"), "cells")
+
+    def compare(self, placed: DataFrame) -> DataFrame:
+        """Each seeker's ``k`` nearest in its cells. A cell is a grid of tiles, so no group is ever large."""
+        features, k, seeks, tile_rows = self.features, self.k, F.col("seeks"), 2 * self.cell_rows
+        sizes = placed.groupBy("cell").agg(
+            F.ceil(F.count_if(seeks) / tile_rows).alias("rows"),
+            F.ceil(F.count_if(~seeks) / tile_rows).alias("columns"),
+        )
+        grids = materialize_counted(sizes.where((F.col("rows") > 0) & (F.col("columns") > 0)), "grids")
 
-    # There is one grid per cell, so the bound on the sample also bounds what is broadcast.
-    tiled = (
-        placed.join(F.broadcast(grids.where((F.col("rows") > 0) & (F.col("columns") > 0))), "cell")
-        .withColumn("row", tiles("rows", seeks))
-        .withColumn("column", tiles("columns", ~seeks))
-        .drop("rows", "columns")
-    )
+        def tiles(count: str, in_one: Column) -> Column:
+            own = F.array(F.pmod(F.xxhash64("id"), count))
+            return F.explode(F.when(in_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        at = np.column_stack([tile[name].to_numpy() for name in features])
-        ids, seeking = tile["id"].to_numpy(), tile["seeks"].to_numpy()
-        squared = squared_distances(at[seeking], at[~seeking])
-        limit = tile["reach"].to_numpy()[seeking]
-        if squared.shape[1] > k:
-            limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
-        seeker, candidate = np.nonzero(squared <= limit[:, None])
-        return pa.table(
-            {
-                "id": ids[seeking][seeker],
-                "neighbour": ids[~seeking][candidate],
-                "distance": np.sqrt(squared[seeker, candidate]),
-            }
+        tiled = (
+            spread_join(placed, grids.rows, ["cell"], ["id"], few_rows=grids.at_most)
+            .withColumn("row", tiles("rows", seeks))
+            .withColumn("column", tiles("columns", ~seeks))
+            .drop("rows", "columns")
         )
 
-    grouped = tiled.groupBy("cell", "row", "column")
-    return grouped.applyInArrow(compare, "id long, neighbour long, distance double")
+        def compare_tile(tile: pa.Table) -> pa.Table:
+            at, ids, seeking = coordinates(tile, features), tile["id"].to_numpy(), tile["seeks"].to_numpy()
+            squared = squared_distances(at[seeking], at[~seeking])
+            limit = tile["reach"].to_numpy()[seeking]
+            if squared.shape[1] > k:
+                limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
+            seeker, other = np.nonzero(squared <= limit[:, None])
+            return pa.table(
+                {"id": ids[seeking][seeker], "neighbour": ids[~seeking][other], "squared": squared[seeker, other]}
+            )
+
+        grouped = tiled.groupBy("cell", "row", "column")
+        near = grouped.applyInArrow(compare_tile, "id long, neighbour long, squared double")
+        return top_n_per_group(near.withColumn("distance", F.sqrt("squared")), ["id"], ["distance", "neighbour"], k)

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from inkledger.jobs import plain_sql
 from inkledger.kernels.cells import CellTree
-from inkledger.operators.neighbours import nearest_neighbours
+from inkledger.operators import neighbours
+from inkledger.operators.neighbours import CellSearch, nearest_neighbours
 from inkledger.plans.models.traffic_profiles import run_traffic_profiles
 from inkledger.plans.risk.related_accounts import run_removed_account_lookalikes
 from tests.support import assert_rows, duckdb_rows, frame
@@ -30,8 +32,9 @@ def assert_exact(spark, seekers: np.ndarray, candidates: np.ndarray, **options)
     assert_rows(nearest_neighbours(*frames, "id", ["x", "y", "z"], 10, **options), brute_force(*sides, 10))
 
 
-@pytest.mark.parametrize("cell_rows", [16, 256])
-def test_clusters_copies_ties_and_outliers(spark, many_tasks, cell_rows):
+@pytest.mark.parametrize("options", [{"cell_rows": 16}, {"cell_rows": 256}, {"cell_rows": 16, "sample_rows": 200}])
+def test_clusters_copies_ties_and_outliers(spark, many_tasks, monkeypatch, options):
+    monkeypatch.setattr(neighbours, "_TASK_POINTS", 1000)
     draw = np.random.default_rng(5)
 
     def cloud(size: int) -> np.ndarray:
@@ -39,7 +42,7 @@ def test_clusters_copies_ties_and_outliers(spark, many_tasks, cell_rows):
         lattice, copies = draw.integers(0, 4, (size, 3)) / 4, np.zeros((size, 3))
         return draw.permutation(np.vstack([spread, clump, lattice, copies, draw.normal(0, 1e3, (3, 3))]))
 
-    assert_exact(spark, cloud(50), cloud(800), cell_rows=cell_rows)
+    assert_exact(spark, cloud(50), cloud(800), **options)
 
 
 @pytest.mark.parametrize("candidates", [0, 3, 40])
@@ -56,6 +59,18 @@ def test_a_seeker_visits_few_of_many_cells():
     assert len(visitors) / len(seekers) < 15
 
 
+def test_comparisons_per_seeker_stay_flat_when_candidates_outgrow_the_sample(spark):
+    def comparisons(candidates: int) -> float:
+        axes = {axis: F.xxhash64("id", F.lit(axis)) / 2.0**63 for axis in "xyz"}
+        points = spark.range(-300, candidates).withColumns(axes | {"seeks": F.col("id") < 0})
+        cells = CellSearch(list(axes), k=10, cell_rows=64, sample_rows=2000).place(points).groupBy("cell")
+        pairs = cells.agg((F.count_if("seeks") * F.count_if(~F.col("seeks"))).alias("pairs"))
+        return pairs.agg(F.sum("pairs")).first()[0] / 300
+
+    # Halving leaves cells anywhere between half full and full. A fixed number of cells would give about ten times.
+    assert comparisons(100_000) < 2 * comparisons(10_000)
+
+
 def test_lookalikes_are_the_true_nearest(spark, sample_data):
     data_dir = sample_data / "sf0.1"
     profiles = duckdb_rows(data_dir, plain_sql(run_traffic_profiles))
