@@ -10,22 +10,38 @@ from inkledger.functions.hashing import uniform_draw
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.aggregation import grouped_sums
 from inkledger.operators.ranking import positive_totals, top_n_per_group
+from inkledger.operators.skew import spread_join
 from inkledger.sources.inputs import read_input
+from inkledger.sources.workspace import materialize_measured
 
 _PERCENTILES = (50, 90, 99)
 
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
 
+# The sketch holds doubles, which keep every cent of an amount below this.
+_EXACT_AS_DOUBLE = 10**13
+
 
 def earning_quantiles(earnings: DataFrame) -> DataFrame:
-    """Per month and channel: percentiles of what a publisher earns in a day, within 0.05% of their rank."""
-    days = earnings.where(has_user()).groupBy("user_id", "dt", CHANNEL).agg(money_total().alias("amount"))
+    """Per month and channel: percentiles of what a publisher earns in a day, within 0.05% of their rank.
+
+    Each is one of the daily totals. Should any be too large for the sketch, a second pass finds the nearest.
+    """
+    daily = earnings.where(has_user()).groupBy("user_id", "dt", CHANNEL).agg(money_total().alias("amount"))
+    days = daily.withColumn("group", F.struct(month_key().alias("month_key"), CHANNEL))
+    names = [f"p{percent}_amount" for percent in _PERCENTILES]
     quantiles = F.percentile_approx("amount", [percent / 100 for percent in _PERCENTILES], _RANK_ACCURACY)
-    return days.groupBy(month_key().alias("month_key"), CHANNEL).agg(
-        F.count("*").alias("user_days"),
-        *(quantiles[place].alias(f"p{percent}_amount") for place, percent in enumerate(_PERCENTILES)),
+    sketched = days.groupBy("group").agg(
+        F.count("*").alias("user_days"), *(quantiles[place].alias(name) for place, name in enumerate(names))
     )
+    largest = F.max(F.greatest(*map(F.abs, names)))
+    estimates, found = materialize_measured(sketched, "quantiles", groups=F.count("*"), largest=largest)
+    if (found["largest"] or 0) >= _EXACT_AS_DOUBLE:
+        nearest = (F.min_by("amount", F.struct(F.abs(F.col("amount") - F.col(name)), "amount")) for name in names)
+        candidates = spread_join(days, estimates, ["group"], ["user_id"], few_rows=found["groups"])
+        estimates = candidates.groupBy("group", "user_days").agg(*nearest).toDF(*estimates.columns)
+    return estimates.select("group.*", "user_days", *names)
 
 
 def heavy_accounts(earnings: DataFrame, one_in: int = 200) -> DataFrame:

@@ -4,39 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.domain import DUE_AFTER_DAYS, REPORT_DATE
-from inkledger.functions.aggregates import money_total
+from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.days import arrival_delay, day_number, given_day
 from inkledger.functions.numbers import safe_divide
 from inkledger.operators.aggregation import grouped_sums
-from inkledger.operators.combine import left_join_optional_summary
+from inkledger.operators.combine import left_join_optional_summary, stack
 from inkledger.operators.filters import first_day, scan_through
 from inkledger.operators.timelines import spread_over_days
 from inkledger.sources.inputs import read_input
 from inkledger.sources.workspace import materialize
 
+# The last so many days say what a usual day brings, and a missing load is awaited for as long.
+_RECENT_DAYS = 14
+
 
 def late_revenue_accrual(earnings: DataFrame, dt: str) -> DataFrame:
-    """Per day through ``dt``: the revenue booked when that date is closed, and the amount to accrue on top.
+    """Per calendar day through ``dt``: the revenue booked when that date is closed, and the amount to accrue on top.
 
-    A day can still expect, for each delay that it is too young to have seen, what older days received on
-    average with that delay. Amounts are added rather than scaled up, so the estimate holds for a day whose
-    whole load is late. ``late_amount`` is what has come in since the close; the estimate never looks at it.
+    A day can still expect, for each delay that it is too young to have seen, the stragglers that older days
+    received on average with that delay. A recent day with under half of a usual day's rows and money lacks its
+    load, and is accrued up to a usual day instead; loads that came late as a whole do not count as stragglers.
+    ``late_amount`` is what has come in since the close; the estimate never looks at it.
     """
     by_delay = scan_through(earnings, dt).groupBy("dt", arrival_delay().alias("delay"))
-    arrivals = materialize(by_delay.agg(money_total().alias("amount")), "arrivals")
+    arrivals = materialize(by_delay.agg(money_total().alias("amount"), F.count("*").alias("rows")), "arrivals")
     last = given_day(dt)
     last_to_have_seen = last + DUE_AFTER_DAYS - F.col("delay")
-    booked = day_number() <= last_to_have_seen
+    booked, is_recent = day_number() <= last_to_have_seen, day_number() > last - _RECENT_DAYS
+
+    calendar = spread_over_days(arrivals.agg(F.min(day_number()).alias("first")).dropna(), F.col("first"), last)
+    days = stack([arrivals, calendar]).groupBy("dt").agg(
+        money_total(where=booked).alias("booked_amount"),
+        money_total(where=~booked).alias("late_amount"),
+        total("rows", booked).alias("rows"),
+    )
+    medians = days.where(is_recent & (F.col("rows") > 0)).agg(F.median("booked_amount"), F.median("rows")).first()
+    usual_amount, usual_rows = (F.lit(median).cast("double") for median in medians)
+    is_whole_load = (F.col("amount") >= usual_amount / 2) & (F.col("rows") >= usual_rows / 2)
+    lacks_load = is_recent & (F.col("booked_amount") < usual_amount / 2) & (F.col("rows") < usual_rows / 2)
 
     known = arrivals.where(booked)
-    days_old_enough = last_to_have_seen - first_day(known) + 1
-    usual = grouped_sums(known, ["delay"], ["amount"]).withColumn("usual", safe_divide("amount", days_old_enough))
-    awaited = spread_over_days(usual, last_to_have_seen + 1, last)
-    accruals = awaited.groupBy("dt").agg(F.sum("usual").alias("accrued_amount"))
-    days = arrivals.groupBy("dt").agg(
-        money_total(where=booked).alias("booked_amount"), money_total(where=~booked).alias("late_amount")
+    stragglers = grouped_sums(known.where(~is_whole_load.eqNullSafe(True)), ["delay"], ["amount"])
+    per_day = stragglers.withColumn("per_day", safe_divide("amount", last_to_have_seen - first_day(known) + 1))
+    awaited = grouped_sums(spread_over_days(per_day, last_to_have_seen + 1, last), ["dt"], ["per_day"])
+    accrued = F.when(lacks_load, usual_amount - F.col("booked_amount")).otherwise(F.col("per_day"))
+    return left_join_optional_summary(days, awaited, ["dt"], {"per_day": 0.0}).select(
+        "dt", "booked_amount", "late_amount", accrued.alias("accrued_amount")
     )
-    return left_join_optional_summary(days, accruals, ["dt"], {"accrued_amount": 0.0})
 
 
 def run_late_revenue_accrual(spark: SparkSession, data_dir: str, dt: str = REPORT_DATE) -> DataFrame:

@@ -10,8 +10,9 @@ from inkledger.functions.numbers import default_if_null, difference, format_perc
 from inkledger.operators.aggregation import cube_with_distinct, grouped_sums
 from inkledger.operators.combine import side_by_side
 from inkledger.operators.ranking import positive_totals, top_n_share
-from inkledger.operators.timelines import on_adjacent, period_over_period
+from inkledger.operators.timelines import period_over_period
 from inkledger.sources.inputs import read_input
+from inkledger.sources.workspace import materialize
 
 
 def tier_overview(earnings: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,32 +87,38 @@ def revenue_bridge(earnings: DataFrame) -> DataFrame:
 
 
 def revenue_rate_volume_mix(earnings: DataFrame) -> DataFrame:
-    """Each tier's change in revenue from the week before, as three effects that add up to it.
+    """Each tier's change in revenue from the week before, as effects that add up to the change in all revenue.
 
-    ``volume_effect`` is what the growth of all views would have brought, ``mix_effect`` comes from the tier
-    growing faster or slower than the rest, and ``rate_effect`` from a view paying more or less. Unknown tiers
-    count as ``other``. A tier needs rows in the week, and views in the week before to take its rate from.
+    ``volume_effect`` is what the growth of the continuing tiers' views would have brought, ``mix_effect`` comes
+    from the tier growing faster or slower than the rest, and ``rate_effect`` from a view paying more or less. A
+    tier that vanishes, or had no views to take a rate from, has its whole change as ``entry_exit_effect``.
+    Unknown tiers count as ``other``.
     """
     tier = F.when(has_known_tier(), F.col("fc_level")).otherwise("other")
-    history, whole_week = Window.partitionBy("tier").orderBy("week"), Window.partitionBy("week")
-    compared = (
+    weekly = materialize(
         grouped_sums(earnings, ["dt", "fc_level"], ["amount", "pv"])
         .groupBy(week_start_number().alias("week"), tier.alias("tier"))
-        .agg(money_total().alias("amount"), total("pv").alias("pv"))
-        .withColumns({f"previous_{name}": on_adjacent(name, history, -7, "week") for name in ("amount", "pv")})
-        .where(F.col("previous_pv") > 0)
+        .agg(F.struct(money_total().alias("amount"), total("pv").alias("pv")).alias("figures")),
+        "tier_weeks",
     )
-    previous, current = F.col("previous_amount"), F.col("amount")
-    at_old_mix = previous * safe_divide(F.sum("pv").over(whole_week), F.sum("previous_pv").over(whole_week))
-    at_old_rate = previous * safe_divide("pv", "previous_pv")
-    return compared.select(
+    first_week, last_week = (weekly.agg(bound("week")).scalar() for bound in (F.min, F.max))
+    compared = period_over_period(weekly, "tier", "figures", "week", 7)
+    continues = (F.col("previous.pv") > 0) & F.col("current").isNotNull()
+    previous, current = (money(default_if_null(f"{week}.amount")) for week in ("previous", "current"))
+    views_before, views_now = (
+        F.sum(F.when(continues, F.col(f"{week}.pv"))).over(Window.partitionBy("week"))
+        for week in ("previous", "current")
+    )
+    at_old_mix = previous * safe_divide(views_now, views_before)
+    at_old_rate = previous * safe_divide("current.pv", "previous.pv")
+    effects = {"volume": at_old_mix - previous, "mix": at_old_rate - at_old_mix, "rate": current - at_old_rate}
+    return compared.where(F.col("week").between(first_week + 7, last_week)).select(
         day_key("week").alias("week_start"),
         "tier",
-        previous,
+        previous.alias("previous_amount"),
         current.alias("current_amount"),
-        (at_old_mix - previous).alias("volume_effect"),
-        (at_old_rate - at_old_mix).alias("mix_effect"),
-        (current - at_old_rate).alias("rate_effect"),
+        *(F.when(continues, effect).otherwise(0.0).alias(f"{name}_effect") for name, effect in effects.items()),
+        F.when(continues, 0.0).otherwise((current - previous).cast("double")).alias("entry_exit_effect"),
     )
 
 

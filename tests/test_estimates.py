@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkledger.plans.estimates import earnings, publishers
 from inkledger.sources.inputs import read_input
-from tests.support import assert_rows, duckdb_rows, rows_of
+from tests.support import assert_rows, duckdb_rows, records, rows_of, table
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -98,3 +99,10 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, sample_data):
     sample = set(rows_of(earnings.payout_sample(rows)))
     assert set(rows_of(earnings.payout_sample(rows.repartition(7)))) == sample
     assert set(rows_of(earnings.payout_sample(rows, seed=1))) != sample
+
+
+def test_quantiles_are_real_totals_beyond_the_precision_of_a_double(spark):
+    huge = Decimal("1234567890123456.78")
+    rows = records("user_id mp_channel_id_desc amount", (1, None, huge), (1, "news", -huge), (2, "news", 5))
+    quantiles = earnings.earning_quantiles(table(spark, "earnings", rows))
+    assert_rows(quantiles, [("201810", None, 1, huge, huge, huge), ("201810", "news", 2, -huge, 5, 5)])

@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days
-from inkledger.plans.finance.accruals import late_revenue_accrual
+from inkledger.plans.finance.accruals import late_revenue_accrual, run_late_revenue_accrual
 from inkledger.plans.finance.breakdowns import revenue_bridge, revenue_rate_volume_mix
 from inkledger.plans.finance.earners import earner_ranking, revenue_concentration
 from inkledger.plans.finance.payouts import monthly_statements, recovery_ledger, repeated_payouts
@@ -53,10 +54,21 @@ def test_each_cause_of_a_change_in_revenue_shows_in_its_own_effect(spark):
     )
     assert_rows(
         revenue_rate_volume_mix(table(spark, "earnings", rows)).drop("week_start"),
-        [("a", 40, 120, 40.0, 40.0, 0.0), ("other", 10, 15, 10.0, -10.0, 5.0)],
+        [("a", 40, 120, 40.0, 40.0, 0.0, 0.0), ("other", 10, 15, 10.0, -10.0, 5.0, 0.0)],
     )
 
 
+def test_effects_add_up_to_the_change_in_all_revenue_when_tiers_enter_and_leave(spark):
+    before = [("20181001", "a", 100, 40), ("20181001", "b", 100, 470), ("20181001", "d", 0, 30)]
+    after = [("20181008", "a", 50, 20), ("20181008", "c", 10, 7), ("20181008", "d", 5, 20)]
+    effects = revenue_rate_volume_mix(table(spark, "earnings", records("dt fc_level pv amount", *before, *after)))
+    assert_rows(
+        effects.select("tier", "volume_effect", "entry_exit_effect"),
+        [("a", -20.0, 0.0), ("b", 0.0, -470.0), ("c", 0.0, 7.0), ("d", 0.0, -10.0)],
+    )
+    assert sum(sum(row[4:]) for row in rows_of(effects)) == 47 - 540
+
+
 def test_only_the_copies_of_a_settlement_count_as_repeated(spark):
     resent = night_after(DAY, 30)
     rows = [{"user_id": 1, "amount": 5}] * 2 + [{"user_id": 1, "amount": 5, "loaded_at": resent}]
@@ -74,3 +86,24 @@ def test_a_steady_pattern_of_delays_is_accrued_exactly_and_without_looking_ahead
 
     at_close = earnings.where(F.to_date("loaded_at") <= night_after(DAY).date())
     assert_rows(late_revenue_accrual(at_close, DAY), [(dt, booked, 0, accrued) for dt, booked, _, accrued in expected])
+
+
+def test_a_day_whose_whole_load_is_late_is_accrued_a_usual_day(spark):
+    late_loads = {DAY: 4, add_days(DAY, -6): 3}
+    days = [add_days(DAY, -age) for age in range(9)]
+    rows = [{"dt": dt, "loaded_at": night_after(dt, late_loads.get(dt, 1)), "amount": 11} for dt in days] * 10
+    earnings = table(spark, "earnings", rows)
+    others = [(dt, 110, 0, 0.0) for dt in days[1:]]
+    assert_rows(late_revenue_accrual(earnings, DAY), [(DAY, 0, 110, 110.0), *others])
+    at_close = earnings.where(F.to_date("loaded_at") <= night_after(DAY).date())
+    assert_rows(late_revenue_accrual(at_close, DAY), [(DAY, 0, 0, 110.0), *others])
+
+
+def test_accruals_bring_each_close_within_one_percent_of_its_last_weeks_revenue(spark, sample_data):
+    accrued = late = 0
+    for close in (add_days(DAY, -7 * weeks) for weeks in range(5)):
+        days = run_late_revenue_accrual(spark, str(sample_data / "sf0.1"), close).where(F.col("dt") > add_days(close, -7))
+        booked, came, expected = (float(sum(column)) for column in zip(*rows_of(days.drop("dt"))))
+        assert booked + expected == pytest.approx(booked + came, rel=0.01)
+        accrued, late = accrued + expected, late + came
+    assert accrued == pytest.approx(late, rel=0.35)
