@@ -28,7 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
-        command.add_argument("--export", metavar="DIR", help="write the result there as tab-separated text")
+        command.add_argument("--export", metavar="DIR", help="write the result there as delimited text")
+        command.add_argument("--export-delimiter", default="\t", metavar="TEXT", help="default: a tab")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -70,13 +71,13 @@ def _pairs(value: str) -> dict[str, str]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, export its result or show the first rows, and clear the working storage it used."""
     options = vars(build_parser().parse_args(arguments))
-    job, export = options.pop("job"), options.pop("export")
+    job, export, delimiter = (options.pop(name) for name in ("job", "export", "export_delimiter"))
     spark = session_builder().getOrCreate()
     try:
         result = job(spark, **options)
         if export is None:
             result.show(_PREVIEW_ROWS, truncate=40)
         else:
-            print(f"{export_delimited(result, export)} records written to {export}")
+            print(f"{export_delimited(result, export, delimiter)} records written to {export}")
     finally:
         discard_working_storage(spark)

@@ -38,3 +38,12 @@ def first_of_month(dt: str) -> str:
 def widen(days: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
     """The given days with the ``before`` days that precede and the ``after`` days that follow each."""
     return sorted({add_days(dt, offset) for dt in days for offset in range(-before, after + 1)})
+
+
+def day_ranges(days: Iterable[str], bridged: int = 0) -> list[tuple[str, str]]:
+    """The first and last day of each run of days. A gap of up to ``bridged`` days does not end a run."""
+    ranges: list[tuple[str, str]] = []
+    for dt in sorted(days):
+        goes_on = ranges and dt <= add_days(ranges[-1][1], bridged + 1)
+        ranges.append((ranges.pop()[0] if goes_on else dt, dt))
+    return ranges

@@ -165,14 +165,15 @@ def run_report_sql(
     out_dir: str | None = None,
     aliases: Mapping[str, str] | None = None,
     strict: bool = False,
+    delimiter: str = "\t",
 ) -> DataFrame:
-    """Run a SQL statement for a report date, export it as tab-separated text and return the lines.
+    """Run a SQL statement for a report date, export it as delimited text and return the lines.
 
     A statement without a result, such as one that declares a table or overwrites a partition, gives no lines.
     """
     result = query(spark, data_dir, statement, dt, aliases, out_dir, strict)
     folder = f"{output_folder(spark, out_dir)}/statement_result"
-    export_delimited(_as_flat_fields(result), folder)
+    export_delimited(_as_flat_fields(result), folder, delimiter)
     return spark.read.text(folder, lineSep="\n").select(F.col("value").alias("line"))
 
 

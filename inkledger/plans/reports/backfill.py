@@ -6,12 +6,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkledger.dates import day_ranges
 from inkledger.operators.combine import stack
 from inkledger.sources.journal import Journal, checked_name
 from inkledger.sources.tables import ReportTable
 
 DAYS_PER_STEP = 92
 
+# A report date reads about a week before it anyway, so a shorter gap between dates is not worth a second scan.
+_BRIDGED_DAYS = 7
+
 
 def days_of(*inputs: DataFrame) -> list[str]:
     """Every ``dt`` found in any of the inputs. The calendar bounds their number."""
@@ -38,5 +42,6 @@ def backfill(
     pending = sorted(set(days) - done)
     for start in range(0, len(pending), days_per_step):
         step = pending[start : start + days_per_step]
-        table.replace(build(step[0], step[-1]).where(F.col("dt").isin(step)), covering=step)
+        rows = stack(build(first, last) for first, last in day_ranges(step, _BRIDGED_DAYS))
+        table.replace(rows.where(F.col("dt").isin(step)), covering=step)
         journal.record(step[0], days=step)

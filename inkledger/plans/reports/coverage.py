@@ -132,8 +132,14 @@ def run_report_user_coverage(
     dt: str = add_days(REPORT_DATE, SHOWN_DAY_OFFSET),
     out_dir: str | None = None,
     database: str | None = None,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """Store one day of user coverage and show it with readable status labels."""
+    """Store one day of user coverage and show it with readable status labels.
+
+    With ``as_stored`` nothing is rebuilt, and the figures are those of an earlier run.
+    """
+    if as_stored:
+        return labelled_coverage(coverage_table(spark, output_folder(spark, out_dir), database).read(), dt)
     return labelled_coverage(run_report_user_coverage_build(spark, data_dir, dt, out_dir, database), dt)
 
 

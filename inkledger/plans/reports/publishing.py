@@ -93,10 +93,14 @@ def publishing_history(
 
 
 def store_publishing(
-    table: ReportTable, activity: DataFrame, qualified: DataFrame, days: Sequence[str]
+    table: ReportTable,
+    activity: DataFrame,
+    qualified: DataFrame,
+    days: Sequence[str],
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Replace the partitions of a few report dates in one write, and return them as read back."""
-    table.replace(publishing_summary(activity, qualified, days))
+    table.replace(publishing_summary(activity, qualified, days, lookback_days))
     return table.read(days)
 
 
@@ -110,11 +114,19 @@ def week_comparison(stored_publishing: DataFrame, dt: str, columns: Iterable[str
     return union_labelled_periods(stored_publishing, dt, WEEK_LABELS, list(columns), "week_flag")
 
 
-def _store_from_inputs(
-    spark: SparkSession, data_dir: str, days: Sequence[str], out_dir: str | None, database: str | None
+def _stored_days(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[str],
+    out_dir: str | None,
+    database: str | None,
+    lookback_days: int,
+    as_stored: bool = False,
 ) -> DataFrame:
     table = publishing_table(spark, output_folder(spark, out_dir), database)
-    return store_publishing(table, *read_inputs(spark, data_dir, *_INPUTS), days)
+    if as_stored:
+        return table.read(days)
+    return store_publishing(table, *read_inputs(spark, data_dir, *_INPUTS), days, lookback_days)
 
 
 def run_report_publishing_build(
@@ -123,9 +135,10 @@ def run_report_publishing_build(
     dt: str = REPORT_DATE,
     out_dir: str | None = None,
     database: str | None = None,
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Store the week's article totals and articles per publisher as the report date's partition."""
-    return _store_from_inputs(spark, data_dir, [checked_day(dt)], out_dir, database)
+    return _stored_days(spark, data_dir, [checked_day(dt)], out_dir, database, lookback_days)
 
 
 def run_report_publishing_totals(
@@ -134,9 +147,14 @@ def run_report_publishing_totals(
     dt: str = REPORT_DATE,
     out_dir: str | None = None,
     database: str | None = None,
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """Store this week's and last week's summaries, and show their article totals."""
-    stored = _store_from_inputs(spark, data_dir, compared_days(dt), out_dir, database)
+    """Store this week's and last week's summaries, and show their article totals.
+
+    With ``as_stored`` nothing is rebuilt, and the figures are those of earlier runs.
+    """
+    stored = _stored_days(spark, data_dir, compared_days(dt), out_dir, database, lookback_days, as_stored)
     return week_comparison(stored, dt, TOTAL_COLUMNS)
 
 
@@ -146,9 +164,14 @@ def run_report_publishing_per_capita(
     dt: str = REPORT_DATE,
     out_dir: str | None = None,
     database: str | None = None,
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """Store this week's and last week's summaries, and show their articles per publisher."""
-    stored = _store_from_inputs(spark, data_dir, compared_days(dt), out_dir, database)
+    """Store this week's and last week's summaries, and show their articles per publisher.
+
+    With ``as_stored`` nothing is rebuilt, and the figures are those of earlier runs.
+    """
+    stored = _stored_days(spark, data_dir, compared_days(dt), out_dir, database, lookback_days, as_stored)
     return week_comparison(stored, dt, AVERAGE_COLUMNS)
 
 
@@ -159,9 +182,11 @@ def run_backfill_publishing(
     database: str | None = None,
     run_id: str | None = None,
     days_per_step: int = DAYS_PER_STEP,
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Rebuild the stored publishing summary for every day of history."""
     table = publishing_table(spark, output_folder(spark, out_dir), database)
     inputs = read_inputs(spark, data_dir, *_INPUTS)
-    backfill(table, days_of(*inputs), partial(publishing_history, *inputs), run_id, days_per_step)
+    build = partial(publishing_history, *inputs, lookback_days=lookback_days)
+    backfill(table, days_of(*inputs), build, run_id, days_per_step)
     return table.read()

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkledger.dates import parse_day
+from inkledger.dates import first_of_month, parse_day, widen
+from inkledger.domain import WEEK_LOOKBACK_DAYS
 from inkledger.operators.combine import left_join_optional_summary, stack
 from inkledger.plans.quality.arrivals import stale_report_partitions
-from inkledger.plans.reports.backfill import backfill
+from inkledger.plans.reports.backfill import backfill, days_of
 from inkledger.plans.reports.coverage import coverage_history, coverage_table
 from inkledger.plans.reports.publishing import publishing_history, publishing_table
 from inkledger.sources.frames import small_frame
@@ -16,6 +17,20 @@ from inkledger.sources.inputs import read_inputs
 from inkledger.sources.workspace import output_folder
 
 
+def _stale_since(arrived_from: str, tiered: DataFrame, published: list[DataFrame]) -> DataFrame:
+    """The stale days that rows from ``arrived_from`` on reach, found without reading the rest of history.
+
+    The arrival time is filtered at the scan, where Parquet's statistics skip the older files.
+    """
+    since = F.lit(parse_day(arrived_from).isoformat()).cast("timestamp_ntz")
+    is_new = F.col("loaded_at") >= since
+    starts = set(map(first_of_month, days_of(tiered.where(is_new))))
+    months = [dt for dt in widen(starts, after=30) if first_of_month(dt) in starts]
+    weeks = widen(days_of(*(rows.where(is_new) for rows in published)), WEEK_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS)
+    nearby = [tiered.where(F.col("dt").isin(months)), *(rows.where(F.col("dt").isin(weeks)) for rows in published)]
+    return stale_report_partitions(*nearby).where(F.col("rerun_after") >= since)
+
+
 def run_refresh_stale_reports(
     spark: SparkSession,
     data_dir: str,
@@ -29,9 +44,10 @@ def run_refresh_stale_reports(
     Each rebuilt day is listed with the rows it had missed and the rows that its partition now holds.
     """
     tiered, *published = read_inputs(spark, data_dir, "tiered_activity", "activity", "qualified_activity")
-    stale = stale_report_partitions(tiered, *published)
-    if arrived_from is not None:
-        stale = stale.where(F.col("rerun_after").cast("date") >= parse_day(arrived_from))
+    if arrived_from is None:
+        stale = stale_report_partitions(tiered, *published)
+    else:
+        stale = _stale_since(arrived_from, tiered, published)
     stale = stale.select("report", "dt", "missed_rows")
     # At most one row per report and calendar day.
     due = stale.collect()

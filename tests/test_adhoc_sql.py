@@ -111,3 +111,9 @@ def test_command_line_runs_a_statement_from_a_file_under_other_table_names(spark
 def test_command_line_insists_on_a_real_report_date(data_dir, options):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["report_traffic_share", "--data-dir", data_dir, *options])
+
+
+def test_results_can_be_exported_with_another_delimiter(spark, data_dir, tmp_path):
+    assert rows_of(run_report_sql(spark, data_dir, "SELECT 1, 'a,b'", delimiter=",")) == [('1,"a,b"',)]
+    main(["high_earning_days", "--data-dir", data_dir, "--export", str(tmp_path), "--export-delimiter", "|"])
+    assert "".join(file.read_text() for file in data_files(tmp_path)) == "2|20181015|350.00\n"

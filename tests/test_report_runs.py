@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from inkledger.jobs import all_jobs
-from inkledger.plans.reports import coverage, publishing
+from inkledger.plans.reports import coverage, publishing, refresh
+from inkledger.plans.reports.backfill import backfill
 from inkledger.plans.reports.daily_run import report_chains, run_daily_reports
 from inkledger.plans.reports.refresh import run_refresh_stale_reports
 from inkledger.sources.delimited import NULL_TEXT, read_delimited
+from inkledger.sources.frames import empty_frame
 from inkledger.sources.inputs import InputSchemaError, read_inputs
 from inkledger.sources.journal import Journal
 from tests.support import (
@@ -93,6 +95,38 @@ def test_a_refresh_rebuilds_only_the_days_that_new_late_rows_reach(spark, tmp_pa
     assert unaffected < data_files(tmp_path)
 
 
+def test_a_refresh_aggregates_only_the_days_around_new_rows(spark, tmp_path, monkeypatch):
+    history = [{"user_id": 1, "dt": dt} for dt in ("20180831", "20180901", "20180902", "20180916", "20180917")]
+    rows = [*history, {"user_id": 1, "dt": "20180909", "loaded_at": night_after(DAY)}]
+    data_dir = write_inputs(tmp_path, tiered_activity=rows, activity=rows)
+    seen, original = [], refresh.stale_report_partitions
+    monkeypatch.setattr(refresh, "stale_report_partitions", lambda *inputs: seen.extend(inputs) or original(*inputs))
+    refreshed = run_refresh_stale_reports(spark, data_dir, arrived_from=DAY)
+    assert [rows.count() for rows in seen] == [5, 3, 0]
+    assert_rows(refreshed, rows_of(run_refresh_stale_reports(spark, data_dir)))
+
+
+def test_report_dates_far_apart_are_built_without_the_days_between(spark, tmp_path):
+    stored, ranges = publishing.publishing_table(spark, str(tmp_path)), []
+    days = ["20180801", "20180802", "20180810", "20180819", DAY]
+    backfill(stored, days, lambda *bounds: ranges.append(bounds) or empty_frame(spark, stored.schema))
+    assert ranges == [("20180801", "20180810"), ("20180819", "20180819"), (DAY, DAY)]
+
+
+def test_stored_reports_can_be_viewed_without_changing_them_and_cover_a_true_week(spark, tmp_path):
+    rows = records("user_id audit_status dt published_paper_num", (1, "3", "20181008", 1), (1, "3", DAY, 10))
+    data_dir, out_dir = write_inputs(tmp_path / "in", activity=rows, tiered_activity=rows), str(tmp_path / "out")
+    totals = rows_of(publishing.run_report_publishing_totals(spark, data_dir, DAY, out_dir, lookback_days=6))
+    assert sorted(row[1] for row in totals) == [1, 10]
+    covered, files = rows_of(coverage.run_report_user_coverage(spark, data_dir, DAY, out_dir)), data_files(out_dir)
+
+    viewing = {"spark": spark, "data_dir": str(tmp_path / "none"), "dt": DAY, "out_dir": out_dir, "as_stored": True}
+    assert_rows(publishing.run_report_publishing_totals(**viewing), totals)
+    assert publishing.run_report_publishing_per_capita(**viewing).count() == 2
+    assert_rows(coverage.run_report_user_coverage(**viewing), covered)
+    assert data_files(out_dir) == files
+
+
 def test_stored_reports_can_be_found_by_name_in_a_database(spark, messy_data, tmp_path):
     spark.sql("CREATE DATABASE reporting")
     for dt in ("20181014", DAY, DAY):
