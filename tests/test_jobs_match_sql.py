@@ -1,6 +1,7 @@
 """Every job on realistic, dirty and empty tables, against its plain SQL statement where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import current_thread
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from inkledger.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql, operators, write_inputs
+from tests.support import assert_matches_sql, operators, write_inputs, written_plans
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if plain_sql(job)]
@@ -20,6 +21,7 @@ BOUNDED_BROADCASTS = {
     "like_for_like_traffic_index",
     "linked_accounts",
     "monthly_articles_by_day_type",
+    "removed_account_distance",
     "removed_account_lookalikes",
     "report_weekly_traffic",
     "revenue_by_day_type",
@@ -40,10 +42,18 @@ def folders(sample_data, messy_data, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def stored_plans():
+    """The plan of every frame that a job stores on its way, named after the job and its tables."""
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, stored_plans):
     """The result that each selected test needs. On tables this small a job mostly waits, so several run at once."""
 
     def run(name: str, tables: str) -> Run:
+        current_thread().name = f"{name} {tables}"
         query = JOBS[name](spark, folders[tables])
         return Run(query, query.toArrow())
 
@@ -68,13 +78,21 @@ def test_job_without_sql_keeps_its_columns_on_dirty_and_empty_tables(results, na
     assert sample.schema.types == messy.schema.types == empty.schema.types
 
 
+def all_steps(results, stored_plans, name: str, tables: str) -> set[str]:
+    returned = operators(results[name, tables].result().query)
+    return set(returned).union(*(steps for writer, steps in list(stored_plans) if writer == f"{name} {tables}"))
+
+
 @pytest.mark.parametrize(("name", "tables"), [(name, "sample") for name in JOBS])
-def test_job_neither_pairs_all_rows_nor_calls_python_row_by_row(results, name, tables):
-    steps = set(operators(results[name, tables].result().query))
+def test_job_neither_pairs_all_rows_nor_calls_python_row_by_row(results, stored_plans, name, tables):
+    steps = all_steps(results, stored_plans, name, tables)
+    if name.startswith("stream_"):
+        # Micro-batches run in threads of Spark's own, so each stream answers for those of all.
+        steps.update(*(written for writer, written in list(stored_plans) if writer.split()[0] not in JOBS))
     assert steps
     assert not steps & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize(("name", "tables"), [(name, "sample") for name in JOBS if name not in BOUNDED_BROADCASTS])
-def test_job_broadcasts_nothing_just_because_the_sample_is_small(results, name, tables):
-    assert "BroadcastExchange" not in operators(results[name, tables].result().query)
+def test_job_broadcasts_nothing_just_because_the_sample_is_small(results, stored_plans, name, tables):
+    assert "BroadcastExchange" not in all_steps(results, stored_plans, name, tables)
