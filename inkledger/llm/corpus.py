@@ -41,11 +41,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("document")
 
 
-def id_only() -> Column:
-    """Like :func:`whole_row`, for results that need to name the document but not to carry it."""
-    return F.struct("doc_id").alias("document")
-
-
 def attach(keyed: DataFrame, results: DataFrame, narrow_rows: int, how: str = "inner") -> DataFrame:
     """Join documents to at most one result per ``key``. The texts stay in place if the results are few.
 
@@ -84,3 +79,14 @@ def map_texts(
             yield pa.record_batch([batch[0], *kernel(texts)], names)
 
     return rows.mapInArrow(apply, schema)
+
+
+def filter_texts(docs: DataFrame, keeps: Callable[[Texts], Sequence[bool]], slice_bytes: int) -> DataFrame:
+    """The rows, with all their columns, that a kernel ``keeps``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in in_slices(batches, slice_bytes):
+            yield batch.filter(keeps(texts))
+
+    rows = docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    return rows.mapInArrow(apply, rows.schema)

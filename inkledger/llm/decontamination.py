@@ -5,12 +5,13 @@ suffix of every test item is binary-searched in it. The training text is never s
 letters, digits and non-ASCII characters, with A to Z in lower case, so punctuation and case hide no match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkledger.llm.corpus import id_only, map_texts, share, text_bytes, whole_row
+from inkledger.llm.corpus import filter_texts, map_texts, share, text_bytes
 from inkledger.llm.kernels.suffix_search import Benchmark
 from inkledger.llm.kernels.texts import Texts
 from inkledger.operators.ranking import running_totals
@@ -38,25 +39,14 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
         yield lined_up.where(F.floor(F.col("bytes") / block_bytes) == block)
 
 
-def _search_block(docs: DataFrame, carried: Column, block: DataFrame, window: int) -> DataFrame:
-    items = block.toArrow()
-    benchmark = share(docs.sparkSession, Benchmark(items["item_id"], Texts.of(items["text"]), window))
-    return map_texts(docs, carried, lambda texts: benchmark.value.search(texts), _FOUND, SHARD_BYTES)
-
-
-def _search(docs: DataFrame, carried: Column, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """``document``, ``n_words``, and the ``matches`` and ``items`` of all blocks together."""
-    rows, earlier = docs.select(carried, "text"), ()
-    blocks = list(_blocks(benchmark, block_bytes))
-    for block in blocks:
-        is_last = block is blocks[-1]
-        kept = ["document"] if is_last else ["document", "text"]
-        found = _search_block(rows, F.struct(*kept, *earlier).alias("before"), block, window)
-        found = found.withColumns({name: F.concat(f"before.{name}", name) for name in earlier})
-        earlier = ("matches", "items")
-        rows = found.select(*(f"before.{name}" for name in kept), "n_words", *earlier)
-        if not is_last:
-            rows = materialize(rows, "searched")
+def _in_passes(
+    rows: DataFrame, one_pass: Callable[[DataFrame, Broadcast], DataFrame], blocks: Iterable[DataFrame], window: int
+) -> DataFrame:
+    """Take the rows through one pass per block. They are stored in between, so a task holds one block only."""
+    for number, block in enumerate(blocks):
+        items = block.toArrow()
+        shared = share(rows.sparkSession, Benchmark(items["item_id"], Texts.of(items["text"]), window))
+        rows = one_pass(materialize(rows, "searched") if number else rows, shared)
     return rows
 
 
@@ -81,9 +71,19 @@ def find_contamination(
     matches but is not listed, and an id is listed once. Repeated documents get the same result. An empty benchmark
     matches nothing, and an empty corpus gives no rows.
     """
-    found = _search(docs, id_only(), benchmark, window, block_bytes).withColumn("matches", F.sort_array("matches"))
-    return found.select(
-        "document.doc_id",
+    blocks, lists = list(_blocks(benchmark, block_bytes)), ("matches", "items")
+    carried = ("doc_id", "text") if len(blocks) > 1 else ("doc_id",)
+
+    def add_matches(rows: DataFrame, block: Broadcast) -> DataFrame:
+        earlier = [name for name in lists if name in rows.columns]
+        before = F.struct(*carried, *earlier).alias("before")
+        found = map_texts(rows, before, lambda texts: block.value.search(texts), _FOUND, SHARD_BYTES)
+        together = found.withColumns({name: F.concat(f"before.{name}", name) for name in earlier})
+        return together.select(*(f"before.{name}" for name in carried), "n_words", *lists)
+
+    searched = _in_passes(docs.select("doc_id", "text"), add_matches, blocks, window)
+    return searched.withColumn("matches", F.sort_array("matches")).select(
+        "doc_id",
         "n_words",
         "matches",
         _covered_words(F.col("matches")).alias("n_hit"),
@@ -95,5 +95,8 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no match."""
-    found = _search(docs, whole_row(), benchmark, window, block_bytes)
-    return found.where(F.size("matches") == 0).select("document.*")
+
+    def drop_matching(rows: DataFrame, block: Broadcast) -> DataFrame:
+        return filter_texts(rows, lambda texts: block.value.is_clean(texts), SHARD_BYTES)
+
+    return _in_passes(docs, drop_matching, _blocks(benchmark, block_bytes), window)

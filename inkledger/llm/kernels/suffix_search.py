@@ -106,6 +106,10 @@ class Benchmark:
         item_lists = as_lists(self._item_ids.take(items), np.searchsorted(holders, np.arange(len(bounds))))
         return np.diff(bounds) - 1, self._maximal_matches(longest, matched_suffix, bounds), item_lists
 
+    def is_clean(self, texts: Texts) -> np.ndarray:
+        _, matches, _ = self.search(texts)
+        return np.diff(matches.offsets) == 0
+
     def _maximal_matches(self, longest: np.ndarray, matched_suffix: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         starts = np.flatnonzero(longest)
         starts = starts[np.diff(np.maximum.accumulate(starts + longest[starts]), prepend=0) > 0]

@@ -28,8 +28,9 @@ class Texts(NamedTuple):
 
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> "Texts":
-        """A view of a string or binary column without nulls."""
+        """A view of a string or binary column, in which a null is an empty text."""
         array = column.cast(pa.large_binary())
+        array = array.fill_null(b"") if array.null_count else array
         array = array.combine_chunks() if isinstance(array, pa.ChunkedArray) else array
         if not len(array):
             return cls(np.zeros(0, np.uint8), np.zeros(1, np.int64))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkledger.llm.arrays import let, running
-from inkledger.llm.corpus import WORD, id_only, text_or_empty, whole_row
+from inkledger.llm.corpus import WORD, text_or_empty, whole_row
 from inkledger.operators.ranking import row_number_per_group, running_totals
 from inkledger.operators.skew import shuffle_join, shuffle_tasks
 from inkledger.sources.workspace import materialize, materialize_measured
@@ -131,7 +131,7 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum = Curriculum()) -> DataFram
     taken. Repeated rows count as separate documents. The plan depends on the rows and the seed alone, not on
     their partitioning. An empty table gives no rows.
     """
-    plan = _plan(docs, id_only(), curriculum)
+    plan = _plan(docs, F.struct("doc_id").alias("document"), curriculum)
     ordered = plan.orderBy(F.get("positions", 0).asc_nulls_last(), "document.doc_id")
     return ordered.select("document.doc_id", *plan.columns[1:])
 

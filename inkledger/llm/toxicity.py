@@ -9,13 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkledger.llm.corpus import SLICE_BYTES, id_only, map_texts, share, text_bytes, whole_row
+from inkledger.llm.corpus import filter_texts, map_texts, share, text_bytes
 from inkledger.llm.kernels.texts import Texts
 from inkledger.llm.kernels.window_classifier import WindowClassifier, train
 from inkledger.operators.combine import stack
 
 THRESHOLD = 0.5
 
+# Each different word of a slice is embedded once, so larger slices are cheaper by the word.
+_SLICE_BYTES = 3 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,20 +58,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     return train(Texts.of(sample["text"]), sample["toxic"].to_numpy(), training.steps, training.seed)
 
 
-def _scored(docs: DataFrame, carried: Column, model: WindowClassifier) -> DataFrame:
-    shared = share(docs.sparkSession, model)
-    return map_texts(docs, carried, lambda texts: [shared.value.score(texts)], "score double", 4 * SLICE_BYTES)
-
-
 def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:
     """Per row, ``doc_id`` and a ``score`` from 0 to 1: that of the most toxic window of the whole text.
 
     A text without words, a null one included, scores 0. Repeated rows are each scored, and an empty table gives
     no rows.
     """
-    return _scored(docs, id_only(), model).select("document.doc_id", "score")
+    shared = share(docs.sparkSession, model)
+    return map_texts(docs, F.col("doc_id"), lambda texts: [shared.value.score(texts)], "score double", _SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
-    return _scored(docs, whole_row(), model).where(F.col("score") < threshold).select("document.*")
+    shared = share(docs.sparkSession, model)
+    return filter_texts(docs, lambda texts: shared.value.score(texts) < threshold, _SLICE_BYTES)
