@@ -29,7 +29,8 @@ def _rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np
     """Stretches of ``data`` as the rows of a matrix with a column to spare, and which cells belong to them."""
     width = int(lengths.max(initial=0)) + 1
     padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    return sliding_window_view(padded, width)[starts], np.arange(width, dtype=np.int32) < lengths[:, None].astype(np.int32)
+    inside = np.arange(width, dtype=np.int32) < lengths[:, None].astype(np.int32)
+    return sliding_window_view(padded, width)[starts], inside
 
 
 def _symbols(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

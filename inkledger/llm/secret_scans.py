@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkledger.llm.corpus import attach, row_key, text_or_empty
+from inkledger.llm.corpus import attach, text_or_empty
 from inkledger.llm.spans import find_matches, in_text_order, span
 from inkledger.operators.skew import shuffle_join, spread_join
 from inkledger.sources import files
@@ -93,7 +93,7 @@ class BlobLedger:
 
 def _unseen(addresses: DataFrame, ledger: BlobLedger, rules: Sequence[Rule]) -> DataFrame:
     """For each blob that lacks a rule, the ``key`` of one row that holds it, and per rule whether it is ``due``."""
-    holder = F.struct(F.min("key.doc_id").alias("doc_id"), F.min("key.fingerprint").alias("fingerprint"))
+    holder = F.struct(F.min("key.place").alias("place"), F.min("key.fingerprint").alias("fingerprint"))
     blobs = addresses.groupBy("blob").agg(holder.alias("key"))
     seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     due = F.array(*(~F.coalesce(F.array_contains("seen", rule.version), F.lit(False)) for rule in rules))
@@ -136,11 +136,12 @@ def scan_secrets(
     """
     spark = versions.sparkSession
     ledger = BlobLedger(spark, output_folder(spark, ledger_dir))
-    addressed = versions.select(F.struct(*path).alias("path"), row_key(), _address(text_or_empty()))
-    addresses = materialize(addressed, "blob-addresses")
+    text = text_or_empty()
+    key = F.struct(F.xxhash64(*path).alias("place"), F.xxhash64(text).alias("fingerprint")).alias("key")
+    addresses = materialize(versions.select(F.struct(*path).alias("path"), key, _address(text)), "blob-addresses")
     unseen, counted = materialize_measured(_unseen(addresses, ledger, rules), "unseen-blobs", blobs=F.count("*"))
     if counted["blobs"]:
-        texts = versions.select(row_key(), text_or_empty().alias("text"))
+        texts = versions.select(key, text.alias("text"))
         ledger.append(_scan(attach(texts, unseen, counted["blobs"]), rules))
     found = spread_join(addresses.drop("key"), _current_spans(ledger, rules), ["blob"], ["path"], "left")
     return found.select("path.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", F.array()).alias("spans"))

@@ -68,7 +68,8 @@ class Shards:
         shards = self.rows.groupBy("shard")
         if marks is None:
             return shards.applyInArrow(lambda rows: kernel(Shard.of(rows), None), schema)
-        return shards.cogroup(marks.groupBy("shard")).applyInArrow(lambda rows, own: kernel(Shard.of(rows), own), schema)
+        together = shards.cogroup(marks.groupBy("shard"))
+        return together.applyInArrow(lambda rows, own: kernel(Shard.of(rows), own), schema)
 
     def repeats(
         self,

@@ -56,8 +56,8 @@ def _repeated_spans(pieces: Counted, windows: Windows, sort_rows: int) -> Iterat
     """Sort the pieces of each key. A crowded key is narrowed until its parts are small, or all alike."""
     width = windows.choices
     while True:
-        content = F.xxhash64("content")
-        keys = pieces.rows.groupBy("key").agg(F.count("*").alias("n"), (F.min(content) == F.max(content)).alias("alike"))
+        alike = F.min(F.xxhash64("content")) == F.max(F.xxhash64("content"))
+        keys = pieces.rows.groupBy("key").agg(F.count("*").alias("n"), alike.alias("alike"))
         # Single windows of one key differ only if their keys collided. Those are left to the sort.
         is_crowded = (F.col("n") > sort_rows) & (F.col("alike") | F.lit(width > 1))
         crowds = materialize_counted(keys.where(is_crowded).drop("n"), "crowded-keys")

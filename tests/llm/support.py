@@ -27,7 +27,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
-    (9004, "﻿naïve café 東京 😀😀 \x00 é   \x1c \x85 end"),
+    (9004, "\ufeffnaïve\u00a0café 東京 😀😀 \x00 e\u0301 \u2028 \x1c \x85 end"),
     (9005, "z" * 5000),
     (9006, prose(30_000, seed=9006)),
     (None, prose(90, seed=9007)),

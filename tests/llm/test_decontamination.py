@@ -47,13 +47,13 @@ def test_suffix_array_orders_suffixes_up_to_their_stop(values):
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 4000])
 def test_hits_match_brute_force_in_one_pass_and_in_several(spark, sample_data, block_bytes):
     quote = prose(25, seed=1)
-    odd_items = [(100, quote), (20, quote), (100, "Café 東京"), (None, "one"), (101, None), (102, "?!"), (103, "k " * 14)]
-    items = [*sample_rows(sample_data, "sf0.001", "benchmark", "item_id text"), *odd_items]
+    items = [*sample_rows(sample_data, "sf0.001", "benchmark", "item_id text"), (100, quote), (20, quote)]
+    items += [(100, "Café 東京"), (None, "one"), (101, None), (102, "?!"), (103, "k " * 14)]
     items += [(200 + seed, prose(seed, seed, vocabulary=2)) for seed in range(7, 16)]
     first, second = quote.split(" ")[:9], quote.split(" ")[9:18]
     rows = [*sample_rows(sample_data, "sf0.001"), *ODD_ROWS, (1001, quote.upper().replace(" ", ", "))]
-    rows += [(1002, " ".join(first)), (1002, " ".join(second)), (1003, "cAFé 東京, CAFÉ 東京"), (1004, "k " * 300)]
-    rows += [(2000 + seed, prose(200, seed, vocabulary=2)) for seed in range(20, 30)]
+    rows += [(1002, " ".join(first)), (1002, " ".join(second)), (1003, "cAFé 東京, CAFÉ 東京")]
+    rows += [(1004, "k " * 300), *((2000 + seed, prose(200, seed, vocabulary=2)) for seed in range(20, 30))]
     found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), block_bytes=block_bytes)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), brute_force(rows, items))
 

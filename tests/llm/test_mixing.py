@@ -25,7 +25,7 @@ def reshared_targets(sizes: dict) -> dict:
 
 
 def test_sources_meet_their_targets_whatever_the_partitioning(spark):
-    counts = {"big": 900, "Z": 2, "b": 60, "é": 250, "￿": 1, "😀": 400, "": 30}
+    counts = {"big": 900, "Z": 2, "b": 60, "é": 250, "\uffff": 1, "😀": 400, "": 30}
     rows = [(n, prose(5 + n % 40, n), source) for source, count in counts.items() for n in range(count)]
     rows += [(*row, None) for row in ODD_ROWS] + [(1, "", "wordless")]
     plan = plan_mix(documents(spark, rows, COLUMNS)).collect()

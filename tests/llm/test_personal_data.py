@@ -40,7 +40,8 @@ def seeds_of(text: str | None) -> list[tuple]:
 
 def test_seeds_match_plain_regular_expressions(spark, sample_data):
     chance = random.Random(0)
-    parts = [*"@..-+ (_😀\n", "a", "1", "0", "255", "256", "0000000000007", "4111111111111111", "a@b.c", "1.2.3", "+12345"]
+    parts = [*"@..-+ (_😀\n", "a", "1", "0", "255", "256", "0000000000007"]
+    parts += ["4111111111111111", "a@b.c", "1.2.3", "+12345"]
     jumbles = [(2000 + n, "".join(chance.choices(parts, k=40))) for n in range(400)]
     long_ones = [(3000, "a@b" + ".c" * 20_000), (3001, "1-" * 20_000), (3002, "é x@example.com" * 5000)]
     rows = [*sample_rows(sample_data, "sf0.01"), *jumbles, *long_ones, *ODD_ROWS]
@@ -57,10 +58,11 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spar
     sentences += [(f"Nickname: pen_pal{n}.", "Nickname: [IDENTIFIER].") for n in range(9)]
     sentences += [("Nickname: night_owl", "Nickname: [IDENTIFIER]"), ("😀 Ask night_owl!", "😀 Ask [IDENTIFIER]!")]
     # A common word is no cue, however many seeds follow it, and copies of one text are a single piece of evidence.
-    sentences += [(f"the end of the day, the rest of the 10.0.0.{n}", "the end of the day, the rest of the [IP]") for n in range(9)]
+    common = "the end of the day, the rest of the"
+    sentences += [(f"{common} 10.0.0.{n}", f"{common} [IP]") for n in range(9)]
     sentences += [("Signed boss@example.com", "Signed [EMAIL]")] * 9
     sentences += [(text, text) for text in ("the ISO-9001 rule", "Signed 2018-10-15", "Reach me at home", None, "")]
-    sentences += [("﻿+1 10.20.30.40 or 1.2.3.4@a.b", "﻿[PHONE] or [EMAIL]"), (prose(9000, 1),) * 2]
+    sentences += [("\ufeff+1 10.20.30.40 or 1.2.3.4@a.b", "\ufeff[PHONE] or [EMAIL]"), (prose(9000, 1),) * 2]
     rows = [(n % 50 or None, text) for n, (text, _) in enumerate(sentences)]
     expected = [(n % 50 or None, text, *CLASHING) for n, (_, text) in enumerate(sentences)]
     assert_same_rows(redact_personal_data(documents(spark, rows * 2)), expected * 2)

@@ -34,7 +34,8 @@ def secrets_of(text: str | None) -> list[tuple]:
 
 def test_findings_match_plain_regular_expressions(spark, sample_data):
     chance = random.Random(0)
-    parts = [*"=:\"' 😀\n", "Token", "toKen", "API_KEY", "passwd=", "AKIA", "ABCDEFGH", "0123456789ab", "abcde", "f"]
+    parts = [*"=:\"' 😀\n", "Token", "to\u212aen", "API_KEY", "passwd="]
+    parts += ["AKIA", "ABCDEFGH", "0123456789ab", "abcde", "f"]
     jumbles = [(2000 + n, "".join(chance.choices(parts, k=40))) for n in range(400)]
     rows = [*sample_rows(sample_data, "sf0.01"), *jumbles, (3000, "é secret=abcdef" * 5000), (3001, "a" * 99_999)]
     found = scan_secrets(documents(spark, rows + ODD_ROWS)).select("doc_id", "spans")

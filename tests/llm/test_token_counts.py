@@ -17,7 +17,7 @@ FILE = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(str(FILE))
 SPLITTER = PreTokenizer(FILE.read_text("utf-8"))
 
-PARTS = [*" \n\t  \x85\x1c'!.a1é東😀\x00²", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "x" * 15]
+PARTS = [*" \n\t\u00a0\u2003\x85\x1c'!.a1é東😀\x00²", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "x" * 15]
 
 
 def expected_count(text: str | None) -> int:
