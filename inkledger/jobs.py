@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -39,5 +39,5 @@ def plain_sql(job: Job) -> str | None:
 
     The statements favour being obviously right over being fast, which makes them the jobs' specification.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job_name(job)}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job_name(job)}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

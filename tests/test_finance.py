@@ -102,8 +102,9 @@ def test_a_day_whose_whole_load_is_late_is_accrued_a_usual_day(spark):
 def test_accruals_bring_each_close_within_one_percent_of_its_last_weeks_revenue(spark, sample_data):
     accrued = late = 0
     for close in (add_days(DAY, -7 * weeks) for weeks in range(5)):
-        days = run_late_revenue_accrual(spark, str(sample_data / "sf0.1"), close).where(F.col("dt") > add_days(close, -7))
-        booked, came, expected = (float(sum(column)) for column in zip(*rows_of(days.drop("dt"))))
+        days = run_late_revenue_accrual(spark, str(sample_data / "sf0.1"), close)
+        week = rows_of(days.where(F.col("dt") > add_days(close, -7)).drop("dt"))
+        booked, came, expected = (float(sum(column)) for column in zip(*week))
         assert booked + expected == pytest.approx(booked + came, rel=0.01)
         accrued, late = accrued + expected, late + came
     assert accrued == pytest.approx(late, rel=0.35)

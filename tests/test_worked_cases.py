@@ -28,7 +28,8 @@ def application_funnel():
 def approval_retention():
     """A publisher skips a week and counts again, and a cohort after the last activity has no row."""
     user_stat = records("user_id dt if_access", (1, OCT[7], 1), (1, OCT[8], 1), (2, OCT[1], 1), (3, OCT[22], 1))
-    activity = records("user_id dt published_paper_num", (1, OCT[1], 1), (2, OCT[7], 3), (1, OCT[8], 0), (1, OCT[21], 2))
+    days = [(1, OCT[1], 1), (2, OCT[7], 3), (1, OCT[8], 0), (1, OCT[21], 2)]
+    activity = records("user_id dt published_paper_num", *days)
     expected = [(OCT[1], 0, 2, 2, 1.0), (OCT[1], 1, 2, 0, 0.0), (OCT[1], 2, 2, 1, 0.5)]
     return {"user_stat": user_stat, "activity": activity}, expected
 
@@ -88,7 +89,7 @@ def publishing_week_over_week():
         *[(1, OCT[8], "000000", 2, "3", 6), (None, OCT[22], None, 1, "3", 2)],
     )
     weeks = {
-        OCT[1]: [(5, 2, None, None, None), (4, 1, None, None, None), (0, 0, None, None, None), (1, 1, None, None, None)],
+        OCT[1]: [(*counts, None, None, None) for counts in ((5, 2), (4, 1), (0, 0), (1, 1))],
         OCT[8]: [(6, 1, 5, 1, 0.2), (6, 1, 4, 2, 0.5), (6, 1, 0, 6, None), (0, 0, 1, -1, -1.0)],
         OCT[22]: [(2, 0, None, None, None), *[(0, 0, None, None, None)] * 3],
     }
@@ -120,13 +121,15 @@ def channel_revenue_overview():
     earners = [(None, user, "a", user) for user in range(1, 12)]
     others = [(None, 12, "e", -14), ("tech", None, "b", 4), ("tech", 1, "c", -4), ("Tech", 1, "a", 0)]
     earnings = records("mp_channel_id_desc user_id fc_level amount", *earners, *others)
-    return {"earnings": earnings}, [(DAY, None, 52, 66, 0, 0, 0, 11, 65, 1.25), (DAY, "tech", 0, 0, 4, -4, 0, 1, 4, None)]
+    expected = [(DAY, None, 52, 66, 0, 0, 0, 11, 65, 1.25), (DAY, "tech", 0, 0, 4, -4, 0, 1, 4, None)]
+    return {"earnings": earnings}, expected
 
 
 def penalty_effect():
     """Each window has exactly seven days, without the day of the fine."""
     days = [(1, OCT[day], 2**place, 10 * 2**place) for place, day in enumerate((1, 2, 8, 9, 10, 16, 17))]
-    fines = records("user_id dt amount", (1, OCT[9], 5), (1, OCT[9], None), (2, OCT[10], 1), (2, OCT[11], 1), (2, OCT[7], 1))
+    at_the_edges = [(2, OCT[day], 1) for day in (7, 10, 11)]
+    fines = records("user_id dt amount", (1, OCT[9], 5), (1, OCT[9], None), *at_the_edges)
     expected = [(1, OCT[9], 5, 6, 48, 60, 480, True), *((2, OCT[day], 1, 0, 0, 0, 0, day == 10) for day in (7, 10, 11))]
     return {"tiered_activity": records("user_id dt published_paper_num pv", *days), "penalties": fines}, expected
 
@@ -149,12 +152,14 @@ def reconcile_article_counts():
         "tiered_activity": records(columns, (1, 1), (1, 2), (2, 0)),
         "qualified_activity": records(columns, (2, -1), (4, 0)),
     }
-    return tables, [(2, DAY, 0, 0, -1, "different"), (3, DAY, 1, None, None, "missing"), (4, DAY, None, None, 0, "missing")]
+    missing = [(3, DAY, 1, None, None, "missing"), (4, DAY, None, None, 0, "missing")]
+    return tables, [(2, DAY, 0, 0, -1, "different"), *missing]
 
 
 def reconcile_paid_views():
     """Only an excess of paid views in a known tier shows."""
-    paid = records("user_id fc_level pv amount", *[(1, "a", 6, 2)] * 2, (1, "b", 5, 1), (2, "a", 1, None), (2, "A", 9, 9))
+    settlements = [(1, "a", 6, 2), (1, "a", 6, 2), (1, "b", 5, 1), (2, "a", 1, None), (2, "A", 9, 9)]
+    paid = records("user_id fc_level pv amount", *settlements)
     measured = records("user_id fc_level pv", (1, "a", 11), (1, "b", 5), (3, "a", 7))
     return {"earnings": paid, "tiered_activity": measured}, [(1, DAY, "a", 12, 11, 1, 4), (2, DAY, "a", 1, None, 1, 0)]
 
