@@ -58,8 +58,10 @@ def label_components(links: DataFrame) -> Counted:
     edges = materialize_counted(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
     merges = []
     while edges.at_most:
-        merge = materialize_counted(_merge_targets(edges.rows, seed=len(merges)), "merge")
+        merge = materialize_counted(_merge_targets(edges, seed=len(merges)), "merge")
         merges.append(merge)
+        if edges.at_most <= TASK_EDGES:
+            break
         edges = materialize_counted(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
     if not merges:
         return Counted(edges.rows.toDF("node", "component"), 0)
@@ -74,13 +76,19 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: Counted, seed: int) -> DataFrame:
+    """Tasks are filled up, as each follows paths only among its own edges. The last pass fits one and is complete."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    offers = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")}).mapInArrow(
+    tasks = -(-edges.at_most // TASK_EDGES)
+    ranked = edges.rows.coalesce(tasks).withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    offers = ranked.mapInArrow(
         lambda batches: map(best_connected, in_chunks(batches, TASK_EDGES)), "node long, component long"
     )
+    if tasks == 1:
+        return offers
     return offers.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
 
 
