@@ -41,14 +41,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("document")
 
 
-def attach(keyed: DataFrame, results: DataFrame, narrow_rows: int, how: str = "inner") -> DataFrame:
-    """Join documents to at most one result per ``key``. The texts stay in place if the results are few.
+def attach(wide: DataFrame, results: DataFrame, narrow_rows: int, how: str = "inner", on: str = "key") -> DataFrame:
+    """Join wide rows, such as documents, to a few results per key. They stay in place if the results are few.
 
     ``narrow_rows`` is the counted size of the results: their rows, plus the elements of any arrays in them.
     """
     if can_broadcast(narrow_rows):
-        return keyed.join(F.broadcast(results), "key", how)
-    return shuffle_join(keyed, results, ["key"], how)
+        return wide.join(F.broadcast(results), on, how)
+    return shuffle_join(wide, results, [on], how)
 
 
 class _WithCode:

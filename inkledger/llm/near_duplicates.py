@@ -3,8 +3,8 @@
 Exact copies are reduced to one text. Texts whose BagMinHash signatures agree on a band share a bucket, and each
 is verified against its bucket's hub by the exact overlap of their bags. That settles most buckets with one
 comparison per member. Where a bucket's other members are still in different classes, an exact prefix filter
-(Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) finds the links among them. So no
-bucket is capped, and none is expanded into all its pairs.
+(Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) leaves the few that could be linked,
+and those are compared in tiles of bounded size. So no bucket is capped, and none is expanded into its pairs.
 """
 
 from dataclasses import dataclass
@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from inkledger.llm.corpus import attach, map_texts, row_key, text_or_empty, whole_row
 from inkledger.llm.kernels.bagminhash import Bags, band_keys, signatures
+from inkledger.llm.kernels.overlaps import spanning_links
 from inkledger.llm.kernels.ragged import as_lists, bounds_of
 from inkledger.llm.kernels.texts import Texts
 from inkledger.operators.combine import stack
 from inkledger.operators.graph import label_components
-from inkledger.operators.ranking import top_n_per_group
 from inkledger.operators.skew import shuffle_join, spread_join
 from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured
 
-_FIRST_HUBS, _HUB_GROWTH = 8, 8
+# A side of a tile has about this many units, a bag counting as no less than 256. That makes 1,024 bags at most.
+BLOCK_UNITS = 1 << 18
+_LEAST_UNITS = 256
+
+# A hub's bag is sent out once for so many of its pairs.
+_PAIRS_PER_COPY = 64
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-6
@@ -41,6 +46,11 @@ class Similarity:
     bands: int = 32
     band_rows: int = 4
 
+    @property
+    def share_needed(self) -> float:
+        """The overlap that two bags need, as a share of their two weights together."""
+        return self.threshold / (1 + self.threshold)
+
 
 def _sign(docs: DataFrame, similarity: Similarity) -> Counted:
     """Every row's ``key``, unique ``row`` number, ``digest``, total ``weight`` and ``buckets``."""
@@ -71,8 +81,10 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 def _bucket_members(texts: DataFrame) -> Counted:
     """The members of all buckets that have several. The hub is the lightest, as it has the least of its own."""
     rank = F.shiftleft("weight", 32) + F.pmod("key.fingerprint", 2**32)
-    members = texts.select("node", rank.alias("rank"), F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min_by("node", "rank").alias("hub"), F.count("*").alias("size"))
+    members = texts.select("node", "weight", rank.alias("rank"), F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min_by("node", "rank").alias("hub"), F.min("weight").alias("hub_weight"), F.count("*").alias("size")
+    )
     shared = materialize_counted(buckets.where(F.col("size") > 1).drop("size"), "shared-buckets")
     joined = spread_join(members.drop("rank"), shared.rows, ["bucket"], ["node"], few_rows=shared.at_most)
     return materialize_counted(joined, "bucket-members")
@@ -92,15 +104,22 @@ def _bags(docs: DataFrame, texts: DataFrame, members: DataFrame, width: int) ->
     return materialize(map_texts(distinct, F.col("node"), list_units, "units array<long>"), "bags")
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> Counted:
+def _links_to_hubs(members: DataFrame, bags: DataFrame, similarity: Similarity) -> Counted:
     """The pairs of ``node`` and ``hub`` whose bags overlap enough."""
-    pairs = materialize_counted(pairs.select("node", "hub").distinct(), "pairs")
+    light_enough = similarity.threshold * F.col("weight") <= F.col("hub_weight") + _SLACK
+    possible = members.where((F.col("node") != F.col("hub")) & light_enough)
+    pairs = materialize_counted(possible.select("node", "hub").distinct(), "pairs")
     if not pairs.at_most:
         return pairs
-    hub_bags = bags.select(F.col("node").alias("hub"), F.col("units").alias("hub_units"))
-    both = spread_join(shuffle_join(pairs.rows, bags, ["node"]), hub_bags, ["hub"], ["node"])
+    copies = pairs.rows.groupBy("hub").agg(F.ceil(F.count("*") / _PAIRS_PER_COPY).alias("copies"))
+    dealt = spread_join(pairs.rows, copies, ["hub"], ["node"], few_rows=pairs.at_most)
+    spokes = attach(bags, dealt, pairs.at_most, on="node").withColumn("copy", F.pmod(F.xxhash64("node"), "copies"))
+    hubs = attach(bags.toDF("hub", "hub_units"), copies, pairs.at_most, on="hub").select(
+        "hub", "hub_units", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    )
+    both = shuffle_join(spokes, hubs, ["hub", "copy"])
     overlap = F.size(F.array_intersect("units", "hub_units"))
-    needed = threshold / (1 + threshold) * (F.size("units") + F.size("hub_units"))
+    needed = similarity.share_needed * (F.size("units") + F.size("hub_units"))
     return materialize_counted(both.where(overlap >= needed - _SLACK).select("node", "hub"), "links")
 
 
@@ -121,83 +140,91 @@ def _unsettled(members: Counted, labels: Counted) -> Counted:
     return materialize_counted(nodes.select("node", "component").distinct(), "unsettled")
 
 
-def _prefixes(bags: DataFrame, nodes: Counted, threshold: float) -> Counted:
+def _prefixes(bags: DataFrame, nodes: Counted, similarity: Similarity) -> Counted:
     """List each node under the rarest units that it shares with other components.
 
     Two similar bags have their rarest common unit in both prefixes. From a unit on, a bag has only so many left,
-    and ``reach`` is the greatest weight of a partner for which those could be enough. A text that shares
-    boilerplate but is mostly its own gets no entry at all.
+    and ``spare`` is how many more than a partner of its own weight would need. A text that shares boilerplate
+    but is mostly its own gets no entry at all.
     """
-    chosen = spread_join(bags, nodes.rows, ["node"], ["node"], few_rows=nodes.at_most)
+    chosen = attach(bags, nodes.rows, nodes.at_most, on="node")
     units = chosen.withColumn("weight", F.size("units")).withColumn("unit", F.explode("units")).drop("units")
     counts = units.groupBy("unit").agg(F.count("*").alias("holders"), _spans_components())
     shared = materialize_counted(counts.where("mixed").drop("mixed"), "shared-units")
-    held = spread_join(units, shared.rows, ["unit"], ["node"], few_rows=shared.at_most)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "unit")))["unit"]
-    ordered = held.groupBy("node", "component", "weight").agg(by_rarity.alias("units"), F.count("*").alias("shared"))
-    length = F.greatest(F.floor(F.col("shared") - threshold * F.col("weight") + 1 + _SLACK), F.lit(0))
+    rated = spread_join(units, shared.rows, ["unit"], ["node"], "left", shared.at_most)
+    by_rarity = F.sort_array(F.collect_list(F.when(F.col("holders").isNotNull(), F.struct("holders", "unit"))))
+    ordered = rated.groupBy("node", "component", "weight").agg(
+        by_rarity["unit"].alias("units"), F.count("holders").alias("shared")
+    )
+    length = F.greatest(F.floor(F.col("shared") - similarity.threshold * F.col("weight") + 1 + _SLACK), F.lit(0))
     entries = ordered.select("*", F.posexplode(F.slice("units", 1, length.cast("int"))).alias("skipped", "unit"))
-    reach = (F.col("shared") - F.col("skipped")) * (1 + threshold) / threshold - F.col("weight") + _SLACK
-    return materialize_counted(entries.select("unit", "node", "component", "weight", reach.alias("reach")), "prefixes")
-
-
-def _still_open(entries: DataFrame, at_most: int) -> tuple[Counted, int]:
-    """The entries that may have a partner in their list, and the most of one list outside its ``largest`` component."""
-    spare = F.col("reach") - F.col("weight")
-    parts = entries.groupBy("unit", "component").agg(F.count("*").alias("n"), F.max(spare).alias("spare"))
-    lists = parts.groupBy("unit").agg(
-        F.max_by("component", "n").alias("largest"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.max("spare").alias("most_spare"),
+    spare = F.col("shared") - F.col("skipped") - 2 * similarity.share_needed * F.col("weight") + _SLACK
+    return materialize_counted(entries.select("unit", "node", "component", spare.alias("spare")), "prefixes")
+
+
+def _neighbourhoods(entries: Counted) -> Counted:
+    """Each ``node`` that may have a partner, with a ``neighbourhood`` that holds all its possible partners."""
+    lists = entries.rows.groupBy("unit").agg(
+        F.max_by("node", "spare").alias("hub"), F.max("spare").alias("most_spare"), _spans_components()
     )
-    # Partners are each within the other's reach, so what they have to spare adds up to nothing less than zero.
-    promising = lists.where((F.col("outsiders") > 0) & (F.col("most_spare") >= 0))
-    joined = spread_join(entries, promising, ["unit"], ["node"], few_rows=at_most)
-    rows, counted = materialize_measured(
-        joined.where(spare + F.col("most_spare") >= 0), "open-entries", rows=F.count("*"), outsiders=F.max("outsiders")
+    # What two partners have to spare adds up to no less than zero.
+    promising = lists.where(F.col("mixed") & (F.col("most_spare") >= 0))
+    listed = spread_join(entries.rows, promising, ["unit"], ["node"], few_rows=entries.at_most // 2)
+    found = label_components(listed.where(F.col("spare") + F.col("most_spare") >= 0))
+    return Counted(found.rows.withColumnRenamed("component", "neighbourhood"), found.at_most)
+
+
+def _grids(nodes: DataFrame) -> DataFrame:
+    """Per neighbourhood: how many blocks all nodes fill (``columns``), and those outside its largest class."""
+    units = F.sum(F.greatest(F.size("units"), F.lit(_LEAST_UNITS))).alias("size")
+    grids = nodes.groupBy("neighbourhood", "component").agg(units).groupBy("neighbourhood").agg(
+        F.max_by("component", "size").alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / BLOCK_UNITS).alias("rows"),
+        F.ceil(F.sum("size") / BLOCK_UNITS).alias("columns"),
     )
-    return Counted(rows, counted["rows"]), counted["outsiders"] or 0
+    return grids.where(F.col("rows") > 0)
+
 
+def _links_in_tiles(nodes: DataFrame, rows_wanted: Column, share_needed: float) -> DataFrame:
+    """Send each node down its column of the grid, and along its row if it has one, and connect every tile."""
+    turn, slack = F.xxhash64("node"), _SLACK
+    row, column = F.pmod(turn, "rows"), F.pmod(turn, "columns")
+    down = F.sequence(column, rows_wanted * F.col("columns") - 1, "columns")
+    along = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
+    has_row = (F.col("component") != F.col("largest")) & (row < rows_wanted)
+    tile = F.explode(F.when(has_row, F.array_union(down, along)).otherwise(down))
+    tiles = nodes.select("neighbourhood", tile.alias("tile"), "node", "units").groupBy("neighbourhood", "tile")
+    return tiles.applyInArrow(lambda bags: spanning_links(bags, share_needed, slack), "node long, hub long")
 
-def _settle(entries: Counted, bags: DataFrame, labels: Counted, threshold: float) -> Counted:
-    """Compare ever more hubs of each prefix list with its entries, until no list spans two components.
 
-    Entries of one component are never compared, so a large group of near copies is done once it hangs together.
+def _settle(neighbourhoods: Counted, bags: DataFrame, labels: Counted, similarity: Similarity) -> Counted:
+    """Find all links within neighbourhoods.
+
+    The first row of tiles is enough for small ones, and lets a large group of near copies grow into one class at
+    linear cost. Only what is still outside that class is then compared with all the rest.
     """
-    columns, hubs_per_list = entries.rows.columns, _FIRST_HUBS
-    while entries.at_most:
-        entries, outsiders = _still_open(entries.rows, entries.at_most)
-        if not entries.at_most:
-            break
-        best_first = [F.col("weight") - F.col("reach"), "node"]
-        outside = entries.rows.where(F.col("component") != F.col("largest"))
-        hubs = top_n_per_group(outside, ["unit"], best_first, hubs_per_list)
-        offers = hubs.select("unit", F.struct(*columns).alias("hub"))
-        pairs = spread_join(entries.rows, offers, ["unit"], ["node"], few_rows=entries.at_most).where(
-            (F.col("component") != F.col("hub.component"))
-            & (F.col("weight") <= F.col("hub.reach"))
-            & (F.col("hub.weight") <= F.col("reach"))
-        )
-        links = _verified(pairs.withColumn("hub", F.col("hub.node")), bags, threshold)
-        if links.at_most:
-            labels = label_components(stack([labels.rows.withColumnRenamed("component", "hub"), links.rows]))
-        if outsiders <= hubs_per_list:
+    members = attach(bags, neighbourhoods.rows, neighbourhoods.at_most, on="node")
+    for rows_wanted in (F.lit(1), F.col("rows")):
+        nodes = _with_components(members, labels, "neighbourhood")
+        grids, sizes = materialize_measured(_grids(nodes), "grids", count=F.count("*"), most_rows=F.max("rows"))
+        placed = spread_join(nodes, grids, ["neighbourhood"], ["node"], few_rows=sizes["count"])
+        links = _links_in_tiles(placed, rows_wanted, similarity.share_needed)
+        labels = label_components(stack([labels.rows.withColumnRenamed("component", "hub"), links]))
+        if (sizes["most_rows"] or 0) <= 1:
             break
-        rest = shuffle_join(entries.rows.select(columns), hubs.select("unit", "node"), ["unit", "node"], "anti")
-        entries = materialize_counted(_with_components(rest, labels, "unit"), "prefixes")
-        hubs_per_list *= _HUB_GROWTH
+        members = placed.where(F.col("rows") > 1).select(members.columns)
     return labels
 
 
 def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Counted:
     members = _bucket_members(texts)
     bags = _bags(docs, texts, members.rows, similarity.shingle_words)
-    links = _verified(members.rows.where(F.col("node") != F.col("hub")), bags, similarity.threshold)
-    labels = label_components(links.rows)
+    labels = label_components(_links_to_hubs(members.rows, bags, similarity).rows)
     unsettled = _unsettled(members, labels)
     if not unsettled.at_most:
         return labels
-    return _settle(_prefixes(bags, unsettled, similarity.threshold), bags, labels, similarity.threshold)
+    neighbourhoods = _neighbourhoods(_prefixes(bags, unsettled, similarity))
+    return _settle(neighbourhoods, bags, labels, similarity) if neighbourhoods.at_most else labels
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -77,6 +77,7 @@ def test_classes_match_a_comparison_of_all_pairs(spark, sample_data):
 def test_links_that_no_bucket_hub_shows_are_found_without_broadcasts(spark, monkeypatch):
     # With one bucket for all texts, the hub links next to nothing.
     monkeypatch.setattr(near_duplicates, "band_keys", lambda rows, bands: np.zeros((len(rows), 1), np.int64))
+    monkeypatch.setattr(near_duplicates, "BLOCK_UNITS", 1500)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     template, boilerplate = prose(120, seed=1), prose(60, seed=2)
     rows = [(n, edited(template, 1 + n % 3, n)) for n in range(60)]
