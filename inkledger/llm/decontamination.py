@@ -18,7 +18,7 @@ from inkledger.operators.ranking import running_totals
 from inkledger.sources.workspace import materialize
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 # The most benchmark text, give or take one item, that is broadcast at a time. More takes further passes.
 BLOCK_BYTES = 8 << 20

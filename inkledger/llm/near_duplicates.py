@@ -52,7 +52,7 @@ class Similarity:
         return self.threshold / (1 + self.threshold)
 
 
-def _sign(docs: DataFrame, similarity: Similarity) -> Counted:
+def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``key``, unique ``row`` number, ``digest``, total ``weight`` and ``buckets``."""
     width, bands, size = similarity.shingle_words, similarity.bands, similarity.bands * similarity.band_rows
 
@@ -64,7 +64,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> Counted:
     identity = F.struct(row_key(), F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")).alias("identity")
     signed = map_texts(docs, identity, sign, "weight long, buckets array<long>")
     numbered = signed.select("identity.*", F.monotonically_increasing_id().alias("row"), "weight", "buckets")
-    return materialize_counted(numbered, "signatures")
+    return materialize(numbered, "signatures")
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Co
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``key``, ``class_id``, ``class_size`` and ``kept`` for every row."""
-    rows = _sign(docs, similarity).rows
+    rows = _sign(docs, similarity)
     texts = _distinct_texts(rows)
     labelled = _with_components(texts, _components(docs, texts, similarity), "digest")
     # By least id, then by text, so that the choice does not depend on the order of the rows.

@@ -179,7 +179,7 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
 def assess_quality(docs: DataFrame, rules: Mapping[str, Column] | None = None, keep_from: float = 0.5) -> DataFrame:
     """Per row: :func:`text_statistics`, the rules' ``votes``, the probability ``quality``, and ``kept``.
 
-    ``base_failed`` marks texts that are too short to judge or that mostly repeat themselves; null and empty
+    ``base_failed`` marks texts that are too short to assess or that mostly repeat themselves; null and empty
     texts are among them. They are never kept. Any other text is kept if its probability reaches ``keep_from``.
     Repeated rows are judged alike and each counts in the fit. An empty table gives no rows.
     """
