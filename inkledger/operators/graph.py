@@ -103,8 +103,8 @@ def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every node connected to one of the distinct ``sources`` nodes.
 
     ``source`` is the nearest one, the least on ties. Components of a checked size are dealt out to tasks and
-    searched in one job, however long their chains are. Larger ones are searched across the cluster, one job
-    per hop. That soon exhausts their well-connected core, and what remains is split into components again.
+    searched in one job, however long their chains are. Larger ones are searched across the cluster, hop by
+    hop. That soon exhausts their well-connected core, and what remains is split into components again.
     """
     # A digest gives tokens a fixed width, so that a bound on their number bounds their size.
     links = materialize_counted(shared_tokens(holdings).withColumn("token", F.unhex(F.sha2("token", 256))), "links")
@@ -113,35 +113,32 @@ def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     finished = []
     while links.at_most and layers[-1].at_most:
         if (len(layers) - 1) % HOPS_BEFORE_REGROUPING == 0:
-            distances, links = _finish_small_components(links, layers)
+            distances, links = _finish_small_components(links, layers[-1])
             finished.append(distances)
         if links.at_most:
-            layers.append(materialize_counted(_next_layer(links, layers), "layer"))
+            layer, links = _hop(links, layers)
+            layers.append(layer)
     return stack([*(layer.rows for layer in layers), *finished])
 
 
-def _next_layer(links: Counted, layers: list[Counted]) -> DataFrame:
+def _hop(links: Counted, layers: list[Counted]) -> tuple[Counted, Counted]:
+    """The next layer, and the links that are left. A token is spent once it has passed a source to its holders."""
     frontier = layers[-1]
     touched = spread_join(links.rows, frontier.rows, ["node"], ["token"], few_rows=frontier.at_most)
     tokens = _bounded(touched.groupBy("token").agg(F.min("source").alias("source")), links.at_most, "tokens")
-    reached = spread_join(links.rows, tokens.rows, ["token"], ["node"], few_rows=tokens.at_most)
-    # A neighbour of the frontier that has been seen before can only be in one of the last two layers.
-    offers = stack([reached.withColumn("hops", F.lit(len(layers))), *(layer.rows for layer in layers[-2:])])
+    is_spent = F.col("source").isNotNull()
+    passed_on = spread_join(links.rows, tokens.rows, ["token"], ["node"], "left", tokens.at_most)
+    marked, counted = materialize_measured(passed_on, "links", left=F.count_if(~is_spent))
+    # Earlier layers have spent all their tokens, so a node that was seen before can only be in the frontier.
+    offers = stack([marked.where(is_spent).withColumn("hops", F.lit(len(layers))), frontier.rows])
     nearest = offers.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-    return nearest.where(F.col("hops") == len(layers))
+    layer = materialize_counted(nearest.where(F.col("hops") == len(layers)), "layer")
+    return layer, Counted(marked.where(~is_spent).drop("source"), counted["left"])
 
 
-def _links_ahead(links: Counted, layers: list[Counted]) -> DataFrame:
-    """The links of the frontier, with its ``hops`` and ``source``, and those of the nodes not reached yet."""
-    recent = layers[-HOPS_BEFORE_REGROUPING - 1 :]
-    seen, at_most = stack(layer.rows for layer in recent), sum(layer.at_most for layer in recent)
-    marked = spread_join(links.rows, seen, ["node"], ["token"], "left", at_most)
-    return materialize(marked.where(F.col("hops").isNull() | (F.col("hops") == len(layers) - 1)), "ahead")
-
-
-def _finish_small_components(links: Counted, layers: list[Counted]) -> tuple[DataFrame, Counted]:
+def _finish_small_components(links: Counted, frontier: Counted) -> tuple[DataFrame, Counted]:
     """The distances within the small components beyond the frontier, and the links of the large ones."""
-    ahead = _links_ahead(links, layers)
+    ahead = materialize(spread_join(links.rows, frontier.rows, ["node"], ["token"], "left", frontier.at_most), "ahead")
     labels = label_components(ahead)
     sized = with_group_totals(
         spread_join(ahead, labels.rows, ["node"], ["token"], few_rows=labels.at_most),

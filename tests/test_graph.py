@@ -72,7 +72,7 @@ def test_a_long_tail_is_split_off_once_its_large_component_is_exhausted(spark, m
     monkeypatch.setattr(graph, "HOPS_BEFORE_REGROUPING", 2)
     monkeypatch.setattr(graph, "TASK_LINKS", 1000)
     # Going on hop by hop would take 400 more steps.
-    stop_at_call(monkeypatch, graph, "_next_layer", 3)
+    stop_at_call(monkeypatch, graph, "_hop", 3)
     assert_distances(spark, [(BIG + n, "hub") for n in range(2000)] + chain([BIG + 7, *range(400)]), [BIG + 9])
 
 
