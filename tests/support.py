@@ -3,10 +3,9 @@
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from threading import current_thread
@@ -117,9 +116,8 @@ def assert_matches_sql(result: pa.Table, job: Job, data_dir: Path | str) -> None
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The formatted plan. ``explain`` only prints it, which threads cannot capture apart."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def operators(df: DataFrame) -> list[str]:
