@@ -73,8 +73,10 @@ class Windows(NamedTuple):
     def keys(self, shard: Shard, _: None) -> dict[str, np.ndarray]:
         """The shard's anchors, each named by the first bytes of its suffix."""
         anchors = self._anchors(shard.texts)[1]
-        names = stretch_hashes(shard.texts.data, anchors, anchors + self.key_bytes)
-        return {"place": anchors.astype(np.int32), "name": names}
+        # In a long run of one character every byte is an anchor, so their bytes are hashed in parts.
+        parts = np.array_split(anchors, len(anchors) * self.key_bytes // _PIECE_BYTES_AT_A_TIME + 1)
+        names = [stretch_hashes(shard.texts.data, part, part + self.key_bytes) for part in parts]
+        return {"place": anchors.astype(np.int32), "name": np.concatenate(names)}
 
     def pieces(self, shard: Shard, marks: pa.Table) -> pa.Table:
         """The pieces around the marked anchors. Equal ones become one row with several ``places``."""

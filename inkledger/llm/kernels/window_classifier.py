@@ -49,7 +49,7 @@ class Tokens(NamedTuple):
             words = texts.between(first, end).lowered().words(ALPHANUMERIC)
             parts.append(words.to_arrow())
             lengths.append(np.diff(words.bounds))
-        encoded = pc.dictionary_encode(pa.chunked_array(parts)).combine_chunks()
+        encoded = pc.dictionary_encode(pa.concat_arrays(parts))
         spellings = pc.utf8_lower(encoded.dictionary.cast(pa.string()))
         return cls(encoded.indices.to_numpy(), bounds_of(np.concatenate(lengths)), spellings)
 

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -31,13 +32,16 @@ SCHEMAS = {
 }
 
 
-def test_empty_tables_give_no_rows_and_the_usual_columns(spark, sample_data, tmp_path):
+@pytest.mark.parametrize("rows", [0, 2])
+def test_empty_tables_and_rows_of_nulls_alone_give_the_usual_columns(spark, sample_data, tmp_path, rows):
     for table in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
-        pq.write_table(pq.read_schema(sample_data / "sf0.001" / table).empty_table(), tmp_path / table)
+        schema = pq.read_schema(sample_data / "sf0.001" / table)
+        pq.write_table(pa.Table.from_pylist([{}] * rows, schema), tmp_path / table)
     with ThreadPoolExecutor(4) as pool:
         results = pool.map(lambda job: job(spark, str(tmp_path)), SCHEMAS)
-    for result, columns in zip(results, SCHEMAS.values()):
-        assert (result.schema.simpleString(), result.collect()) == (f"struct<doc_id:bigint,{columns}>", [])
+    for result, (job, columns) in zip(results, SCHEMAS.items()):
+        assert result.schema.simpleString() == f"struct<doc_id:bigint,{columns}>"
+        assert len(result.collect()) == (0 if job is corpus_pipeline.run else rows)
 
 
 @pytest.mark.parametrize(

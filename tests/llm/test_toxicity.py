@@ -46,6 +46,13 @@ def test_one_word_is_found_anywhere_in_a_text_also_in_a_new_spelling(model):
     assert scores[:-2].min() > 0.5 > scores[-2:].max()
 
 
+@pytest.mark.parametrize("texts", [["", "?!"], ["a", ""]])
+def test_a_sample_with_next_to_no_words_still_gives_a_model(texts):
+    sample = Texts.of(pa.array(texts))
+    scores = train(sample, np.array([1, 0]), steps=2, seed=0).score(sample)
+    assert 0 <= scores[0] <= 1 and scores[1] == 0
+
+
 def test_odd_rows_are_scored_and_only_toxic_rows_go(spark, model):
     docs = documents(spark, [*ODD_ROWS, (9008, "yuckface"), (None, "grobwhack")])
     scores = score_toxicity(docs, model).collect()
