@@ -250,7 +250,7 @@ def test_the_median_fit_stops_where_further_passes_change_nothing_material(spark
         fit_median(examples, ["x"], "y")
 
 
-def test_high_fraud_scores_foreshadow_fines_among_publishers_that_played_no_part_in_their_design(spark, sample_data):
+def test_high_fraud_scores_foreshadow_fines_that_played_no_part_in_their_design(spark, sample_data):
     scores = run_traffic_fraud_scores(spark, str(sample_data / "sf0.01")).toPandas()
     fined = is_soon_fined(scores, sample_data / "sf0.01")
     assert fined[scores.fraud_score > scores.fraud_score.quantile(0.9)].mean() > 1.5 * fined.mean()
