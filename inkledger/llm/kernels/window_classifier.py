@@ -5,6 +5,7 @@ n-grams, which also speaks for spellings never seen in training. Labels belong t
 each text's highest-scoring windows (multiple-instance learning).
 """
 
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ WORST_WINDOWS = 3
 # Each kind of input knows this many of its most frequent features, and as many that tell the classes apart.
 VOCABULARY = 2048
 
-_WINDOWS_AT_A_TIME = 1024
+_BYTES_AT_A_TIME, _WINDOWS_AT_A_TIME = 1 << 20, 1024
 _TEXTS_PER_STEP = 32
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.02
 _LEAST_LOG_RATIO = 1.5
@@ -45,23 +46,27 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: Texts) -> "Tokens":
         parts, lengths = [], []
-        for first, end in batched(texts.bounds, 1 << 20):
+        for first, end in batched(texts.bounds, _BYTES_AT_A_TIME):
             words = texts.between(first, end).lowered().words(ALPHANUMERIC)
-            parts.append(words.to_arrow())
+            parts.append(pc.dictionary_encode(words.to_arrow()))
             lengths.append(np.diff(words.bounds))
-        encoded = pc.dictionary_encode(pa.concat_arrays(parts))
+        encoded = pa.concat_arrays(parts)
         spellings = pc.utf8_lower(encoded.dictionary.cast(pa.string()))
         return cls(encoded.indices.to_numpy(), bounds_of(np.concatenate(lengths)), spellings)
 
     def features(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For whole words, then for character n-grams: the spelling that has each feature, and its hash."""
         marked = Texts.of(pc.binary_join_element_wise("<", self.spellings, ">", ""))
-        whole = np.arange(marked.n_texts), stretch_hashes(marked.data, marked.bounds[:-1], marked.bounds[1:])
-        characters = np.frombuffer(marked.data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = pc.utf8_length(self.spellings).to_numpy() + 2
-        holders = [owners(np.maximum(lengths - size + 1, 0)) for size in GRAM_LENGTHS]
-        grams = [window_hashes(characters, size)[window_starts(bounds_of(lengths), size)] for size in GRAM_LENGTHS]
-        return [whole, (np.concatenate(holders), np.concatenate(grams))]
+        numbers = np.arange(marked.n_texts, dtype=np.int32)
+        words = stretch_hashes(marked.data, marked.bounds[:-1], marked.bounds[1:])
+        lengths, holders, grams = pc.utf8_length(self.spellings).to_numpy() + 2, [numbers[:0]], [words[:0]]
+        for first, end in batched(marked.bounds, _BYTES_AT_A_TIME // 8):
+            wide = marked.between(first, end).data.tobytes().decode().encode("utf-32-le")
+            characters, bounds = np.frombuffer(wide, "<u4").astype(np.uint64), bounds_of(lengths[first:end])
+            for size in GRAM_LENGTHS:
+                holders.append(np.repeat(numbers[first:end], np.maximum(lengths[first:end] - size + 1, 0)))
+                grams.append(window_hashes(characters, size)[window_starts(bounds, size)])
+        return [(numbers, words), (np.concatenate(holders), np.concatenate(grams))]
 
     def window_spans(self) -> tuple[np.ndarray, np.ndarray]:
         """A column per window, with its start and its text's end, and each text's bounds among the windows."""
@@ -91,8 +96,11 @@ class Embedding(NamedTuple):
 
         The few telling words of a long text are otherwise lost among the many that a network could memorise.
         """
-        known, inverse = np.unique(hashes, return_inverse=True)
-        seen = np.stack([np.bincount(inverse, row[spellings], len(known)) for row in counts])
+        encoded = pc.dictionary_encode(hashes)
+        known, inverse = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        seen = np.zeros((2, len(known)), np.int32)
+        for total, per_spelling in zip(seen, counts.astype(np.int32)):
+            np.add.at(total, inverse, per_spelling[spellings])
         shares = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
         surprise = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
         log_ratio = np.diff(np.log(seen / shares + 2), axis=0)[0]
@@ -117,6 +125,17 @@ class WindowClassifier(NamedTuple):
     embeddings: list[Embedding]
     weights: gru.Weights
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive, to be stored or sent."""
+        archive = BytesIO()
+        np.savez(archive, *self.embeddings[0], *self.embeddings[1], **self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "WindowClassifier":
+        arrays = dict(np.load(BytesIO(archive)))
+        return cls([Embedding(arrays.pop(f"arr_{at}"), arrays.pop(f"arr_{at + 1}")) for at in (0, 2)], arrays)
+
     def _word_vectors(self, found: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
         """A column of inputs for each of ``count`` spellings, and a last one of zeros for the blank."""
         parts = zip(self.embeddings, found)
@@ -197,12 +216,15 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> WindowClas
         blank = Embedding(np.zeros(0, np.uint64), np.zeros((EMBEDDING, 0), np.float32))
         return WindowClassifier([blank, blank], _warm_start(random))
     tokens = Tokens.of(texts)
+    # Arrow holds on to what it has freed, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
     counts, embeddings, found = _context_counts(tokens, labels), [], []
     for kind in tokens.features():
         embeddings.append(Embedding.initial(*kind, counts))
         spellings, columns = embeddings[-1].find(*kind)
         per_spelling = np.bincount(spellings, minlength=len(tokens.spellings))
         found.append((bounds_of(per_spelling), columns[np.argsort(spellings, kind="stable")]))
+    pa.default_memory_pool().release_unused()
     model = WindowClassifier(embeddings, _warm_start(random))
     optimizer = gru.Adam(model.weights)
     for step in range(steps):

@@ -1,11 +1,13 @@
 """Scoring documents for toxicity with a small recurrent network that is trained here, on labelled documents.
 
 The network reads every overlapping window of a text, so one abusive sentence counts as much at the end of a book
-as in a short comment. Only the bounded training sample leaves the executors; scoring is one pass without a shuffle.
+as in a short comment. One task fits it to a bounded sample, and scoring is one pass without a shuffle.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ THRESHOLD = 0.5
 # Each different word of a slice is embedded once, so larger slices are cheaper by the word.
 _SLICE_BYTES = 3 << 20
 
+_SAMPLE = pa.schema({"toxic": pa.int32(), "rows": pa.int64(), "text": pa.binary()})
+
 
 @dataclass(frozen=True)
 class Training:
@@ -35,8 +39,8 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """Different texts with their ``toxic`` label, drawn and ordered by hashes."""
+def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """Different texts with their ``toxic`` label, drawn by hashes and numbered within their class in ``rows``."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     drawn = stack(known.where(F.col("toxic") == label).orderBy(draw).limit(training.rows_per_class) for label in (0, 1))
@@ -45,7 +49,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     fitting = texts.where(F.length("text") <= training.bytes_per_class // 16).select("toxic", "text").distinct()
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
     running = fitting.withColumns({"rows": F.count("*").over(so_far), "bytes": F.sum(F.length("text")).over(so_far)})
-    return running.where((F.col("rows") <= training.rows_per_class) & (F.col("bytes") <= training.bytes_per_class))
+    within = (F.col("rows") <= training.rows_per_class) & (F.col("bytes") <= training.bytes_per_class)
+    return running.where(within).select(_SAMPLE.names)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> WindowClassifier:
@@ -54,8 +59,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null ids and other labels are ignored, and an id with both labels counts as toxic. Without examples of both
     kinds the model finds nothing toxic. The same rows and seed give the same model.
     """
-    sample = _training_sample(docs, labels, training).toArrow().sort_by([("toxic", "ascending"), ("rows", "ascending")])
-    return train(Texts.of(sample["text"]), sample["toxic"].to_numpy(), training.steps, training.seed)
+    steps, seed = training.steps, training.seed
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [("toxic", "ascending"), ("rows", "ascending")]
+        sample = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE).sort_by(order)
+        model = train(Texts.of(sample["text"]), sample["toxic"].to_numpy(), steps, seed)
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
+    fitted = training_sample(docs, labels, training).repartition(1).mapInArrow(fit, "model binary").toArrow()
+    # Spark does not call a function for a partition without rows.
+    return WindowClassifier.from_bytes((fitted or next(fit([])))["model"][0].as_py())
 
 
 def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:

@@ -7,12 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from inkledger.llm import toxicity
 from inkledger.llm.kernels import gru
 from inkledger.llm.kernels.texts import Texts
 from inkledger.llm.kernels.window_classifier import train
 from inkledger.llm.queries import run_toxicity_scores
-from inkledger.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from inkledger.llm.toxicity import Training, drop_toxic, score_toxicity, training_sample
 from tests.llm.support import CLASHING, ODD_ROWS, assert_same_rows, documents, prose, sample_rows
 from tests.support import frame
 
@@ -61,12 +60,12 @@ def test_odd_rows_are_scored_and_only_toxic_rows_go(spark, model):
     assert_same_rows(drop_toxic(docs, model), [(*row, *CLASHING) for row in ODD_ROWS])
 
 
-def test_the_sample_is_bounded_and_ignores_unusable_labels(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, *_: (np.diff(texts.bounds), labels))
+def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [*((n, prose(2 if n % 2 else 9, n)) for n in range(200)), *ODD_ROWS])
     labels = [*((n, n % 2) for n in range(200)), (1, 0), (None, 1), (9004, None), (9005, 7), (9006, 1)]
     training = Training(rows_per_class=40, bytes_per_class=800)
-    sizes, classes = train_toxicity(docs, frame(spark, "doc_id long, toxic int", labels), training)
+    sample = training_sample(docs, frame(spark, "doc_id long, toxic int", labels), training)
+    sizes, classes = np.array(sample.selectExpr("length(text)", "toxic").collect()).T
     assert 35 <= (classes == 1).sum() <= 40 and 750 < sizes[classes == 0].sum() <= 800 and set(classes) == {0, 1}
 
 
