@@ -1,9 +1,12 @@
 """Groups and distances among nodes that are linked by holding the same token.
 
 A token held by n nodes stays n rows and never becomes n * n pairs. Each pass of an iteration is written to
-working storage, so plans stay short and a lost executor costs part of one pass at most.
+working storage, so plans stay short and a lost executor costs part of one pass at most. It is freed once the next
+is written, so storage does not grow with the number of passes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from inkledger.kernels.batches import in_chunks
 from inkledger.kernels.subgraphs import best_connected, search_outwards
 from inkledger.operators.combine import stack
 from inkledger.operators.skew import can_broadcast, spread_join, with_group_totals
-from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured
+from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured, release
 
 # The most edges of its partition that a task combines at a time.
 TASK_EDGES = 1_000_000
@@ -58,17 +61,28 @@ def label_components(links: DataFrame) -> Counted:
     edges = materialize_counted(_simple(links.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "edges")
     merges = []
     while edges.at_most:
-        merge = materialize_counted(_merge_targets(edges, seed=len(merges)), "merge")
-        merges.append(merge)
+        merges.append(materialize_counted(_merge_targets(edges, seed=len(merges)), "merge"))
         if edges.at_most <= TASK_EDGES:
             break
-        edges = materialize_counted(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
+        edges = _contract(edges, merges[-1])
     if not merges:
         return Counted(edges.rows.toDF("node", "component"), 0)
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = Counted(_follow(merge.rows, "component", "node", labels), merge.at_most)
-    return labels
+    release(edges.rows)
+    return reduce(_expand, reversed(merges))
+
+
+def _contract(edges: Counted, merge: Counted) -> Counted:
+    """The edges between the merged nodes, which replace those before the merge."""
+    merged = materialize_counted(_simple(_follow(_follow(edges.rows, "a", "b", merge), "b", "a", merge)), "edges")
+    release(edges.rows)
+    return merged
+
+
+def _expand(labels: Counted, merge: Counted) -> Counted:
+    """The labels of the nodes before a merge, which replace those after it."""
+    expanded = materialize_counted(_follow(merge.rows, "component", "node", labels), "labels")
+    release(labels.rows, merge.rows)
+    return expanded
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -110,19 +124,25 @@ def distance_to_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     links = materialize_counted(shared_tokens(holdings).withColumn("token", F.unhex(F.sha2("token", 256))), "links")
     origin = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers = [materialize_counted(origin, "layer")]
-    finished = []
+    finished, stored_links = [], links.rows
     while links.at_most and layers[-1].at_most:
         if (len(layers) - 1) % HOPS_BEFORE_REGROUPING == 0:
             distances, links = _finish_small_components(links, layers[-1])
             finished.append(distances)
         if links.at_most:
-            layer, links = _hop(links, layers)
+            layer, links, marked = _hop(links, layers)
             layers.append(layer)
+            release(stored_links)
+            stored_links = marked
+    release(stored_links)
     return stack([*(layer.rows for layer in layers), *finished])
 
 
-def _hop(links: Counted, layers: list[Counted]) -> tuple[Counted, Counted]:
-    """The next layer, and the links that are left. A token is spent once it has passed a source to its holders."""
+def _hop(links: Counted, layers: list[Counted]) -> tuple[Counted, Counted, DataFrame]:
+    """The next layer, the links that are left, and the stored frame that holds them.
+
+    A token is spent once it has passed a source to its holders.
+    """
     frontier = layers[-1]
     touched = spread_join(links.rows, frontier.rows, ["node"], ["token"], few_rows=frontier.at_most)
     tokens = _bounded(touched.groupBy("token").agg(F.min("source").alias("source")), links.at_most, "tokens")
@@ -133,7 +153,8 @@ def _hop(links: Counted, layers: list[Counted]) -> tuple[Counted, Counted]:
     offers = stack([marked.where(is_spent).withColumn("hops", F.lit(len(layers))), frontier.rows])
     nearest = offers.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
     layer = materialize_counted(nearest.where(F.col("hops") == len(layers)), "layer")
-    return layer, Counted(marked.where(~is_spent).drop("source"), counted["left"])
+    release(tokens.rows)
+    return layer, Counted(marked.where(~is_spent).drop("source"), counted["left"]), marked
 
 
 def _finish_small_components(links: Counted, frontier: Counted) -> tuple[DataFrame, Counted]:
@@ -150,6 +171,7 @@ def _finish_small_components(links: Counted, frontier: Counted) -> tuple[DataFra
     reachable, counted = materialize_measured(
         sized.dropna(subset="entered_at"), "components", small=F.count_if(is_small), large=F.count_if(~is_small)
     )
+    release(ahead, labels.rows)
     bundle = F.pmod(F.xxhash64("component"), counted["small"] // _BUNDLE_LINKS + 1)
     bundles = reachable.where(is_small).withColumn("bundle", bundle).groupBy("bundle")
     large = Counted(reachable.where(~is_small).select(links.rows.columns), counted["large"])

@@ -28,7 +28,7 @@ class SettlementStore:
     def load_history(self, earnings: DataFrame) -> None:
         """Fill the table from existing earnings. This happens once, so it never undoes a later delivery."""
         if not self._journal.has(_HISTORY_STEP):
-            self.settlements.replace(earnings.withColumn("line_id", F.lit(None)), layout=Layout.AS_READ)
+            self.settlements.replace(earnings.withColumn("line_id", F.lit(None)), layout=Layout.for_copy(earnings))
             self._journal.record(_HISTORY_STEP)
 
     def load_delivery(self, lines: DataFrame) -> None:

@@ -16,6 +16,9 @@ from inkledger.sources.schemas import LONG
 
 _SUMMARY_WRITERS = 8
 
+# Rows in perfect order make no more files than there are tasks and partitions. Late rows may multiply that by this.
+_TOLERATED_SCATTER = 4
+
 # Every so many micro-batches, a log merges the partitions that at least a quarter of them have added to.
 COMPACTION_INTERVAL = 32
 
@@ -30,6 +33,14 @@ class Layout(Enum):
     # For copies of a table that is already in order of day or of arrival, which need no shuffle at all.
     AS_READ = auto()
 
+    @classmethod
+    def for_copy(cls, rows: DataFrame, partition_by: str = "dt") -> "Layout":
+        """No shuffle, unless a scan of the partition column shows that each task would write to many partitions."""
+        files_made = rows.select(F.spark_partition_id().alias("task"), partition_by).distinct()
+        fewest = F.count_distinct("task") + F.count_distinct(partition_by)
+        scattered = files_made.agg(F.count("*") > _TOLERATED_SCATTER * fewest).first()[0]
+        return cls.BALANCED if scattered else cls.AS_READ
+
     def arrange(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
         if self is Layout.BALANCED:
             return rows.hint("rebalance", *partition_by)

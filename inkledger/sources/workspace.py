@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
 
+# The folder that `materialize` made for each frame that it returned.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -49,7 +53,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, now, and return the stored rows."""
     location = fresh_folder(df.sparkSession, label)
     df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    stored = df.sparkSession.read.schema(df.schema).parquet(location)
+    _folder_of[stored] = location
+    return stored
 
 
 def materialize_measured(df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,9 +77,23 @@ def materialize_counted(df: DataFrame, label: str) -> Counted:
     return Counted(stored, measured["rows"])
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.delete(path, True)
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of materialized frames, once everything that is computed from them has been stored.
+
+    Only the very frames that this process materialized are freed. Inputs and derived frames are left alone.
+    """
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            _remove(frame.sparkSession, folder)
+
+
 def discard_working_storage(spark: SparkSession) -> None:
     """Remove the folders that this process made for itself. Results that read from them become invalid."""
     with _own_folders_lock:
         while _own_folders:
-            file_system, path = files.resolve(spark, _own_folders.popitem()[1])
-            file_system.delete(path, True)
+            _remove(spark, _own_folders.popitem()[1])

@@ -8,6 +8,7 @@ import pytest
 
 from inkledger.kernels.batches import in_chunks
 from inkledger.operators import graph, skew
+from inkledger.sources import workspace
 from tests.support import assert_rows, frame, rows_of, stop_at_call
 
 # Beyond the whole numbers that a float holds exactly.
@@ -68,6 +69,20 @@ def test_components_that_no_task_sees_whole(spark, monkeypatch):
     assert_components(spark, tangle(1) + chain(range(1000, 1200)))
 
 
+def test_passes_leave_nothing_in_storage_but_what_the_result_reads(spark, monkeypatch, tmp_path):
+    def stored() -> list[str]:
+        return [folder.name.rpartition("-")[0] for folder in tmp_path.glob("*/*")]
+
+    monkeypatch.setattr(workspace, "_shared_folder", lambda spark: str(tmp_path))
+    with monkeypatch.context() as small_tasks:
+        small_tasks.setattr(graph, "TASK_EDGES", 5)
+        assert_components(spark, chain(range(40)))
+    assert stored() == ["labels"]
+    monkeypatch.setattr(graph, "TASK_LINKS", 2)
+    assert_distances(spark, chain(range(4)), [0])
+    assert set(stored()) == {"labels", "layer", "components"}
+
+
 def test_a_long_tail_is_split_off_once_its_large_component_is_exhausted(spark, monkeypatch):
     monkeypatch.setattr(graph, "HOPS_BEFORE_REGROUPING", 2)
     monkeypatch.setattr(graph, "TASK_LINKS", 1000)

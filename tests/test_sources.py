@@ -12,7 +12,7 @@ from inkledger.sources.delimited import export_delimited, read_delimited
 from inkledger.sources.inputs import InputSchemaError, check_inputs, read_input
 from inkledger.sources.journal import Journal
 from inkledger.sources.schemas import FLOAT, LONG, TEXT, schema_of
-from inkledger.sources.tables import BatchLog, create_report_table
+from inkledger.sources.tables import BatchLog, Layout, create_report_table
 from inkledger.sources.versioned import VersionedTable
 from tests.support import DAY, Stop, assert_rows, data_files, frame, rows_of, stop_at_call, table
 
@@ -130,6 +130,24 @@ def test_working_storage_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_releasing_frees_a_materialized_frame_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    spent, needed = workspace.materialize(given, "spent"), workspace.materialize(given, "needed")
+    folder = Path(spent.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    workspace.release(given, needed.where("id > 0"), spent, spent)
+    assert not folder.exists() and given.count() == needed.count() == 3
+
+
+@pytest.mark.parametrize(("day", "layout"), [("id div 100", Layout.AS_READ), ("id % 60", Layout.BALANCED)])
+def test_a_copy_is_shuffled_only_if_its_days_are_scattered_over_the_tasks(spark, tmp_path, day, layout):
+    rows = spark.range(6000, numPartitions=10).selectExpr("id", f"{day} AS dt")
+    assert Layout.for_copy(rows) is layout
+    tables.write_partitions(rows, str(tmp_path), ["dt"], layout)
+    assert len(data_files(tmp_path)) == 60
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
