@@ -11,28 +11,57 @@ from inkledger.llm.kernels.hashing import minimizers, mix, window_hashes
 from inkledger.llm.kernels.ragged import as_lists, bounds_of, covered, merged_spans, span_lists
 from inkledger.llm.kernels.texts import NON_SPACE, Words, window_starts
 
+# Polynomials that wrap at 64 bits grow weak with length: they confuse Thue-Morse sequences of 1,024 words.
+_POLYNOMIAL_WORDS = 32
+
+
+def _names(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive words. A long stretch is named after the two halves that cover it."""
+    if length <= _POLYNOMIAL_WORDS:
+        return window_hashes(hashes, length)
+    shift = length // 2
+    halves = _names(hashes, length - shift)
+    return mix(halves[:-shift]) + halves[shift:]
+
+
+def _marked(survivors: pa.Table, n_words: int) -> np.ndarray:
+    repeated = np.zeros(n_words, bool)
+    repeated[flattened(survivors, "places")] = True
+    return repeated
+
 
 class Level(NamedTuple):
-    """The level that looks at ``length`` words, on the way from a ``seed`` of so many words to a full ``window``."""
+    """The level that looks at ``length`` words. Levels lead from a ``seed`` to a full ``window``, and on from there."""
 
     seed: int
     length: int
     window: int
 
+    @property
+    def density(self) -> float:
+        """The share of all places that this level looks at if everything survives."""
+        return min(1.0, 2 * (self.length - self.seed + 1) / (self.window - self.seed + 2))
+
+    def doubled(self) -> "Level":
+        """The next level. The full window is never skipped."""
+        return self._replace(length=self.window if self.length < self.window < 2 * self.length else 2 * self.length)
+
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray, survivors: pa.Table | None) -> np.ndarray:
         """The starts of the stretches that stand for full windows at this level, if they survived the one before.
 
         A full window's first stretch is its seed with the least hash. A stretch doubles to the right while the
         window has room, and to the left otherwise. Equal windows therefore have equal stretches at every level.
+        Beyond the full window, a candidate is any stretch of which both halves survived.
         """
+        if self.length > self.window:
+            starts, repeated = window_starts(bounds, self.length), _marked(survivors, len(hashes))
+            return starts[repeated[starts] & repeated[starts + self.length // 2]]
         windows = window_starts(bounds, self.window)
         starts = minimizers(window_hashes(hashes, self.seed), self.window - self.seed + 1)[windows]
         length = self.seed
         while length < self.length:
             if 2 * length >= self.length:
-                repeated = np.zeros(len(hashes), bool)
-                repeated[flattened(survivors, "places")] = True
-                alive = repeated[starts]
+                alive = _marked(survivors, len(hashes))[starts]
                 windows, starts = windows[alive], starts[alive]
             length = min(2 * length, self.window)
             starts = np.minimum(starts, windows + self.window - length)
@@ -40,17 +69,17 @@ class Level(NamedTuple):
         chosen[starts] = True
         return np.flatnonzero(chosen)
 
-    def windows(self, shard: Shard, survivors: pa.Table | None) -> dict[str, np.ndarray]:
-        """The candidates by name. Full windows get 32 more bits of name, and what decides which is earliest."""
+    def windows(self, shard: Shard, survivors: pa.Table | None, ranked: bool) -> dict[str, np.ndarray]:
+        """The candidates by name. If ``ranked``, they get 32 more bits of name, and what decides which is earliest."""
         words = shard.texts.words(NON_SPACE)
         hashes = words.hashes()
         places = self._candidates(hashes, words.bounds, survivors)
-        entries = {"place": places.astype(np.int32), "name": window_hashes(hashes, self.length)[places]}
-        if self.length < self.window:
+        entries = {"place": places.astype(np.int32), "name": _names(hashes, self.length)[places]}
+        if not ranked:
             return entries
         per_text = np.diff(np.searchsorted(places, words.bounds))
         return entries | {
-            "check": (window_hashes(mix(hashes), self.length)[places] >> 32).astype(np.uint32),
+            "check": (_names(mix(hashes), self.length)[places] >> 32).astype(np.uint32),
             "doc_id": np.repeat(shard.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy(), per_text),
             "fingerprint": np.repeat(shard.fingerprints, per_text),
         }
@@ -73,3 +102,11 @@ def without_windows(shard: Shard, marks: pa.Table, window: int) -> pa.Table:
             "text": joined,
         }
     )
+
+
+def longest_marked(shard: Shard, marks: pa.Table) -> pa.Table:
+    """For each text of the shard, the greatest ``length`` among the marks in it."""
+    bounds, longest = shard.texts.words(NON_SPACE).bounds, np.zeros(shard.texts.n_texts, np.int64)
+    lengths = np.repeat(marks["length"].to_numpy(), pc.list_value_length(marks["places"]))
+    np.maximum.at(longest, np.searchsorted(bounds, flattened(marks, "places"), "right") - 1, lengths)
+    return pa.table({"doc_id": shard.doc_ids, "n_words": np.diff(bounds), "repeat_length": longest})

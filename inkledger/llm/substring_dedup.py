@@ -2,16 +2,19 @@
 
 A window can be repeated only if its parts are. So the first level compares short seeds, one of which stands for
 several neighbouring windows, and each further level extends only the repeated stretches to twice their length.
-Doubling ends when no candidate survives or the full window is reached; a longer repeat is a run of full windows.
-Most of the corpus drops out at the first level, for about one hash in eight words.
+Most of the corpus drops out at the first level, for about one hash in eight words. Measuring repeats doubles until
+no candidate survives. Removing them can stop at the full window, as a longer repeat is a run of full windows.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from inkledger.llm.kernels.doubling import Level, without_windows
+from inkledger.llm.kernels.doubling import Level, longest_marked, without_windows
 from inkledger.llm.shards import SHARD_BYTES, Shards
+from inkledger.operators.combine import stack
 
 WINDOW = 20
 SEED = 5
@@ -19,13 +22,22 @@ SEED = 5
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string"
 
 
-def _levels(seed: int, window: int) -> Iterator[tuple[Level, float]]:
-    """Each level, with the share of all places that it looks at if everything survives."""
-    length = seed
-    while length < window:
-        yield Level(seed, length, window), min(1.0, 2 * (length - seed + 1) / (window - seed + 2))
-        length *= 2
-    yield Level(seed, window, window), 1.0
+def _first_level(seed: int, window: int) -> Level:
+    if not 1 <= seed <= window:
+        raise ValueError(f"the seed must have between 1 and {window} words, not {seed}")
+    return Level(seed, seed, window)
+
+
+def _doubling(shards: Shards, level: Level, removing: bool) -> Iterator[tuple[int, DataFrame]]:
+    """Each level's length and survivors. For ``removing``, the full window is the last, and spares first holders."""
+    survivors = None
+    while True:
+        decides = removing and level.length == level.window
+        repeats = shards.repeats(partial(level.windows, ranked=decides), level.density, survivors, spare_first=decides)
+        yield level.length, repeats.rows
+        if decides or not repeats.at_most:
+            return
+        level, survivors = level.doubled(), repeats.rows
 
 
 def remove_repeated_passages(
@@ -40,12 +52,22 @@ def remove_repeated_passages(
     A null text has no words, and a null id comes after all others. Rows that share an id are ordered by a hash of
     their text, and of identical rows one counts as the first. An empty table gives no rows.
     """
-    if not 1 <= seed <= window:
-        raise ValueError(f"the seed must have between 1 and {window} words, not {seed}")
-    shards, survivors = Shards.store(docs, shard_bytes), None
-    for level, density in _levels(seed, window):
-        repeats = shards.repeats(level.windows, density, survivors, spare_first=level.length == window)
-        survivors = repeats.rows
-        if not repeats.at_most:
-            break
+    level, shards = _first_level(seed, window), Shards.store(docs, shard_bytes)
+    *_, (_, survivors) = _doubling(shards, level, removing=True)
     return shards.apply(lambda shard, marks: without_windows(shard, marks, window), _RESULT, survivors)
+
+
+def measure_repeated_passages(
+    docs: DataFrame, window: int = WINDOW, seed: int = SEED, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_words`` and ``repeat_length``, which shows what a longer ``window`` would still find.
+
+    It is the greatest of ``window``, twice that, four times that and so on for which so many consecutive words of
+    the text also start anywhere else, or 0. Each level reads the corpus once and compares 64-bit hashes.
+    A null text has no words, repeated rows repeat each other, and an empty table gives no rows.
+    """
+    level, shards = _first_level(seed, window), Shards.store(docs, shard_bytes)
+    levels = _doubling(shards, level, removing=False)
+    marks = stack(survivors.withColumn("length", F.lit(length)) for length, survivors in levels)
+    schema = "doc_id long, n_words long, repeat_length long"
+    return shards.apply(longest_marked, schema, marks.where(F.col("length") >= window))

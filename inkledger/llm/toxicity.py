@@ -26,7 +26,10 @@ _SAMPLE = pa.schema({"toxic": pa.int32(), "rows": pa.int64(), "text": pa.binary(
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most ``rows_per_class`` whole texts of each label, and at most ``bytes_per_class``."""
+    """The sample has at most ``rows_per_class`` whole texts of each label, and at most ``bytes_per_class``.
+
+    A text of more than a sixteenth of those bytes is not drawn. It is scored in full like any other.
+    """
 
     rows_per_class: int = 4000
     bytes_per_class: int = 8 << 20
@@ -73,7 +76,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:
-    """Per row, ``doc_id`` and a ``score`` from 0 to 1: that of the most toxic window of the whole text.
+    """Per row, ``doc_id`` and a ``score`` from 0 to 1, by the mean log odds of the text's three worst windows.
 
     A text without words, a null one included, scores 0. Repeated rows are each scored, and an empty table gives
     no rows.

@@ -1,11 +1,12 @@
 """Level-wise doubling against brute force."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from inkledger.llm.shards import Shards
-from inkledger.llm.substring_dedup import remove_repeated_passages
+from inkledger.llm.substring_dedup import measure_repeated_passages, remove_repeated_passages
 from tests.llm.support import (
     ODD_ROWS,
     assert_same_rows,
@@ -33,6 +34,17 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     return results
 
 
+def brute_force_lengths(rows: list[tuple], width: int) -> list[tuple]:
+    texts, longest = [words_of(text) for _, text in rows], [0] * len(rows)
+    while any(len(words) >= width for words in texts):
+        counts = Counter(window for words in texts for window in windows_of(words, width))
+        for at, words in enumerate(texts):
+            if any(counts[window] > 1 for window in windows_of(words, width)):
+                longest[at] = width
+        width *= 2
+    return [(doc_id, len(words), length) for (doc_id, _), words, length in zip(rows, texts, longest)]
+
+
 def test_production_window_matches_brute_force(spark, sample_data):
     shared = prose(60, seed=1).split(" ")
     planted = [(1100 - size, "\n".join(shared[:size])) for size in (19, 20, 21)]
@@ -58,3 +70,18 @@ def test_doubling_ends_when_nothing_survives_and_the_text_is_never_shuffled(spar
     assert re.search("Bucketed: true", plan_of(left)) and operators(left).count("Exchange") == 1
     assert_same_rows(left, brute_force(rows, 20))
     assert not spark.catalog.listTables(pattern="inkledger_shards_*")
+
+
+def test_measuring_doubles_until_no_candidate_survives(spark):
+    shared = prose(200, seed=1).split(" ")
+    rows = [(size, " ".join(shared[:size])) for size in (19, 20, 39, 40, 159, 160, 200)]
+    rows += [(300, "la " * 81), (301, "ha " * 80), (302, prose(90, seed=2)), *ODD_ROWS]
+    expected = brute_force_lengths(rows, 20)
+    assert [length for _, _, length in expected[:10]] == [0, 20, 20, 40, 80, 160, 160, 80, 40, 0]
+    assert_same_rows(measure_repeated_passages(documents(spark, rows), shard_bytes=1500), expected)
+    assert measure_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_long_windows_that_a_polynomial_hash_confuses_are_told_apart(spark):
+    rows = [(n, " ".join(("yes", "no")[(at.bit_count() + n) % 2] for at in range(2048))) for n in (0, 1)]
+    assert_same_rows(remove_repeated_passages(documents(spark, rows), 2048, 2048), brute_force(rows, 2048))
