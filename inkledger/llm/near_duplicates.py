@@ -21,7 +21,7 @@ from inkledger.llm.kernels.texts import Texts
 from inkledger.operators.combine import stack
 from inkledger.operators.graph import label_components
 from inkledger.operators.skew import shuffle_join, spread_join
-from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured
+from inkledger.sources.workspace import Counted, materialize, materialize_counted, materialize_measured, release
 
 # A side of a tile has about this many units, a bag counting as no less than 256. That makes 1,024 bags at most.
 BLOCK_UNITS = 1 << 18
@@ -221,10 +221,13 @@ def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Co
     bags = _bags(docs, texts, members.rows, similarity.shingle_words)
     labels = label_components(_links_to_hubs(members.rows, bags, similarity).rows)
     unsettled = _unsettled(members, labels)
-    if not unsettled.at_most:
-        return labels
-    neighbourhoods = _neighbourhoods(_prefixes(bags, unsettled, similarity))
-    return _settle(neighbourhoods, bags, labels, similarity) if neighbourhoods.at_most else labels
+    release(members.rows)
+    if unsettled.at_most:
+        neighbourhoods = _neighbourhoods(_prefixes(bags, unsettled, similarity))
+        if neighbourhoods.at_most:
+            labels = _settle(neighbourhoods, bags, labels, similarity)
+    release(bags)
+    return labels
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -242,6 +245,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = materialize_counted(totals.where(F.col("class_size") > 1), "classes")
     grouped = spread_join(labelled, classes.rows, ["component"], ["node"], few_rows=classes.at_most)
     members = materialize_counted(grouped.select("digest", "class_id", "class_size", "keeper"), "class-members")
+    release(texts, classes.rows)
     return spread_join(rows.drop("buckets"), members.rows, ["digest"], ["row"], "left", members.at_most).select(
         "key",
         F.coalesce("class_id", "key.doc_id").alias("class_id"),
