@@ -1,8 +1,9 @@
 """From a raw ``documents`` table to an ordered training stream, in five stages.
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet and read again, so a
-stage sees a plain table and a failure costs one stage at most. Nulls, repeated rows and empty tables are treated as
-each operator describes, and further columns pass through unchanged.
+stage sees a plain table and a lost executor costs part of one stage at most. A stage's result is freed once the next
+is stored. Nulls, repeated rows and empty tables are treated as each operator describes, and further columns pass
+through unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from inkledger.llm.mixing import mix_sources
 from inkledger.llm.near_duplicates import drop_near_duplicates
 from inkledger.llm.personal_data import redact_personal_data
 from inkledger.llm.toxicity import drop_toxic, held_out, train_toxicity
-from inkledger.sources.workspace import materialize
+from inkledger.sources.workspace import materialize, release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training stream made from the tables in ``sf_dir``: documents with their ``epoch`` and ``position``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(spent)
     return docs
