@@ -50,7 +50,7 @@ class Layout(Enum):
 
 
 def write_partitions(
-    rows: DataFrame, location: str, partition_by: list[str], layout: Layout = Layout.BALANCED
+    rows: DataFrame, location: str, partition_by: list[str], layout: Layout = Layout.BALANCED, **options: object
 ) -> list[str]:
     """Replace the partitions that ``rows`` fall in, and return their values of the first partition column.
 
@@ -61,7 +61,7 @@ def write_partitions(
     (
         arranged.observe(written, F.collect_set(partition_by[0]).alias("partitions"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **options)
         .partitionBy(*partition_by)
         .parquet(location)
     )

@@ -17,6 +17,8 @@ INPUTS = ("sample", "messy", "empty")
 
 # These broadcast one row per day or month at most, or rows whose number they have checked.
 BOUNDED_BROADCASTS = {
+    "compact_earning_partitions",
+    "erase_withdrawn_publishers",
     "heavy_accounts",
     "like_for_like_traffic_index",
     "linked_accounts",
