@@ -18,6 +18,7 @@ from inkledger.sources.workspace import discard_working_storage
 
 _PREVIEW_ROWS = 40
 _DATE_PARAMETERS = ("dt", "first", "last", "as_of", "arrived_from")
+_DATE_LIST_PARAMETERS = ("cutoffs", "coverage_days", "publishing_days")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,7 +42,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {"required": True, "help": "the folder for the job's tables and checkpoints"}
     if name in _DATE_PARAMETERS:
         return {"type": _day, "required": default is not None, "metavar": "YYYYMMDD"}
-    if name == "cutoffs":
+    if name in _DATE_LIST_PARAMETERS:
         return {"type": _day, "nargs": "*", "default": (), "metavar": "YYYYMMDD"}
     if name == "statement":
         return {"type": _text_or_file, "required": True, "help": "SQL text, or @FILE to read it from a file"}

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkledger.functions.codes import code_equals, longer_than
+from inkledger.functions.days import day_number
 
 # The report date of a job whose caller names none.
 REPORT_DATE = "20181015"
@@ -95,6 +96,11 @@ def has_known_tier() -> Column:
     return F.col("fc_level").isin(*TIERS)
 
 
+def first_report_day() -> Column:
+    """The day number of the first report date that is built after a row arrived: its own day, unless it is late."""
+    return F.greatest(day_number(), F.unix_date(F.col("loaded_at").cast("date")) - DUE_AFTER_DAYS)
+
+
 def audit_events(*names: str) -> dict[str, Column]:
     """Whether a ``user_stat`` row records each of the named events. Only a flag of exactly 1 does."""
     return {name: F.col(AUDIT_FLAGS[name]) == 1 for name in names}

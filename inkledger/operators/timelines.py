@@ -121,22 +121,27 @@ def join_days_around(events: DataFrame, days: DataFrame, entity: str, first: Col
     return shuffle_join(spread_over_days(events, first, last), days, [entity, "dt"], "left")
 
 
-def trailing_distinct_counts(df: DataFrame, entity: str, counts: Mapping[str, tuple[Column, int]]) -> DataFrame:
+def trailing_distinct_counts(
+    df: DataFrame, entity: str, counts: Mapping[str, tuple[Column, int]], counts_from: Column | None = None
+) -> DataFrame:
     """For every ``dt``, exact numbers of distinct entities over trailing windows.
 
     ``counts`` maps a column name to the rows it counts and to the days it looks back. A row marks the days
     whose window it lies in, and the union of an entity's marks counts it once in each, so rows are never
-    copied per window. Days that no window has an entity on are absent.
+    copied per window. Days that no window has an entity on are absent. ``counts_from`` is the day number of the first
+    window that a row is in, if that can be later than its own day.
     """
     day, start, place = F.col("day"), F.col("_start"), F.col("_place")
     farthest = max(lookback for _, lookback in counts.values())
+    first = day if counts_from is None else counts_from
     marks = {
-        name: day_sets.union_where(day_sets.places_between(day - start, day - start + lookback), condition)
+        name: day_sets.union_where(day_sets.places_between(F.col("_first") - start, day - start + lookback), condition)
         for name, (condition, lookback) in counts.items()
     }
     sets = (
         df.where(F.col(entity).isNotNull())
         .withColumn("day", day_number())
+        .withColumn("_first", first)
         .withColumn("_start", F.explode(F.sequence(day_sets.block_start(day), day + farthest, F.lit(day_sets.PLACES))))
         .groupBy(entity, start)
         .agg(*named(marks))

@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, MapType, NullType, StructField, StructT
 
 from inkledger.dates import checked_day
 from inkledger.domain import REPORT_DATE
-from inkledger.plans.reports.coverage import coverage_table
-from inkledger.plans.reports.publishing import publishing_table
+from inkledger.plans.reports.coverage import COVERAGE_TABLE, coverage_table
+from inkledger.plans.reports.publishing import PUBLISHING_TABLE, publishing_table
+from inkledger.plans.reports.views import stored_reports
 from inkledger.sources import files
 from inkledger.sources.delimited import export_delimited, read_delimited
 from inkledger.sources.inputs import has_input, read_input
@@ -39,7 +40,7 @@ WEEKLY_EARNINGS_STATEMENT = """
     )
 """
 
-_STORED_REPORTS = {"user_coverage": coverage_table, "publishing": publishing_table}
+_STORED_REPORTS = {COVERAGE_TABLE: coverage_table, PUBLISHING_TABLE: publishing_table}
 
 # The calendar's days are written into a function body. This allows for every day of a century.
 _MAX_CALENDAR_DAYS = 36_600
@@ -55,21 +56,19 @@ _STATEMENT_PART = re.compile(
 )
 
 
-def register_tables(
-    spark: SparkSession, data_dir: str, aliases: Mapping[str, str] | None = None, out_dir: str | None = None
-) -> list[str]:
-    """Make the inputs in ``data_dir`` and the reports stored in ``out_dir`` temporary views, and name them.
-
-    ``aliases`` maps further view names to these tables, for statements written against other names.
-    """
+def _all_tables(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    """The inputs in ``data_dir`` and the reports stored in ``out_dir``."""
     tables = {name: read_input(spark, data_dir, name) for name in INPUT_SCHEMAS if has_input(spark, data_dir, name)}
     stored = [] if out_dir is None else files.list_names(spark, out_dir)
-    tables |= {name: table(spark, out_dir).read() for name, table in _STORED_REPORTS.items() if name in stored}
+    return tables | {name: table(spark, out_dir).read() for name, table in _STORED_REPORTS.items() if name in stored}
+
+
+def register_tables(tables: Mapping[str, DataFrame], aliases: Mapping[str, str] | None = None) -> None:
+    """Make the tables temporary views. ``aliases`` maps further names to them, for statements written against those."""
     for view, name in ({name: name for name in tables} | dict(aliases or {})).items():
         if name not in tables:
             raise ValueError(f"{view} is an alias of {name}, which is none of {', '.join(tables)}")
         tables[name].createOrReplaceTempView(view)
-    return list(tables)
 
 
 def register_day_functions(spark: SparkSession, calendar: DataFrame | None = None) -> None:
@@ -131,12 +130,22 @@ def query(
     aliases: Mapping[str, str] | None = None,
     out_dir: str | None = None,
     strict: bool = False,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """The result of a SQL statement over the input tables, for one report date."""
+    """The result of a SQL statement over the input tables, for one report date.
+
+    With ``as_stored`` it sees only the reports in ``out_dir``, and anything but a query is a syntax error.
+    """
     statement = with_date_marker(statement, dt)
     session = _own_session(spark, strict)
-    tables = register_tables(session, data_dir, aliases, out_dir)
-    register_day_functions(session, session.table("work_calendar") if "work_calendar" in tables else None)
+    if as_stored:
+        # Only a query may stand in parentheses, so Spark's own parser refuses whatever could write.
+        statement = "({}\n)".format(statement.rstrip().removesuffix(";"))
+        tables = stored_reports(session, output_folder(spark, out_dir))
+    else:
+        tables = _all_tables(session, data_dir, out_dir)
+    register_tables(tables, aliases)
+    register_day_functions(session, tables.get("work_calendar"))
     try:
         return session.sql(statement, {"dt": dt})
     except AnalysisException as error:
@@ -166,12 +175,14 @@ def run_report_sql(
     aliases: Mapping[str, str] | None = None,
     strict: bool = False,
     delimiter: str = "\t",
+    as_stored: bool = False,
 ) -> DataFrame:
     """Run a SQL statement for a report date, export it as delimited text and return the lines.
 
     A statement without a result, such as one that declares a table or overwrites a partition, gives no lines.
+    With ``as_stored`` the statement reads the stored reports alone, and cannot change them.
     """
-    result = query(spark, data_dir, statement, dt, aliases, out_dir, strict)
+    result = query(spark, data_dir, statement, dt, aliases, out_dir, strict, as_stored)
     folder = f"{output_folder(spark, out_dir)}/statement_result"
     export_delimited(_as_flat_fields(result), folder, delimiter)
     return spark.read.text(folder, lineSep="\n").select(F.col("value").alias("line"))

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day, first_of_month
-from inkledger.domain import PAPERS, REPORT_DATE, STATUS_LABELS, TIERS, UNQUALIFIED_HEAD, has_user, is_active, is_head
+from inkledger.domain import (
+    PAPERS,
+    REPORT_DATE,
+    STATUS_LABELS,
+    TIERS,
+    UNQUALIFIED_HEAD,
+    first_report_day,
+    has_user,
+    is_active,
+    is_head,
+)
 from inkledger.functions.aggregates import conditional_sum_pivot, named, sums, total
 from inkledger.functions.codes import decode_labels
 from inkledger.functions.day_sets import places_where
@@ -23,6 +33,8 @@ from inkledger.sources.workspace import output_folder
 # The labelled report that goes out for a report date shows the coverage of the day before.
 SHOWN_DAY_OFFSET = -1
 
+COVERAGE_TABLE = "user_coverage"
+
 COVERAGE_SCHEMA = schema_of(
     audit_status=(TEXT, "Audit status code, or the mark of head publishers who do not qualify"),
     total_user_num=(LONG, "Publishers who have held the status this month"),
@@ -37,8 +49,8 @@ COVERAGE_SCHEMA = schema_of(
 
 def coverage_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored coverage under ``out_dir``; ``user_coverage`` in the catalog's ``database``, if one is given."""
-    name = None if database is None else f"{database}.user_coverage"
-    return create_report_table(spark, f"{out_dir}/user_coverage", COVERAGE_SCHEMA, name, layout=Layout.SUMMARY)
+    name = None if database is None else f"{database}.{COVERAGE_TABLE}"
+    return create_report_table(spark, f"{out_dir}/{COVERAGE_TABLE}", COVERAGE_SCHEMA, name, layout=Layout.SUMMARY)
 
 
 def covered_rows(tiered_activity: DataFrame) -> DataFrame:
@@ -55,39 +67,47 @@ def _traffic_totals() -> dict[str, Column]:
     )
 
 
-def _publisher_months(rows: DataFrame) -> DataFrame:
-    """Per status, publisher, level and month: the first ``day`` seen, and the set of ``active_days``.
+def _publisher_months(rows: DataFrame, with_late_rows: bool) -> DataFrame:
+    """Per status, publisher, level and month: the day that they count from, and the set of ``active_days``.
 
     A day's place in the set is its distance from ``month_end``. Of a publisher's levels, the one that they
-    had first ``is_new``, so that they count once.
+    had first ``is_new``, so that they count once. Each late load has a row of its own, with the days that it adds.
     """
-    day, month_end = F.col("day"), F.col("month_end")
+    day, counts_from, month_end = F.col("day"), F.col("counts_from"), F.col("month_end")
+    month = ["audit_status", "user_id", month_end]
+    late_load = [F.when(counts_from > day, counts_from).alias("late_load")] if with_late_rows else []
     months = (
         rows.where(has_user())
-        .groupBy("audit_status", "user_id", "level", month_end)
-        .agg(F.min(day).alias("day"), places_where(month_end - day, is_active()).alias("active_days"))
+        .groupBy(*month, "level", *late_load)
+        .agg(F.min(counts_from).alias("counts_from"), places_where(month_end - day, is_active()).alias("active_days"))
+        .withColumn("is_new", F.row_number().over(Window.partitionBy(*month).orderBy(counts_from, "level")) == 1)
     )
-    levels = Window.partitionBy("audit_status", "user_id", month_end).orderBy(day, "level")
-    return months.withColumn("is_new", F.row_number().over(levels) == 1)
+    if not with_late_rows:
+        return months
+    earlier = Window.partitionBy(*month, "level").orderBy("late_load").rowsBetween(Window.unboundedPreceding, -1)
+    known = default_if_null(F.bit_or("active_days").over(earlier))
+    return months.withColumn("active_days", F.col("active_days").bitwiseAND(F.bitwise_not(known)))
 
 
-def coverage_history(tiered_activity: DataFrame, first: str, last: str) -> DataFrame:
+def coverage_history(tiered_activity: DataFrame, first: str, last: str, as_first_built: bool = False) -> DataFrame:
     """For each ``dt`` of a range and status: the month's publishers so far, and their daily averages.
 
     A publisher's active day counts once per status and level, in however many tiers they were active. Rows
     are reduced to one per publisher and month and, for traffic, to one per day. Only those are carried
-    forward to the report dates, so a range costs little more than a single date.
+    forward to the report dates, so a range costs little more than a single date. With ``as_first_built``, each
+    date sees only the rows that had arrived when it was due.
     """
     month_to_date = covered_rows(scan_date_range(tiered_activity, first_of_month(first), last))
     rows = month_to_date.withColumns({"day": day_number(), "month_end": month_end_number()})
+    rows = rows.withColumn("counts_from", first_report_day() if as_first_built else F.col("day"))
     traffic = _traffic_totals()
-    daily_traffic = rows.groupBy("audit_status", "day", "month_end").agg(*named(traffic))
+    daily_traffic = rows.groupBy("audit_status", "counts_from", "month_end").agg(*named(traffic))
 
-    report_days = days_between(F.greatest("day", given_day(first)), F.least("month_end", given_day(last)))
+    report_days = days_between(F.greatest("counts_from", given_day(first)), F.least("month_end", given_day(last)))
     active_so_far = F.call_function("shiftright", F.col("active_days"), F.col("month_end") - F.col("report_day"))
     averaged = {"ad_active_num": total(F.bit_count(active_so_far))} | sums(traffic)
     totals = (
-        stack([_publisher_months(rows), daily_traffic])
+        stack([_publisher_months(rows, as_first_built), daily_traffic])
         .withColumn("report_day", F.explode(report_days))
         .groupBy("audit_status", "report_day")
         .agg(F.count_if("is_new").alias("total_user_num"), *named(averaged))

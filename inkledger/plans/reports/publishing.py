@@ -7,9 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days, checked_day
-from inkledger.domain import PAPERS, REPORT_DATE, WEEK_LABELS, WEEK_LOOKBACK_DAYS, platform_cohorts, qualified_cohorts
+from inkledger.domain import (
+    PAPERS,
+    REPORT_DATE,
+    WEEK_LABELS,
+    WEEK_LOOKBACK_DAYS,
+    first_report_day,
+    platform_cohorts,
+    qualified_cohorts,
+)
 from inkledger.functions.aggregates import named, sum_where
-from inkledger.functions.days import day_number
+from inkledger.functions.days import day_number, given_day
 from inkledger.operators.aggregation import cohort_totals, grouped_sums, per_capita
 from inkledger.operators.combine import side_by_side, stack, union_labelled_periods
 from inkledger.operators.filters import scan_date_range, scan_trailing_window
@@ -21,6 +29,8 @@ from inkledger.sources.schemas import FLOAT, LONG, TEXT, schema_of
 from inkledger.sources.tables import Layout, ReportTable, create_report_table
 from inkledger.sources.workspace import output_folder
 
+PUBLISHING_TABLE = "publishing"
+
 _INPUTS = ("activity", "qualified_activity")
 
 # The stored cohorts in column order, and who belongs to each. The first three also have a stored total.
@@ -48,8 +58,8 @@ PUBLISHING_SCHEMA = schema_of(
 
 def publishing_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored summary under ``out_dir``; ``publishing`` in the catalog's ``database``, if one is given."""
-    name = None if database is None else f"{database}.publishing"
-    return create_report_table(spark, f"{out_dir}/publishing", PUBLISHING_SCHEMA, name, layout=Layout.SUMMARY)
+    name = None if database is None else f"{database}.{PUBLISHING_TABLE}"
+    return create_report_table(spark, f"{out_dir}/{PUBLISHING_TABLE}", PUBLISHING_SCHEMA, name, layout=Layout.SUMMARY)
 
 
 def _as_stored(weeks: DataFrame) -> DataFrame:
@@ -74,21 +84,33 @@ def publishing_summary(
 
 
 def publishing_history(
-    activity: DataFrame, qualified: DataFrame, first: str, last: str, lookback_days: int = WEEK_LOOKBACK_DAYS
+    activity: DataFrame,
+    qualified: DataFrame,
+    first: str,
+    last: str,
+    lookback_days: int = WEEK_LOOKBACK_DAYS,
+    as_first_built: bool = False,
 ) -> DataFrame:
-    """:func:`publishing_summary` for every ``dt`` of a range, without reading a day once per report date."""
+    """:func:`publishing_summary` for every ``dt`` of a range, without reading a day once per report date.
+
+    With ``as_first_built``, each date sees only the rows that had arrived when it was due, which may be none.
+    """
+    counts_from = first_report_day() if as_first_built else day_number()
 
     def weekly(table: DataFrame, cohorts: Mapping[str, Column]) -> list[DataFrame]:
         rows = scan_date_range(table, add_days(first, -lookback_days), last)
         totals = {f"{name}_total": sum_where(PAPERS, condition) for name, condition in cohorts.items()}
-        daily = rows.groupBy("dt").agg(*named(totals))
+        daily = rows.groupBy("dt", counts_from.alias("counts_from")).agg(*named(totals))
         members = {f"{name}_members": (condition, lookback_days) for name, condition in cohorts.items()}
         return [
-            spread_over_days(daily, day_number(), day_number() + lookback_days),
-            trailing_distinct_counts(rows, "user_id", members),
+            spread_over_days(daily, F.col("counts_from"), day_number() + lookback_days).drop("counts_from"),
+            trailing_distinct_counts(rows, "user_id", members, counts_from),
         ]
 
     parts = stack(weekly(activity, platform_cohorts()) + weekly(qualified, qualified_cohorts()))
+    if as_first_built:
+        report_dates = spread_over_days(activity.sparkSession.range(1), given_day(first), given_day(last))
+        parts = stack([parts, report_dates.select("dt")])
     return _as_stored(grouped_sums(scan_date_range(parts, first, last), ["dt"], parts.drop("dt").columns))
 
 
