@@ -1,6 +1,5 @@
 """Erasing the personal data of publishers who withdrew from stored history, while all money and traffic stay."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,19 +58,19 @@ def withdrawn_publishers(user_stat: DataFrame) -> DataFrame:
     )
 
 
-def _marked(table: PartitionedTable, days: Iterable[str], fields: PersonalFields, withdrawn: Counted) -> DataFrame:
-    """The rows of some days, with ``erase`` true on those of withdrawn publishers and null on the others.
+def _marked(rows: DataFrame, history: DataFrame, fields: PersonalFields, withdrawn: Counted) -> DataFrame:
+    """Some ``rows`` of the ``history``, with ``erase`` true on those of withdrawn publishers and null on the others.
 
     A row without a publisher is theirs if its identifier is in one of their rows of any day.
     """
-    spread_by = [name for name in table.schema.names if name not in fields.columns]
+    spread_by = [name for name in rows.columns if name not in fields.columns]
     publishers = withdrawn.rows.withColumn("erase", F.lit(True))
 
-    def by_publisher(rows: DataFrame, how: str) -> DataFrame:
-        return spread_join(rows, publishers, ["user_id"], spread_by, how, withdrawn.at_most)
+    def by_publisher(some: DataFrame, how: str) -> DataFrame:
+        return spread_join(some, publishers, ["user_id"], spread_by, how, withdrawn.at_most)
 
-    held = by_publisher(table.read().where(fields.identifies()), "inner").select(fields.identifier, "erase").distinct()
-    rows, unowned = table.read(days), ~has_user() & fields.identifies()
+    held = by_publisher(history.where(fields.identifies()), "inner").select(fields.identifier, "erase").distinct()
+    unowned = ~has_user() & fields.identifies()
     by_identifier = spread_join(rows.where(unowned), held, [fields.identifier], spread_by, "left")
     return stack([by_publisher(rows.where(~unowned), "left"), by_identifier])
 
@@ -84,10 +83,11 @@ def erase(table: PartitionedTable, fields: PersonalFields, withdrawn: Counted) -
     """
     rewriter = Rewriter(table)
     rewriter.resume()
-    changing = _marked(table, table.partitions(), fields, withdrawn).where(F.col("erase") & fields.any_filled())
+    history = table.read()
+    changing = _marked(history, history, fields, withdrawn).where(F.col("erase") & fields.any_filled())
     if days := days_of(changing):
         kept = {name: F.when(F.col("erase").isNull(), F.col(name)) for name in fields.columns}
-        rewriter.rewrite(_marked(table, days, fields, withdrawn).withColumns(kept))
+        rewriter.rewrite(_marked(history.where(F.col("dt").isin(days)), history, fields, withdrawn).withColumns(kept))
 
 
 def _store_once(table: PartitionedTable, rows: DataFrame, fields: PersonalFields) -> dict[str, int]:

@@ -1,7 +1,5 @@
 """Reports as they were first built, and viewing them without the inputs."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
@@ -79,7 +77,8 @@ def test_own_sql_reads_the_stored_reports_but_cannot_write(spark, stored, tmp_pa
     lines = run_report_sql(spark, "/nowhere", statement, DAY, stored, delimiter=",", as_stored=True)
     assert rows_of(lines) == [(f"{DAY},11",), ("20181008,NULL",)]
     target = tmp_path / "written"
-    for write in (f"INSERT OVERWRITE DIRECTORY '{target}' USING csv SELECT 1", "INSERT INTO publishing TABLE publishing"):
+    writes = (f"INSERT OVERWRITE DIRECTORY '{target}' USING csv SELECT 1", "INSERT INTO publishing TABLE publishing")
+    for write in writes:
         with pytest.raises(ParseException):
             query(spark, "/nowhere", write, DAY, out_dir=stored, as_stored=True)
-    assert not Path(target).exists()
+    assert not target.exists()
