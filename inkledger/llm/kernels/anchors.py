@@ -104,7 +104,7 @@ class Windows(NamedTuple):
         )
 
     def repeated_spans(self, pieces: pa.Table) -> pa.Table:
-        """Given all pieces of some keys, the span that the repeated windows of each piece cover in its shard."""
+        """Given all pieces of some keys, the span that each piece's repeated windows cover, counted from its start."""
         pieces = pieces.sort_by("key")
         groups, lead = run_bounds(pieces["key"].to_numpy()), pieces["lead"].to_numpy()
         data, bounds = Texts.of(pieces["content"])
@@ -121,19 +121,21 @@ class Windows(NamedTuple):
             repeated = holders[is_repeated(ahead << 32 | behind)]
             back[repeated] = np.maximum(back[repeated], offset)
             forth[repeated] = np.maximum(forth[repeated], self.length - offset)
-        at = flattened(pieces, "places") + np.repeat(lead, copies)
         spans = {
-            "shard": np.repeat(pieces["shard"].to_numpy(), copies),
-            "start": (at - np.repeat(back, copies)).astype(np.int32),
-            "end": (at + np.repeat(forth, copies)).astype(np.int32),
+            "shard": pieces["shard"],
+            "places": pieces["places"],
+            "start": (lead - back).astype(np.int32),
+            "end": (lead + forth).astype(np.int32),
         }
-        return pa.table(spans).filter(np.repeat(forth > 0, copies))
+        return pa.table(spans).filter(forth > 0)
 
 
 def without_spans(shard: Shard, spans: pa.Table) -> pa.Table:
-    """Each text of the shard without the bytes of the spans."""
+    """Each text of the shard without the bytes of the spans, each of which lies at all its ``places``."""
     data, bounds = shard.texts
-    starts, ends = merged_spans(spans["start"].to_numpy(), spans["end"].to_numpy(), bounds)
+    places, copies = flattened(spans, "places"), pc.list_value_length(spans["places"]).to_numpy()
+    starts, ends = (places + np.repeat(spans[edge].to_numpy(), copies) for edge in ("start", "end"))
+    starts, ends = merged_spans(starts, ends, bounds)
     removed_before = bounds_of(ends - starts)[np.searchsorted(starts, bounds)]
     kept = Texts(data[~covered(starts, ends, len(data))], bounds - removed_before)
     return pa.table(

@@ -25,6 +25,7 @@ _NARROWING = 16
 _BYTES_PER_WORD = 6
 
 _PIECES = "key long, lead int, content binary, shard long, places array<int>"
+_SPANS = "shard long, places array<int>, start int, end int"
 _RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept binary"
 
 
@@ -49,7 +50,7 @@ def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
 
 def _sorted_spans(pieces: DataFrame, at_most: int, windows: Windows, sort_rows: int) -> DataFrame:
     bundles = pieces.withColumn("bundle", F.pmod("key", at_most // sort_rows + 1)).groupBy("bundle")
-    return bundles.applyInArrow(lambda rows: windows.repeated_spans(rows), "shard long, start int, end int")
+    return bundles.applyInArrow(lambda rows: windows.repeated_spans(rows), _SPANS)
 
 
 def _repeated_spans(pieces: Counted, windows: Windows, sort_rows: int) -> Iterator[DataFrame]:
@@ -66,8 +67,7 @@ def _repeated_spans(pieces: Counted, windows: Windows, sort_rows: int) -> Iterat
             return
         marked = spread_join(pieces.rows, crowds.rows, ["key"], ["shard", "places"], "left", crowds.at_most)
         yield _sorted_spans(marked.where(F.col("alike").isNull()), pieces.at_most, windows, sort_rows)
-        copies = marked.where("alike").withColumn("start", F.explode("places"))
-        yield copies.select("shard", "start", (F.col("start") + F.length("content")).alias("end"))
+        yield marked.where("alike").select("shard", "places", F.lit(0).alias("start"), F.length("content").alias("end"))
         width, varied = max(width // _NARROWING, 1), marked.where(~F.col("alike")).drop("alike")
         pieces = materialize_counted(_narrowed(varied, windows.length, width), "pieces")
         if not pieces.at_most:
