@@ -191,10 +191,10 @@ class BatchLog:
     def partitions(self) -> list[str]:
         return self._table.partitions()
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+    def append(self, rows: DataFrame, batch_id: int, layout: Layout = Layout.BALANCED) -> list[str]:
         """Store one micro-batch's rows, and return the partitions they fall in."""
         stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._table.schema)
-        written = write_partitions(stamped, self.location, self._columns)
+        written = write_partitions(stamped, self.location, self._columns, layout)
         if self._partition_by and batch_id and batch_id % COMPACTION_INTERVAL == 0:
             self._compact(batch_id)
         return written

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from inkledger.functions.aggregates import money_total, total
 from inkledger.functions.numbers import MONEY, difference, money
 from inkledger.operators.combine import stack
+from inkledger.operators.copies import group_copies
 from inkledger.operators.skew import can_broadcast, shuffle_join
 from inkledger.sources.earning_lines import LOADED, is_loaded, parse_lines
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.schemas import INPUT_SCHEMAS, LONG, SETTLEMENT_COLUMNS, TEXT, schema_of
-from inkledger.sources.tables import BatchLog
+from inkledger.sources.tables import BatchLog, Layout
 from inkledger.sources.workspace import Counted, materialize_counted
 from inkledger.streaming.job import StreamJob
 
@@ -65,17 +66,18 @@ class EarningsDeduplicator(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         totals = F.count("*").alias("received_rows"), money_total().alias("received_amount")
         self._receipts.append(batch.groupBy("dt").agg(*totals), batch_id)
-        originals = (
-            stack([self._possible_originals(batch, batch_id).withColumn("known", F.lit(True)), batch])
-            .groupBy(*SETTLEMENT_COLUMNS)
-            .agg(F.min("loaded_at").alias("loaded_at"), F.max("known").alias("known"))
+        originals = group_copies(
+            stack([self._possible_originals(batch, batch_id).withColumn("known", F.lit(True)), batch]),
+            list(SETTLEMENT_COLUMNS),
+            {"loaded_at": F.min("loaded_at"), "known": F.max("known")},
+            cluster_by="dt",
         )
-        days = self.kept.append(originals.where(F.col("known").isNull()), batch_id)
+        days = self.kept.append(originals.where(F.col("known").isNull()), batch_id, Layout.AS_READ)
         stored = self.kept.read(days, only_batch=batch_id).groupBy("dt")
         self._tallies.append(stored.agg(F.count("*").alias("kept_rows"), money_total().alias("amount")), batch_id)
 
     def _possible_originals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The kept rows of the batch's days that have the digest of one of its rows."""
+        """The kept rows of the batch's days; only those with the digest of one of its rows, if such are few."""
         received = {row.dt: row.received_rows for row in self._receipts.read([str(batch_id)]).collect()}
         revisited = [dt for dt in self.kept.partitions() if dt in received]
         digest = F.xxhash64(*SETTLEMENT_COLUMNS).alias("digest")
@@ -84,8 +86,9 @@ class EarningsDeduplicator(StreamJob):
         if not can_broadcast(wanted.at_most):
             # Few of many returning rows are copies as a rule, and digests alone are cheap to match.
             wanted = materialize_counted(shuffle_join(kept.select("digest"), wanted.rows, ["digest"], "semi"), "copies")
-        strategy = "broadcast" if can_broadcast(wanted.at_most) else "merge"
-        return kept.join(wanted.rows.hint(strategy), "digest", "semi").drop("digest")
+        if can_broadcast(wanted.at_most):
+            kept = kept.join(F.broadcast(wanted.rows), "digest", "semi")
+        return kept.drop("digest")
 
     def result(self) -> DataFrame:
         """Per day: the rows and money that were passed on, and those held back as copies. It reads no kept row."""

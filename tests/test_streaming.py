@@ -8,9 +8,10 @@ from pathlib import Path
 from threading import Lock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
-from inkledger.operators import skew
+from inkledger.operators import copies, skew
 from inkledger.sources.inputs import stream_input
 from inkledger.sources.tables import BatchLog, PartitionedTable
 from inkledger.sources.versioned import VersionedTable
@@ -171,6 +172,14 @@ def test_copies_are_recognised_when_too_many_rows_come_back_to_broadcast(spark,
     assert_rows(job.kept.read().select("user_id", "loaded_at"), [(None, night_after(DAY)), (1, night_after(DAY, 400))])
 
 
+def test_a_large_day_is_deduplicated_and_written_by_many_small_tasks(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(copies, "TASK_BYTES", 20_000)
+    job = ingest.EarningsDeduplicator(spark, str(tmp_path / "out"))
+    figures = feed(job, "user_id pv amount", *[(1, n % 2_000, 1) for n in range(3_000)])
+    assert rows_of(figures) == [(DAY, 2_000, 1_000, 2_000, 1_000)]
+    assert max(rows_of(job.kept.read().groupBy(F.input_file_name()).count(), "count")) < (250,)
+
+
 def test_a_small_late_file_needs_only_the_kept_rows_of_its_own_day(spark, feed, tmp_path):
     job, columns = ingest.EarningsDeduplicator(spark, str(tmp_path / "out")), "dt amount"
     feed(job, columns, ("20181014", 1), (DAY, 5))
