@@ -8,6 +8,7 @@ from inkledger.functions.day_sets import places_where
 from inkledger.functions.days import days_elapsed_in_month, month_key
 from inkledger.functions.numbers import difference, money
 from inkledger.operators.combine import stack
+from inkledger.operators.copies import group_copies
 from inkledger.operators.timelines import by_day, entity_days
 from inkledger.sources.inputs import read_input, read_inputs
 from inkledger.sources.schemas import SETTLEMENT_COLUMNS
@@ -69,10 +70,10 @@ def repeated_payouts(earnings: DataFrame) -> DataFrame:
     Statements count every row, so this is the correction to set against them. Rows repeat each other if they
     differ only in when they arrived; those without money are ignored.
     """
-    settlements = (
-        earnings.where(F.col("amount") != 0)
-        .groupBy(*SETTLEMENT_COLUMNS)
-        .agg((F.count("*") - 1).alias("repeats"), F.max("loaded_at").alias("loaded_at"))
+    settlements = group_copies(
+        earnings.where(F.col("amount") != 0),
+        list(SETTLEMENT_COLUMNS),
+        {"repeats": F.count("*") - 1, "loaded_at": F.max("loaded_at")},
     )
     return (
         settlements.where(F.col("repeats") > 0)

@@ -1,16 +1,18 @@
 """Payouts, rankings, accruals and breakdowns on small cases that were worked out by hand."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from inkledger.dates import add_days
+from inkledger.operators import copies
 from inkledger.plans.finance.accruals import late_revenue_accrual, run_late_revenue_accrual
 from inkledger.plans.finance.breakdowns import revenue_bridge, revenue_rate_volume_mix
 from inkledger.plans.finance.earners import earner_ranking, revenue_concentration
 from inkledger.plans.finance.payouts import monthly_statements, recovery_ledger, repeated_payouts
-from tests.support import DAY, assert_rows, night_after, records, rows_of, table
+from tests.support import DAY, assert_rows, night_after, operators, plan_of, records, rows_of, table
 
 
 def test_a_fine_is_carried_forward_until_earnings_cover_it(spark):
@@ -76,6 +78,19 @@ def test_only_the_copies_of_a_settlement_count_as_repeated(spark):
     assert rows_of(repeated_payouts(table(spark, "earnings", rows))) == [(1, "201810", 2, 10, resent)]
 
 
+def test_more_settlements_are_compared_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(copies, "TASK_BYTES", 20_000)
+    tasks = []
+    for size in (500, 5_000):
+        rows = [{"user_id": 1, "amount": 2, "pv": n % size} for n in range(size + 7)]
+        repeated = repeated_payouts(table(spark, "earnings", rows))
+        steps = operators(repeated)
+        assert steps.index("Exchange") < steps.index("HashAggregate")
+        tasks.append(int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan_of(repeated))[1]))
+        assert rows_of(repeated) == [(1, "201810", 7, 14, night_after(DAY))]
+    assert tasks[1] >= 8 * tasks[0]
+
+
 def test_a_steady_pattern_of_delays_is_accrued_exactly_and_without_looking_ahead(spark):
     days = [add_days(DAY, -age) for age in range(9)]
     pattern = {1: 100, 2: 10, 4: 1}
