@@ -1,6 +1,7 @@
 """Erasing the personal data of publishers who withdrew from stored history, while all money and traffic stay."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from inkledger.plans.reports.backfill import days_of
 from inkledger.sources.frames import small_frame
 from inkledger.sources.inputs import read_input
 from inkledger.sources.journal import Journal
-from inkledger.sources.rewrites import Rewriter
+from inkledger.sources.rewrites import Rewriter, deal_out
 from inkledger.sources.schemas import DAILY_SCHEMAS, LONG, TEXT, schema_of
 from inkledger.sources.tables import Layout, PartitionedTable
 from inkledger.sources.workspace import Counted, materialize_counted, output_folder, release
 
+# About how many rows a task stores at most. Each makes one file, which a rewrite can again sort in memory.
+FILE_ROWS = 500_000
+
 _STORED_STEP = "stored"
 
 
@@ -87,14 +91,16 @@ def erase(table: PartitionedTable, fields: PersonalFields, withdrawn: Counted) -
     changing = _marked(history, history, fields, withdrawn).where(F.col("erase") & fields.any_filled())
     if days := days_of(changing):
         kept = {name: F.when(F.col("erase").isNull(), F.col(name)) for name in fields.columns}
-        rewriter.rewrite(_marked(history.where(F.col("dt").isin(days)), history, fields, withdrawn).withColumns(kept))
+        rewriter.rewrite(_marked(table.read_for_rewrite(days), history, fields, withdrawn).withColumns(kept))
 
 
 def _store_once(table: PartitionedTable, rows: DataFrame, fields: PersonalFields) -> dict[str, int]:
     """Fill the table unless that was done before, and return how many rows of each day had personal data then."""
     journal = Journal(table.spark, f"{table.location}/_steps")
     if not journal.has(_STORED_STEP):
-        table.replace(rows, layout=Layout.for_copy(rows))
+        day = F.coalesce("dt", F.lit(""))
+        if tasks := {dt: ceil(count / FILE_ROWS) for dt, count in rows.groupBy(day).count().collect()}:
+            table.replace(deal_out(rows, day, tasks), layout=Layout.AS_READ)
         personal = table.read().groupBy("dt").agg(F.count_if(fields.any_filled()))
         journal.record(_STORED_STEP, personal_rows=dict(personal.collect()))
     return journal.facts(_STORED_STEP)["personal_rows"]

@@ -102,8 +102,7 @@ class Rewriter:
         return PartitionedTable(table.spark, f"{self._copies}/{name}", table.schema, table.partition_by, Layout.AS_READ)
 
     def _apply(self, name: str, max_files: Mapping[str, int] | None) -> None:
-        rows, key = self._copy(name).read(), self._table.partition_by
-        if max_files:
-            rows = deal_out(rows, F.col(key), max_files)
+        copy, key = self._copy(name), self._table.partition_by
+        rows = deal_out(copy.read(), F.col(key), max_files) if max_files else copy.read_for_rewrite()
         write_partitions(rows, self._table.location, [key], Layout.AS_READ, maxRecordsPerFile=0)
         self._finished.record(name)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from enum import Enum, auto
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,12 @@ _SUMMARY_WRITERS = 8
 # Rows in perfect order make no more files than there are tasks and partitions. Late rows may multiply that by this.
 _TOLERATED_SCATTER = 4
 
+# The bytes of Parquet for a task that has to sort its rows, which take some twenty times as much in memory.
+SORTED_TASK_BYTES = 16 * 2**20
+
+# What Spark, by default, adds to each file's size when it packs files into tasks.
+_OPEN_COST_BYTES = 4 * 2**20
+
 # Every so many micro-batches, a log merges the partitions that at least a quarter of them have added to.
 COMPACTION_INTERVAL = 32
 
@@ -95,6 +102,23 @@ class PartitionedTable:
         folders = [f"{self.partition_by}={value}" for value in sorted(wanted)]
         return read_folders(self.spark, self.location, folders, self.schema)
 
+    def read_for_rewrite(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, in tasks small enough to be written by partition without a shuffle or a spill.
+
+        Such a write sorts each task's rows. Spark shares a scan out among the cores, so the files are read in
+        several scans, each with no more than the cores can sort in memory at once.
+        """
+        stored = set(self.partitions())
+        scan_bytes = SORTED_TASK_BYTES * self.spark.sparkContext.defaultParallelism
+        scans, listed = {}, 0
+        for value in sorted(stored if partitions is None else stored.intersection(partitions)):
+            folder = f"{self.partition_by}={value}"
+            for name, size in files.data_file_sizes(self.spark, f"{self.location}/{folder}").items():
+                scans.setdefault(listed // scan_bytes, []).append(f"{folder}/{name}")
+                listed += size + _OPEN_COST_BYTES
+        parts = [read_folders(self.spark, self.location, paths, self.schema) for paths in scans.values()]
+        return reduce(lambda upper, lower: upper.union(lower), parts or [empty_frame(self.spark, self.schema)])
+
     def replace(self, rows: DataFrame, covering: Iterable[str] = (), layout: Layout | None = None) -> list[str]:
         """Replace the partitions that ``rows`` fall in, and return them. Other files stay untouched.
 

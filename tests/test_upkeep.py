@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkledger.operators import skew
+from inkledger.plans.upkeep import erasure
 from inkledger.plans.upkeep.compaction import compact, footprints, run_compact_earning_partitions, store_as_loaded
 from inkledger.plans.upkeep.erasure import run_erase_withdrawn_publishers, withdrawn_publishers
 from inkledger.plans.upkeep.mart import publisher_days, run_publisher_day_mart
-from inkledger.sources import rewrites
+from inkledger.sources import rewrites, tables
 from inkledger.sources.inputs import read_input
 from inkledger.sources.journal import Journal
 from inkledger.sources.rewrites import Rewriter
@@ -169,6 +170,23 @@ def test_erasure_that_stopped_between_two_days_still_finds_rows_by_the_lost_logi
     assert unchanged_day and unchanged_day <= data_files(out)
 
 
+def test_no_write_of_an_erasure_leaves_a_task_much_to_sort(spark, tmp_path, monkeypatch):
+    def measured(rows, *args, **options):
+        largest.append(max(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")))
+        return write(rows, *args, **options)
+
+    largest, write = [], tables.write_partitions
+    for module in (tables, rewrites):
+        monkeypatch.setattr(module, "write_partitions", measured)
+    monkeypatch.setattr(erasure, "FILE_ROWS", 1024)
+    monkeypatch.setattr(tables, "SORTED_TASK_BYTES", 2**20)
+    # The logins are made up for the test.
+    earnings = [{"user_id": n % 4, "passport": f"login{n % 4}", "pv": n} for n in range(20_480)]
+    data_dir = write_inputs(tmp_path, earnings=earnings, user_stat=[{"user_id": 1, "if_quit": 1}])
+    assert_rows(run_erase_withdrawn_publishers(spark, data_dir), [("earnings", DAY, 20_480, 5_120, 15_360, 3)])
+    assert largest == [(1024,)] * 3
+
+
 def test_mart_carries_the_status_forward_and_starts_each_month_anew(spark, tmp_path):
     first, second, third, fourth = "20180929", "20180930", "20181001", "20181002"
     data_dir = write_inputs(
