Write compact_earning_partitions without sorting each task's rows

Symptom: Each of compaction's three writes held all rows of a task in memory, so a large day or load had to spill.
Evidence: Spark sorted by dt before every write, even in tasks with one day. On 4.3 million rows a task of the three writes held up to 19, 59 and 19 MB.
Fix: These writes keep a file open per day and send rows straight to it, in a side session that leaves the caller's settings alone. Erasure's rewrites share the change.
Effect: at 1 GB of input CPU 1428 -> 1619 s, shuffle 3.52 -> 3.51 GB, spill 1.20 -> 0.00 GB, read 2.86 -> 2.85 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 906 -> 68 MB; at 6 GB of input CPU 7495 -> 7033 s, shuffle 21.25 -> 21.10 GB, spill 15.07 -> 0.00 GB, read 17.04 -> 16.97 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 1040 -> 68 MB; with hot keys, at 1 GB of input CPU 1623 -> 1620 s, shuffle 3.83 -> 3.82 GB, spill 1.30 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 906 -> 68 MB.

@@ -79,7 +79,8 @@ def run_compact_earning_partitions(
 
     The first run fills ``<out_dir>/earnings`` from the input. Later runs work on that table alone.
     """
-    table = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/earnings", DAILY_SCHEMAS["earnings"])
+    location = f"{output_folder(spark, out_dir)}/earnings"
+    table = PartitionedTable(spark, location, DAILY_SCHEMAS["earnings"], sort_writes=False)
     store_as_loaded(table, read_input(spark, data_dir, "earnings"))
     before = compact(table, target_bytes)
     file_figures = [(dt, *before[dt], after.files) for dt, after in footprints(table).items()]

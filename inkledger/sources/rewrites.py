@@ -98,11 +98,13 @@ class Rewriter:
         return sorted(set(self._begun.steps()).difference(self._finished.steps()))
 
     def _copy(self, name: str) -> PartitionedTable:
-        table = self._table
-        return PartitionedTable(table.spark, f"{self._copies}/{name}", table.schema, table.partition_by, Layout.AS_READ)
+        table, folder = self._table, f"{self._copies}/{name}"
+        return PartitionedTable(
+            table.spark, folder, table.schema, table.partition_by, Layout.AS_READ, sort_writes=False
+        )
 
     def _apply(self, name: str, max_files: Mapping[str, int] | None) -> None:
         copy, key = self._copy(name), self._table.partition_by
         rows = deal_out(copy.read(), F.col(key), max_files) if max_files else copy.read_for_rewrite()
-        write_partitions(rows, self._table.location, [key], Layout.AS_READ, maxRecordsPerFile=0)
+        write_partitions(rows, self._table.location, [key], Layout.AS_READ, sort=False, maxRecordsPerFile=0)
         self._finished.record(name)

@@ -26,6 +26,9 @@ SORTED_TASK_BYTES = 16 * 2**20
 # What Spark, by default, adds to each file's size when it packs files into tasks.
 _OPEN_COST_BYTES = 4 * 2**20
 
+# How many files a task that does not sort keeps open. If it meets more partitions, Spark sorts its remaining rows.
+_OPEN_FILES = 32
+
 # Every so many micro-batches, a log merges the partitions that at least a quarter of them have added to.
 COMPACTION_INTERVAL = 32
 
@@ -56,14 +59,35 @@ class Layout(Enum):
         return rows
 
 
+def _keeping_files_open(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session whose writes keep a file open per partition instead of sorting.
+
+    Spark offers that only as a session setting, and the caller's session has to stay as it is.
+    """
+    session = rows.sparkSession.newSession()
+    for key, value in rows.sparkSession.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    # A union belongs to the session of its first side.
+    return empty_frame(session, rows.schema).union(rows)
+
+
 def write_partitions(
-    rows: DataFrame, location: str, partition_by: list[str], layout: Layout = Layout.BALANCED, **options: object
+    rows: DataFrame,
+    location: str,
+    partition_by: list[str],
+    layout: Layout = Layout.BALANCED,
+    sort: bool = True,
+    **options: object,
 ) -> list[str]:
     """Replace the partitions that ``rows`` fall in, and return their values of the first partition column.
 
     Files are staged and only swapped in once every task has succeeded.
+
+    A task first sorts all its rows by partition, even if they fall in just one, and spills those that do not fit.
+    Without ``sort``, each row goes straight to its file, which suits tasks that write to few partitions.
     """
-    arranged = layout.arrange(rows, partition_by)
+    arranged = layout.arrange(rows if sort else _keeping_files_open(rows), partition_by)
     written = Observation()
     (
         arranged.observe(written, F.collect_set(partition_by[0]).alias("partitions"))
@@ -76,7 +100,10 @@ def write_partitions(
 
 
 class PartitionedTable:
-    """A folder of Parquet files split by one column of plain, non-null keys such as days or months."""
+    """A folder of Parquet files split by one column of plain, non-null keys such as days or months.
+
+    ``sort_writes`` is passed to :func:`write_partitions` as ``sort``.
+    """
 
     def __init__(
         self,
@@ -85,12 +112,14 @@ class PartitionedTable:
         schema: StructType,
         partition_by: str = "dt",
         layout: Layout = Layout.BALANCED,
+        sort_writes: bool = True,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.partition_by = partition_by
         self.layout = layout
+        self.sort_writes = sort_writes
 
     def partitions(self) -> list[str]:
         return files.partition_values(self.spark, self.location, self.partition_by)
@@ -105,7 +134,7 @@ class PartitionedTable:
     def read_for_rewrite(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Like :meth:`read`, in tasks small enough to be written by partition without a shuffle or a spill.
 
-        Such a write sorts each task's rows. Spark shares a scan out among the cores, so the files are read in
+        Such a write may sort each task's rows. Spark shares a scan out among the cores, so the files are read in
         several scans, each with no more than the cores can sort in memory at once.
         """
         stored = set(self.partitions())
@@ -127,7 +156,7 @@ class PartitionedTable:
         """
         stored = set(self.partitions())
         rows = conform(rows, self.schema)
-        written = write_partitions(rows, self.location, [self.partition_by], layout or self.layout)
+        written = write_partitions(rows, self.location, [self.partition_by], layout or self.layout, self.sort_writes)
         for value in sorted(stored.intersection(covering).difference(written)):
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(f"{self.location}/{self.partition_by}={value}")

@@ -138,6 +138,25 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def spills(spark: SparkSession, rows_in_memory: int):
+    """Let a sort hold only so many rows, and give a function that counts the stages that have spilled since."""
+    context, listener = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SpillListener()
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+
+    def spilled_stages() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return listener.numSpilledStages()
+
+    context.addSparkListener(listener)
+    context.conf().set(setting, str(rows_in_memory))
+    try:
+        yield spilled_stages
+    finally:
+        context.conf().remove(setting)
+        context.removeSparkListener(listener)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet and text files under a folder. Every write names its files anew."""
     return set(Path(folder).rglob("part-*"))

@@ -29,6 +29,7 @@ from tests.support import (
     records,
     rows_of,
     settings,
+    spills,
     stop_at_call,
     table,
     write_inputs,
@@ -72,6 +73,31 @@ def test_a_large_day_of_one_repeated_row_is_spread_over_its_allowance(spark, tmp
     assert [pq.read_metadata(file).num_rows for file in data_files(stored.location)] == [3 * 4096] * 2
 
 
+def test_compaction_does_not_spill_a_day_that_is_larger_than_memory(spark, tmp_path):
+    rows = [{"pv": n, "dt": dt, "loaded_at": night_after(DAY, 1 + n % 2)} for n in range(1000) for dt in (EVE, DAY)]
+    with spills(spark, rows_in_memory=100) as spilled_stages:
+        report = run_compact_earning_partitions(spark, write_inputs(tmp_path, earnings=rows))
+        assert_rows(report.drop("bytes_before"), [(dt, 1000, 2, 0, 499_500, 2, 1) for dt in (EVE, DAY)])
+        assert spilled_stages() == 0
+
+
+def test_compaction_keeps_null_and_repeated_rows_of_loads_with_more_days_than_open_files(spark, tmp_path):
+    days = [f"2018{month:02d}{day:02d}" for month in (8, 9) for day in range(1, 21)]
+    rows = [{"dt": dt, "loaded_at": night_after(DAY, late)} for late in (1, 1, 2) for dt in days]
+    report = run_compact_earning_partitions(spark, write_inputs(tmp_path, earnings=rows))
+    assert_rows(report.drop("bytes_before"), [(dt, 3, 2, 0, 0, 2, 1) for dt in days])
+
+
+def test_compaction_follows_the_settings_of_the_session_and_leaves_them_alone(spark, loaded):
+    stored, _ = loaded
+    with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        before = spark.conf.getAll
+        compact(stored)
+        assert spark.conf.getAll == before
+    (merged,) = data_files(f"{stored.location}/dt={DAY}")
+    assert pq.read_metadata(merged).row_group(0).column(0).compression == "GZIP"
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "call"), [(Journal, "record", 1), (rewrites, "write_partitions", 1), (Journal, "record", 2)]
 )
