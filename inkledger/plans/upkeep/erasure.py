Search the history once in erase_withdrawn_publishers

Symptom: An erasure scanned earnings and activity 13 times each.
Evidence: Marking the rows took four scans and ran twice, to find the days and to rewrite them; counting personal rows took one more. It read 82.9 million rows in 67 stages for 7.7 million input rows.
Fix: One scan finds the changed days and identifiers, cached only until the rewrite ends. The rewrite marks rows in one scan, or keeps the salted join if the matching identifiers are too many to broadcast. Personal rows are counted with the days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2626 -> 1985 s, shuffle 2.72 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 4.42 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 10848 -> 8713 s, shuffle 16.50 -> 16.43 GB, spill 11.58 -> 11.58 GB, read 58.85 -> 26.69 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 2452 -> 2138 s, shuffle 2.87 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 4.52 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkledger.domain import audit_events, has_user
-from inkledger.functions.aggregates import named
+from inkledger.functions.aggregates import any_row, named, total
 from inkledger.functions.codes import longer_than
 from inkledger.functions.days import day_number
 from inkledger.operators.aggregation import count_distinct_by_cohort
 from inkledger.operators.combine import side_by_side, stack
-from inkledger.operators.skew import spread_join
+from inkledger.operators.skew import can_broadcast, spread_join
 from inkledger.plans.reports.backfill import days_of
 from inkledger.sources.frames import small_frame
 from inkledger.sources.inputs import read_input
@@ -25,6 +25,9 @@ from inkledger.sources.workspace import Counted, materialize_counted, output_fol
 # About how many rows a task stores at most. Each makes one file, which a rewrite can again sort in memory.
 FILE_ROWS = 500_000
 
+# Towards the limit of a broadcast, an identifier counts as one row for every so many of its bytes.
+_NARROW_BYTES = 32
+
 _STORED_STEP = "stored"
 
 
@@ -42,6 +45,10 @@ class PersonalFields:
     def identifies(self) -> Column:
         return F.col(self.identifier).isNotNull() & longer_than(self.identifier, self.placeholder_length)
 
+    def unowned(self) -> Column:
+        """Whether nothing but the identifier tells whose row it is."""
+        return ~has_user() & self.identifies()
+
 
 PERSONAL_FIELDS = {
     "earnings": PersonalFields(("user_name", "passport", "home_page"), "passport", placeholder_length=0),
@@ -62,21 +69,45 @@ def withdrawn_publishers(user_stat: DataFrame) -> DataFrame:
     )
 
 
-def _marked(rows: DataFrame, history: DataFrame, fields: PersonalFields, withdrawn: Counted) -> DataFrame:
-    """Some ``rows`` of the ``history``, with ``erase`` true on those of withdrawn publishers and null on the others.
+def _flagged(rows: DataFrame, fields: PersonalFields, keys: Counted, flag: str) -> DataFrame:
+    """The ``rows``, with ``flag`` true on those that have one of the distinct ``keys`` and null on the others."""
+    spread_by = [name for name in rows.columns if name not in fields.columns]
+    flags = keys.rows.withColumn(flag, F.lit(True))
+    return spread_join(rows, flags, keys.rows.columns, spread_by, "left", keys.at_most)
+
+
+def _changes(history: DataFrame, fields: PersonalFields, withdrawn: Counted) -> DataFrame:
+    """The distinct days and identifiers of the rows that erasing changes, and whether they are ``unowned``.
 
-    A row without a publisher is theirs if its identifier is in one of their rows of any day.
+    A row without a publisher changes if its identifier is in a withdrawn publisher's row of any day.
     """
-    spread_by = [name for name in rows.columns if name not in fields.columns]
-    publishers = withdrawn.rows.withColumn("erase", F.lit(True))
+    return (
+        _flagged(history.where(fields.any_filled()), fields, withdrawn, "withdrawn")
+        .where(F.col("withdrawn") | fields.unowned())
+        .select("dt", fields.identifier, fields.unowned().alias("unowned"))
+        .distinct()
+        .withColumn("held", any_row(~F.col("unowned")).over(Window.partitionBy(fields.identifier)))
+        .where("held")
+        .drop("held")
+    )
+
+
+def _held_identifiers(changes: DataFrame, fields: PersonalFields) -> Counted:
+    """Those identifiers of withdrawn publishers that also occur in rows without a publisher."""
+    held = changes.where("unowned").select(fields.identifier).distinct()
+    narrow_rows = F.ceil(F.octet_length(fields.identifier) / _NARROW_BYTES)
+    return Counted(held, held.agg(total(narrow_rows)).first()[0])
 
-    def by_publisher(some: DataFrame, how: str) -> DataFrame:
-        return spread_join(some, publishers, ["user_id"], spread_by, how, withdrawn.at_most)
 
-    held = by_publisher(history.where(fields.identifies()), "inner").select(fields.identifier, "erase").distinct()
-    unowned = ~has_user() & fields.identifies()
-    by_identifier = spread_join(rows.where(unowned), held, [fields.identifier], spread_by, "left")
-    return stack([by_publisher(rows.where(~unowned), "left"), by_identifier])
+def _marked(rows: DataFrame, fields: PersonalFields, withdrawn: Counted, held: Counted) -> DataFrame:
+    """The ``rows``, with ``erase`` true on those of withdrawn publishers and null on the others."""
+    if can_broadcast(held.at_most):
+        flagged = _flagged(_flagged(rows, fields, withdrawn, "withdrawn"), fields, held, "held")
+    else:
+        # Reading the rows without a publisher apart spares all others the shuffle by identifier.
+        owned, unowned = rows.where(~fields.unowned()), rows.where(fields.unowned())
+        flagged = stack([_flagged(owned, fields, withdrawn, "withdrawn"), _flagged(unowned, fields, held, "held")])
+    return flagged.withColumn("erase", F.when(has_user(), F.col("withdrawn")).otherwise(F.col("held")))
 
 
 def erase(table: PartitionedTable, fields: PersonalFields, withdrawn: Counted) -> None:
@@ -87,11 +118,15 @@ def erase(table: PartitionedTable, fields: PersonalFields, withdrawn: Counted) -
     """
     rewriter = Rewriter(table)
     rewriter.resume()
-    history = table.read()
-    changing = _marked(history, history, fields, withdrawn).where(F.col("erase") & fields.any_filled())
-    if days := days_of(changing):
-        kept = {name: F.when(F.col("erase").isNull(), F.col(name)) for name in fields.columns}
-        rewriter.rewrite(_marked(table.read_for_rewrite(days), history, fields, withdrawn).withColumns(kept))
+    # Cached rather than put in working storage, where the identifiers would outlive a crash.
+    changes = _changes(table.read(), fields, withdrawn).cache()
+    try:
+        if days := days_of(changes):
+            marked = _marked(table.read_for_rewrite(days), fields, withdrawn, _held_identifiers(changes, fields))
+            kept = {name: F.when(F.col("erase").isNull(), F.col(name)) for name in fields.columns}
+            rewriter.rewrite(marked.withColumns(kept))
+    finally:
+        changes.unpersist(blocking=True)
 
 
 def _store_once(table: PartitionedTable, rows: DataFrame, fields: PersonalFields) -> dict[str, int]:
@@ -99,10 +134,10 @@ def _store_once(table: PartitionedTable, rows: DataFrame, fields: PersonalFields
     journal = Journal(table.spark, f"{table.location}/_steps")
     if not journal.has(_STORED_STEP):
         day = F.coalesce("dt", F.lit(""))
-        if tasks := {dt: ceil(count / FILE_ROWS) for dt, count in rows.groupBy(day).count().collect()}:
+        counts = rows.groupBy(day).agg(F.count("*"), F.count_if(fields.any_filled())).collect()
+        if tasks := {dt: ceil(count / FILE_ROWS) for dt, count, _ in counts}:
             table.replace(deal_out(rows, day, tasks), layout=Layout.AS_READ)
-        personal = table.read().groupBy("dt").agg(F.count_if(fields.any_filled()))
-        journal.record(_STORED_STEP, personal_rows=dict(personal.collect()))
+        journal.record(_STORED_STEP, personal_rows={dt or None: personal for dt, _, personal in counts})
     return journal.facts(_STORED_STEP)["personal_rows"]
 
 

@@ -181,6 +181,39 @@ def test_erasure_leaves_no_trace_and_changes_nothing_else(spark, tmp_path, monke
     assert data_files(out) == erased
 
 
+def test_erasure_reads_a_stored_row_once_each_to_search_copy_put_back_and_summarise(spark, tmp_path, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), tables.read_folders
+    counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(tables, "read_folders", lambda *args: read(*args).where(counted()))
+    # The login is made up for the test.
+    earnings = [{"user_id": user, "passport": "gone"} for user in (1, 2, None)]
+    data_dir = write_inputs(tmp_path, earnings=earnings, user_stat=[{"user_id": 1, "if_quit": 1}])
+    assert_rows(run_erase_withdrawn_publishers(spark, data_dir), [("earnings", DAY, 3, 2, 1, 1)])
+    assert rows_read.value == 4 * len(earnings)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_erasure_of_repeated_rows_and_null_empty_or_long_logins(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    # Names and logins are made up for the test.
+    earnings = [
+        {"user_id": user, "dt": dt, "user_name": "Name", "passport": login}
+        for user, dt in [(1, EVE), (None, DAY), (2, "20181016")]
+        for login in [None, "", "long" * 50] * 2
+    ]
+    data_dir = write_inputs(tmp_path, earnings=earnings, user_stat=[{"user_id": 1, "if_quit": 1}] * 2)
+    expected = [("earnings", EVE, 6, 6, 0, 0), ("earnings", DAY, 6, 2, 4, 1), ("earnings", "20181016", 6, 0, 6, 2)]
+    assert_rows(run_erase_withdrawn_publishers(spark, data_dir), expected)
+
+
+def test_a_stopped_erasure_leaves_no_identifier_cached(spark, monkeypatch, leavers):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    stop_at_call(monkeypatch, Rewriter, "rewrite", 1)
+    with pytest.raises(Stop):
+        run_erase_withdrawn_publishers(spark, leavers)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_erasure_that_stopped_between_two_days_still_finds_rows_by_the_lost_login(spark, tmp_path, leavers):
     def one_day_only(rows, *args, **options):
         write(rows.where(F.col("dt") == EVE), *args, **options)
