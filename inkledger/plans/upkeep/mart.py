@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from inkledger.domain import PAPERS, audit_events, is_active
-from inkledger.functions.aggregates import any_row, money_total, named, total
+from inkledger.functions.aggregates import any_row, money_total, named, sums, total
+from inkledger.functions.day_sets import places_where
 from inkledger.functions.days import month_key
 from inkledger.functions.numbers import MONEY
 from inkledger.operators.combine import stack
+from inkledger.operators.skew import gather_for_expansion
 from inkledger.sources.frames import conform
 from inkledger.sources.inputs import read_input
 from inkledger.sources.schemas import DAILY_SCHEMAS, LONG, TEXT, schema_of
@@ -33,6 +35,13 @@ MART_SCHEMA = schema_of(
     month_net=(MONEY, "Earned minus fined, from the first of the month through this day"),
 )
 
+_FLAGS = ("has_snapshot", "is_active", "is_qualified", "applied")
+_COUNTS = ("paper_num", "measured_pv", "paid_pv")
+_AMOUNTS = ("earned", "fined")
+_FIGURES = _COUNTS + _AMOUNTS
+
+_DAYS_OF_MONTH = [f"{day:02d}" for day in range(1, 32)]
+
 
 def mart_table(spark: SparkSession, out_dir: str, database: str | None = None) -> ReportTable:
     """The stored mart under ``out_dir``; ``publisher_days`` in the catalog's ``database``, if one is given."""
@@ -57,26 +66,62 @@ def _contributions() -> dict[str, dict[str, Column]]:
     }
 
 
+def _by_period(facts: DataFrame) -> DataFrame:
+    """A row per ``period``, audit status and publisher, with the figures summed and each flag as a set of days.
+
+    A fact that adds to no sum only marks its day, so its period is the month and its place the day of the month.
+    One with a figure, or with a ``dt`` that cannot be split that way, has its ``dt`` as the period and place 0.
+    """
+    day, place = F.substr("dt", F.lit(7)), F.col("place")
+    has_figure = F.greatest(*(F.col(name) != 0 for name in _FIGURES))
+    place_in_month = F.when(day.isin(_DAYS_OF_MONTH), day.try_cast("int")).otherwise(0)
+    marks = {name: F.col(name) for name in _FLAGS} | {"found": F.lit(True)}
+    return (
+        facts.withColumn("place", F.when(has_figure, 0).otherwise(place_in_month))
+        .withColumn("period", F.when(place == 0, F.col("dt")).otherwise(month_key()))
+        .groupBy("period", "audit_status", "user_id")
+        .agg(*named({name: places_where(place, mark) for name, mark in marks.items()} | sums(_FIGURES)))
+    )
+
+
+def _by_day(periods: DataFrame) -> DataFrame:
+    """The rows of :func:`_by_period` as facts again, one for each day that was found."""
+    place = F.col("place")
+    last_place = F.when(F.col("found") == 1, 0).otherwise(len(_DAYS_OF_MONTH))
+    day = F.when(place == 0, "").otherwise(F.element_at(F.lit(_DAYS_OF_MONTH), place))
+    flags = {name: F.getbit(name, place) == 1 for name in _FLAGS}
+    figures = {name: F.when(place == 0, F.col(name)) for name in _FIGURES}
+    return (
+        periods.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        .where(F.getbit("found", place) == 1)
+        .select("user_id", F.concat("period", day).alias("dt"), "audit_status", *named(flags | figures))
+    )
+
+
 def publisher_days(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """A row of :data:`MART_SCHEMA` for each publisher and day found in any of the daily ``inputs``, given by name.
 
     Every row counts, so each sum adds up to its source's total. The inputs are stacked rather than joined, and are
-    reduced by hashing before anything is sorted; a publisher then has a few rows per day at most.
+    reduced by hashing before anything is sorted; a publisher then has a few rows per day at most. Rows without a
+    figure travel as sets of days, which are unpacked only once a publisher's rows are together.
     """
     facts = stack(inputs[name].select("user_id", "dt", *named(said)) for name, said in _contributions().items())
     measures = named(
-        {name: any_row(F.col(name)) for name in ("has_snapshot", "is_active", "is_qualified", "applied")}
-        | {name: total(name) for name in ("paper_num", "measured_pv", "paid_pv")}
-        | {name: money_total(name) for name in ("earned", "fined")}
+        {name: any_row(F.col(name)) for name in _FLAGS}
+        | {name: total(name) for name in _COUNTS}
+        | {name: money_total(name) for name in _AMOUNTS}
     )
-    by_status = facts.groupBy("user_id", "dt", "audit_status").agg(*measures).repartition("user_id")
-    days = by_status.groupBy("user_id", "dt").agg(F.max("audit_status").alias("audit_status"), *measures)
+    by_status = _by_day(gather_for_expansion(_by_period(facts), "user_id")).withColumn("month", month_key())
+    # The grouping and both windows go by publisher, month and day, so that one sort serves all three.
+    days = by_status.groupBy("user_id", "month", "dt").agg(F.max("audit_status").alias("audit_status"), *measures)
 
-    so_far = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    ever = so_far.partitionBy("user_id").orderBy("month", "dt")
+    this_month = so_far.partitionBy("user_id", "month").orderBy("dt")
     snapshot = F.when(F.col("has_snapshot"), F.struct("dt", "audit_status"))
     running = {
-        "latest": F.last(snapshot, ignorenulls=True).over(so_far.partitionBy("user_id")),
-        "month_net": F.sum(F.col("earned") - F.col("fined")).over(so_far.partitionBy("user_id", month_key())),
+        "latest": F.last(snapshot, ignorenulls=True).over(ever),
+        "month_net": F.sum(F.col("earned") - F.col("fined")).over(this_month),
     }
     status = {"status_dt": F.col("latest.dt"), "audit_status": F.col("latest.audit_status")}
     return conform(days.withColumns(running).withColumns(status), MART_SCHEMA)

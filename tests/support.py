@@ -125,6 +125,22 @@ def operators(df: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute the frame, and count the rows that all its shuffles wrote."""
+
+    def written(step) -> int:
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_plans():
     """Gather, for every frame that is written as Parquet, the name of the writing thread and the plan's steps."""

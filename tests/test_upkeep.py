@@ -24,11 +24,13 @@ from tests.support import (
     Stop,
     assert_rows,
     data_files,
+    frame,
     night_after,
     operators,
     records,
     rows_of,
     settings,
+    shuffled_rows,
     spills,
     stop_at_call,
     table,
@@ -276,3 +278,51 @@ def test_mart_reduces_by_hashing_before_it_sorts(spark, messy_data):
     steps = operators(publisher_days({name: read_input(spark, messy_data, name) for name in DAILY_SCHEMAS}))
     assert steps.count("Exchange") == 2
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
+def mart_of(spark, **rows):
+    return publisher_days({name: table(spark, name, rows.get(name, ())) for name in DAILY_SCHEMAS})
+
+
+def test_mart_shuffles_the_days_that_add_to_no_sum_as_one_row_per_month(spark):
+    month = [{"user_id": 1, "dt": f"201810{day:02d}"} for day in range(1, 32)]
+    inputs = {"user_stat": month, "qualified_activity": month, "tiered_activity": [row | {"pv": 0} for row in month]}
+    days = publisher_days({name: table(spark, name, inputs.get(name, ())).coalesce(2) for name in DAILY_SCHEMAS})
+    assert 0 < shuffled_rows(days) < len(month)
+    assert_rows(days.select("dt", "is_qualified"), [(row["dt"], True) for row in month])
+
+
+def test_mart_sorts_once_for_its_days_and_both_running_values(spark, messy_data):
+    steps = operators(publisher_days({name: read_input(spark, messy_data, name) for name in DAILY_SCHEMAS}))
+    assert steps.count("Sort") == 1
+
+
+@pytest.mark.parametrize("user", [1, None])
+def test_mart_merges_repeated_rows_of_a_day_with_and_without_figures(spark, user):
+    activity = records(
+        "user_id dt audit_status user_active_state published_paper_num",
+        *[(user, EVE, "9", "no", 0), (user, EVE, "10", "yes", 2)],
+        *[(user, DAY, "", None, None), (user, DAY, None, "", -1)],
+    )
+    earnings = records("user_id dt amount pv", (user, EVE, 0, 3), (user, DAY, 0.01, 0), (user, "20181031", None, None))
+    cents = Decimal("0.02")
+    expected = [
+        (user, EVE, EVE, "9", True, False, False, 4, 0, 6, 0, 0, 0),
+        (user, DAY, DAY, "", False, False, False, -2, 0, 0, cents, 0, cents),
+        (user, "20181031", DAY, "", False, False, False, 0, 0, 0, 0, 0, cents),
+    ]
+    assert_rows(mart_of(spark, activity=activity * 2, earnings=earnings * 2), expected)
+
+
+def test_mart_rows_keep_malformed_days_as_they_are(spark):
+    days = [None, "", "201810", "201810 1", "20181000", "20181001", "201810010", "2018101", "20181032", "20181131", "x"]
+    inputs = {name: table(spark, name) for name in DAILY_SCHEMAS} | {
+        "qualified_activity": frame(spark, "user_id long, dt string", [(1, dt) for dt in days]),
+        "tiered_activity": frame(spark, "user_id long, dt string, pv long", [(1, "201810", 5)]),
+    }
+    expected = [(dt, True, 5 if dt == "201810" else 0) for dt in days]
+    assert_rows(publisher_days(inputs).select("dt", "is_qualified", "measured_pv"), expected)
+
+
+def test_mart_of_empty_inputs_is_empty(spark):
+    assert_rows(mart_of(spark), [])
